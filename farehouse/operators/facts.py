@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,15 @@ def tip_ratio() -> Column:
     return F.when(recorded, round_half_away(F.col("tip_amount") / fare, 4))
 
 
+def picked_up_between(fact: DataFrame, start: date, end: date) -> DataFrame:
+    """The trips from ``start`` to ``end`` inclusive.
+
+    Every trip of the fact is filed under its pickup's month; saying so skips the other months.
+    """
+    in_months = F.col("source_month").between(f"{start:%Y-%m}", f"{end:%Y-%m}")
+    return fact.where(in_months & F.col("pickup_date").between(start, end))
+
+
 def enrich_trips(
     fact: DataFrame, zones: DataFrame, payments: DataFrame, dates: DataFrame, weather: DataFrame
 ) -> DataFrame:

@@ -36,16 +36,16 @@ def upsert_by_key(table: Table, batch: DataFrame, key: str, notes: Notes | None
     one step. If the batch's columns differ from the stored ones, every partition follows it.
     """
     written = table.write(batch)
-    if not table.exists():
+    base = table.latest()
+    if base is None:
         table.publish(written, notes)
         return
-    stored = table.current().files
-    affected = stored.only(written.partitions) if written.fits(stored) else stored
+    affected = base.files.only(written.partitions) if written.fits(base.files) else base.files
     if affected.folders:
         old_rows = sync_columns(table.scan(affected), written.schema)
         survivors = old_rows.join(table.scan(written).select(key), key, "left_anti")
         written += table.write(survivors.select(written.schema.names))
-    table.publish_change(written, dropped=affected.partitions, notes=notes)
+    table.publish_change(written, affected.partitions, notes, base)
 
 
 def merge_into(
@@ -58,9 +58,10 @@ def merge_into(
     Returns the partitions that the batch reached.
     """
     written = table.write(batch)
-    contested = written.partitions & table.partitions()
+    base = table.latest()
+    contested = written.partitions & base.files.partitions if base else set()
     if contested:
-        candidates = table.scan(written.only(contested) + table.current().files.only(contested))
+        candidates = table.scan(written.only(contested) + base.files.only(contested))
         written = written.without(contested) + table.write(resolve(candidates))
-    table.publish_change(written, dropped=contested)
+    table.publish_change(written, dropped=contested, base=base)
     return written.partitions

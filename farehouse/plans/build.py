@@ -39,9 +39,11 @@ def update_fact(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """
     table = warehouse.table("fact_trips")
     since = None if full_refresh else latest_month(table)
-    raw_folders = _raw_folders(warehouse, since)
     batch = fact_trips(incremental_slice(warehouse["stg_yellow_trips"], since))
-    notes = {"model": f"{batch.schema.simpleString()} {warehouse.rules}", "raw": raw_folders}
+    notes = {
+        "model": f"{batch.schema.simpleString()} {warehouse.rules} {table.layout}",
+        "raw": _raw_folders(warehouse, since),
+    }
     if since is None:
         table.replace(batch, notes)
         log.info("fact_trips rebuilt in full")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import exact_mean, exact_sum, round_half_away
 from farehouse.functions.times import day_type, iso_weekday
 from farehouse.operators.dimensions import DEFAULT_CALENDAR, Calendar, on_calendar
+from farehouse.operators.facts import picked_up_between
 
 LATE_NIGHT_HOURS = (0, 1, 2, 3)
 
@@ -99,9 +100,8 @@ def late_night_by_weekday(
 
 def weekly_trips(fact: DataFrame, start: date, end: date) -> DataFrame:
     """Trips from ``start`` to ``end`` inclusive, by the Monday of their week."""
-    day = F.col("pickup_date")
-    weeks = fact.where(day.between(start, end)).groupBy(F.trunc(day, "week").alias("week_start"))
-    return weeks.agg(F.count("*").alias("trips"))
+    monday = F.trunc("pickup_date", "week").alias("week_start")
+    return picked_up_between(fact, start, end).groupBy(monday).agg(F.count("*").alias("trips"))
 
 
 def moving_average_trips(daily_kpis: DataFrame, days: int = 7) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.months import validate_month
 from farehouse.functions.numbers import exact_mean, round_half_away
+from farehouse.operators.facts import picked_up_between
 
 
 def day_top_zones(trips_by_day: DataFrame, day: date, n: int = 10) -> DataFrame:
@@ -39,8 +40,7 @@ def day_kpis(daily_kpis: DataFrame, day: date) -> DataFrame:
 
 def day_zone_counts(fact: DataFrame, day: date) -> DataFrame:
     """Trips per pickup zone on ``day``, live from the fact."""
-    # Every trip of the fact is filed under its pickup's month; saying so skips the other months.
-    trips = fact.where((F.col("source_month") == f"{day:%Y-%m}") & (F.col("pickup_date") == day))
+    trips = picked_up_between(fact, day, day)
     return trips.groupBy("pickup_date", "pickup_zone_id").agg(F.count("*").alias("trips"))
 
 

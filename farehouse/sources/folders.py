@@ -27,10 +27,9 @@ class Folder:
         """The visible entries, in name order."""
         return sorted(self._statuses())
 
-    def names_by_age(self) -> list[str]:
-        """The visible entries, oldest first."""
-        statuses = self._statuses()
-        return sorted(statuses, key=lambda name: (statuses[name].getModificationTime(), name))
+    def modified_times(self) -> dict[str, int]:
+        """When each visible entry was last changed, in milliseconds since 1970."""
+        return {name: status.getModificationTime() for name, status in self._statuses().items()}
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -53,17 +53,21 @@ class LandingFolder:
         self._root = Folder(spark, path)
 
     def deliveries(self, dataset: str) -> list[Delivery]:
-        """The landed files of ``dataset``, month by month and oldest first."""
+        """The landed files of ``dataset``, oldest first."""
         folder = self._root / dataset
         if dataset == "zones":
             by_month = {None: folder}
         else:
             by_month = {month: folder / month for month in folder.names()}
+        landed = sorted(
+            (modified, f"{files.path}/{name}", month)
+            for month, files in by_month.items()
+            for name, modified in files.modified_times().items()
+        )
         opener = open_trip_file if dataset == "trips" else read_body
         return [
             Delivery(dataset, path, month, partial(opener, self._spark, path))
-            for month, files in by_month.items()
-            for path in (f"{files.path}/{name}" for name in files.names_by_age())
+            for _, path, month in landed
         ]
 
 

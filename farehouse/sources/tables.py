@@ -127,13 +127,23 @@ class Table:
         self._versions = Folder(spark, f"{path}/versions")
         self._latest: Version | None = None
 
+    def latest(self) -> Version | None:
+        """The newest published version, if there is any."""
+        known = self._latest
+        number = known.number if known else self._highest_listed()
+        while _version_file(number + 1) in self._versions:
+            number += 1
+        if number and (known is None or number > known.number):
+            known = self._latest = self._load(number)
+        return known
+
     def exists(self) -> bool:
         """Whether a version has been published, even an empty one."""
-        return self._find_latest() is not None
+        return self.latest() is not None
 
     def current(self) -> Version:
-        """The newest published version."""
-        version = self._find_latest()
+        """The newest published version, which must exist."""
+        version = self.latest()
         if version is None:
             raise TableMissing(f"{self.path} is not built yet. Load data and run the build first.")
         return version
@@ -178,9 +188,14 @@ class Table:
         folders = [f"{name}/{child}" for child in target.names()] if column else [name]
         return Files(rows.schema, column, tuple(folders))
 
-    def publish(self, files: Files, notes: Notes | None = None) -> None:
-        """Make ``files`` the whole table. ``notes`` become visible in the same step."""
-        number = self.current().number + 1 if self.exists() else 1
+    def publish(self, files: Files, notes: Notes | None = None, base: Version | None = None) -> None:
+        """Make ``files`` the whole table. ``notes`` become visible in the same step.
+
+        If ``files`` were derived from the version ``base`` and another job has published since,
+        this raises ``WriteConflict`` rather than undo that job's change.
+        """
+        base = base or self.latest()
+        number = base.number + 1 if base else 1
         record = {
             "number": number,
             "schema": files.schema.jsonValue(),
@@ -191,17 +206,20 @@ class Table:
         try:
             self._versions.create_text(_version_file(number), json.dumps(record))
         except FileExistsError as taken:
-            raise WriteConflict(f"Another job has just changed {self.path}.") from taken
+            raise WriteConflict(f"Another job has changed {self.path}. Run again.") from taken
         if self._on_publish:
             self._on_publish()
 
     def publish_change(
-        self, added: Files, dropped: Collection[str] = (), notes: Notes | None = None
+        self,
+        added: Files,
+        dropped: Collection[str] = (),
+        notes: Notes | None = None,
+        base: Version | None = None,
     ) -> None:
         """In one step, drop the stored rows of the partitions ``dropped`` and add ``added``."""
-        if self.exists():
-            added += self.current().files.without(dropped)
-        self.publish(added, notes)
+        base = base or self.latest()
+        self.publish(added + base.files.without(dropped) if base else added, notes, base)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the whole table by ``rows``, which may be derived from the table itself."""
@@ -209,8 +227,9 @@ class Table:
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take ``partitions`` out of the table. Absent ones are ignored."""
-        if self.partitions().intersection(partitions):
-            self.publish(self.current().files.without(partitions))
+        base = self.latest()
+        if base and base.files.partitions.intersection(partitions):
+            self.publish(base.files.without(partitions), base=base)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped or unfinished writes, which the current version ignores."""
@@ -222,15 +241,6 @@ class Table:
             folders += [f"{write}/{child}" for child in children] or [write]
         return [f"{self._data.path}/{folder}" for folder in folders if folder not in used]
 
-    def _find_latest(self) -> Version | None:
-        known = self._latest
-        number = known.number if known else self._highest_listed()
-        while _version_file(number + 1) in self._versions:
-            number += 1
-        if number and (known is None or number > known.number):
-            known = self._latest = self._load(number)
-        return known
-
     def _highest_listed(self) -> int:
         return max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
 

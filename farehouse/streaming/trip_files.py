@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.months import MONTH_PATTERN
+from farehouse.plans.warehouse import Warehouse
 from farehouse.schemas import RAW_SCHEMAS
 from farehouse.sources.conform import add_lineage, conform_schema
-from farehouse.sources.tables import Table
 from farehouse.sources.trip_files import FILE_COLUMN_NAMES
 from farehouse.streaming.runner import StreamRun
 
@@ -20,9 +20,9 @@ _NOT_STARTED = {"batch": -1, "files": {}}
 
 
 def follow_trip_files(
-    file_rows: DataFrame, list_files: Callable[[], DataFrame], raw: Table, run: StreamRun
+    file_rows: DataFrame, list_files: Callable[[], DataFrame], warehouse: Warehouse, run: StreamRun
 ) -> StreamingQuery:
-    """Keep each month of ``raw`` at the rows, so far, of its newest delivery.
+    """Keep each month of ``yellow_trips`` at the rows, so far, of its newest delivery.
 
     ``file_rows`` is a stream of rows with their ``file_id``. ``list_files`` gives ``file_id``,
     ``file_month`` and ``landed_at`` of every delivery and is asked for each batch; a file must be
@@ -31,6 +31,7 @@ def follow_trip_files(
     Rows are appended and may repeat, so a replayed batch cannot be told by its content. Its number
     is published along with its rows instead.
     """
+    raw = warehouse.table("yellow_trips")
 
     def apply(batch: DataFrame, number: int) -> None:
         note = f"stream {run.stream_id(raw.spark)}"
@@ -38,7 +39,7 @@ def follow_trip_files(
         if number <= done["batch"]:
             return
         current = current_files(list_files())
-        outdated = [month for month, file_id in current.items() if done["files"].get(month) != file_id]
+        outdated = [month for month in current if done["files"].get(month) != current[month]]
         written = raw.write(_raw_rows(batch, current))
         raw.publish_change(written, outdated, notes={note: {"batch": number, "files": current}})
 

@@ -13,46 +13,49 @@ from farehouse.operators.facts import COPY_ORDER, dedupe_trips, fact_trips
 from farehouse.operators.incremental import merge_into
 from farehouse.operators.marts import data_quality, hourly_borough_demand
 from farehouse.operators.relational import keep_lowest
-from farehouse.operators.staging import DEFAULT_RULES, TRIP_KEY, ValidityRules, stage_trips
-from farehouse.plans.models import Models
+from farehouse.operators.staging import TRIP_KEY, stage_trips
+from farehouse.plans.warehouse import Warehouse
 from farehouse.sources.tables import Layout, Table
 from farehouse.streaming.runner import StreamRun
 
 
-def follow_fact(
-    raw_trips: DataFrame, fact: Table, run: StreamRun, rules: ValidityRules = DEFAULT_RULES
-) -> StreamingQuery:
-    """Keep ``fact`` equal to a full build from all rows so far, in whatever order they came.
+def follow_fact(raw_trips: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
+    """Keep ``fact_trips`` equal to a full build from all rows so far, in whatever order they came.
 
     A batch rewrites the partitions that it reaches, so a streamed fact is best stored by day.
     """
+    fact = warehouse.table("fact_trips")
     lowest_copy = partial(keep_lowest, keys=["trip_id"], by=COPY_ORDER)
 
     def apply(batch: DataFrame, _: int) -> None:
-        merge_into(fact, fact_trips(stage_trips(batch, rules)), lowest_copy)
+        merge_into(fact, fact_trips(stage_trips(batch, warehouse.rules)), lowest_copy)
 
     return run.start(raw_trips, apply)
 
 
 def follow_hourly_demand(
-    raw_trips: DataFrame, models: Models, figures: Table, run: StreamRun
+    raw_trips: DataFrame, warehouse: Warehouse, run: StreamRun
 ) -> StreamingQuery:
-    """Keep ``figures`` at the trips and revenue per hour and borough of all rows so far.
+    """Keep ``hourly_borough_demand`` at the trips and revenue of all rows so far.
 
-    Zones and weather are looked up in ``models`` for each batch. The trips already counted are
-    kept by day beside the checkpoint, and the days that a batch reaches are recounted from there,
-    so that a copy counts once however late it comes.
+    The trips already counted are kept by day beside the checkpoint, and the days that a batch
+    reaches are recounted from there, so that a copy counts once however late it comes. Those days
+    get their boroughs and weather from the raw tables as they are then.
     """
+    figures = warehouse.table("hourly_borough_demand")
     by_day = Layout("pickup_date", cluster_by=("pickup_date",))
-    seen = Table(raw_trips.sparkSession, f"{run.checkpoint}/seen_trips", by_day)
+    seen = Table(warehouse.spark, f"{run.checkpoint}/seen_trips", by_day)
     pickup = F.col("pickup_datetime")
 
     def apply(batch: DataFrame, _: int) -> None:
-        trips = dedupe_trips(stage_trips(batch, models.rules))
+        trips = dedupe_trips(stage_trips(batch, warehouse.rules))
         keys = trips.select(*TRIP_KEY, pickup.cast("date").alias("pickup_date"))
         days = merge_into(seen, keys, lambda rows: rows.distinct())
-        counted = seen.read(days).withColumn("pickup_hour", hour_start(pickup))
-        hours = hourly_borough_demand(counted, models["dim_zone"], models["dim_weather"])
+        hours = hourly_borough_demand(
+            seen.read(days).withColumn("pickup_hour", hour_start(pickup)),
+            warehouse.derive("dim_zone"),
+            warehouse.derive("dim_weather"),
+        )
         if figures.exists():
             recounted = F.col("pickup_hour").cast("date").cast("string").isin(*days)
             hours = hours.unionByName(figures.read().where(~recounted))
@@ -62,8 +65,9 @@ def follow_hourly_demand(
 
 
 def follow_data_quality(
-    raw_trips: DataFrame, mart: Table, run: StreamRun, rules: ValidityRules = DEFAULT_RULES
+    raw_trips: DataFrame, warehouse: Warehouse, run: StreamRun
 ) -> StreamingQuery:
-    """Keep ``mart`` at the audit counts of all rows so far. Spark's state is one row per month."""
-    counts = data_quality(stage_trips(raw_trips, rules), rules)
+    """Keep ``mart_data_quality`` at the counts of all rows so far. State is one row per month."""
+    mart = warehouse.table("mart_data_quality")
+    counts = data_quality(stage_trips(raw_trips, warehouse.rules), warehouse.rules)
     return run.start(counts, lambda months, _: mart.replace(months), mode="complete")

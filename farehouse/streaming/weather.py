@@ -7,17 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators.dimensions import dim_weather
 from farehouse.operators.staging import latest_weather
+from farehouse.plans.warehouse import Warehouse
 from farehouse.schemas import WEATHER_MEASURES
-from farehouse.sources.tables import Table
 from farehouse.streaming.runner import StreamRun
 
 
-def follow_weather(readings: DataFrame, dimension: Table, run: StreamRun) -> StreamingQuery:
-    """Keep ``dimension`` at the latest-loaded reading of each hour.
+def follow_weather(readings: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
+    """Keep ``dim_weather`` at the latest-loaded reading of each hour.
 
     The stored rows keep their ``loaded_at``, which is what stops an older load that arrives late
     from replacing a newer one. At one row per hour, the table is cheap to rewrite for each batch.
     """
+    dimension = warehouse.table("dim_weather")
 
     def apply(batch: DataFrame, _: int) -> None:
         rows = batch.selectExpr("obs_time as weather_hour", *WEATHER_MEASURES, "loaded_at")
