@@ -67,8 +67,8 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     """The monthly run: load one month's newest files, update the models and check them."""
     landing = open_landing(spark, args.landing)
     warehouse = Warehouse(spark, args.warehouse)
-    report = refresh_month(warehouse, landing, args.date, args.month, args.dataset, args.full_refresh)
-    raise_for_failures(report.failed_checks)
+    run = refresh_month(warehouse, landing, args.date, args.month, args.dataset, args.full_refresh)
+    raise_for_failures(run.failed_checks)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -139,9 +139,10 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     if args.output:
         _deliver(dashboard.export(warehouse), args)
         return
-    for name, panel in dashboard.panels(warehouse).items():
+    for name in dashboard.PANELS:
+        rows = dashboard.panel(warehouse, name).ordered()
         print(name)
-        _deliver(panel.ordered(), args)
+        _deliver(rows, args)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:

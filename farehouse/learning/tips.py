@@ -27,10 +27,15 @@ def card_trips(trips: DataFrame, zones: DataFrame, ratio: float = GENEROUS_TIP_R
     return labelled.join(areas, "pickup_zone_id", "left")
 
 
-def fit_tips(trips: DataFrame, penalty: float = 3e-4) -> LogisticRegressionModel | None:
-    """Fit to ``card_trips`` that carry their weather. ``penalty`` pulls rare zones to their area."""
+def fit_tips(
+    trips: DataFrame, penalty: float = 3e-4, steps: int = 15
+) -> LogisticRegressionModel | None:
+    """Fit to ``card_trips`` that carry their weather, in about ``steps`` passes over them.
+
+    ``penalty`` pulls rarely seen zones towards their area.
+    """
     logistic = LogisticRegression(
-        family="binomial", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+        family="binomial", regParam=penalty, standardization=False, maxIter=steps, tol=1e-4
     )
     return fit(logistic, trips, _features(), label=F.col("generous"))
 

@@ -13,7 +13,7 @@ from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
 
 
 def check_unique(rows: DataFrame, column: str, *details: Column) -> DataFrame:
-    """Non-null values of ``column`` that repeat, with their ``copies`` and aggregate ``details``."""
+    """Repeated non-null values of ``column``, with their ``copies`` and aggregate ``details``."""
     counted = rows.groupBy(column).agg(F.count(column).alias("copies"), *details)
     return counted.where("copies > 1")
 

@@ -38,7 +38,7 @@ def fact_trips(staged: DataFrame) -> DataFrame:
 
 @cache
 def tip_ratio() -> Column:
-    """``tip_pct``: tip over fare to four places. Null unless paid by card, as cash tips go unseen."""
+    """``tip_pct``: tip over fare to four places. Only for cards, as cash tips go unrecorded."""
     fare = F.col("fare_amount")
     recorded = (F.col("payment_type_id") == CARD_PAYMENT) & (fare > 0)
     return F.when(recorded, round_half_away(F.col("tip_amount") / fare, 4))

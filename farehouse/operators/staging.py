@@ -85,10 +85,15 @@ def validity_conditions(rules: ValidityRules = DEFAULT_RULES) -> dict[str, Colum
     }
 
 
+def with_zone_ids(raw: DataFrame) -> DataFrame:
+    """Raw trips with both zones also under the names that ``TRIP_KEY`` and the models use."""
+    zones = ("pu_location_id as pickup_zone_id", "do_location_id as dropoff_zone_id")
+    return raw.selectExpr("*", *zones)
+
+
 def stage_trips(raw: DataFrame, rules: ValidityRules = DEFAULT_RULES) -> DataFrame:
     """Every raw trip with its key, duration and ``is_valid`` flag, and defaults filled in."""
-    zones = ("pu_location_id as pickup_zone_id", "do_location_id as dropoff_zone_id")
-    return raw.selectExpr("*", *zones).select(*_staged_columns(rules))
+    return with_zone_ids(raw).select(*_staged_columns(rules))
 
 
 def rejected_trips(raw: DataFrame, rules: ValidityRules = DEFAULT_RULES) -> DataFrame:

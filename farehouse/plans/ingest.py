@@ -126,7 +126,7 @@ class _Prepared:
 
 def _prepare(warehouse: Warehouse, delivery: Delivery, loaded_at: datetime) -> _Prepared:
     if warehouse.raw_dir:
-        raise ValueError("This warehouse reads its raw tables in place. Import them before loading.")
+        raise ValueError("These raw tables are read in place. Import them before loading files.")
     try:
         rows = _checked_rows(delivery, loaded_at)
     except (FileRefused, InvalidMonth) as refusal:

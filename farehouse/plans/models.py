@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.operators import dimensions, facts, marts, staging
 from farehouse.operators.dimensions import DEFAULT_CALENDAR, Calendar
@@ -47,6 +49,10 @@ class Models:
         """What the model ``name`` should hold, given the present state of its inputs."""
         return DEFINITIONS[name](self)
 
+    def raw_trips_on(self, day: date) -> DataFrame:
+        """The raw rows picked up on ``day``, under whichever month they are filed."""
+        return self["trips_by_day"].where(F.col("pickup_date") == day)
+
 
 DEFINITIONS: dict[str, Callable[[Models], DataFrame]] = {
     "stg_yellow_trips": lambda m: staging.stage_trips(m["yellow_trips"], m.rules),

@@ -7,7 +7,8 @@ with panels (panel, label, label_order, names, figures) as (
         'hours', hour_of_day::varchar, dense_rank() over (order by hour_of_day),
         [day_type], [avg_trips_per_day]
     from hourly_profile
-    union all select 'zones', zone, row_number() over (order by trips desc, zone), ['trips'], [trips]
+    union all select
+        'zones', zone, row_number() over (order by trips desc, zone), ['trips'], [trips]
     from top_zone_labels
     union all select
         'weather', weather_category,

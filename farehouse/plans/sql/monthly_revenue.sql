@@ -3,7 +3,8 @@
 select
     source_month, trips, round(takings)::double as revenue,
     round(fare::decimal(38, 10), 2)::double as avg_fare,
-    round((100 * (takings - recent[-2]) / recent[-2])::decimal(38, 10), 2)::double as revenue_mom_pct,
+    round((100 * (takings - recent[-2]) / recent[-2])::decimal(38, 10), 2)::double
+        as revenue_mom_pct,
     round(list_avg(recent)::decimal(38, 6))::double as revenue_3m_avg
 from (
     select

@@ -3,13 +3,15 @@
 -- needs: check_accepted_values, check_relationships
 with columns_checked (model, column_name, is_key, content) as (
     select 'stg_zones', 'zone_id', true, list(zone_id::varchar) from dim_zone
-    union all select 'stg_weather', 'weather_hour', true, list(weather_hour::varchar) from dim_weather
+    union all select 'stg_weather', 'weather_hour', true, list(weather_hour::varchar)
+        from dim_weather
     union all select 'fact_trips', 'trip_id', true, list(trip_id) from fact_trips
     union all select 'dim_zone', 'zone_id', true, list(zone_id::varchar) from dim_zone
     union all select 'dim_date', 'date_id', true, list(date_id::varchar) from dim_date
     union all select 'dim_payment', 'payment_type_id', true, list(payment_type_id::varchar)
         from dim_payment
-    union all select 'dim_weather', 'weather_hour', true, list(weather_hour::varchar) from dim_weather
+    union all select 'dim_weather', 'weather_hour', true, list(weather_hour::varchar)
+        from dim_weather
     union all select 'mart_weather_impact', 'weather_category', true, list(weather_category)
         from weather_impact
     union all select 'stg_yellow_trips', 'trip_id', false, list(trip_id) from stage_trips

@@ -5,7 +5,8 @@ select
     round((100 * favg(tip_ratio))::decimal(38, 10), 2)::double as avg_tip_pct,
     round(favg(fare)::decimal(38, 10), 2)::double as avg_fare
 from (
-    select weather_category, count(*) as pickups, favg(tip_pct) as tip_ratio, favg(fare_amount) as fare
+    select
+        weather_category, count(*) as pickups, favg(tip_pct) as tip_ratio, favg(fare_amount) as fare
     from fact_trips join dim_weather on pickup_hour = weather_hour
     group by weather_hour, weather_category
 )

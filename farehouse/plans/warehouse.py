@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.operators.dimensions import DEFAULT_CALENDAR, Calendar
 from farehouse.operators.relational import union_all
 from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
-from farehouse.plans.models import DIMENSIONS, FACT_MARTS, STAGING, Models
+from farehouse.plans.models import DIMENSIONS, FACT_MARTS, MARTS_LAYER, STAGING, Models
 from farehouse.runtime import run_together
 from farehouse.schemas import INGESTION_LOG, RAW_SCHEMAS
 from farehouse.sources.folders import Folder
@@ -64,13 +65,17 @@ class Warehouse(Models):
         if name == "ingestion_log":
             loads = (self.table(raw).read_notes(LOAD_NOTE, INGESTION_LOG) for raw in RAW_SCHEMAS)
             return union_all(loads)
-        if self.stores(name):
+        if name in MARTS_LAYER or self.stores(name):
             return self.table(name).read()
         if name in RAW_SCHEMAS and not self.raw_dir:
             return no_rows(self.spark, RAW_SCHEMAS[name])
-        if name in RAW_SCHEMAS or name in STAGING or name in OPTIONAL_TABLES:
-            return super().__getitem__(name)
-        return self.table(name).read()
+        return super().__getitem__(name)
+
+    def raw_trips_on(self, day: date) -> DataFrame:
+        """The raw rows picked up on ``day``: one folder of ``trips_by_day``, if that is stored."""
+        if self.stores("trips_by_day"):
+            return self.table("trips_by_day").read([day.isoformat()])
+        return super().raw_trips_on(day)
 
     def table(self, name: str) -> Table:
         """The stored table ``name``, which need not exist yet."""
@@ -128,8 +133,11 @@ class Warehouse(Models):
 
 
 def open_models(spark: SparkSession, path: str) -> Models:
-    """The models at ``path``: stored ones in a warehouse, derived ones in a folder of raw tables."""
-    return Warehouse(spark, path) if "marts" in Folder(spark, path) else Models(spark, path)
+    """The models at ``path``: derived if it holds raw Parquet tables, else a warehouse's own."""
+    folder = Folder(spark, path)
+    if any(f"{name}.parquet" in folder for name in RAW_SCHEMAS):
+        return Models(spark, path)
+    return Warehouse(spark, path)
 
 
 def read_models(spark: SparkSession, path: str, *names: str) -> list[DataFrame]:

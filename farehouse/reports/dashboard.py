@@ -12,6 +12,8 @@ from farehouse.plans.models import Models
 from farehouse.reports.demand import headline_kpis, hourly_profile
 from farehouse.reports.zones import top_zone_labels
 
+PANELS = ("kpis", "hours", "zones", "weather", "revenue", "quality")
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -46,35 +48,35 @@ class Panel:
         return placed.select("label", "label_order", F.explode("values").alias("series", "value"))
 
     def _order(self) -> list[Column]:
-        return [F.desc(self.ranked_by), F.asc(self.label)] if self.ranked_by else [F.asc(self.label)]
-
-
-def panels(models: Models) -> dict[str, Panel]:
-    """All panels by name. Raises ``TableMissing`` for a warehouse that has not been built."""
-    fact, quality = models["fact_trips"], models["mart_data_quality"]
-    totals = headline_kpis(fact).withColumn("scope", F.lit("all"))
-    hours = hourly_profile(fact, models.calendar)
-    zones = top_zone_labels(models["mart_hourly_zone_demand"])
-    return {
-        "kpis": Panel(totals, "scope", ("trips", "revenue", "fare")),
-        "hours": Panel(hours, "hour_of_day", ("avg_trips_per_day",), series_in="day_type"),
-        "zones": Panel(zones, "zone", ("trips",), ranked_by="trips"),
-        "weather": Panel(
-            models["mart_weather_impact"],
-            "weather_category",
-            ("avg_trips_per_hour", "avg_tip_pct"),
-            ranked_by="avg_trips_per_hour",
-        ),
-        "revenue": Panel(
-            models["mart_monthly_revenue"], "source_month", ("revenue", "revenue_3m_avg")
-        ),
-        "quality": Panel(quality, "source_month", tuple(quality.drop("source_month").columns)),
-    }
+        ranking = [F.desc(self.ranked_by)] if self.ranked_by else []
+        return [*ranking, F.asc(self.label)]
+
+
+def panel(models: Models, name: str) -> Panel:
+    """One of ``PANELS``. Raises ``TableMissing`` for a warehouse that has not been built."""
+    match name:
+        case "kpis":
+            totals = headline_kpis(models["fact_trips"]).withColumn("scope", F.lit("all"))
+            return Panel(totals, "scope", ("trips", "revenue", "fare"))
+        case "hours":
+            hours = hourly_profile(models["fact_trips"], models.calendar)
+            return Panel(hours, "hour_of_day", ("avg_trips_per_day",), series_in="day_type")
+        case "zones":
+            zones = top_zone_labels(models["mart_hourly_zone_demand"])
+            return Panel(zones, "zone", ("trips",), ranked_by="trips")
+        case "weather":
+            series = ("avg_trips_per_hour", "avg_tip_pct")
+            return Panel(models["mart_weather_impact"], "weather_category", series, series[0])
+        case "revenue":
+            series = ("revenue", "revenue_3m_avg")
+            return Panel(models["mart_monthly_revenue"], "source_month", series)
+        case "quality":
+            months = models["mart_data_quality"]
+            return Panel(months, "source_month", tuple(months.drop("source_month").columns))
+    raise ValueError(f"Unknown panel {name!r}. Choose one of {', '.join(PANELS)}.")
 
 
 def export(models: Models) -> DataFrame:
     """Every point of every panel in one long table."""
-    return union_all(
-        panel.points().select(F.lit(name).alias("panel"), "label", "series", "label_order", "value")
-        for name, panel in panels(models).items()
-    )
+    points = (panel(models, name).points().withColumn("panel", F.lit(name)) for name in PANELS)
+    return union_all(points).select("panel", "label", "series", "label_order", "value")

@@ -127,4 +127,5 @@ def payment_mix(fact: DataFrame, payments: DataFrame) -> DataFrame:
 
 def _hourly_rates(fact: DataFrame, calendar: Calendar) -> DataFrame:
     hour = F.hour("pickup_datetime").alias("hr")
-    return on_calendar(fact, calendar).groupBy(hour, "is_weekend").agg(trips_per_day().alias("rate"))
+    hours = on_calendar(fact, calendar).groupBy(hour, "is_weekend")
+    return hours.agg(trips_per_day().alias("rate"))

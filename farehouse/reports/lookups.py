@@ -12,12 +12,9 @@ from farehouse.functions.numbers import exact_mean, round_half_away
 from farehouse.operators.facts import picked_up_between
 
 
-def day_top_zones(trips_by_day: DataFrame, day: date, n: int = 10) -> DataFrame:
-    """The ``n`` zones with most raw rows picked up on ``day``, valid or not, with their mean fare.
-
-    A raw row can be filed under any month, so this skips data only once ``trips_by_day`` is stored.
-    """
-    zones = trips_by_day.where(F.col("pickup_date") == day).groupBy("pu_location_id")
+def day_top_zones(raw_day: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` pickup zones with most of one day's raw rows, valid or not, and their mean fare."""
+    zones = raw_day.groupBy("pu_location_id")
     mean_fare = round_half_away(exact_mean("fare_amount"), 2).alias("avg_fare")
     return _busiest(zones.agg(F.count("*").alias("trips"), mean_fare), n)
 

@@ -27,7 +27,7 @@ def zone_flow_rank(
     """Where vehicles end up in the long run if they follow their passengers: PageRank on trips.
 
     With probability ``follow`` a vehicle takes a random trip from its zone; otherwise, or if none
-    starts there, it goes to a random zone. Scores add up to 1, each within a relative ``tolerance``.
+    starts there, it goes to a random zone. Scores add up to 1; ``tolerance`` is relative to each.
     """
     routes = checkpointed(_by_route(fact).agg(F.count("*").alias("weight")))
     ends = routes.selectExpr(

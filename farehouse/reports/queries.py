@@ -18,7 +18,18 @@ from farehouse.operators.dimensions import PAYMENT_TYPES
 from farehouse.operators.facts import enrich_trips, tip_ratio
 from farehouse.plans.verify import dimension_keys
 from farehouse.plans.warehouse import open_models, read_models
-from farehouse.reports import demand, estimates, growth, lookups, network, quality, weather, zones
+from farehouse.reports import (
+    cleaning,
+    dashboard,
+    demand,
+    estimates,
+    growth,
+    lookups,
+    network,
+    quality,
+    weather,
+    zones,
+)
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +61,11 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.headline_kpis(_fact(spark, data_dir))
 
 
+def mart_report(spark: SparkSession, data_dir: str, mart: str = "revenue") -> DataFrame:
+    """The weather, revenue or quality mart with all its columns, in the dashboard's order."""
+    return dashboard.panel(open_models(spark, data_dir), mart).ordered()
+
+
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day in each hour of the day, on weekdays and on weekends."""
     return demand.hourly_profile(_fact(spark, data_dir)).orderBy("hour_of_day", "day_type")
@@ -192,6 +208,12 @@ def overnight_weather_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.overnight_weather_share(_weather(spark, data_dir)).orderBy("weather_category")
 
 
+def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time in which trips have no weather reading."""
+    gaps = weather.weather_gaps(*read_models(spark, data_dir, "fact_trips", "dim_weather"))
+    return gaps.orderBy("first_hour")
+
+
 def evening_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evening demand under each kind of weather."""
     return weather.evening_by_weather(_evenings(spark, data_dir)).orderBy("weather_category")
@@ -246,6 +268,23 @@ def rejected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejected_revenue(*read_models(spark, data_dir, "stg_yellow_trips", "fact_trips"))
 
 
+def rule_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and money that dropping each validity rule would let in."""
+    rejected = open_models(spark, data_dir).derive("rejected_trips")
+    return cleaning.rule_costs(rejected).orderBy(F.desc("sole_reason_rows"), "rule")
+
+
+def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound trips that are lost only because they came in another month's file."""
+    raw = open_models(spark, data_dir)["yellow_trips"]
+    return cleaning.misfiled_trips(raw).orderBy("pickup_month")
+
+
+def refunded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue was later refunded."""
+    return cleaning.refunded_trips(_staged(spark, data_dir)).orderBy("source_month")
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row accounted for as rejected, duplicate or kept."""
     layers = ("mart_data_quality", "fact_trips", "dim_zone", "dim_weather")
@@ -272,7 +311,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment codes in the staged trips that are not known."""
-    strays = checks.check_accepted_values(_staged(spark, data_dir), "payment_type_id", PAYMENT_TYPES)
+    staged = _staged(spark, data_dir)
+    strays = checks.check_accepted_values(staged, "payment_type_id", PAYMENT_TYPES)
     return strays.orderBy("payment_type_id")
 
 
@@ -294,7 +334,7 @@ def day_top_zones(
     spark: SparkSession, data_dir: str, day: date = date(2024, 1, 15), n: int = 10
 ) -> DataFrame:
     """The busiest pickup zones of one day, straight from the raw trips."""
-    return lookups.day_top_zones(open_models(spark, data_dir)["trips_by_day"], day, n)
+    return lookups.day_top_zones(open_models(spark, data_dir).raw_trips_on(day), n)
 
 
 def month_top_zones(

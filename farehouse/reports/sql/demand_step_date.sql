@@ -12,4 +12,5 @@ select distinct on (year) year, step_date, mean(earlier) as mean_before, mean(la
 from sides
 group by year, step_date
 having count(earlier) > 0
-order by year, round(var_pop(earlier) * count(earlier) + var_pop(later) * count(later), 6), step_date
+order by
+    year, round(var_pop(earlier) * count(earlier) + var_pop(later) * count(later), 6), step_date

@@ -55,7 +55,29 @@ def overnight_weather_share(weather: DataFrame) -> DataFrame:
     """How much of each category falls between midnight and 6 am."""
     overnight = percent(F.count_if(F.hour("weather_hour") < 6), F.count("*"))
     return weather.groupBy("weather_category").agg(
-        F.count("*").alias("hours"), round_half_away(overnight, 1).alias("pct_hours_midnight_to_6am")
+        F.count("*").alias("hours"),
+        round_half_away(overnight, 1).alias("pct_hours_midnight_to_6am"),
+    )
+
+
+def weather_gaps(fact: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each stretch of a month without readings in which there were trips, and how many.
+
+    These trips are missing from every weather report; a long gap names a month to fetch again.
+    """
+    hours = _hourly_trips(fact).join(weather, "weather_hour", "full")
+    observed = F.col("weather_category").isNotNull()
+    in_order = Window.partitionBy(month_label(F.col("weather_hour"))).orderBy("weather_hour")
+    return (
+        hours.withColumn("readings_so_far", F.count_if(observed).over(in_order))
+        .where(~observed)
+        .groupBy(_month(), "readings_so_far")
+        .agg(
+            F.min("weather_hour").alias("first_hour"),
+            F.max("weather_hour").alias("last_hour"),
+            F.sum("trips").alias("trips"),
+        )
+        .drop("readings_so_far")
     )
 
 

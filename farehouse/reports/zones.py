@@ -39,7 +39,7 @@ def zone_concentration(zone_demand: DataFrame, n: int = 5) -> DataFrame:
 
 
 def top_zones_per_borough_day(daily_kpis: DataFrame, zones: DataFrame, n: int = 3) -> DataFrame:
-    """Each borough's ``n`` busiest pickup zones on each day. Tied zones share a rank and all stay."""
+    """Each borough's ``n`` busiest pickup zones on each day. Ties share a rank and all stay."""
     busiest_first = Window.partitionBy("pickup_date", "borough").orderBy(F.desc("trips"))
     return (
         daily_kpis.join(zones, F.col("pickup_zone_id") == F.col("zone_id"))

@@ -188,7 +188,9 @@ class Table:
         folders = [f"{name}/{child}" for child in target.names()] if column else [name]
         return Files(rows.schema, column, tuple(folders))
 
-    def publish(self, files: Files, notes: Notes | None = None, base: Version | None = None) -> None:
+    def publish(
+        self, files: Files, notes: Notes | None = None, base: Version | None = None
+    ) -> None:
         """Make ``files`` the whole table. ``notes`` become visible in the same step.
 
         If ``files`` were derived from the version ``base`` and another job has published since,

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.functions.times import hour_start
+from farehouse.functions.times import hour_start, month_label
 from farehouse.operators.facts import COPY_ORDER, dedupe_trips, fact_trips
 from farehouse.operators.incremental import merge_into
 from farehouse.operators.marts import data_quality, hourly_borough_demand
 from farehouse.operators.relational import keep_lowest
 from farehouse.operators.staging import TRIP_KEY, stage_trips
 from farehouse.plans.warehouse import Warehouse
-from farehouse.sources.tables import Layout, Table
+from farehouse.sources.tables import Table
 from farehouse.streaming.runner import StreamRun
 
 
@@ -38,27 +38,27 @@ def follow_hourly_demand(
 ) -> StreamingQuery:
     """Keep ``hourly_borough_demand`` at the trips and revenue of all rows so far.
 
-    The trips already counted are kept by day beside the checkpoint, and the days that a batch
-    reaches are recounted from there, so that a copy counts once however late it comes. Those days
-    get their boroughs and weather from the raw tables as they are then.
+    The keys of the trips seen are kept beside the checkpoint, by day or by month as the warehouse
+    keeps its fact. The partitions that a batch reaches are recounted from there, with the zones and
+    weather of that moment, so that a copy counts once however late it comes.
     """
     figures = warehouse.table("hourly_borough_demand")
-    by_day = Layout("pickup_date", cluster_by=("pickup_date",))
-    seen = Table(warehouse.spark, f"{run.checkpoint}/seen_trips", by_day)
-    pickup = F.col("pickup_datetime")
+    layout = warehouse.table("fact_trips").layout
+    seen = Table(warehouse.spark, f"{run.checkpoint}/seen_trips", layout)
+    hour = F.col("pickup_hour")
+    period = hour.cast("date") if layout.partition_by == "pickup_date" else month_label(hour)
 
     def apply(batch: DataFrame, _: int) -> None:
         trips = dedupe_trips(stage_trips(batch, warehouse.rules))
-        keys = trips.select(*TRIP_KEY, pickup.cast("date").alias("pickup_date"))
-        days = merge_into(seen, keys, lambda rows: rows.distinct())
+        keys = trips.selectExpr(*TRIP_KEY, "source_month", "date(pickup_datetime) as pickup_date")
+        reached = merge_into(seen, keys, lambda rows: rows.distinct())
         hours = hourly_borough_demand(
-            seen.read(days).withColumn("pickup_hour", hour_start(pickup)),
+            seen.read(reached).withColumn("pickup_hour", hour_start(F.col("pickup_datetime"))),
             warehouse.derive("dim_zone"),
             warehouse.derive("dim_weather"),
         )
         if figures.exists():
-            recounted = F.col("pickup_hour").cast("date").cast("string").isin(*days)
-            hours = hours.unionByName(figures.read().where(~recounted))
+            hours = hours.unionByName(figures.read().where(~period.cast("string").isin(*reached)))
         figures.replace(hours)
 
     return run.start(raw_trips, apply)

@@ -101,7 +101,8 @@ def test_a_warehouse_without_any_data_can_be_built(warehouse):
     build(warehouse)
     sizes = dict(values(model_sizes(warehouse), "model", "row_count"))
     assert len(sizes) == 12
-    assert {model: rows for model, rows in sizes.items() if rows} == {"dim_date": 3287, "dim_payment": 7}
+    filled = {model: rows for model, rows in sizes.items() if rows}
+    assert filled == {"dim_date": 3287, "dim_payment": 7}
 
 
 def test_views_follow_loads_at_once_and_marts_follow_builds(spark, warehouse, deliver):

@@ -63,7 +63,7 @@ IMPOSSIBLE_TRIP = {
 
 
 class Spoiled:
-    """Models with faults made up for the test: doubled rows, a row of nulls and impossible trips."""
+    """Models with faults made up for the test: repeats, a row of nulls and impossible trips."""
 
     def __init__(self, models):
         self._models = models

@@ -32,7 +32,8 @@ def test_a_month_goes_from_landed_files_to_reports(spark, run, tmp_path):
 
     assert run("refresh", root, "trips_by_day")[0] == 0
     run("report", "day_top_zones", root, "--day", "2024-01-15", "--output", tmp_path / "top")
-    assert [tuple(row) for row in spark.read.parquet(str(tmp_path / "top")).collect()] == [(1, 2, 2.5)]
+    written = spark.read.parquet(str(tmp_path / "top"))
+    assert [tuple(row) for row in written.collect()] == [(1, 2, 2.5)]
 
     assert run("retire", root, "2024-01")[0] == 0
     (unused,) = run("unused", root)[1].splitlines()

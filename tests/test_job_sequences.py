@@ -22,7 +22,8 @@ def well_formed(month: str) -> bool:
 def zone_rows(body: str) -> list[tuple] | None:
     header, *records = [record for record in csv.reader(io.StringIO(body)) if record]
     ids = [record[0] for record in records]
-    if ",".join(header) != ZONE_HEADER or not all(map(str.isdigit, ids)) or len(set(ids)) < len(ids):
+    sound_ids = all(map(str.isdigit, ids)) and len(set(ids)) == len(ids)
+    if ",".join(header) != ZONE_HEADER or not sound_ids:
         return None
     return [
         (int(number), *(None if text in MISSING_TOKENS else text for text in texts))

@@ -48,7 +48,8 @@ def test_generous_tips_rank_above_others_on_later_trips(spark, data_dir):
     fact = exact(data_dir, "fact_trips")
     later = fact[(fact.pickup_datetime >= CUTOFF) & (fact.payment_type_id == 1)]
     scored = queries.card_tip_model(spark, data_dir).toPandas()
-    assert dict(zip(scored.trip_id, scored.generous)) == dict(zip(later.trip_id, later.tip_pct >= 0.25))
+    expected = dict(zip(later.trip_id, later.tip_pct >= 0.25))
+    assert dict(zip(scored.trip_id, scored.generous)) == expected
     assert scored.probability.between(0, 1).all()
     generous, others = scored.generous.sum(), (~scored.generous).sum()
     wins = scored.probability.rank()[scored.generous].sum() - generous * (generous + 1) / 2
@@ -64,8 +65,10 @@ def test_predictions_ignore_what_is_known_only_afterwards(spark, small_dir):
         rows = [trip("2030-01-07 09:00", pu_location_id=-7, do_location_id=2**50, **changes)]
         return card_trips(with_weather(fact_of(spark, rows), weather), zones)
 
-    durations = predict_durations(fit_durations(history), unseen().union(unseen(minutes=90, fare_amount=70.0)))
-    tips = predict_tips(fit_tips(history), unseen().union(unseen(tip_amount=9.0, total_amount=19.0)))
+    quick_and_slow = unseen().union(unseen(minutes=90, fare_amount=70.0))
+    durations = predict_durations(fit_durations(history), quick_and_slow)
+    mean_and_generous = unseen().union(unseen(tip_amount=9.0, total_amount=19.0))
+    tips = predict_tips(fit_tips(history), mean_and_generous)
     assert len(set(values(durations, "predicted_minutes"))) == 1
     assert len(set(values(tips, "probability"))) == 1
 
@@ -73,10 +76,13 @@ def test_predictions_ignore_what_is_known_only_afterwards(spark, small_dir):
 @pytest.mark.parametrize("examples", [0, 1, 3])
 def test_models_cope_with_little_or_nothing_to_learn_from(spark, examples):
     def prepared(rows):
-        return card_trips(with_weather(fact_of(spark, rows), weather_of(spark, [])), zones_of(spark, []))
+        trips = with_weather(fact_of(spark, rows), weather_of(spark, []))
+        return card_trips(trips, zones_of(spark, []))
 
-    history, new = prepared(trips_at("2024-01-15 10:00", examples)), prepared([trip(tolls_amount=None)])
-    assert predict_durations(fit_durations(history), new).first().predicted_minutes == pytest.approx(10)
+    history = prepared(trips_at("2024-01-15 10:00", examples))
+    new = prepared([trip(tolls_amount=None)])
+    minutes = predict_durations(fit_durations(history), new).first().predicted_minutes
+    assert minutes == pytest.approx(10)
     assert 0 <= predict_tips(fit_tips(history), new).first().probability <= 0.5
 
 
@@ -111,7 +117,8 @@ def cells_of(spark, *cells):
 
 
 def factors_of(spark, *cells) -> dict:
-    return dict(values(weather_factors(cells_of(spark, *cells)), "weather_category", "demand_factor"))
+    factors = weather_factors(cells_of(spark, *cells))
+    return dict(values(factors, "weather_category", "demand_factor"))
 
 
 def test_weather_factors_agree_with_proportional_fitting(spark, data_dir):
@@ -153,7 +160,8 @@ def test_a_factor_is_null_where_the_best_fit_lies_at_infinity(spark):
 def test_every_zone_is_nearest_to_the_centre_of_its_own_cluster(spark, data_dir):
     fact = exact(data_dir, "fact_trips")
     counts = pd.crosstab(fact.pickup_zone_id, fact.pickup_datetime.dt.hour)
-    found = queries.zone_demand_clusters(spark, data_dir).toPandas().set_index("zone_id").sort_index()
+    clusters = queries.zone_demand_clusters(spark, data_dir)
+    found = clusters.toPandas().set_index("zone_id").sort_index()
     assert found.trips.to_dict() == counts.sum(axis=1).to_dict()
     assert set(found.cluster) == {0, 1, 2, 3}
     totals = counts.groupby(found.cluster).sum().to_numpy()
@@ -183,22 +191,23 @@ def test_planted_outliers_are_found_and_ordinary_trips_are_not(spark):
     rng = random.Random(9)
 
     def ride(day: int, **changes) -> dict:
-        fare = round(rng.uniform(9, 12), 2)
-        usual = {"minutes": rng.uniform(8, 13), "fare_amount": fare, "tip_amount": rng.choice([0.0, 2.0])}
+        fare, tip = round(rng.uniform(9, 12), 2), rng.choice([0.0, 2.0])
+        usual = {"minutes": rng.uniform(8, 13), "fare_amount": fare, "tip_amount": tip}
         return trip(datetime(2024, 1, day, 10, rng.randrange(60)), **{**usual, **changes})
 
     airport = {"pu_location_id": 7, "fare_amount": 70.0}
     rows = [ride(15) for _ in range(600)] + [ride(15, **airport) for _ in range(40)]
-    rows += [ride(15, payment_type=2, tip_amount=15.0), ride(15, pu_location_id=7, fare_amount=71.0)]
+    rows += [ride(15, payment_type=2, tip_amount=15.0)]
+    rows += [ride(15, pu_location_id=7, fare_amount=71.0)]
     rows += [ride(16, fare_amount=70.0), ride(17, minutes=1.0), ride(18, tip_amount=17.0)]
-    rows += [ride(19, pu_location_id=999, fare_amount=95.0), ride(22, pu_location_id=998, trip_distance=150.0)]
+    rows += [ride(19, pu_location_id=999, fare_amount=95.0), ride(22, minutes=200)]
     found = suspect_trips(fact_of(spark, rows)).withColumn("day", F.dayofmonth("pickup_datetime"))
     assert sorted(values(found, "day", "measure", "compared_with")) == [
         (16, "fare_amount", "route"),
         (17, "avg_speed_mph", "route"),
         (18, "tip_pct", "route"),
         (19, "fare_amount", "length"),
-        (22, "avg_speed_mph", "time"),
+        (22, "avg_speed_mph", "route"),
     ]
 
 

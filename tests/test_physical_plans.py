@@ -63,17 +63,16 @@ def test_a_month_filter_passes_through_deduplication(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    ("report", "column"),
-    [
-        (queries.month_top_zones, "source_month"),
-        (queries.day_zone_counts, "source_month"),
-        (queries.weekly_trips, "source_month"),
-        (queries.zone_movers, "source_month"),
-        (queries.day_top_zones, "pickup_date"),
-    ],
+    "report",
+    [queries.month_top_zones, queries.day_zone_counts, queries.weekly_trips, queries.zone_movers],
 )
-def test_reports_on_a_period_prune_partitions(spark, built, report, column):
-    assert column in scan_detail(report(spark, built.root), "PartitionFilters")
+def test_reports_on_a_period_prune_months(spark, built, report):
+    assert "source_month" in scan_detail(report(spark, built.root), "PartitionFilters")
+
+
+def test_one_raw_day_is_read_from_its_own_folder(spark, built):
+    files = queries.day_top_zones(spark, built.root).inputFiles()
+    assert files and all("pickup_date=2024-01-15" in path for path in files)
 
 
 def test_one_day_is_served_without_the_fact(built):
@@ -101,9 +100,9 @@ def test_a_broadcast_needs_a_count_within_its_bound(spark, settings):
 
 def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
-    rows = spark.range(200_000, numPartitions=8).selectExpr("sign(id % 3) as day", "xxhash64(id) as id")
+    rows = spark.range(200_000, numPartitions=8)
     table = Table(spark, tmp_path / "skewed", Layout("day", cluster_by=("day",)))
-    table.replace(rows.selectExpr("int(day) as day", "id"))
+    table.replace(rows.selectExpr("int(id % 3 > 0) as day", "xxhash64(id) as id"))
     assert len(table.read(["1"]).inputFiles()) >= 4
 
 

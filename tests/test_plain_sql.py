@@ -1,5 +1,7 @@
 """Every query that has a plain SQL definition returns what that SQL returns."""
 
+from inspect import getmodule
+
 import pytest
 
 from farehouse import Warehouse, build
@@ -12,7 +14,7 @@ from tests.compare import assert_same, fetch, open_duckdb
 
 def defined_in(module) -> dict:
     found = {name: getattr(module, name, None) for name in sorted(sql_files())}
-    return {name: query for name, query in found.items() if query and query.__module__ == module.__name__}
+    return {name: each for name, each in found.items() if getmodule(each) is module}
 
 
 REPORTS = defined_in(reports)

@@ -101,7 +101,7 @@ def test_the_demand_mart_leaves_out_unlisted_zones_and_dates(spark):
         trip("2018-12-31 10:00"),
     ]
     mart = marts.hourly_zone_demand(fact_of(spark, rows), zones_of(spark, [zone(1)]))
-    assert [tuple(row) for row in mart.collect()] == [(1, "North", "Zone 1", 10, False, 2, 10.02, 2.0)]
+    assert mart.collect() == [(1, "North", "Zone 1", 10, False, 2, 10.02, 2.0)]
 
 
 def test_the_weather_mart_weighs_every_hour_the_same(spark):

@@ -17,7 +17,7 @@ from farehouse.streaming.runner import StreamRun, read_stream
 from farehouse.streaming.trip_files import follow_trip_files
 from farehouse.streaming.trips import follow_data_quality, follow_fact, follow_hourly_demand
 from farehouse.streaming.weather import follow_weather
-from tests.builders import LOADED, frame, raw_table, reading, trip, values
+from tests.builders import LOADED, frame, raw_frame, raw_table, reading, trip, values, zone
 from tests.compare import assert_same, fetch, open_duckdb
 
 
@@ -49,7 +49,8 @@ class Feed:
             if len(published) == versions:
                 raise InterruptedError("stopped for the test")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stops = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stops:
             patch.setattr(Table, "publish", publish_then_stop)
             self.catch_up()
 
@@ -89,21 +90,38 @@ def test_late_copies_replace_a_trip_only_if_valid_and_lower(spark, tmp_path):
 
     assert tips_after(trip(tip_amount=3.0), trip("2024-01-20 10:00")) == [3.0, 2.0]
     other_day = warehouse.table("fact_trips").read(["2024-01-20"]).inputFiles()
-    assert tips_after(trip(tip_amount=4.0), trip(tip_amount=0.0, source_month="2024-02")) == [3.0, 2.0]
-    assert tips_after(trip(tip_amount=1.0), trip("2019-06-01 10:00", tip_amount=5.0)) == [5.0, 1.0, 2.0]
+    lower_but_misfiled = trip(tip_amount=0.0, source_month="2024-02")
+    assert tips_after(trip(tip_amount=4.0), lower_but_misfiled) == [3.0, 2.0]
+    years_late = trip("2019-06-01 10:00", tip_amount=5.0)
+    assert tips_after(trip(tip_amount=1.0), years_late) == [5.0, 1.0, 2.0]
     assert warehouse.table("fact_trips").read(["2024-01-20"]).inputFiles() == other_day
 
 
+def test_hourly_figures_count_a_late_trip_and_not_a_late_copy(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse", fact_by_day=True)
+    warehouse.table("taxi_zones").replace(raw_frame(spark, "taxi_zones", [zone(1)]))
+    feed = Feed(warehouse, tmp_path, RAW_SCHEMAS["yellow_trips"], follow_hourly_demand)
+    feed.send(raw_table("yellow_trips", [trip(), trip("2024-01-20 10:00")]))
+    feed.catch_up()
+    feed.send(raw_table("yellow_trips", [trip(tip_amount=1.0), trip("2024-01-15 10:30")]))
+    feed.catch_up()
+    figures = warehouse["hourly_borough_demand"].orderBy("pickup_hour")
+    assert values(figures, "trips", "revenue", "weather_category") == [(2, 24, None), (1, 12, None)]
+
+
 def test_a_reading_from_an_older_load_never_wins(warehouse, tmp_path):
     feed = Feed(warehouse, tmp_path, RAW_SCHEMAS["weather_hourly"], follow_weather)
     for age, temperature in ((1, 31.0), (2, -4.0)):
-        row = reading("2024-01-15 10:00", temperature_c=temperature, loaded_at=LOADED - timedelta(age))
+        loaded_at = LOADED - timedelta(age)
+        row = reading("2024-01-15 10:00", temperature_c=temperature, loaded_at=loaded_at)
         feed.send(raw_table("weather_hourly", [row]))
         feed.catch_up()
     assert values(warehouse["dim_weather"], "weather_category") == ["Hot (30C+)"]
 
 
-def test_trip_files_are_neither_lost_nor_doubled_by_a_stop(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
+def test_trip_files_are_neither_lost_nor_doubled_by_a_stop(
+    spark, warehouse, awkward_dir, tmp_path, monkeypatch
+):
     landing = LandingTables(spark, awkward_dir)
 
     def follow(stream, target, run):
@@ -113,8 +131,9 @@ def test_trip_files_are_neither_lost_nor_doubled_by_a_stop(spark, warehouse, awk
     feed.send(pq.read_table(f"{awkward_dir}/trip_file_rows.parquet"), files=3)
     feed.stop_after_publishing(monkeypatch, versions=2)
     feed.catch_up()
-    delivered = f"{plain_sql('load_trips')} where source_month in (select file_month from trip_files)"
-    assert_same(warehouse["yellow_trips"].drop("loaded_at"), fetch(open_duckdb(awkward_dir), delivered))
+    delivered = " where source_month in (select file_month from trip_files)"
+    expected = fetch(open_duckdb(awkward_dir), plain_sql("load_trips") + delivered)
+    assert_same(warehouse["yellow_trips"].drop("loaded_at"), expected)
 
 
 def test_a_newer_delivery_takes_over_its_month(spark, warehouse, tmp_path):

@@ -63,8 +63,9 @@ def test_written_rows_stay_unseen_until_published(spark, table):
 
 def test_a_failed_write_changes_nothing(table):
     before = content(table.read())
+    stop_at_third = F.assert_true(F.col("id") < 3, "stopped for the test").isNull()
     with pytest.raises(Exception, match="stopped for the test"):
-        table.replace(table.read().where(F.assert_true(F.col("id") < 3, "stopped for the test").isNull()))
+        table.replace(table.read().where(stop_at_third))
     assert content(table.read()) == before
 
 
