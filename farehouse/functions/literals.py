@@ -1,0 +1,16 @@
+"""Nested constants."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: object, data_type: str) -> Column:
+    """Lists and dicts as one constant of ``data_type``, such as ``array<array<double>>``.
+
+    ``F.lit`` would call the JVM once per element, and cannot tell the type of an empty list.
+    """
+    return F.from_json(F.lit(json.dumps(value)), data_type)

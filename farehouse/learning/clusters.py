@@ -7,11 +7,10 @@ Here groups are founded by a fixed rule and their centres come from whole counts
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.literals import constant
 from farehouse.runtime import checkpointed
 
 HOURS = range(24)
@@ -60,12 +59,10 @@ def _next_centres(profiles: DataFrame, centres: list[Centre], groups: int) -> li
 
 
 def _assigned(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
-    # One array constant keeps the generated code the same from step to step.
-    constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
     gaps = "zip_with(profile, centre, (share, usual) -> (share - usual) * (share - usual))"
     distances = f"transform(centres, centre -> aggregate({gaps}, 0D, (total, gap) -> total + gap))"
-    measured = profiles.withColumn("centres", constant).withColumn("distances", F.expr(distances))
-    return measured.selectExpr(
+    with_centres = profiles.withColumn("centres", constant(centres, "array<array<double>>"))
+    return with_centres.withColumn("distances", F.expr(distances)).selectExpr(
         "*",
         "int(array_position(distances, array_min(distances))) - 1 as cluster",
         "trips * array_min(distances) as misfit",

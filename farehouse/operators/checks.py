@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.literals import constant
 from farehouse.operators.relational import any_of, label_matches, union_all
 from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
 
@@ -110,7 +111,7 @@ def count_failures(checks: list[Check]) -> DataFrame:
     totals = union_all([nothing_found, *found]).groupBy("number")
 
     def described(values: Iterable[str]) -> Column:
-        return F.lit(list(values))[F.col("number")]
+        return constant(list(values), "array<string>")[F.col("number")]
 
     return totals.agg(F.sum("failures").alias("failures")).select(
         described(check.model for check in checks).alias("model"),

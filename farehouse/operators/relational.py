@@ -33,8 +33,13 @@ def label_matches(rows: DataFrame, conditions: Mapping[str, Column], label: str)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, matched by column name."""
-    return reduce(lambda rows, more: rows.unionByName(more), parts)
+    """The rows of all ``parts``, at least one, matched by column name."""
+    parts = list(parts)
+    # Pairwise, because Spark analyses both sides of every union again.
+    while len(parts) > 1:
+        pairs = [left.unionByName(right) for left, right in zip(parts[::2], parts[1::2])]
+        parts = pairs + parts[2 * len(pairs) :]
+    return parts[0]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

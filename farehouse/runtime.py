@@ -23,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A monthly run generates several times the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site makes every column operation several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.functions.literals import constant
 from farehouse.functions.months import MONTH_PATTERN
 from farehouse.plans.warehouse import Warehouse
 from farehouse.schemas import RAW_SCHEMAS
@@ -54,7 +55,7 @@ def current_files(listing: DataFrame) -> dict[str, int]:
 
 
 def _raw_rows(batch: DataFrame, current: dict[str, int]) -> DataFrame:
-    months = F.map_from_arrays(F.lit(list(current.values())), F.lit(list(current)))
-    month = months.cast("map<bigint, string>")[F.col("file_id")]
+    file_ids = constant(list(current.values()), "array<bigint>")
+    month = F.map_from_arrays(file_ids, constant(list(current), "array<string>"))[F.col("file_id")]
     stamped = add_lineage(batch.where(month.isNotNull()), month, datetime.now(UTC))
     return conform_schema(stamped, RAW_SCHEMAS["yellow_trips"], FILE_COLUMN_NAMES)
