@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.literals import constant
+from farehouse.functions.building import constant
 from farehouse.runtime import checkpointed
 
 HOURS = range(24)

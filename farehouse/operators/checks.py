@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.literals import constant
+from farehouse.functions.building import constant
 from farehouse.operators.relational import any_of, label_matches, union_all
 from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.functions.building import built_once
 from farehouse.functions.times import is_weekend, iso_weekday
 
 # Payment codes of the trip records and their display names.
@@ -83,7 +83,7 @@ def dim_weather(staged_weather: DataFrame) -> DataFrame:
     return staged_weather.withColumn("weather_category", weather_category())
 
 
-@cache
+@built_once
 def weather_category() -> Column:
     """The first category that an hour's measures meet. An hour without measures is mild."""
     return (

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.building import built_once
 from farehouse.functions.numbers import round_half_away
 from farehouse.functions.times import hour_start
 from farehouse.operators.dimensions import CARD_PAYMENT
@@ -36,7 +36,7 @@ def fact_trips(staged: DataFrame) -> DataFrame:
     return dedupe_trips(staged).select(*_fact_columns())
 
 
-@cache
+@built_once
 def tip_ratio() -> Column:
     """``tip_pct``: tip over fare to four places. Only for cards, as cash tips go unrecorded."""
     fare = F.col("fare_amount")
@@ -80,7 +80,7 @@ def enrich_trips(
     )
 
 
-@cache
+@built_once
 def _fact_columns() -> tuple[Column, ...]:
     pickup = F.col("pickup_datetime")
     speed = F.try_divide(F.col("trip_distance") * 60.0, trip_duration())

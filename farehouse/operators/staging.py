@@ -1,17 +1,13 @@
-"""Staging: raw rows renamed, keyed and judged, with nothing thrown away unseen.
-
-Expressions that every query needs are built once and cached, because each ``Column`` operation is
-a call into the JVM.
-"""
+"""Staging: raw rows renamed, keyed and judged, with nothing thrown away unseen."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.building import built_once
 from farehouse.functions.numbers import plain_text
 from farehouse.functions.times import minutes_between, month_start
 from farehouse.operators.relational import all_of, keep_lowest
@@ -46,7 +42,7 @@ class ValidityRules:
 DEFAULT_RULES = ValidityRules()
 
 
-@cache
+@built_once
 def trip_key() -> Column:
     """``trip_id``: the MD5 of the staged key columns joined by ``|``, nulls skipped."""
     facts = [F.col(name).cast("string") for name in _KEY_FACTS]
@@ -54,13 +50,13 @@ def trip_key() -> Column:
     return F.md5(F.concat_ws("|", *facts, *amounts))
 
 
-@cache
+@built_once
 def trip_duration() -> Column:
     """``trip_minutes``: pickup to dropoff on the wall clock, to two places. May be negative."""
     return minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
 
 
-@cache
+@built_once
 def validity_conditions(rules: ValidityRules = DEFAULT_RULES) -> dict[str, Column]:
     """What a raw row must meet to be valid, by rule name. A null input makes a rule false."""
 
@@ -123,7 +119,7 @@ def stage_weather(raw: DataFrame) -> DataFrame:
     return latest.selectExpr("obs_time as weather_hour", *WEATHER_MEASURES)
 
 
-@cache
+@built_once
 def _staged_columns(rules: ValidityRules) -> tuple[Column, ...]:
     return (
         trip_key().alias("trip_id"),

@@ -30,7 +30,7 @@ LAYOUTS = {
     "daily_zone_kpis": Layout(cluster_by=("pickup_date", "pickup_zone_id")),
     "hourly_borough_demand": Layout(cluster_by=("pickup_hour", "borough")),
     "rejected_trips": Layout("source_month"),
-    "trips_by_day": Layout("pickup_date", cluster_by=("pickup_date", "pu_location_id")),
+    "trips_by_day": Layout("pickup_date", ("pickup_date", "pu_location_id"), by_range=True),
 }
 
 # Stored only on request, and changed only when refreshed. Until then they are derived on the fly.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from farehouse.functions.building import built_once
+
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _INTEGER_LIMITS = {IntegerType(): 2.0**31, LongType(): 2.0**63}
 
@@ -70,7 +71,7 @@ def add_lineage(rows: DataFrame, month: str | Column, loaded_at: datetime) -> Da
     return rows.withColumns({"source_month": F.lit(month), "loaded_at": F.lit(loaded_at)})
 
 
-@lru_cache(maxsize=1024)
+@built_once
 def _converted(name: str, source: DataType, target: DataType) -> Column:
     value = F.col(name)
     if target in _INTEGER_LIMITS:

@@ -49,18 +49,26 @@ class Layout:
 
     ``partition_by`` is the unit of replacement, a month or a date. Rows that share the first
     ``cluster_by`` column are brought together and then sorted by all of them, so that Parquet
-    statistics let filters on these columns skip most of the data.
+    statistics let filters on these columns skip most of the data. ``by_range`` carries that order
+    across files too, at the price of computing the rows twice to find the ranges.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    by_range: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Regroup and sort ``rows`` for writing. Rebalancing splits a value that is too large."""
+        """Regroup and sort ``rows`` for writing. A value with too many rows gets several tasks."""
         if not self.cluster_by:
             return rows
+        if self.by_range:
+            # Nothing in a row tells it from its copies, but the partition that it came in does.
+            marked = rows.withColumn("_origin", F.spark_partition_id())
+            grouped = marked.repartitionByRange(*self.cluster_by, "_origin").drop("_origin")
+        else:
+            grouped = rows.hint("rebalance", self.cluster_by[0])
         order = dict.fromkeys(filter(None, (self.partition_by, *self.cluster_by)))
-        return rows.hint("rebalance", self.cluster_by[0]).sortWithinPartitions(*order)
+        return grouped.sortWithinPartitions(*order)
 
 
 @dataclass(frozen=True)

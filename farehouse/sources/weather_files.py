@@ -6,11 +6,10 @@ serves files on disk and files kept in a table.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.building import built_once
 from farehouse.schemas import WEATHER_COLUMNS
 from farehouse.sources.conform import conform_schema
 
@@ -50,7 +49,7 @@ def _parsed(file: DataFrame) -> DataFrame:
     return file.select(F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS).alias("parsed"))
 
 
-@cache
+@built_once
 def _fault() -> Column:
     lengths = F.array(*(F.array_size(f"parsed.file.hourly.{name}") for name in HOURLY_ARRAYS))
     broken = F.col("parsed.unparsed").isNotNull() | F.col("parsed.complete").isNull()

@@ -6,11 +6,11 @@ serves files on disk and files kept in a table.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.building import built_once
+
 # The lookup's header, and the raw column that each field fills.
 HEADER = {
     "LocationID": "location_id",
@@ -45,10 +45,10 @@ def zone_file_fault(file: DataFrame) -> str | None:
 
 def _records(file: DataFrame) -> DataFrame:
     lines, fields, values = _parsing_steps()
-    return file.select(lines).select("position", fields).select("*", *values)
+    return file.select(lines).select("*", fields).select("*", *values)
 
 
-@cache
+@built_once
 def _parsing_steps() -> tuple[Column, Column, list[Column]]:
     text = F.regexp_replace("body", "^\ufeff", "")
     lines = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda line: line.rlike(r"\S"))
@@ -64,10 +64,11 @@ def _parsing_steps() -> tuple[Column, Column, list[Column]]:
     )
 
 
-@cache
+@built_once
 def _fault() -> Column:
     titles = F.array(*(F.col(f"fields.{name}") for name in HEADER.values()))
-    is_header = (F.col("position") == 0) & (titles == F.lit(list(HEADER)))
+    just_the_titles = (titles == F.lit(list(HEADER))) & ~F.col("line").endswith(",")
+    is_header = (F.col("position") == 0) & just_the_titles
     ids = F.count("location_id")
     return (
         F.when(F.count_if(is_header) == 0, f"the header is not {','.join(HEADER)}")

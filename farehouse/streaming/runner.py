@@ -14,7 +14,7 @@ from farehouse.sources.folders import Folder
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream of ``schema``."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)

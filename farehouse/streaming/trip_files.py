@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.functions.literals import constant
+from farehouse.functions.building import constant
 from farehouse.functions.months import MONTH_PATTERN
 from farehouse.plans.warehouse import Warehouse
 from farehouse.schemas import RAW_SCHEMAS
@@ -17,6 +17,16 @@ from farehouse.sources.conform import add_lineage, conform_schema
 from farehouse.sources.trip_files import FILE_COLUMN_NAMES
 from farehouse.streaming.runner import StreamRun
 
+# Rows of trip files as they arrive. Passenger count and rate code are not always whole numbers.
+FILE_ROW_SCHEMA = (
+    "file_id bigint, vendorid bigint, tpep_pickup_datetime timestamp_ntz, "
+    "tpep_dropoff_datetime timestamp_ntz, passenger_count string, trip_distance double, "
+    "ratecodeid double, store_and_fwd_flag string, pulocationid bigint, dolocationid bigint, "
+    "payment_type int, fare_amount double, extra double, mta_tax double, tip_amount double, "
+    "tolls_amount double, improvement_surcharge double, total_amount double, "
+    "congestion_surcharge double, airport_fee double"
+)
+
 _NOT_STARTED = {"batch": -1, "files": {}}
 
 

@@ -106,6 +106,13 @@ def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path
     assert len(table.read(["1"]).inputFiles()) >= 4
 
 
+def test_ranges_split_even_a_run_of_exact_copies(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    table = Table(spark, tmp_path / "copies", Layout("day", ("day", "zone"), by_range=True))
+    table.replace(spark.range(8000, numPartitions=8).selectExpr("1 as day", "2 as zone"))
+    assert len(table.read().inputFiles()) >= 4 and table.read().count() == 8000
+
+
 def test_scratch_space_is_new_each_time_and_lies_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second and first.startswith(shared_folder(spark))
