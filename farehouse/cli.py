@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.errors import FarehouseError, FileRefused
 from farehouse.functions.months import validate_month
@@ -25,6 +26,7 @@ from farehouse.plans.verify import raise_for_failures, require_checks
 from farehouse.plans.warehouse import LAYOUTS, OPTIONAL_TABLES, Warehouse
 from farehouse.reports import dashboard
 from farehouse.reports import queries as report_queries
+from farehouse.reports.quality import fact_drift
 from farehouse.runtime import get_session
 from farehouse.schemas import RAW_SCHEMAS
 from farehouse.sources.landing import open_landing
@@ -99,6 +101,13 @@ def _check(spark: SparkSession, args: Arguments) -> None:
     print("All checks passed.")
 
 
+def _drift(spark: SparkSession, args: Arguments) -> None:
+    """Show in which months the stored fact no longer matches the raw trips."""
+    warehouse = Warehouse(spark, args.warehouse)
+    months = fact_drift(kept=warehouse["fact_trips"], due=warehouse.derive("fact_trips"))
+    _deliver(months.orderBy(F.desc("needs_refresh"), "source_month"), args)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Store or renew tables that are kept only on request."""
     Warehouse(spark, args.warehouse).refresh(*set(args.tables))
@@ -203,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help="such as '10 minutes'; by default, stop once caught up")
     streaming.add_argument("--files-per-batch", type=int)
 
+    _add_output(command("drift", _drift))
     _add_output(command("dashboard", _dashboard))
     _add_output(command("sql", _sql)).add_argument("query")
     _add_reports(commands.add_parser("report", help=_report.__doc__, description=_report.__doc__))

@@ -14,19 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.plans import verify
 from farehouse.plans.build import build, model_sizes, update_fact
 from farehouse.plans.ingest import DATASETS, ingest
-from farehouse.plans.models import Models
 from farehouse.plans.refresh import catch_up_trips, drop_month, refresh_month
-from farehouse.plans.warehouse import Warehouse
-from farehouse.reports import dashboard, demand, lookups, quality
-from farehouse.runtime import scratch_folder
+from farehouse.plans.warehouse import Warehouse, scratch_warehouse, stored_model
+from farehouse.reports import dashboard, quality
 from farehouse.sources.landing import LandingTables
 
 
-def scratch_warehouse(spark: SparkSession, raw_dir: str | None = None) -> Warehouse:
-    """A new, empty warehouse that lasts until the application ends."""
-    return Warehouse(spark, scratch_folder(spark), raw_dir)
-
-
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone table after every landed lookup file has replaced it or been refused."""
     return _after_loading(spark, data_dir, "zones")
@@ -59,69 +52,47 @@ def retire_month(spark: SparkSession, data_dir: str, month: str = "2024-01") ->
 
 def cluster_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips, stored by pickup day and sorted by zone so that filters on both skip data."""
-    return _stored(spark, data_dir, "trips_by_day")
+    return stored_model(spark, data_dir, "trips_by_day")
 
 
 def dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored zone dimension."""
-    return _stored(spark, data_dir, "dim_zone")
+    return stored_model(spark, data_dir, "dim_zone")
 
 
 def dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weather dimension."""
-    return _stored(spark, data_dir, "dim_weather")
-
-
-def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored calendar, with the number of trips on each of its days."""
-    dates = _stored(spark, data_dir, "dim_date")
-    return demand.calendar_coverage(Models(spark, data_dir)["fact_trips"], dates)
-
-
-def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored payment types, with the trips and revenue of each."""
-    payments = _stored(spark, data_dir, "dim_payment")
-    return demand.payment_mix(Models(spark, data_dir)["fact_trips"], payments)
+    return stored_model(spark, data_dir, "dim_weather")
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trip fact, built in full."""
-    return _stored(spark, data_dir, "fact_trips")
+    return stored_model(spark, data_dir, "fact_trips")
 
 
 def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored demand mart: when and where trips start."""
-    return _stored(spark, data_dir, "mart_hourly_zone_demand")
+    return stored_model(spark, data_dir, "mart_hourly_zone_demand")
 
 
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weather mart: demand, tips and fares under each kind of weather."""
-    return _stored(spark, data_dir, "mart_weather_impact")
+    return stored_model(spark, data_dir, "mart_weather_impact")
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored revenue mart: how revenue moves from month to month."""
-    return _stored(spark, data_dir, "mart_monthly_revenue")
+    return stored_model(spark, data_dir, "mart_monthly_revenue")
 
 
 def data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit mart: how much of each month's file was rejected."""
-    return _stored(spark, data_dir, "mart_data_quality")
+    return stored_model(spark, data_dir, "mart_data_quality")
 
 
 def daily_zone_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored aggregate of trips, revenue and tips per day and pickup zone."""
-    return _stored(spark, data_dir, "daily_zone_kpis")
-
-
-def day_kpis(spark: SparkSession, data_dir: str, day: date = date(2024, 1, 15)) -> DataFrame:
-    """One day's figures per zone, served from the stored aggregate of all days."""
-    return lookups.day_kpis(daily_zone_kpis(spark, data_dir), day)
-
-
-def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each combination of broken rules occurs among the stored rejected rows."""
-    return quality.rejection_reasons(_stored(spark, data_dir, "rejected_trips"))
+    return stored_model(spark, data_dir, "daily_zone_kpis")
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,13 +145,6 @@ def monthly_refresh(
     return quality.month_overview(warehouse["mart_data_quality"], warehouse["mart_monthly_revenue"])
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Store one model, derived straight from the raw tables, and read it back."""
-    table = scratch_warehouse(spark).table(name)
-    table.replace(Models(spark, data_dir)[name])
-    return table.read()
-
-
 def _built(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark, raw_dir=data_dir)
     build(warehouse, full_refresh=True)

@@ -12,7 +12,7 @@ from farehouse.operators.dimensions import DEFAULT_CALENDAR, Calendar
 from farehouse.operators.relational import union_all
 from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
 from farehouse.plans.models import DIMENSIONS, FACT_MARTS, MARTS_LAYER, STAGING, Models
-from farehouse.runtime import run_together
+from farehouse.runtime import run_together, scratch_folder
 from farehouse.schemas import INGESTION_LOG, RAW_SCHEMAS
 from farehouse.sources.folders import Folder
 from farehouse.sources.tables import Layout, Table, no_rows, read_raw
@@ -144,3 +144,18 @@ def read_models(spark: SparkSession, path: str, *names: str) -> list[DataFrame]:
     """The models ``names`` of ``open_models``, in that order."""
     models = open_models(spark, path)
     return [models[name] for name in names]
+
+
+def scratch_warehouse(spark: SparkSession, raw_dir: str | None = None) -> Warehouse:
+    """A new, empty warehouse in shared space that lasts until the application ends."""
+    return Warehouse(spark, scratch_folder(spark), raw_dir)
+
+
+def stored_model(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A warehouse's model ``name``. For a folder of raw tables it is stored in scratch space."""
+    models = open_models(spark, path)
+    if isinstance(models, Warehouse):
+        return models[name]
+    table = scratch_warehouse(spark).table(name)
+    table.replace(models[name])
+    return table.read()

@@ -1,7 +1,7 @@
 """Every report as a function of ``(spark, data_dir)``, for the command line and for notebooks.
 
 ``data_dir`` is a built warehouse, whose stored models are then read, or a folder of raw Parquet
-tables, from which only what the report needs is derived. Nothing is written. Summaries come in
+tables, from which only what the report needs is derived. Neither is changed. Summaries come in
 reading order; listings that grow with the trips come in no order.
 """
 
@@ -17,7 +17,7 @@ from farehouse.operators import checks
 from farehouse.operators.dimensions import PAYMENT_TYPES
 from farehouse.operators.facts import enrich_trips, tip_ratio
 from farehouse.plans.verify import dimension_keys
-from farehouse.plans.warehouse import open_models, read_models
+from farehouse.plans.warehouse import open_models, read_models, stored_model
 from farehouse.reports import (
     cleaning,
     dashboard,
@@ -108,6 +108,18 @@ def moving_average_trips(spark: SparkSession, data_dir: str, days: int = 7) -> D
     return demand.moving_average_trips(daily_kpis, days).orderBy("pickup_date")
 
 
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the stored calendar with its number of trips."""
+    dates = stored_model(spark, data_dir, "dim_date")
+    return demand.calendar_coverage(_fact(spark, data_dir), dates).orderBy("date_id")
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored payment type with its trips and revenue."""
+    payments = stored_model(spark, data_dir, "dim_payment")
+    return demand.payment_mix(_fact(spark, data_dir), payments).orderBy("payment_type_id")
+
+
 def top_zones(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The pickup zones with the most trips."""
     return zones.top_zones(_zone_demand(spark, data_dir), n)
@@ -268,6 +280,12 @@ def rejected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejected_revenue(*read_models(spark, data_dir, "stg_yellow_trips", "fact_trips"))
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each combination of broken rules occurs among the rows that were set aside."""
+    reasons = quality.rejection_reasons(stored_model(spark, data_dir, "rejected_trips"))
+    return reasons.orderBy("source_month", F.desc("rejected_rows"), "reasons")
+
+
 def rule_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and money that dropping each validity rule would let in."""
     rejected = open_models(spark, data_dir).derive("rejected_trips")
@@ -349,6 +367,11 @@ def zone_avg_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.zone_avg_fare(open_models(spark, data_dir)["yellow_trips"])
 
 
+def day_kpis(spark: SparkSession, data_dir: str, day: date = date(2024, 1, 15)) -> DataFrame:
+    """One day's figures per zone, served from the stored aggregate of all days."""
+    return lookups.day_kpis(stored_model(spark, data_dir, "daily_zone_kpis"), day)
+
+
 def day_zone_counts(spark: SparkSession, data_dir: str, day: date = date(2024, 1, 15)) -> DataFrame:
     """One day's trips per pickup zone, live from the fact."""
     return lookups.day_zone_counts(_fact(spark, data_dir), day)

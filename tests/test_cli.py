@@ -36,6 +36,7 @@ def test_a_month_goes_from_landed_files_to_reports(spark, run, tmp_path):
     assert [tuple(row) for row in written.collect()] == [(1, 2, 2.5)]
 
     assert run("retire", root, "2024-01")[0] == 0
+    assert "|true" in run("drift", root)[1]
     (unused,) = run("unused", root)[1].splitlines()
     assert Path(unused, "source_month=2024-01").is_dir()
 
