@@ -1,7 +1,7 @@
 """Load, build, check and query a trip warehouse.
 
-Exits with 0 on success, 1 if a check failed, a file was refused or a table is missing, and 2 if
-the arguments are wrong.
+Exits with 0 on success, 1 if a check failed, a file was refused or input is missing, and 2 if the
+arguments are wrong.
 """
 
 from __future__ import annotations

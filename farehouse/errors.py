@@ -15,6 +15,10 @@ class FileRefused(FarehouseError):
     """A landed file is unfit to load. The message gives the reason."""
 
 
+class FolderMissing(FarehouseError):
+    """A folder that should hold input does not exist."""
+
+
 class TableMissing(FarehouseError):
     """A stored table was read before anything was written to it."""
 

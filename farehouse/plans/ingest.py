@@ -90,7 +90,8 @@ def ingest_latest(
         for delivery in reversed(_deliveries(landing, name, month)):
             outcomes.append(load_file(warehouse, delivery))
             if outcomes[-1].accepted:
-                break
+                return outcomes
+        log.warning("no acceptable %s file for %s; the stored rows stay", name, month)
         return outcomes
 
     loads = run_together(warehouse.spark, (partial(load_latest, name) for name in _chosen(dataset)))

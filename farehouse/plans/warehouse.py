@@ -134,7 +134,7 @@ class Warehouse(Models):
 
 def open_models(spark: SparkSession, path: str) -> Models:
     """The models at ``path``: derived if it holds raw Parquet tables, else a warehouse's own."""
-    folder = Folder(spark, path)
+    folder = Folder(spark, path).required()
     if any(f"{name}.parquet" in folder for name in RAW_SCHEMAS):
         return Models(spark, path)
     return Warehouse(spark, path)

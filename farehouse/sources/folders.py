@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from farehouse.errors import FolderMissing
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -23,6 +25,12 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
+    def required(self) -> Folder:
+        """This folder, which must exist: a mistyped path should not pass for an empty one."""
+        if not self._files.exists(self._location):
+            raise FolderMissing(f"There is no folder {self.path}.")
+        return self
+
     def names(self) -> list[str]:
         """The visible entries, in name order."""
         return sorted(self._statuses())

@@ -124,6 +124,6 @@ def _one_file(table: DataFrame, file_id: int, column_names: list[str | None]) ->
 
 def open_landing(spark: SparkSession, path: str) -> Landing:
     """The landing area at ``path``, whichever of the two forms it has."""
-    if "trip_files.parquet" in Folder(spark, path):
+    if "trip_files.parquet" in Folder(spark, path).required():
         return LandingTables(spark, path)
     return LandingFolder(spark, path)

@@ -59,6 +59,13 @@ def test_a_stream_carries_on_where_it_stopped(run, tmp_path):
     assert "|2 " in run("sql", tmp_path / "warehouse", "select raw_rows from mart_data_quality")[1]
 
 
+def test_a_mistyped_folder_is_not_taken_for_an_empty_one(run, tmp_path):
+    code, text = run("run", tmp_path / "warehouse", tmp_path / "absent")
+    assert code == 1 and "no folder" in text
+    assert run("report", "zone_avg_fare", tmp_path / "absent")[0] == 1
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_a_malformed_month_is_a_usage_error(run, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         run("retire", tmp_path, "2024-1")

@@ -1,5 +1,7 @@
 """Every query that has a plain SQL definition returns what that SQL returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from inspect import getmodule
 
 import pytest
@@ -21,11 +23,32 @@ REPORTS = defined_in(reports)
 QUERIES = {**defined_in(jobs), **REPORTS}
 
 
+def run_ahead_of_tests(spark, request, queries: dict, path: str) -> Iterator[dict[str, Future]]:
+    """Start the selected queries side by side. One alone would leave most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["name"] for item in tests}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(lambda query=query: query(spark, path).toArrow())
+        for name, query in queries.items()
+        if name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module", params=["awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def from_raw(spark, request, data_dir):
+    yield from run_ahead_of_tests(spark, request, QUERIES, data_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_query_on_raw_tables(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same(QUERIES[name](spark, data_dir), fetch(open_duckdb(data_dir), plain_sql(name)))
+def test_query_on_raw_tables(from_raw, data_dir, name):
+    assert_same(from_raw[name].result(), fetch(open_duckdb(data_dir), plain_sql(name)))
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +60,14 @@ def built(spark, medium_dir, tmp_path_factory) -> Warehouse:
     return warehouse
 
 
+@pytest.fixture(scope="module")
+def from_warehouse(spark, request, built):
+    yield from run_ahead_of_tests(spark, request, REPORTS, built.root)
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_on_a_built_warehouse(spark, built, medium_dir, name):
-    assert_same(REPORTS[name](spark, built.root), fetch(open_duckdb(medium_dir), plain_sql(name)))
+def test_report_on_a_built_warehouse(from_warehouse, medium_dir, name):
+    assert_same(from_warehouse[name].result(), fetch(open_duckdb(medium_dir), plain_sql(name)))
 
 
 @pytest.mark.parametrize("name", ["dim_date", "dim_payment", "fact_trips", "hourly_borough_demand"])
