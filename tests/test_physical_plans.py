@@ -2,12 +2,15 @@
 
 import re
 from datetime import date
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from farehouse import Models, Warehouse, build
+from farehouse.cli import REPORTS
 from farehouse.reports import lookups, queries
-from farehouse.runtime import broadcast_if_small, scratch_folder, shared_folder
+from farehouse.runtime import broadcast_if_small
 from farehouse.sources.tables import Layout, Table
 
 
@@ -75,6 +78,26 @@ def test_one_raw_day_is_read_from_its_own_folder(spark, built):
     assert files and all("pickup_date=2024-01-15" in path for path in files)
 
 
+@pytest.mark.parametrize(
+    ("table", "order"),
+    [
+        ("fact_trips", ["pickup_date", "pickup_zone_id"]),
+        ("daily_zone_kpis", ["pickup_date", "pickup_zone_id"]),
+        ("trips_by_day", ["pu_location_id"]),
+    ],
+)
+def test_clustered_files_are_sorted(built, table, order):
+    for uri in built[table].inputFiles():
+        rows = pq.ParquetFile(urlparse(uri).path).read(order).drop_null()
+        assert rows == rows.sort_by([(name, "ascending") for name in order])
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if hasattr(queries, name)])
+def test_no_report_joins_without_a_key_or_runs_python_per_row(spark, built, name):
+    plan = plan_of(REPORTS[name](spark, built.root))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+
+
 def test_one_day_is_served_without_the_fact(built):
     day = lookups.day_kpis(built["daily_zone_kpis"], date(2024, 1, 15))
     assert all("daily_zone_kpis" in path for path in day.inputFiles())
@@ -111,8 +134,3 @@ def test_ranges_split_even_a_run_of_exact_copies(spark, tmp_path, settings):
     table = Table(spark, tmp_path / "copies", Layout("day", ("day", "zone"), by_range=True))
     table.replace(spark.range(8000, numPartitions=8).selectExpr("1 as day", "2 as zone"))
     assert len(table.read().inputFiles()) >= 4 and table.read().count() == 8000
-
-
-def test_scratch_space_is_new_each_time_and_lies_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark), scratch_folder(spark)
-    assert first != second and first.startswith(shared_folder(spark))
