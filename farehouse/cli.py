@@ -67,10 +67,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """The monthly run: load one month's newest files, update the models and check them."""
-    landing = open_landing(spark, args.landing)
-    warehouse = Warehouse(spark, args.warehouse)
-    run = refresh_month(warehouse, landing, args.date, args.month, args.dataset, args.full_refresh)
-    raise_for_failures(run.failed_checks)
+    report = refresh_month(
+        Warehouse(spark, args.warehouse),
+        open_landing(spark, args.landing),
+        schedule_date=args.date,
+        month=args.month,
+        dataset=args.dataset,
+        full_refresh=args.full_refresh,
+        check_history=not args.skip_history,
+    )
+    raise_for_failures(report.failed_checks)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -97,7 +103,7 @@ def _build(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Run all data checks."""
-    require_checks(Warehouse(spark, args.warehouse))
+    require_checks(Warehouse(spark, args.warehouse), args.since)
     print("All checks passed.")
 
 
@@ -198,9 +204,12 @@ def _parser() -> argparse.ArgumentParser:
         default=date.today(),
         help="the schedule date; without --month, the run takes the month two before it",
     )
+    monthly.add_argument("--skip-history", action="store_true", help="don't check earlier months")
     building.add_argument("--fact-by-day", action="store_true", help="store the fact by day")
 
-    command("check", _check)
+    command("check", _check).add_argument(
+        "--since", type=validate_month, metavar="YYYY-MM", help="skip the trips of earlier months"
+    )
     command("import", _import).add_argument("folder", help="holds <table>.parquet")
     command("refresh", _refresh).add_argument("tables", nargs="+", choices=OPTIONAL_TABLES)
     command("retire", _retire).add_argument("month", type=validate_month, metavar="YYYY-MM")

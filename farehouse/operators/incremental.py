@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farehouse.functions.months import validate_month
 from farehouse.sources.tables import Notes, Table
 
 
@@ -18,7 +19,7 @@ def latest_month(table: Table) -> str | None:
 
 def incremental_slice(rows: DataFrame, since: str | None) -> DataFrame:
     """The rows filed under the month ``since`` or later; all rows if there is no such month."""
-    return rows if since is None else rows.where(F.col("source_month") >= since)
+    return rows if since is None else rows.where(F.col("source_month") >= validate_month(since))
 
 
 def sync_columns(rows: DataFrame, schema: StructType) -> DataFrame:

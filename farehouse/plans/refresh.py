@@ -34,17 +34,20 @@ def refresh_month(
     month: str | None = None,
     dataset: str = "all",
     full_refresh: bool = False,
+    check_history: bool = True,
 ) -> RefreshReport:
     """Load one month's newest acceptable files, update the models and run the checks.
 
     Without ``month``, the run takes the month that has been published by ``schedule_date``. Failed
     checks are reported and undo nothing. A run that stops anywhere can simply be started again.
+    Without ``check_history``, the checks skip the trips of earlier months.
     """
     if month is None:
         month = months_before(schedule_date, PUBLICATION_LAG_MONTHS)
     loads = ingest_latest(warehouse, landing, month, dataset)
     build(warehouse, full_refresh)
-    return RefreshReport(month, loads, failed_checks(warehouse))
+    failed = failed_checks(warehouse, since=None if check_history else month)
+    return RefreshReport(month, loads, failed)
 
 
 def catch_up_trips(warehouse: Warehouse, landing: Landing) -> list[Outcome]:

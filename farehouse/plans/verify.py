@@ -18,10 +18,13 @@ from farehouse.operators.checks import (
     trip_assertions,
 )
 from farehouse.operators.dimensions import PAYMENT_TYPES
+from farehouse.operators.incremental import incremental_slice
 from farehouse.plans.models import Models
 
 log = logging.getLogger(__name__)
 
+TRIP_MODELS = ("stg_yellow_trips", "fact_trips")
+
 # Columns that must be unique and present.
 KEYS = (
     ("stg_zones", "zone_id"),
@@ -55,9 +58,17 @@ def dimension_keys(models: Models) -> dict[str, DataFrame]:
     return {column: models[parent].select(key) for column, (parent, key) in FOREIGN_KEYS.items()}
 
 
-def model_checks(models: Models) -> list[Check]:
-    """All checks, each with a lazy DataFrame of what fails it."""
-    read = cache(models.__getitem__)
+def model_checks(models: Models, since: str | None = None) -> list[Check]:
+    """All checks, each with a lazy DataFrame of what fails it.
+
+    With ``since``, trips filed under earlier months are not read, so that the cost of a monthly
+    check need not grow with the history.
+    """
+
+    @cache
+    def read(model: str) -> DataFrame:
+        return incremental_slice(models[model], since if model in TRIP_MODELS else None)
+
     fact = read("fact_trips")
     payments = check_accepted_values(read("stg_yellow_trips"), "payment_type_id", PAYMENT_TYPES)
     return [
@@ -78,22 +89,22 @@ def model_checks(models: Models) -> list[Check]:
     ]
 
 
-def run_checks(models: Models) -> DataFrame:
+def run_checks(models: Models, since: str | None = None) -> DataFrame:
     """One row per check with its ``failures`` and whether it ``passed``. Changes nothing."""
-    return count_failures(model_checks(models))
+    return count_failures(model_checks(models, since))
 
 
-def failed_checks(models: Models) -> list[Row]:
+def failed_checks(models: Models, since: str | None = None) -> list[Row]:
     """Run all checks, log those that fail and return them."""
-    failed = sorted(run_checks(models).where("not passed").collect())
+    failed = sorted(run_checks(models, since).where("not passed").collect())
     for check in failed:
         log.warning("check failed: %s", describe_failure(check))
     return failed
 
 
-def require_checks(models: Models) -> None:
+def require_checks(models: Models, since: str | None = None) -> None:
     """Run all checks and raise ``ChecksFailed``, naming every failure, unless all pass."""
-    raise_for_failures(failed_checks(models))
+    raise_for_failures(failed_checks(models, since))
 
 
 def raise_for_failures(failed: list[Row]) -> None:

@@ -51,6 +51,14 @@ def test_all_checks_pass_on_clean_models(built):
     require_checks(built)
 
 
+def test_checks_can_leave_earlier_months_alone(spark, built):
+    rows = [trip("2023-12-01 10:00", payment_type=9), trip()]
+    built.table("yellow_trips").replace(raw_frame(spark, "yellow_trips", rows))
+    with pytest.raises(ChecksFailed, match="accepted_values"):
+        require_checks(built, since="2023-12")
+    require_checks(built, since="2024-01")
+
+
 IMPOSSIBLE_TRIP = {
     "dropoff_datetime": "pickup_datetime",
     "pickup_date": "date '2001-01-01'",
