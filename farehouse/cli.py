@@ -12,6 +12,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ from farehouse.reports import queries as report_queries
 from farehouse.reports.quality import fact_drift
 from farehouse.runtime import get_session
 from farehouse.schemas import RAW_SCHEMAS
-from farehouse.sources.landing import open_landing
+from farehouse.sources.landing import LandingTables, open_landing
 from farehouse.streaming.runner import StreamRun, read_stream
+from farehouse.streaming.trip_files import FILE_ROW_SCHEMA, follow_trip_files
 from farehouse.streaming.trips import follow_data_quality, follow_fact, follow_hourly_demand
 from farehouse.streaming.weather import follow_weather
 
@@ -142,10 +144,17 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     follow(rows, warehouse, run).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Keep the raw trips at each month's newest delivery while the rows of files arrive."""
+    rows = read_stream(spark, f"{args.landing}/trip_file_rows.parquet", FILE_ROW_SCHEMA)
+    list_files = partial(LandingTables(spark, args.landing).listing, "trips")
+    run = StreamRun(f"{args.warehouse}/streams/yellow_trips", args.every)
+    follow_trip_files(rows, list_files, Warehouse(spark, args.warehouse), run).awaitTermination()
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a Spark SQL query over the raw tables, staging models and marts."""
-    Warehouse(spark, args.warehouse).register_views()
-    _deliver(spark.sql(args.query), args)
+    _deliver(Warehouse(spark, args.warehouse).sql(args.query), args)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -218,8 +227,11 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command("stream", _stream)
     streaming.add_argument("table", choices=STREAMS)
     streaming.add_argument("source", help="the folder in which raw rows arrive")
-    streaming.add_argument("--every", help="such as '10 minutes'; by default, stop once caught up")
     streaming.add_argument("--files-per-batch", type=int)
+    watching = command("watch", _watch)
+    watching.add_argument("landing", help="holds the tables trip_files and trip_file_rows")
+    for each in (streaming, watching):
+        each.add_argument("--every", help="such as '10 minutes'; by default, stop once caught up")
 
     _add_output(command("drift", _drift))
     _add_output(command("dashboard", _dashboard))

@@ -39,11 +39,11 @@ def update_fact(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """
     table = warehouse.table("fact_trips")
     since = None if full_refresh else latest_month(table)
+    # Listed before the batch is read, so that a load in between is never noted as applied.
+    raw_folders = _raw_folders(warehouse, since)
     batch = fact_trips(incremental_slice(warehouse["stg_yellow_trips"], since))
-    notes = {
-        "model": f"{batch.schema.simpleString()} {warehouse.rules} {table.layout}",
-        "raw": _raw_folders(warehouse, since),
-    }
+    model = f"{batch.schema.simpleString()} {warehouse.rules} {table.layout}"
+    notes = {"model": model, "raw": raw_folders}
     if since is None:
         table.replace(batch, notes)
         log.info("fact_trips rebuilt in full")
@@ -56,13 +56,12 @@ def update_fact(warehouse: Warehouse, full_refresh: bool = False) -> None:
 
 def model_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows of each staging and stored model, as a SQL user finds them by name."""
-    warehouse.register_views()
     layers = {**dict.fromkeys(STAGING, "staging"), **dict.fromkeys(MARTS_LAYER, "marts")}
     counts = (
         f"select '{model}' as model, '{layer}' as layer, count(*) as row_count from {model}"
         for model, layer in layers.items()
     )
-    return warehouse.spark.sql(" union all ".join(counts))
+    return warehouse.sql(" union all ".join(counts))
 
 
 def _raw_folders(warehouse: Warehouse, since: str | None) -> list[str] | None:
@@ -74,6 +73,7 @@ def _raw_folders(warehouse: Warehouse, since: str | None) -> list[str] | None:
 
 
 def _already_applied(table: Table, notes: Notes) -> bool:
+    """Whether the last update ran the same model over all of these raw folders."""
     applied = table.current().notes
     if notes["raw"] is None or applied.get("model") != notes["model"]:
         return False

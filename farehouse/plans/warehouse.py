@@ -113,13 +113,18 @@ class Warehouse(Models):
         for name in (*RAW_SCHEMAS, "ingestion_log", *STAGING, *built):
             self[name].createOrReplaceTempView(name)
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL on the tables as they are now, whichever job last changed them."""
+        self.register_views()
+        return self.spark.sql(query)
+
     def _open(self, name: str) -> Table:
         path = f"{self.root}/{'raw' if name in RAW_SCHEMAS else 'marts'}/{name}"
         table = Table(self.spark, path, LAYOUTS[name], on_publish=partial(self._follow, name))
-        if name == "fact_trips":
-            stored_by_day = table.exists() and table.current().files.partition_by == "pickup_date"
-            if self._fact_by_day or stored_by_day:
-                table.layout = replace(table.layout, partition_by="pickup_date")
+        if name == "fact_trips" and self._fact_by_day:
+            table.layout = replace(table.layout, partition_by="pickup_date")
+        elif name == "fact_trips":
+            table.keep_stored_partitioning()
         return table
 
     def _follow(self, name: str) -> None:

@@ -165,6 +165,11 @@ class Table:
         """The partition values that have rows now, found without reading any."""
         return self.current().files.partitions if self.exists() else set()
 
+    def keep_stored_partitioning(self) -> None:
+        """Go on partitioning by the column that is stored, whatever the layout says."""
+        if self.exists():
+            self.layout = replace(self.layout, partition_by=self.current().files.partition_by)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or just those of ``partitions``."""
         files = self.current().files

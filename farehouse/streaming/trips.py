@@ -45,8 +45,9 @@ def follow_hourly_demand(
     figures = warehouse.table("hourly_borough_demand")
     layout = warehouse.table("fact_trips").layout
     seen = Table(warehouse.spark, f"{run.checkpoint}/seen_trips", layout)
+    seen.keep_stored_partitioning()
     hour = F.col("pickup_hour")
-    period = hour.cast("date") if layout.partition_by == "pickup_date" else month_label(hour)
+    period = hour.cast("date") if seen.layout.partition_by == "pickup_date" else month_label(hour)
 
     def apply(batch: DataFrame, _: int) -> None:
         trips = dedupe_trips(stage_trips(batch, warehouse.rules))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse import Warehouse, build, refresh_month
 from farehouse.errors import InvalidMonth, TableMissing
+from farehouse.operators.facts import fact_trips
 from farehouse.plans.build import model_sizes, update_fact
 from farehouse.plans.ingest import ingest_latest
 from farehouse.plans.models import MARTS_LAYER
@@ -72,6 +73,19 @@ def test_an_update_without_news_writes_nothing(warehouse, deliver):
     assert warehouse.table("fact_trips").current().number == 1
 
 
+def test_a_load_during_an_update_is_picked_up_by_the_next(warehouse, deliver, monkeypatch):
+    def load_then_build_batch(staged):
+        deliver(warehouse, "2024-03", [MARCH])
+        return fact_trips(staged)
+
+    deliver(warehouse, "2024-02", [FEBRUARY])
+    with monkeypatch.context() as patch:
+        patch.setattr("farehouse.plans.build.fact_trips", load_then_build_batch)
+        update_fact(warehouse)
+    update_fact(warehouse)
+    assert passengers_by_day(warehouse) == {"02-10": 1, "03-10": 1}
+
+
 def test_an_outdated_fact_takes_on_the_columns_of_the_model(warehouse, deliver):
     deliver(warehouse, "2024-01", [JANUARY])
     deliver(warehouse, "2024-02", [FEBRUARY])
@@ -118,6 +132,12 @@ def test_views_follow_loads_at_once_and_marts_follow_builds(spark, warehouse, de
     assert counts() == [2, 2, 1, 1]
 
 
+def test_sql_sees_what_another_job_has_loaded(spark, warehouse, deliver):
+    assert warehouse.sql("select * from stg_yellow_trips").count() == 0
+    deliver(Warehouse(spark, warehouse.root), "2024-01", [JANUARY])
+    assert warehouse.sql("select * from stg_yellow_trips").count() == 1
+
+
 def test_the_daily_aggregate_changes_only_when_refreshed(warehouse, deliver):
     deliver(warehouse, "2024-01", [JANUARY])
     update_fact(warehouse)

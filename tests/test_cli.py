@@ -1,10 +1,11 @@
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from farehouse.cli import REPORTS, main
-from tests.builders import ZONE_HEADER, Inbox, raw_table, trip, weather_body
+from tests.builders import LOADED, ZONE_HEADER, Inbox, raw_table, trip, weather_body
 
 
 @pytest.fixture
@@ -59,6 +60,16 @@ def test_a_stream_carries_on_where_it_stopped(run, tmp_path):
     assert "|2 " in run("sql", tmp_path / "warehouse", "select raw_rows from mart_data_quality")[1]
 
 
+def test_watching_loads_only_the_newest_delivery(run, tmp_path):
+    listing = {"file_id": [1, 2], "file_month": ["2024-01"] * 2, "landed_at": [LOADED] * 2}
+    pq.write_table(pa.table(listing), tmp_path / "trip_files.parquet")
+    rows = pa.table({"file_id": [1, 2, 2], "vendorid": [10, 20, 20]})
+    pq.write_to_dataset(rows, tmp_path / "trip_file_rows.parquet")
+    assert run("watch", tmp_path / "warehouse", tmp_path)[0] == 0
+    _, text = run("sql", tmp_path / "warehouse", "select sum(vendor_id) from yellow_trips")
+    assert "|40 " in text
+
+
 def test_a_mistyped_folder_is_not_taken_for_an_empty_one(run, tmp_path):
     code, text = run("run", tmp_path / "warehouse", tmp_path / "absent")
     assert code == 1 and "no folder" in text

@@ -25,10 +25,11 @@ class Feed:
     """A folder that a job reads as a stream, one file per batch."""
 
     def __init__(self, warehouse: Warehouse, folder: Path, schema, follow):
+        self.warehouse = warehouse
         self._arrivals = folder / "arrivals"
         self._arrivals.mkdir()
         stream = read_stream(warehouse.spark, str(self._arrivals), schema, files_per_batch=1)
-        self._start = lambda: follow(stream, warehouse, StreamRun(str(folder / "checkpoint")))
+        self._start = lambda: follow(stream, self.warehouse, StreamRun(str(folder / "checkpoint")))
 
     def send(self, rows: pa.Table, files: int = 1) -> None:
         size = -(-rows.num_rows // files)
@@ -103,6 +104,7 @@ def test_hourly_figures_count_a_late_trip_and_not_a_late_copy(spark, tmp_path):
     feed = Feed(warehouse, tmp_path, RAW_SCHEMAS["yellow_trips"], follow_hourly_demand)
     feed.send(raw_table("yellow_trips", [trip(), trip("2024-01-20 10:00")]))
     feed.catch_up()
+    feed.warehouse = Warehouse(spark, warehouse.root, fact_by_day=False)
     feed.send(raw_table("yellow_trips", [trip(tip_amount=1.0), trip("2024-01-15 10:30")]))
     feed.catch_up()
     figures = warehouse["hourly_borough_demand"].orderBy("pickup_hour")
