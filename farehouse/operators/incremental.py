@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.functions.months import validate_month
-from farehouse.sources.tables import Notes, Table
+from farehouse.operators.relational import keep_lowest
+from farehouse.sources.tables import NULL_PARTITION, Files, Notes, Table
+
+# A partition that has been added to this often is rewritten as one folder.
+MAX_FOLDERS = 16
 
 
 def latest_month(table: Table) -> str | None:
@@ -49,20 +53,34 @@ def upsert_by_key(table: Table, batch: DataFrame, key: str, notes: Notes | None
     table.publish_change(written, affected.partitions, notes, base)
 
 
-def merge_into(
-    table: Table, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+def merge_lowest(
+    table: Table, batch: DataFrame, keys: Sequence[str], by: Sequence[str] = ()
 ) -> set[str]:
-    """Add the rows of ``batch`` and let ``resolve`` choose between them and the stored ones.
+    """Add ``batch``, which has one row per key, keeping the lowest row of each key by ``by``.
 
-    ``resolve`` gets the old and new rows of the partitions that have both, and returns those to
-    keep. Partitions that are new take the batch as it is, so it must be resolved in itself.
-    Returns the partitions that the batch reached.
+    The keys must fix a row's partition. A partition is rewritten only if it already has one of the
+    batch's keys, or has collected too many folders; otherwise the new rows are just added to it.
+    Merging a batch twice changes nothing. Returns the partitions that the batch has rows in.
     """
     written = table.write(batch)
     base = table.latest()
-    contested = written.partitions & base.files.partitions if base else set()
-    if contested:
-        candidates = table.scan(written.only(contested) + base.files.only(contested))
-        written = written.without(contested) + table.write(resolve(candidates))
-    table.publish_change(written, dropped=contested, base=base)
+    shared = written.partitions & base.files.partitions if base else set()
+    rewritten = set()
+    if shared:
+        stored = base.files.only(shared)
+        rewritten = _crowded(stored) | _with_common_keys(table, stored, written.only(shared), keys)
+    if rewritten:
+        rivals = table.scan(written.only(rewritten) + base.files.only(rewritten))
+        written = written.without(rewritten) + table.write(keep_lowest(rivals, keys, by))
+    table.publish_change(written, dropped=rewritten, base=base)
     return written.partitions
+
+
+def _crowded(files: Files) -> set[str]:
+    return {each for each in files.partitions if len(files.only([each]).folders) >= MAX_FOLDERS}
+
+
+def _with_common_keys(table: Table, stored: Files, new: Files, keys: Sequence[str]) -> set[str]:
+    common = table.scan(stored).join(table.scan(new), list(keys), "left_semi")
+    partitions = common.select(F.col(stored.partition_by).cast("string")).distinct()
+    return {row[0] or NULL_PARTITION for row in partitions.collect()}

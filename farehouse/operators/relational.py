@@ -18,6 +18,8 @@ def keep_lowest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Data
     Catalyst drops the choice altogether and runs a plain distinct.
     """
     columns = rows.columns
+    if set(columns) == set(keys):
+        return rows.distinct()
     ranking = [f"`{name}` is null, `{name}`" for name in by]
     rest = [f"`{name}`" for name in columns if name not in keys and name not in by]
     lowest = F.expr(f"min(struct({', '.join(ranking + rest)}))").alias("_lowest")

@@ -28,7 +28,7 @@ LAYOUTS = {
     "fact_trips": Layout("source_month", cluster_by=("pickup_date", "pickup_zone_id")),
     **dict.fromkeys((*DIMENSIONS, *FACT_MARTS, "mart_data_quality"), Layout()),
     "daily_zone_kpis": Layout(cluster_by=("pickup_date", "pickup_zone_id")),
-    "hourly_borough_demand": Layout(cluster_by=("pickup_hour", "borough")),
+    "hourly_borough_demand": Layout(),
     "rejected_trips": Layout("source_month", cluster_by=("source_month", "reasons")),
     "trips_by_day": Layout("pickup_date", ("pickup_date", "pu_location_id"), by_range=True),
 }

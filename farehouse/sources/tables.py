@@ -31,6 +31,9 @@ from farehouse.sources.folders import Folder
 
 Notes = Mapping[str, Any]
 
+# What Spark calls the partition of rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the raw table ``name`` from plain Parquet at ``<data_dir>/<name>.parquet``."""

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.times import hour_start, month_label
 from farehouse.operators.facts import COPY_ORDER, dedupe_trips, fact_trips
-from farehouse.operators.incremental import merge_into
+from farehouse.operators.incremental import merge_lowest
 from farehouse.operators.marts import data_quality, hourly_borough_demand
-from farehouse.operators.relational import keep_lowest
 from farehouse.operators.staging import TRIP_KEY, stage_trips
 from farehouse.plans.warehouse import Warehouse
 from farehouse.sources.tables import Table
@@ -22,13 +19,13 @@ from farehouse.streaming.runner import StreamRun
 def follow_fact(raw_trips: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep ``fact_trips`` equal to a full build from all rows so far, in whatever order they came.
 
-    A batch rewrites the partitions that it reaches, so a streamed fact is best stored by day.
+    A copy of a stored trip rewrites its partition, so a streamed fact is best stored by day.
     """
     fact = warehouse.table("fact_trips")
-    lowest_copy = partial(keep_lowest, keys=["trip_id"], by=COPY_ORDER)
 
     def apply(batch: DataFrame, _: int) -> None:
-        merge_into(fact, fact_trips(stage_trips(batch, warehouse.rules)), lowest_copy)
+        trips = fact_trips(stage_trips(batch, warehouse.rules))
+        merge_lowest(fact, trips, keys=["trip_id"], by=COPY_ORDER)
 
     return run.start(raw_trips, apply)
 
@@ -52,7 +49,7 @@ def follow_hourly_demand(
     def apply(batch: DataFrame, _: int) -> None:
         trips = dedupe_trips(stage_trips(batch, warehouse.rules))
         keys = trips.selectExpr(*TRIP_KEY, "source_month", "date(pickup_datetime) as pickup_date")
-        reached = merge_into(seen, keys, lambda rows: rows.distinct())
+        reached = merge_lowest(seen, keys, keys.columns)
         hours = hourly_borough_demand(
             seen.read(reached).withColumn("pickup_hour", hour_start(F.col("pickup_datetime"))),
             warehouse.derive("dim_zone"),

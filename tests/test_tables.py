@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.errors import TableMissing, WriteConflict
-from farehouse.operators.incremental import merge_into, upsert_by_key
-from farehouse.operators.relational import keep_lowest
-from farehouse.sources.tables import Layout, Table
+from farehouse.operators.incremental import merge_lowest, upsert_by_key
+from farehouse.sources.tables import NULL_PARTITION, Layout, Table
 from tests.builders import frame, values
 
 
@@ -114,18 +113,27 @@ def test_an_upsert_with_new_columns_brings_every_partition_along(spark, table):
     assert content(table.read()) == [(1, None, "2024-01"), (2, None, "2024-02"), (3, 7, "2024-02")]
 
 
-def test_a_merge_lets_the_caller_choose_between_old_and_new(spark, table):
-    batch = rows(spark, ("2024-02", 2, "z"), ("2024-02", 3, "a"), ("2024-03", 4, "d"))
-    reached = merge_into(table, batch, lambda both: keep_lowest(both, ["id"], by=["text"]))
-    assert reached == {"2024-02", "2024-03"}
-    assert values(table.read().orderBy("id"), "text") == ["a", "b", "a", "d"]
+def test_a_merge_keeps_the_lowest_of_old_and_new(spark, table):
+    batch = rows(spark, ("2024-02", 2, "z"), ("2024-02", 3, "a"), (None, 4, "d"))
+    for _ in range(2):
+        assert merge_lowest(table, batch, ["id"], by=["text"]) == {"2024-02", NULL_PARTITION}
+        assert values(table.read().orderBy("id"), "text") == ["a", "b", "a", "d"]
 
 
-def test_a_merge_fails_rather_than_undo_another_writer(spark, table):
-    def resolve_while_another_job_writes(both):
-        Table(spark, table.path, table.layout).replace(rows(spark, ("2024-02", 8, "theirs")))
-        return both
+def test_new_keys_are_added_without_rewriting_until_folders_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr("farehouse.operators.incremental.MAX_FOLDERS", 3)
+    folders = []
+    for number in (4, 5, 6):
+        merge_lowest(table, rows(spark, ("2024-01", number, "late")), ["id"])
+        folders.append(len(table.current().files.only(["2024-01"]).folders))
+    assert folders == [2, 3, 1]
+    assert sorted(values(table.read(), "id")) == [1, 2, 3, 4, 5, 6]
 
+
+def test_a_change_fails_rather_than_undo_another_writer(spark, table):
+    base = table.current()
+    ours = table.write(rows(spark, ("2024-02", 9, "ours")))
+    Table(spark, table.path, table.layout).replace(rows(spark, ("2024-02", 8, "theirs")))
     with pytest.raises(WriteConflict):
-        merge_into(table, rows(spark, ("2024-02", 9, "ours")), resolve_while_another_job_writes)
+        table.publish_change(ours, base=base)
     assert values(table.read(), "text") == ["theirs"]
