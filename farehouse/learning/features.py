@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.times import is_weekend
 from farehouse.operators.dimensions import WEATHER_CATEGORIES
+from farehouse.operators.relational import look_up
 
 # Room for every zone of a large city. Ids beyond it share slots, which only blurs their effect.
 ZONE_SLOTS = 300
@@ -35,7 +36,7 @@ Features = Mapping[str, Column | Category]
 def with_weather(fact: DataFrame, weather: DataFrame) -> DataFrame:
     """Trips with the ``weather_category`` of their pickup hour, null if it was not observed."""
     hours = weather.selectExpr("weather_hour as pickup_hour", "weather_category")
-    return fact.join(hours, "pickup_hour", "left")
+    return look_up(fact, hours, "pickup_hour")
 
 
 def pickup_features() -> Features:

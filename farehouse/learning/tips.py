@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.learning.features import Category, Features, fit, pickup_features, score
 from farehouse.operators.dimensions import CARD_PAYMENT
+from farehouse.operators.relational import look_up
 
 GENEROUS_TIP_RATIO = 0.25
 
@@ -24,7 +25,7 @@ def card_trips(trips: DataFrame, zones: DataFrame, ratio: float = GENEROUS_TIP_R
     )
     paid_by_card = trips.where(F.col("payment_type_id") == CARD_PAYMENT)
     labelled = paid_by_card.withColumn("generous", F.col("tip_pct") >= ratio)
-    return labelled.join(areas, "pickup_zone_id", "left")
+    return look_up(labelled, areas, "pickup_zone_id")
 
 
 def fit_tips(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.building import constant
-from farehouse.operators.relational import any_of, label_matches, union_all
+from farehouse.operators.relational import any_of, label_matches, look_up, union_all
 from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
 
 
@@ -48,7 +48,7 @@ def check_relationships(rows: DataFrame, parents: Mapping[str, DataFrame]) -> Da
     columns, dangling = rows.columns, {}
     for name, keys in parents.items():
         known = f"_known_{name}"
-        rows = rows.join(keys.toDF(known).distinct(), F.col(name) == F.col(known), "left")
+        rows = look_up(rows, keys.toDF(name).distinct().withColumn(known, F.lit(True)), name)
         dangling[name] = F.col(name).isNotNull() & F.col(known).isNull()
     values = [F.when(broken, F.col(name).cast("string")) for name, broken in dangling.items()]
     findings = F.explode(F.map_from_arrays(F.lit(list(dangling)), F.array(*values)))

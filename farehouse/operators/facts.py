@@ -11,7 +11,7 @@ from farehouse.functions.building import built_once
 from farehouse.functions.numbers import round_half_away
 from farehouse.functions.times import hour_start
 from farehouse.operators.dimensions import CARD_PAYMENT
-from farehouse.operators.relational import keep_lowest
+from farehouse.operators.relational import keep_lowest, look_up
 from farehouse.operators.staging import TRIP_KEY, trip_duration, trip_key
 
 # Copies of a trip can differ in these columns. The lowest copy, in this order, is the one kept.
@@ -56,11 +56,7 @@ def picked_up_between(fact: DataFrame, start: date, end: date) -> DataFrame:
 def enrich_trips(
     fact: DataFrame, zones: DataFrame, payments: DataFrame, dates: DataFrame, weather: DataFrame
 ) -> DataFrame:
-    """The fact with every dimension resolved. Where a dimension has no row, its columns are null.
-
-    Payment types and calendar days are few by construction, so they are always broadcast. Zones
-    and weather come from files, so Spark decides from their measured size.
-    """
+    """The fact with every dimension resolved. A dimension's columns are null if it has no row."""
 
     def zone(end: str) -> DataFrame:
         return zones.selectExpr(
@@ -71,13 +67,16 @@ def enrich_trips(
 
     days = dates.selectExpr("date_id as pickup_date", "day_name", "is_weekend")
     hours = weather.selectExpr("weather_hour as pickup_hour", "weather_category", "temperature_c")
-    return (
-        fact.join(zone("pickup"), "pickup_zone_id", "left")
-        .join(zone("dropoff"), "dropoff_zone_id", "left")
-        .join(F.broadcast(payments), "payment_type_id", "left")
-        .join(F.broadcast(days), "pickup_date", "left")
-        .join(hours, "pickup_hour", "left")
-    )
+    dimensions = {
+        "pickup_zone_id": zone("pickup"),
+        "dropoff_zone_id": zone("dropoff"),
+        "payment_type_id": payments,
+        "pickup_date": days,
+        "pickup_hour": hours,
+    }
+    for key, dimension in dimensions.items():
+        fact = look_up(fact, dimension, key)
+    return fact
 
 
 @built_once

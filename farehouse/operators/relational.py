@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Fifty years of hours, or some tens of megabytes of narrow rows.
+BROADCAST_ROWS = 500_000
+
 
 def keep_lowest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One whole row per key: the lowest by the columns ``by``, nulls last.
@@ -27,6 +30,17 @@ def keep_lowest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Data
     return rows.groupBy(*keys).agg(lowest).selectExpr(*restored)
 
 
+def look_up(rows: DataFrame, dimension: DataFrame, keys: str | list[str]) -> DataFrame:
+    """``rows`` with the columns of a narrow ``dimension``, null where it lacks the key.
+
+    The dimension is counted. If it is small it is broadcast, so that the rows stay where they are
+    however many share a key. Otherwise both shuffle, and adaptive execution splits large keys.
+    """
+    if dimension.count() <= BROADCAST_ROWS:
+        dimension = F.broadcast(dimension)
+    return rows.join(dimension, keys, "left")
+
+
 def label_matches(rows: DataFrame, conditions: Mapping[str, Column], label: str) -> DataFrame:
     """Each row once per condition that it meets, with the condition's name in ``label``."""
     names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))

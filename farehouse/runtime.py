@@ -33,7 +33,12 @@ SESSION_SETTINGS = {
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. Master and memory are left to ``spark-submit``."""
+    """The running session as it is, or a new one with ``settings`` on top of the library's.
+
+    Master, memory and shuffle partitions are left to ``spark-submit``.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("farehouse")
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
@@ -65,14 +70,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """Mark narrow, checkpointed ``rows`` for broadcast if a count shows that they are few enough.
-
-    Otherwise the join shuffles, and adaptive execution splits any key that is too large.
-    """
-    return rows.hint("broadcast") if rows.count() <= max_rows else rows
-
-
 def run_ahead(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> Iterator[T]:
     """Run independent steps side by side and yield their results in the given order."""
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)

@@ -9,9 +9,10 @@ import pytest
 
 from farehouse import Models, Warehouse, build
 from farehouse.cli import REPORTS
+from farehouse.operators.dimensions import PAYMENT_TYPES
 from farehouse.reports import lookups, queries
-from farehouse.runtime import broadcast_if_small
 from farehouse.sources.tables import Layout, Table
+from tests.compare import assert_same
 
 
 @pytest.fixture(autouse=True)
@@ -104,21 +105,21 @@ def test_one_day_is_served_without_the_fact(built):
     assert "EqualTo(pickup_date,2024-01-15)" in scan_detail(day, "PushedFilters")
 
 
-def test_dimensions_are_joined_without_moving_the_stored_fact(spark, built):
+def test_dimensions_are_joined_without_moving_the_stored_fact(spark, built, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(queries.trips_enriched(spark, built.root))
     assert plan.count("BroadcastHashJoin") == 5 and "Exchange hashpartitioning" not in plan
 
 
-def test_zones_and_weather_are_not_broadcast_once_they_are_too_large(spark, built, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
-    assert plan_of(queries.trips_enriched(spark, built.root)).count("BroadcastHashJoin") == 2
-
-
-def test_a_broadcast_needs_a_count_within_its_bound(spark, settings):
+def test_dimensions_that_are_too_large_are_shuffled_to_the_same_result(
+    spark, built, settings, monkeypatch
+):
+    broadcast = queries.trips_enriched(spark, built.root)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = spark.range(10)
-    assert "Broadcast" in plan_of(rows.join(broadcast_if_small(rows, max_rows=10), "id"))
-    assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(rows, max_rows=9), "id"))
+    monkeypatch.setattr("farehouse.operators.relational.BROADCAST_ROWS", len(PAYMENT_TYPES))
+    shuffled = queries.trips_enriched(spark, built.root)
+    assert plan_of(shuffled).count("BroadcastHashJoin") == 1
+    assert_same(shuffled, broadcast)
 
 
 def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path, settings):
