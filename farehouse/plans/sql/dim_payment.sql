@@ -1,5 +1,5 @@
--- The payment codes and their display names.
-select
-    unnest(range(7))::int as payment_type_id,
-    unnest(['Flex fare', 'Credit card', 'Cash', 'No charge', 'Dispute', 'Unknown', 'Voided trip'])
-        as payment_type_name
+-- The payment codes of the trip records and their display names.
+from (
+    values (0, 'Flex fare'), (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'),
+        (5, 'Unknown'), (6, 'Voided trip')
+) as payments (payment_type_id, payment_type_name)
