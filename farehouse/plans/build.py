@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.operators.facts import fact_trips
 from farehouse.operators.incremental import incremental_slice, latest_month, upsert_by_key
 from farehouse.plans.models import DIMENSIONS, FACT_MARTS, MARTS_LAYER, STAGING
 from farehouse.plans.warehouse import Warehouse
 from farehouse.runtime import run_together
-from farehouse.sources.tables import Notes, Table
+from farehouse.sources.tables import Notes, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,8 @@ def build(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """
     from_raw = [
         partial(update_fact, warehouse, full_refresh),
-        partial(warehouse.refresh, *DIMENSIONS, "mart_data_quality"),
+        partial(update_data_quality, warehouse, full_refresh),
+        partial(warehouse.refresh, *DIMENSIONS),
     ]
     run_together(warehouse.spark, from_raw)
     warehouse.refresh(*FACT_MARTS)
@@ -39,19 +41,25 @@ def update_fact(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """
     table = warehouse.table("fact_trips")
     since = None if full_refresh else latest_month(table)
-    # Listed before the batch is read, so that a load in between is never noted as applied.
-    raw_folders = _raw_folders(warehouse, since)
-    batch = fact_trips(incremental_slice(warehouse["stg_yellow_trips"], since))
-    model = f"{batch.schema.simpleString()} {warehouse.rules} {table.layout}"
-    notes = {"model": model, "raw": raw_folders}
+    fact, notes, changed = _derive_from_raw(warehouse, "fact_trips")
     if since is None:
-        table.replace(batch, notes)
+        table.replace(fact, notes)
         log.info("fact_trips rebuilt in full")
-    elif _already_applied(table, notes):
-        log.info("fact_trips left as it is: no raw month from %s on has changed", since)
-    else:
-        upsert_by_key(table, batch, "trip_id", notes)
+    elif changed is None or any(month >= since for month in changed):
+        upsert_by_key(table, incremental_slice(fact, since), "trip_id", notes)
         log.info("fact_trips updated from %s on", since)
+    else:
+        log.info("fact_trips left as it is: no raw month from %s on has changed", since)
+
+
+def update_data_quality(warehouse: Warehouse, full_refresh: bool = False) -> None:
+    """Rewrite the audit mart, counting again only the raw months that have changed."""
+    table = warehouse.table("mart_data_quality")
+    months, notes, changed = _derive_from_raw(warehouse, "mart_data_quality")
+    if changed is not None and not full_refresh:
+        recounted = F.col("source_month").isin(*changed)
+        months = months.where(recounted).unionByName(table.read().where(~recounted))
+    table.replace(months, notes)
 
 
 def model_sizes(warehouse: Warehouse) -> DataFrame:
@@ -64,17 +72,28 @@ def model_sizes(warehouse: Warehouse) -> DataFrame:
     return warehouse.sql(" union all ".join(counts))
 
 
-def _raw_folders(warehouse: Warehouse, since: str | None) -> list[str] | None:
-    """The folders that the batch is made from. They never change, so their names identify it."""
-    if not warehouse.stores("yellow_trips"):
-        return None
-    raw = warehouse.table("yellow_trips").current().files
-    return list(raw.only([month for month in raw.partitions if month >= (since or "")]).folders)
+class _Derived(NamedTuple):
+    """A model's rows, the notes to publish with them, and the raw months that are news to it.
 
+    ``changed_months`` is ``None`` if the stored table's origin is unknown or its model has changed.
+    """
 
-def _already_applied(table: Table, notes: Notes) -> bool:
-    """Whether the last update ran the same model over all of these raw folders."""
-    applied = table.current().notes
-    if notes["raw"] is None or applied.get("model") != notes["model"]:
-        return False
-    return set(notes["raw"]).issubset(applied["raw"] or ())
+    rows: DataFrame
+    notes: Notes
+    changed_months: set[str] | None
+
+
+def _derive_from_raw(warehouse: Warehouse, name: str) -> _Derived:
+    """Raw folders never change, so their names tell what a stored model was made from."""
+    # Listed before the rows are read, so that a load in between is never noted as applied.
+    raw = warehouse.table("yellow_trips").latest()
+    rows, table = warehouse.derive(name), warehouse.table(name)
+    if raw is None:
+        return _Derived(rows, {}, None)
+    model = f"{rows.schema.simpleString()} {warehouse.rules} {table.layout}"
+    notes = {"model": model, "raw": raw.files.folders}
+    stored = table.latest()
+    if stored is None or stored.notes.get("model") != model:
+        return _Derived(rows, notes, None)
+    differing = set(raw.files.folders).symmetric_difference(stored.notes["raw"])
+    return _Derived(rows, notes, {partition_of(folder) for folder in differing})

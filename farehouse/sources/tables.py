@@ -85,11 +85,11 @@ class Files:
     @property
     def partitions(self) -> set[str]:
         """The partition values that have rows, as text."""
-        return {_partition(folder) for folder in self.folders}
+        return {partition_of(folder) for folder in self.folders}
 
     def only(self, partitions: Collection[str]) -> Files:
         """Just the folders of ``partitions``."""
-        kept = tuple(folder for folder in self.folders if _partition(folder) in partitions)
+        kept = tuple(folder for folder in self.folders if partition_of(folder) in partitions)
         return replace(self, folders=kept)
 
     def without(self, partitions: Collection[str]) -> Files:
@@ -107,7 +107,8 @@ class Files:
         return replace(self, folders=self.folders + other.folders)
 
 
-def _partition(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The partition value in the name of one of a table's folders."""
     return folder.partition("/")[2].partition("=")[2]
 
 

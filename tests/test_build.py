@@ -1,12 +1,14 @@
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse import Warehouse, build, refresh_month
+from farehouse import ValidityRules, Warehouse, build, refresh_month
 from farehouse.errors import InvalidMonth, TableMissing
 from farehouse.operators.facts import fact_trips
-from farehouse.plans.build import model_sizes, update_fact
+from farehouse.plans.build import model_sizes, update_data_quality, update_fact
 from farehouse.plans.ingest import ingest_latest
 from farehouse.plans.models import MARTS_LAYER
 from farehouse.reports import dashboard
@@ -73,6 +75,30 @@ def test_an_update_without_news_writes_nothing(warehouse, deliver):
     assert warehouse.table("fact_trips").current().number == 1
 
 
+def test_updates_do_not_read_raw_months_that_they_have_seen(warehouse, deliver):
+    deliver(warehouse, "2024-01", [JANUARY])
+    deliver(warehouse, "2024-02", [FEBRUARY])
+    build(warehouse)
+    for uri in warehouse.table("yellow_trips").read(["2024-01"]).inputFiles():
+        Path(urlparse(uri).path).write_text("made unreadable for the test")
+    deliver(warehouse, "2024-03", [MARCH, MARCH])
+    build(warehouse)
+    assert passengers_by_day(warehouse) == {"01-10": 1, "02-10": 1, "03-10": 1}
+    assert values(warehouse["mart_data_quality"].orderBy("source_month"), "raw_rows") == [1, 1, 2]
+
+
+def test_the_audit_mart_always_equals_a_full_count(spark, warehouse, deliver):
+    def assert_current(of: Warehouse) -> None:
+        update_data_quality(of)
+        assert_same(of["mart_data_quality"], of.derive("mart_data_quality"))
+
+    deliveries = [("2024-02", [FEBRUARY]), ("2024-01", [JANUARY]), ("2024-01", [JANUARY, MARCH])]
+    for month, rows in [*deliveries, ("2024-03", []), ("2024-02", [])]:
+        deliver(warehouse, month, rows)
+        assert_current(warehouse)
+    assert_current(Warehouse(spark, warehouse.root, rules=ValidityRules(max_miles=1.0)))
+
+
 def test_a_load_during_an_update_is_picked_up_by_the_next(warehouse, deliver, monkeypatch):
     def load_then_build_batch(staged):
         deliver(warehouse, "2024-03", [MARCH])
@@ -80,7 +106,7 @@ def test_a_load_during_an_update_is_picked_up_by_the_next(warehouse, deliver, mo
 
     deliver(warehouse, "2024-02", [FEBRUARY])
     with monkeypatch.context() as patch:
-        patch.setattr("farehouse.plans.build.fact_trips", load_then_build_batch)
+        patch.setattr("farehouse.operators.facts.fact_trips", load_then_build_batch)
         update_fact(warehouse)
     update_fact(warehouse)
     assert passengers_by_day(warehouse) == {"02-10": 1, "03-10": 1}
