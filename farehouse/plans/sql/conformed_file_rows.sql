@@ -1,21 +1,22 @@
 -- The rows of all accepted trip files under the raw schema.
+-- NaN is found as text, because DuckDB skips isnan where Parquet's minimum and maximum are finite.
 -- needs: accepted_trip_files
 select
     file_id, vendorid as vendor_id,
     tpep_pickup_datetime as pickup_datetime, tpep_dropoff_datetime as dropoff_datetime,
     try_cast(round_even(try_cast(passenger_count as double), 0) as int) as passenger_count,
-    if(isnan(trip_distance), null, trip_distance) as trip_distance,
+    nullif(trip_distance::varchar, 'nan')::double as trip_distance,
     try_cast(round_even(ratecodeid, 0) as int) as rate_code_id,
     nullif(store_and_fwd_flag, '') as store_and_fwd_flag,
     pulocationid as pu_location_id, dolocationid as do_location_id, payment_type,
-    if(isnan(fare_amount), null, fare_amount) as fare_amount,
-    if(isnan(extra), null, extra) as extra,
-    if(isnan(mta_tax), null, mta_tax) as mta_tax,
-    if(isnan(tip_amount), null, tip_amount) as tip_amount,
-    if(isnan(tolls_amount), null, tolls_amount) as tolls_amount,
-    if(isnan(improvement_surcharge), null, improvement_surcharge) as improvement_surcharge,
-    if(isnan(total_amount), null, total_amount) as total_amount,
-    if(isnan(congestion_surcharge), null, congestion_surcharge) as congestion_surcharge,
-    if(isnan(airport_fee), null, airport_fee) as airport_fee,
+    nullif(fare_amount::varchar, 'nan')::double as fare_amount,
+    nullif(extra::varchar, 'nan')::double as extra,
+    nullif(mta_tax::varchar, 'nan')::double as mta_tax,
+    nullif(tip_amount::varchar, 'nan')::double as tip_amount,
+    nullif(tolls_amount::varchar, 'nan')::double as tolls_amount,
+    nullif(improvement_surcharge::varchar, 'nan')::double as improvement_surcharge,
+    nullif(total_amount::varchar, 'nan')::double as total_amount,
+    nullif(congestion_surcharge::varchar, 'nan')::double as congestion_surcharge,
+    nullif(airport_fee::varchar, 'nan')::double as airport_fee,
     file_month as source_month
 from trip_file_rows join accepted_trip_files using (file_id)

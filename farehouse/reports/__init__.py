@@ -1,4 +1,4 @@
-"""Answers to questions about demand, revenue, weather and data quality, as lazy DataFrames.
+"""Answers to questions about demand, revenue, weather and data quality, as DataFrames.
 
 Windows without a partition appear only over rows that stand for a month, a day or a zone, whose
 number does not grow with traffic.
