@@ -29,3 +29,7 @@ class WriteConflict(FarehouseError):
 
 class ChecksFailed(FarehouseError):
     """At least one data check found offending rows."""
+
+
+class NotConverged(FarehouseError):
+    """An iterative fit did not settle, so it has no result to give."""

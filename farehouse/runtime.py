@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.sources.folders import Folder
@@ -31,6 +35,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session as it is, or a new one with ``settings`` on top of the library's.
@@ -70,6 +76,36 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` once to shared space and read them back.
+
+    Like a checkpoint it survives lost executors. Readers can also skip columns, and Spark knows
+    its size when it plans a join.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context = spark.sparkContext
+    if context in _SHIPPED_TO:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    # A package that is no folder came in an archive, which spark-submit has handed out already.
+    if package.is_dir():
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        folder = Folder(spark, scratch_folder(spark))
+        name = f"{package.name}-{uuid.uuid4().hex}.zip"
+        folder.create_file(name, content.getvalue())
+        context.addPyFile(folder.address(name))
+    _SHIPPED_TO.add(context)
+
+
 def run_ahead(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> Iterator[T]:
     """Run independent steps side by side and yield their results in the given order."""
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)

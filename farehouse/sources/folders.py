@@ -47,12 +47,20 @@ class Folder:
         finally:
             stream.close()
 
+    def address(self, name: str) -> str:
+        """The full address of an entry, with its file system's scheme."""
+        return self._files.makeQualified(self._entry(name)).toString()
+
     def create_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file, as ``create_file`` does."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all; its name must still be free."""
         hidden = self._entry(f"_{uuid.uuid4().hex}")
         stream = self._files.create(hidden, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if name in self or not self._files.rename(hidden, self._entry(name)):
