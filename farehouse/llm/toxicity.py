@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ _STEM_LENGTHS = (4, 5, 6)
 _PRIOR_WORDS = 50
 # The likelihood-ratio statistic at a significance of 1 in 100.
 _LEAST_EVIDENCE = 6.6
+# A text that keeps repeating a word is still only one witness, so its mentions count up to here.
+_MENTIONS_PER_TEXT = 3
 # What is assumed of any text when no labels say otherwise.
 _PRIOR_LOGIT = -3.0
 _ENTRIES = "entries array<struct<column: int, value: float>>"
@@ -82,7 +84,7 @@ def fit_toxicity(
     max_labelled_rows: int = 40_000,
     max_features: int = 16_384,
     pair_penalty: float = 30.0,
-    weight_penalty: float = 0.1,
+    weight_penalty: float = 0.005,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and ``toxic`` as 0 or 1.
@@ -97,10 +99,11 @@ def fit_toxicity(
     document, every text scores about 0.05.
     """
     sample = _labelled_sample(docs, labels, max_labelled_rows)
-    toxic, total = sample.agg(F.sum("toxic"), F.count("*")).first()
+    size = F.octet_length("text") + 1
+    toxic, total = sample.agg(F.sum(F.col("toxic") * size), F.sum(size)).first()
     if not total:
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), _PRIOR_LOGIT)
-    chosen = _evidence(sample, toxic, total).limit(max_features).toArrow()
+    chosen = _evidence(sample, toxic / total).limit(max_features).toArrow()
     features = chosen["feature"].combine_chunks().cast(pa.string())
 
     schema = f"doc_id long, toxic int, {_ENTRIES}"
@@ -137,17 +140,21 @@ class _Features:
     def distinct(self) -> pa.Array:
         return pa.concat_arrays(self._views).drop_null().unique()
 
-    def matrix(self, features: pa.Array) -> SparseRows:
-        """For each text and each of ``features``, the square root of its share of the words."""
+    def counts(self, features: pa.Array) -> SparseRows:
         owners, cells = self._words.owners(), []
         for view in self._views:
             columns = pc.index_in(view, features).fill_null(-1).to_numpy()[self._codes]
             present = np.flatnonzero(columns >= 0)
             cells.append(owners[present] << 32 | columns[present])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        rows, sizes = cells >> 32, self._words.sizes
-        values = np.sqrt(counts / (sizes[rows] + _PRIOR_WORDS))
-        return SparseRows(rows, cells & 0xFFFFFFFF, values, (len(sizes), len(features)))
+        shape = (len(self._words.sizes), len(features))
+        return SparseRows(cells >> 32, cells & 0xFFFFFFFF, counts, shape)
+
+    def matrix(self, features: pa.Array) -> SparseRows:
+        """For each text and each of ``features``, the square root of its share of the words."""
+        counts = self.counts(features)
+        shares = counts.values / (self._words.sizes[counts.rows] + _PRIOR_WORDS)
+        return replace(counts, values=np.sqrt(shares))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -162,19 +169,21 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame
     return sample.join(F.broadcast(stored(firsts.select("doc_id"))), "doc_id", "left_semi")
 
 
-def _evidence(sample: DataFrame, toxic: int, total: int) -> DataFrame:
-    """Features that toxic texts have at least twice as often as others, most ``evidence`` first."""
-    partial = map_batches(sample, _count_features, "feature string, toxic long, texts long")
-    counts = partial.groupBy("feature").agg(F.sum("toxic").alias("hits"), F.sum("texts").alias("n"))
-    hits, n = F.col("hits"), F.col("n")
+def _evidence(sample: DataFrame, toxic_share: float) -> DataFrame:
+    """Features that toxic texts use at least twice as densely as others, most ``evidence`` first.
+
+    ``toxic_share`` is their share of the sample's size, and so of a neutral word's mentions.
+    """
+    partial = map_batches(sample, _count_features, "feature string, toxic long, other long")
+    counts = partial.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("toxic", "other")))
+    toxic, other = F.col("toxic"), F.col("other")
 
-    def fit(ones: Column, among: Column) -> Column:
-        """The log-likelihood of so many ones at their own rate."""
-        parts = (ones, among - ones)
-        return sum(F.when(part > 0, part * F.log(part / among)).otherwise(0.0) for part in parts)
+    def surprise(mentions: Column, share: float) -> Column:
+        expected = share * (toxic + other)
+        return F.when(mentions > 0, mentions * F.log(mentions / expected)).otherwise(0)
 
-    evidence = 2 * (fit(hits, n) + fit(toxic - hits, total - n) - fit(F.lit(toxic), F.lit(total)))
-    telling = counts.where(hits * (total - toxic) >= 2 * (n - hits) * toxic)
+    evidence = 2 * (surprise(toxic, toxic_share) + surprise(other, 1 - toxic_share))
+    telling = counts.where(toxic * (1 - toxic_share) >= 2 * other * toxic_share)
     scored = telling.select("feature", evidence.alias("evidence"))
     return scored.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature")
 
@@ -183,15 +192,11 @@ def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         found = _Features(batch["text"])
         features = found.distinct()
-        matrix = found.matrix(features)
-        in_toxic = batch["toxic"].to_numpy()[matrix.rows] == 1
-        yield pa.record_batch(
-            {
-                "feature": features,
-                "toxic": np.bincount(matrix.columns[in_toxic], minlength=len(features)),
-                "texts": np.bincount(matrix.columns, minlength=len(features)),
-            }
-        )
+        counts = found.counts(features)
+        mentions = replace(counts, values=np.minimum(counts.values, _MENTIONS_PER_TEXT))
+        labels = batch["toxic"].to_numpy()
+        toxic, other = (mentions.transposed_times(labels == n).astype(np.int64) for n in (1, 0))
+        yield pa.record_batch({"feature": features, "toxic": toxic, "other": other})
 
 
 def _examples(batches: Batches, features: pa.Array) -> Iterator[pa.RecordBatch]:
