@@ -68,19 +68,22 @@ def replicate(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     if (size or 0) <= _BROADCAST_BYTES:
         tables = F.broadcast(tables)
 
-    seeded = docs.select(
-        F.struct("*").alias("doc"), F.xxhash64(F.lit(seed), "doc_id", text_bytes()).alias("draw")
+    # The documents' columns travel under numbers, so that none clashes with the ones added here.
+    numbered = {name: f"column_{number}" for number, name in enumerate(docs.columns)}
+    seeded = docs.select("*", "source", F.xxhash64(F.lit(seed), "doc_id", text_bytes())).toDF(
+        *numbered.values(), "origin", "draw"
     )
     uniform = F.shiftrightunsigned("draw", 64 - _UNIFORM_BITS) / float(1 << _UNIFORM_BITS)
-    drawn = seeded.join(tables, F.col("doc.source").eqNullSafe(F.col("source"))).select(
-        "doc",
-        "draw",
+    drawn = seeded.join(tables, F.col("origin").eqNullSafe(F.col("source"))).withColumn(
+        "copies", F.col("fewest") + F.size(F.filter("cumulative", lambda p: p <= uniform))
+    )
+    copies = repeat_rows(drawn, "copies", spread=(most or 0) > COPIES_AT_ONCE).select(
+        F.struct(*(F.col(number).alias(name) for name, number in numbered.items())).alias("doc"),
         "rate",
-        (F.col("fewest") + F.size(F.filter("cumulative", lambda p: p <= uniform))).alias("copies"),
+        "copy",
+        F.xxhash64("draw", "copy").alias("shuffle_key"),
     )
-    copies = repeat_rows(drawn, "copies", spread=(most or 0) > COPIES_AT_ONCE)
-    keyed = copies.select("doc", "rate", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
-    return keyed.orderBy("shuffle_key")
+    return copies.orderBy("shuffle_key")
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame | None = None, *, seed: int = 0) -> DataFrame:
