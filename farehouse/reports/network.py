@@ -1,50 +1,50 @@
 """The city as a graph: zones joined by the routes that passengers take.
 
-Spark reduces the trips to one row per route, which is the part that grows with traffic. What is
-left depends only on the number of zones. Up to ``MATRIX_ZONES`` of them, counted first, the routes
-fit a small matrix and numpy iterates on it. Beyond that the same iteration runs as Spark joins.
+The trips are reduced once to one row per route, which is the part that grows with traffic. Both
+reports then iterate on the routes with joins, and keep each step in shared space.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import in_units
-from farehouse.runtime import checkpointed
-
-# A matrix of this many zones squared takes 8 MB.
-MATRIX_ZONES = 1024
+from farehouse.runtime import stored
 
 
-def zone_flow_rank(
-    fact: DataFrame, follow: float = 0.85, tolerance: float = 1e-6, matrix_zones: int = MATRIX_ZONES
-) -> DataFrame:
+def zone_flow_rank(fact: DataFrame, follow: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Where vehicles end up in the long run if they follow their passengers: PageRank on trips.
 
     With probability ``follow`` a vehicle takes a random trip from its zone; otherwise, or if none
     starts there, it goes to a random zone. Scores add up to 1; ``tolerance`` is relative to each.
     """
-    routes = checkpointed(_by_route(fact).agg(F.count("*").alias("weight")))
+    routes = stored(_by_route(fact).agg(F.count("*").alias("weight")))
     ends = routes.selectExpr(
         "stack(2, origin, weight, 0L, target, 0L, weight) as (zone_id, pickups, dropoffs)"
     )
-    zones = ends.groupBy("zone_id").agg(
-        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs")
-    )
-    zone_ids = _zone_ids_if_few(routes, matrix_zones)
-    if zone_ids is None:
-        return _rank_by_joins(routes, checkpointed(zones), follow, tolerance)
-    scores = _rank_by_matrix(_route_matrix(routes, zone_ids, absent=0.0), follow)
-    scored = fact.sparkSession.createDataFrame(pa.table({"zone_id": zone_ids, "score": scores}))
-    return zones.join(F.broadcast(scored), "zone_id")
+    totals = [F.sum(name).alias(name) for name in ("pickups", "dropoffs")]
+    zones = ends.groupBy("zone_id").agg(*totals)
+    count = max(1, zones.count())
+    # No score is below (1 - follow) / count, and each step leaves at most ``follow`` of the error.
+    settled = tolerance * (1 - follow) ** 2 / count
+    ranks = zones.withColumns({"score": F.lit(1 / count), "change": F.lit(1.0)})
+    while True:
+        change, stranded = ranks.selectExpr("sum(change)", "sum(if(pickups = 0, score, 0))").first()
+        if (change or 0) <= settled:
+            return ranks.drop("change")
+        inflows = routes.join(ranks, F.col("origin") == F.col("zone_id")).selectExpr(
+            "target as zone_id", "score * weight / pickups as inflow"
+        )
+        score = F.zeroifnull(F.sum("inflow")) * follow + (1 - follow + follow * stranded) / count
+        ranks = stored(
+            ranks.unionByName(inflows, allowMissingColumns=True)
+            .groupBy("zone_id")
+            .agg(*totals, score.alias("score"), F.abs(score - F.sum("score")).alias("change"))
+        )
 
 
-def zone_travel_times(fact: DataFrame, matrix_zones: int = MATRIX_ZONES) -> DataFrame:
+def zone_travel_times(fact: DataFrame) -> DataFrame:
     """The quickest chain of observed routes between zones, each route at its median duration.
 
     ``direct_minutes`` is null for pairs that no trip joins; pairs that no chain joins are absent.
@@ -53,11 +53,10 @@ def zone_travel_times(fact: DataFrame, matrix_zones: int = MATRIX_ZONES) -> Data
     # bounded table of counts however busy a route is, and sums along a chain are exact.
     between_zones = fact.where("pickup_zone_id != dropoff_zone_id")
     timed = between_zones.withColumn("hundredths", in_units("trip_minutes"))
-    legs = checkpointed(_by_route(timed).agg(F.median("hundredths").alias("weight")))
-    zone_ids = _zone_ids_if_few(legs, matrix_zones)
-    chains = _chain_by_joins(legs) if zone_ids is None else _chain_by_matrix(legs, zone_ids)
+    legs = stored(_by_route(timed).agg(F.median("hundredths").alias("weight")))
     direct = legs.withColumnRenamed("weight", "direct")
-    return chains.join(direct, ["origin", "target"], "left").select(
+    chains = _quickest_chains(legs).join(direct, ["origin", "target"], "left")
+    return chains.select(
         F.col("origin").alias("from_zone_id"),
         F.col("target").alias("to_zone_id"),
         (F.col("weight") / 100).alias("minutes"),
@@ -65,81 +64,13 @@ def zone_travel_times(fact: DataFrame, matrix_zones: int = MATRIX_ZONES) -> Data
     )
 
 
-def _by_route(trips: DataFrame):
+def _by_route(trips: DataFrame) -> GroupedData:
     return trips.groupBy(
         F.col("pickup_zone_id").alias("origin"), F.col("dropoff_zone_id").alias("target")
     )
 
 
-def _zone_ids_if_few(routes: DataFrame, limit: int) -> np.ndarray | None:
-    """The sorted ids of all zones on ``routes``, or ``None`` if there are more than ``limit``."""
-    zones = routes.select(F.explode(F.array("origin", "target"))).distinct().take(limit + 1)
-    return np.array(sorted(row[0] for row in zones), np.int64) if len(zones) <= limit else None
-
-
-def _route_matrix(routes: DataFrame, zone_ids: np.ndarray, absent: float) -> np.ndarray:
-    columns = routes.toArrow()
-    origins = np.searchsorted(zone_ids, columns["origin"].to_numpy())
-    targets = np.searchsorted(zone_ids, columns["target"].to_numpy())
-    matrix = np.full((len(zone_ids), len(zone_ids)), absent)
-    matrix[origins, targets] = columns["weight"].to_numpy()
-    return matrix
-
-
-def _rank_by_matrix(trips: np.ndarray, follow: float) -> np.ndarray:
-    # Every zone gets the same inflow from random moves, so that inflow only sets the scale.
-    moves = trips / np.maximum(trips.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.solve(np.eye(len(moves)) - follow * moves.T, np.ones(len(moves)))
-    return visits / visits.sum()
-
-
-def _rank_by_joins(
-    routes: DataFrame, zones: DataFrame, follow: float, tolerance: float
-) -> DataFrame:
-    count = zones.count()
-    # No score is below (1 - follow) / count, and each step leaves at most ``follow`` of the error.
-    settled = tolerance * (1 - follow) ** 2 / count
-    ranks = zones.withColumns({"score": F.lit(1 / count), "change": F.lit(1.0)})
-    while True:
-        change, stranded = ranks.selectExpr("sum(change)", "sum(if(pickups = 0, score, 0))").first()
-        if change <= settled:
-            return ranks.drop("change")
-        inflows = (
-            routes.join(ranks, F.col("origin") == F.col("zone_id"))
-            .groupBy(F.col("target").alias("zone_id"))
-            .agg(F.expr("sum(score * weight / pickups)").alias("inflow"))
-        )
-        score = F.zeroifnull("inflow") * follow + (1 - follow + follow * stranded) / count
-        updated = ranks.join(inflows, "zone_id", "left").withColumns(
-            {"score": score, "change": F.abs(score - F.col("score"))}
-        )
-        ranks = checkpointed(updated.drop("inflow"))
-
-
-def _chain_by_matrix(legs: DataFrame, zone_ids: np.ndarray) -> DataFrame:
-    """Spread the origins over tasks; each relaxes its origins against the broadcast leg times."""
-    spark = legs.sparkSession
-    shared = spark.sparkContext.broadcast(_route_matrix(legs, zone_ids, absent=np.inf))
-
-    def chains_from(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leg_times = shared.value
-        for origin in (index for batch in batches for index in batch["id"].to_pylist()):
-            best = leg_times[origin]
-            improved = np.isfinite(best)
-            while improved.any():
-                onward = (best[improved, None] + leg_times[improved]).min(axis=0)
-                improved, best = onward < best, np.minimum(best, onward)
-            reached = np.isfinite(best) & (zone_ids != zone_ids[origin])
-            origins = np.full(reached.sum(), zone_ids[origin])
-            yield pa.record_batch(
-                {"origin": origins, "target": zone_ids[reached], "weight": best[reached]}
-            )
-
-    origins = spark.range(len(zone_ids))
-    return origins.mapInArrow(chains_from, "origin bigint, target bigint, weight double")
-
-
-def _chain_by_joins(legs: DataFrame) -> DataFrame:
+def _quickest_chains(legs: DataFrame) -> DataFrame:
     """Extend the chains that got quicker in the last step by one leg, until none does."""
     onward = legs.toDF("target", "next", "leg")
     best = legs.withColumn("improved", F.lit(True))
@@ -150,7 +81,7 @@ def _chain_by_joins(legs: DataFrame) -> DataFrame:
             .where("origin != next")
             .selectExpr("origin", "next as target", "weight + leg as offer")
         )
-        best = checkpointed(
+        best = stored(
             best.unionByName(extended, allowMissingColumns=True)
             .groupBy("origin", "target")
             .agg(F.min("weight").alias("known"), F.min("offer").alias("offer"))

@@ -1,16 +1,17 @@
-"""Both ways of iterating on the zone graph, against brute force on the trips themselves."""
+"""The reports on the zone graph, against brute force on the trips themselves."""
 
 import random
 from collections import Counter, defaultdict
-from itertools import product
 from statistics import median
 
+import numpy as np
 import pytest
 
-from farehouse.reports.network import MATRIX_ZONES, zone_flow_rank, zone_travel_times
+from farehouse.plain_sql import plain_sql
+from farehouse.reports import queries
+from farehouse.reports.network import zone_flow_rank, zone_travel_times
 from tests.builders import fact_of, trip
-
-BOTH_WAYS = pytest.mark.parametrize("matrix_zones", [MATRIX_ZONES, 0], ids=["matrix", "joins"])
+from tests.compare import open_duckdb
 
 
 @pytest.fixture(scope="module")
@@ -31,45 +32,61 @@ def fact(spark, rides):
     return fact_of(spark, rows + rows[:5] + [trip(pu_location_id=None), trip(minutes=0)])
 
 
-@BOTH_WAYS
-def test_flow_rank_is_the_long_run_share(fact, rides, matrix_zones):
+def long_run_shares(rides) -> list[tuple]:
     pickups, dropoffs = Counter(r[0] for r in rides), Counter(r[1] for r in rides)
+    routes = Counter(ride[:2] for ride in rides)
     share = dict.fromkeys(pickups + dropoffs, 1 / len(pickups + dropoffs))
     for _ in range(300):
         jumping = sum(mass * (0.15 if pickups[zone] else 1) for zone, mass in share.items())
         moved = dict.fromkeys(share, jumping / len(share))
-        for origin, target, _ in rides:
-            moved[target] += 0.85 * share[origin] / pickups[origin]
+        for (origin, target), trips in routes.items():
+            moved[target] += 0.85 * trips * share[origin] / pickups[origin]
         share = moved
-
-    found = zone_flow_rank(fact, tolerance=1e-4, matrix_zones=matrix_zones)
-    assert sorted(map(tuple, found.collect())) == [
+    return [
         (zone, pickups[zone], dropoffs[zone], pytest.approx(share[zone], rel=1e-4))
         for zone in sorted(share)
     ]
 
 
-@BOTH_WAYS
-def test_travel_times_are_the_quickest_chains_of_median_legs(fact, rides, matrix_zones):
-    durations = defaultdict(list)
+def quickest_chains(rides) -> list[tuple]:
+    hundredths = defaultdict(list)
     for origin, target, minutes in rides:
         if origin != target:
-            durations[origin, target].append(minutes)
-    legs = {route: median(minutes) for route, minutes in durations.items()}
-    best = dict(legs)
-    for via, origin, target in product({zone for route in legs for zone in route}, repeat=3):
-        if origin != target and (origin, via) in best and (via, target) in best:
-            detour = best[origin, via] + best[via, target]
-            best[origin, target] = min(detour, best.get((origin, target), detour))
-
-    found = zone_travel_times(fact, matrix_zones=matrix_zones)
-    assert sorted(map(tuple, found.collect())) == [
-        (*route, best[route], legs.get(route)) for route in sorted(best)
+            hundredths[origin, target].append(round(100 * minutes))
+    legs = {route: median(times) for route, times in hundredths.items()}
+    zones = sorted({zone for route in legs for zone in route})
+    best = np.array([[legs.get((origin, target), np.inf) for target in zones] for origin in zones])
+    for via in range(len(zones)):
+        best = np.minimum(best, best[:, [via]] + best[via])
+    direct = {route: time / 100 for route, time in legs.items()}
+    return [
+        (origin, target, time / 100, direct.get((origin, target)))
+        for origin, times in zip(zones, best.tolist())
+        for target, time in zip(zones, times)
+        if origin != target and time < np.inf
     ]
 
 
-@BOTH_WAYS
-def test_no_trips_give_no_rows(spark, matrix_zones):
+def rows_of(report) -> list[tuple]:
+    return sorted(map(tuple, report.collect()))
+
+
+def test_flow_rank_is_the_long_run_share(fact, rides):
+    assert rows_of(zone_flow_rank(fact)) == long_run_shares(rides)
+
+
+def test_travel_times_are_the_quickest_chains_of_median_legs(fact, rides):
+    assert rows_of(zone_travel_times(fact)) == quickest_chains(rides)
+
+
+def test_both_reports_on_the_sample_tables(spark, medium_dir):
+    trips = open_duckdb(medium_dir).sql(plain_sql("fact_trips"))
+    rides = trips.select("pickup_zone_id, dropoff_zone_id, trip_minutes").fetchall()
+    assert rows_of(queries.zone_flow_rank(spark, medium_dir)) == long_run_shares(rides)
+    assert rows_of(queries.zone_travel_times(spark, medium_dir)) == quickest_chains(rides)
+
+
+def test_no_trips_give_no_rows(spark):
     nothing = fact_of(spark, [trip(fare_amount=None)])
-    assert zone_flow_rank(nothing, matrix_zones=matrix_zones).collect() == []
-    assert zone_travel_times(nothing, matrix_zones=matrix_zones).collect() == []
+    assert zone_flow_rank(nothing).collect() == []
+    assert zone_travel_times(nothing).collect() == []
