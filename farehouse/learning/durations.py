@@ -6,7 +6,8 @@ logarithm of the duration. That also keeps a meter left running from dragging th
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +18,16 @@ from farehouse.operators.staging import DEFAULT_RULES
 FALLBACK_MPH = 12.0
 
 
-def fit_durations(trips: DataFrame, penalty: float = 1e-3) -> LinearRegressionModel | None:
+def fit_durations(trips: DataFrame, penalty: float = 1e-3) -> PipelineModel | None:
     """Fit to trips that carry their weather. ``penalty`` pulls rarely seen zones to the average.
 
-    The normal equations are summed in a single pass, so nothing iterates over the trips.
+    For up to some two thousand zones, MLlib sums the normal equations in a single pass.
     """
-    ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False)
+    ridge = LinearRegression(regParam=penalty, standardization=False)
     return fit(ridge, trips, pickup_features(), label=F.log("trip_minutes"))
 
 
-def predict_durations(model: LinearRegressionModel | None, trips: DataFrame) -> DataFrame:
+def predict_durations(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
     """``trips`` with ``predicted_minutes``, which stays within the limits of a valid trip."""
     if model is None:
         scored, minutes = trips, F.col("trip_distance") / FALLBACK_MPH * 60

@@ -1,7 +1,7 @@
 """Turning trips into feature vectors for MLlib.
 
-Every category has a fixed number of slots. So encoding needs no pass over the data, treats training
-and scoring rows alike, and has a place for a zone that training never saw.
+Each value of a category that training sees gets a coefficient of its own. All others, such as a new
+zone, share one more slot, which the penalty leaves at the average.
 """
 
 from __future__ import annotations
@@ -9,25 +9,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import is_weekend
-from farehouse.operators.dimensions import WEATHER_CATEGORIES
 from farehouse.operators.relational import look_up
-
-# Room for every zone of a large city. Ids beyond it share slots, which only blurs their effect.
-ZONE_SLOTS = 300
+from farehouse.runtime import cached
 
 
 @dataclass(frozen=True)
 class Category:
-    """A whole number from 0 to ``slots - 1`` whose values each get a coefficient."""
+    """A column whose values, null among them, each get a coefficient."""
 
-    index: Column
-    slots: int
+    value: Column
 
 
 Features = Mapping[str, Column | Category]
@@ -42,45 +38,42 @@ def with_weather(fact: DataFrame, weather: DataFrame) -> DataFrame:
 def pickup_features() -> Features:
     """What is known of a trip when it starts: how far, from and to where, when, in what weather."""
     pickup, miles = F.col("pickup_datetime"), F.log("trip_distance")
-    category = F.array_position(F.lit(list(WEATHER_CATEGORIES)), F.col("weather_category"))
     return {
         "miles": miles,
         "miles_squared": miles * miles,
-        "time_slot": Category(F.hour(pickup) + is_weekend(pickup).cast("int") * 24, 48),
-        "weather": Category(F.zeroifnull(category), len(WEATHER_CATEGORIES) + 1),
-        "from_zone": Category(F.pmod("pickup_zone_id", ZONE_SLOTS), ZONE_SLOTS),
-        "to_zone": Category(F.pmod("dropoff_zone_id", ZONE_SLOTS), ZONE_SLOTS),
+        "time_slot": Category(F.hour(pickup) + is_weekend(pickup).cast("int") * 24),
+        "weather": Category(F.col("weather_category")),
+        "from_zone": Category(F.col("pickup_zone_id")),
+        "to_zone": Category(F.col("dropoff_zone_id")),
     }
 
 
-def fit(estimator: Estimator, trips: DataFrame, features: Features, label: Column) -> Model | None:
-    """Fit ``estimator`` to all of ``trips``; ``None`` if there are none."""
-    examples = trips.select(*_encoded(features), label.cast("double").alias("label")).persist()
-    try:
-        return None if examples.isEmpty() else estimator.fit(_assembled(examples, features))
-    finally:
-        examples.unpersist()
+def fit(
+    estimator: Estimator, trips: DataFrame, features: Features, label: Column
+) -> PipelineModel | None:
+    """Fit the encoding and then ``estimator`` to all of ``trips``; ``None`` if there are none."""
+    categories = [name for name, each in features.items() if isinstance(each, Category)]
+    indexes = [f"{name}_index" for name in categories]
+    flags = {name: f"{name}_flags" for name in categories}
+    stages = [
+        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=list(flags.values()), dropLast=False),
+        VectorAssembler(inputCols=[flags.get(n, n) for n in features], outputCol="features"),
+        estimator,
+    ]
+    with cached(trips.select(*_inputs(features), label.cast("double").alias("label"))) as examples:
+        return None if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
+
+
+def score(model: PipelineModel, trips: DataFrame, features: Features) -> DataFrame:
+    """``trips`` with the output columns of a model that was fitted on the same ``features``."""
+    return model.transform(trips.select("*", *_inputs(features)))
 
 
-def score(model: Model, trips: DataFrame, features: Features) -> DataFrame:
-    """``trips`` with the output columns of a model that was fitted on the same ``features``."""
-    return model.transform(_assembled(trips.select("*", *_encoded(features)), features))
-
-
-def _encoded(features: Features) -> list[Column]:
-    columns = []
-    for name, feature in features.items():
-        if isinstance(feature, Category):
-            size = {"ml_attr": {"type": "nominal", "num_vals": feature.slots}}
-            columns.append(feature.index.cast("short").alias(name, metadata=size))
-        else:
-            columns.append(F.zeroifnull(feature.cast("double")).alias(name))
-    return columns
-
-
-def _assembled(rows: DataFrame, features: Features) -> DataFrame:
-    flags = {name: f"{name}_flags" for name, each in features.items() if isinstance(each, Category)}
-    encoder = OneHotEncoder(inputCols=list(flags), outputCols=list(flags.values()), dropLast=False)
-    parts = [flags.get(name, name) for name in features]
-    assembler = VectorAssembler(inputCols=parts, outputCol="features")
-    return assembler.transform(encoder.fit(rows).transform(rows))
+def _inputs(features: Features) -> list[Column]:
+    return [
+        F.ifnull(feature.value.cast("string"), F.lit("none")).alias(name)
+        if isinstance(feature, Category)
+        else F.zeroifnull(feature.cast("double")).alias(name)
+        for name, feature in features.items()
+    ]

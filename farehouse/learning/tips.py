@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.errors import NotConverged
 from farehouse.learning.features import Category, Features, fit, pickup_features, score
 from farehouse.operators.dimensions import CARD_PAYMENT
 from farehouse.operators.relational import look_up
 
 GENEROUS_TIP_RATIO = 0.25
 
-# Borough and service area are hashed into this many slots. They speak for zones with few trips.
-_AREA_SLOTS = 97
-
 
 def card_trips(trips: DataFrame, zones: DataFrame, ratio: float = GENEROUS_TIP_RATIO) -> DataFrame:
-    """Trips paid by card, with their pickup area and whether the tip was ``generous``."""
+    """Trips paid by card, with whether the tip was ``generous``.
+
+    Their ``pickup_area``, the borough and service area, speaks for zones with few trips.
+    """
     areas = zones.select(
         F.col("zone_id").alias("pickup_zone_id"),
-        F.pmod(F.xxhash64("borough", "service_zone"), _AREA_SLOTS).alias("pickup_area"),
+        F.to_json(F.array("borough", "service_zone")).alias("pickup_area"),
     )
     paid_by_card = trips.where(F.col("payment_type_id") == CARD_PAYMENT)
     labelled = paid_by_card.withColumn("generous", F.col("tip_pct") >= ratio)
@@ -29,19 +31,23 @@ def card_trips(trips: DataFrame, zones: DataFrame, ratio: float = GENEROUS_TIP_R
 
 
 def fit_tips(
-    trips: DataFrame, penalty: float = 3e-4, steps: int = 15
-) -> LogisticRegressionModel | None:
-    """Fit to ``card_trips`` that carry their weather, in about ``steps`` passes over them.
+    trips: DataFrame, penalty: float = 3e-4, max_steps: int = 1000
+) -> PipelineModel | None:
+    """Fit to ``card_trips`` that carry their weather, passing over them until the fit settles.
 
-    ``penalty`` pulls rarely seen zones towards their area.
+    ``penalty`` pulls rarely seen zones towards their area. A fit that has not settled after
+    ``max_steps`` raises ``NotConverged``.
     """
     logistic = LogisticRegression(
-        family="binomial", regParam=penalty, standardization=False, maxIter=steps, tol=1e-4
+        family="binomial", regParam=penalty, standardization=False, maxIter=max_steps, tol=1e-4
     )
-    return fit(logistic, trips, _features(), label=F.col("generous"))
+    model = fit(logistic, trips, _features(), label=F.col("generous"))
+    if model and model.stages[-1].summary.totalIterations >= max_steps:
+        raise NotConverged(f"The tip model has not settled after {max_steps} steps.")
+    return model
 
 
-def predict_tips(model: LogisticRegressionModel | None, trips: DataFrame) -> DataFrame:
+def predict_tips(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
     """``trips`` with the ``probability`` of a generous tip; one half if nothing was learned."""
     if model is None:
         return trips.withColumn("probability", F.lit(0.5))
@@ -56,5 +62,5 @@ def _features() -> Features:
         "minutes": F.log("trip_minutes"),
         "has_tolls": F.col("tolls_amount") > 0,
         "in_company": F.col("passenger_count") > 1,
-        "area": Category(F.coalesce("pickup_area", F.lit(_AREA_SLOTS)), _AREA_SLOTS + 1),
+        "area": Category(F.col("pickup_area")),
     }

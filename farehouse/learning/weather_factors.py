@@ -1,83 +1,129 @@
 """By what factor each kind of weather changes demand, with season and time of day taken out.
 
-Hourly trips are modelled as Poisson, with mean = month x (hour of day, day type) x category. The
-likelihood depends on the trips only through their totals per cell, and Spark computes those. At
-most 240 cells per observed month are left, whatever the traffic, and the fit needs only them.
+Hourly trips are modelled as Poisson, with mean = month x (hour of day, day type) x category. Given
+the other factors, a month's best factor is the one that reproduces its total, so the months drop
+out of the problem. For each Newton step, Spark sums the months' equations for the 53 remaining
+effects, and only that small system is solved in one place, however long the history is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.dimensions import MILD
-from farehouse.runtime import checkpointed
+from farehouse.errors import NotConverged
+from farehouse.operators.dimensions import MILD, WEATHER_CATEGORIES
+from farehouse.runtime import ship_library, stored
 
-_MAX_STEPS = 200
-_SETTLED = 1e-9
+_TIME_SLOTS = 48
+_EFFECTS = _TIME_SLOTS + len(WEATHER_CATEGORIES)
+_SETTLED = 1e-6
+# An empty cell is let go once its rate is this small beside that of every cell with trips.
 _VANISHED = 1e-9
 
 
-def weather_factors(cells: DataFrame, baseline: str = MILD) -> DataFrame:
+def weather_factors(cells: DataFrame, baseline: str = MILD, max_steps: int = 200) -> DataFrame:
     """Hours, trips and the maximum-likelihood ``demand_factor`` over ``baseline``, per category.
 
     ``cells`` comes from ``reports.weather.demand_cells``. The factor is 0 for a category without
-    trips, and null where the data cannot tell it from the month or the time of day.
+    trips, and null where the data cannot tell it from the month or the time of day. A fit that has
+    not settled after ``max_steps`` raises ``NotConverged``.
     """
-    cells = checkpointed(cells)
+    category = F.array_position(F.lit(list(WEATHER_CATEGORIES)), F.col("weather_category"))
+    positions = {
+        "slot": F.col("hour_of_day") + 24 * F.col("is_weekend").cast("int"),
+        "category": _TIME_SLOTS - 1 + category,
+    }
+    cells = stored(cells.withColumns(positions))
     factor = F.lit(None).cast("double")
-    for category, value in _fit_factors(sorted(cells.collect()), baseline).items():
-        factor = F.when(F.col("weather_category") == category, value).otherwise(factor)
+    for name, value in _fit_factors(cells, baseline, max_steps).items():
+        factor = F.when(F.col("weather_category") == name, value).otherwise(factor)
     totals = cells.groupBy("weather_category").agg(
         F.sum("hours").alias("hours"), F.sum("trips").alias("trips")
     )
     return totals.withColumn("demand_factor", F.when(F.col("trips") == 0, 0.0).otherwise(factor))
 
 
-def _fit_factors(cells: list[Row], baseline: str) -> dict[str, float]:
+def _fit_factors(cells: DataFrame, baseline: str, max_steps: int) -> dict[str, float]:
     """The factor of each category that the data determines."""
-    if not any(cell.trips for cell in cells if cell.weather_category == baseline):
+    trips = _sum_over_months(cells, lambda month: month["trips"].to_numpy() @ _design(month))
+    base = _TIME_SLOTS + WEATHER_CATEGORIES.index(baseline)
+    if not trips.size or not trips[0, base]:
         return {}
-    levels = [(c.month, (c.hour_of_day, c.is_weekend), c.weather_category) for c in cells]
-    position = {level: at for at, level in enumerate(dict.fromkeys(sum(zip(*levels), ())))}
-    design = np.zeros((len(cells), len(position)))
-    for row, cell_levels in zip(design, levels):
-        row[[position[level] for level in cell_levels]] = 1
-    trips, hours = np.array([(cell.trips, cell.hours) for cell in cells], float).T
-    effects, design = _poisson_fit(design, trips, hours)
+    effects = _poisson_fit(cells, np.where(trips[0] > 0, 0.0, -np.inf), max_steps)
 
     # A ratio is determined if it is the same for all effects that give the same fitted means.
-    information = design.T @ design
-    onto_determined = np.linalg.pinv(information, 1e-10, hermitian=True) @ information
-    factors = {}
-    for category in {cell.weather_category for cell in cells}:
-        contrast = np.zeros(len(position))
-        contrast[position[category]] += 1
-        contrast[position[baseline]] -= 1
-        if np.allclose(onto_determined @ contrast, contrast, atol=1e-6):
-            factors[category] = float(np.exp(contrast @ effects))
-    return factors
-
-
-def _poisson_fit(
-    design: np.ndarray, trips: np.ndarray, hours: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Log effects by damped Newton steps, and the rows of ``design`` that constrain them.
+    structure = _sum_over_months(cells, partial(_structure, effects))
+    strengths, directions = np.linalg.eigh(structure)
+    free = directions[:, strengths < 1e-7]
+    return {
+        name: float(np.exp(effects[position] - effects[base]))
+        for position, name in enumerate(WEATHER_CATEGORIES, _TIME_SLOTS)
+        if np.allclose(free[position], free[base], atol=1e-6)
+    }
+
+
+def _poisson_fit(cells: DataFrame, effects: np.ndarray, max_steps: int) -> np.ndarray:
+    """Log effects by Newton steps, none of which changes an effect by more than 1."""
+    for _ in range(max_steps):
+        sums = _sum_over_months(cells, partial(_newton_terms, effects))
+        slope, fitted, curvature = sums[0], sums[1], sums[2:]
+        # Scaling lets a level with a few trips be solved for beside one with billions.
+        scale = np.sqrt(np.where(fitted > 0, fitted, 1.0))
+        strengths, directions = np.linalg.eigh(curvature / np.outer(scale, scale))
+        firm = strengths > 1e-13
+        step = directions[:, firm] @ (slope / scale @ directions[:, firm] / strengths[firm]) / scale
+        reach = np.abs(step).max()
+        effects = effects + step / max(reach, 1.0)
+        if reach < _SETTLED:
+            return effects
+    raise NotConverged(f"The weather factors have not settled after {max_steps} steps.")
+
+
+def _sum_over_months(cells: DataFrame, of_month: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+    """The sum of a matrix with one column per effect. A month has at most 240 cells."""
+
+    def entries(month: pa.Table) -> pa.Table:
+        values = of_month(month).ravel()
+        return pa.table({"position": np.arange(len(values)), "value": values})
+
+    ship_library(cells.sparkSession)
+    months = cells.groupBy("month").applyInArrow(entries, "position long, value double")
+    sums = months.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    return sums.sort_by("position")["value"].to_numpy().reshape(-1, _EFFECTS)
+
+
+def _design(month: pa.Table) -> np.ndarray:
+    return sum(np.eye(_EFFECTS)[month[name].to_numpy()] for name in ("slot", "category"))
+
+
+def _shares(effects: np.ndarray, month: pa.Table) -> np.ndarray:
+    """The share of its month's trips that each cell is expected to have.
 
     With sparse data the best fit can lie at infinity, where some empty cells have a mean of zero.
     Such cells say nothing about the remaining effects, and are let go as their means vanish.
     """
-    effects = np.zeros(design.shape[1])
-    exposure = hours * trips.sum() / hours.sum()
-    for _ in range(_MAX_STEPS):
-        means = exposure * np.exp(design @ effects)
-        kept = (trips > 0) | (means > _VANISHED)
-        design, trips, exposure, means = design[kept], trips[kept], exposure[kept], means[kept]
-        weights = np.sqrt(means)
-        step = np.linalg.lstsq(design * weights[:, None], (trips - means) / weights, 1e-13)[0]
-        reach = np.abs(design @ step).max()
-        effects += step / max(reach, 1.0)
-        if reach < _SETTLED:
-            break
-    return effects, design
+    rates = np.exp(effects[month["slot"].to_numpy()] + effects[month["category"].to_numpy()])
+    has_trips = month["trips"].to_numpy() > 0
+    kept = has_trips | (rates > _VANISHED * rates[has_trips].min(initial=np.inf))
+    weights = kept * rates * month["hours"].to_numpy()
+    return weights / (weights.sum() or 1.0)
+
+
+def _newton_terms(effects: np.ndarray, month: pa.Table) -> np.ndarray:
+    """A row for the slope, one for the fitted trips, and then the matrix of the curvature."""
+    design, shares, trips = _design(month), _shares(effects, month), month["trips"].to_numpy()
+    means, centred = trips.sum() * shares, design - shares @ design
+    return np.vstack([(trips - means) @ centred, means @ design, centred.T * means @ centred])
+
+
+def _structure(effects: np.ndarray, month: pa.Table) -> np.ndarray:
+    """A matrix that is zero just for those changes of the effects which this month cannot see."""
+    kept = _design(month)[_shares(effects, month) > 0]
+    differences = np.diff(kept, axis=0)
+    return differences.T @ differences

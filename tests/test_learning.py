@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse import Models
+from farehouse.errors import NotConverged
 from farehouse.learning import queries
 from farehouse.learning.clusters import cluster_zones
 from farehouse.learning.durations import fit_durations, predict_durations
 from farehouse.learning.features import with_weather
 from farehouse.learning.forecast import forecast_demand
-from farehouse.learning.outliers import suspect_trips
+from farehouse.learning.outliers import suspect_trips, trip_deviations
 from farehouse.learning.tips import card_trips, fit_tips, predict_tips
 from farehouse.learning.weather_factors import weather_factors
 from farehouse.operators.dimensions import HOT, MILD, RAIN, SNOW
@@ -73,6 +74,28 @@ def test_predictions_ignore_what_is_known_only_afterwards(spark, small_dir):
     assert len(set(values(tips, "probability"))) == 1
 
 
+def test_each_zone_has_its_own_effect_and_a_new_zone_has_none(spark):
+    def prepared(rows):
+        return with_weather(fact_of(spark, rows), weather_of(spark, []))
+
+    quick = trips_at("2024-01-15 10:00", 50, pu_location_id=99, minutes=5)
+    slow = trips_at("2024-01-15 10:00", 50, pu_location_id=399, minutes=45)
+    new = prepared([trip(pu_location_id=zone) for zone in (99, 399, 699)])
+    predicted = predict_durations(fit_durations(prepared(quick + slow)), new)
+    minutes = values(predicted.orderBy("pickup_zone_id"), "predicted_minutes")
+    assert minutes == pytest.approx([5, 45, 15], rel=0.02)
+
+
+def test_a_fit_that_has_not_settled_is_not_returned(spark, small_dir):
+    models = Models(spark, small_dir)
+    trips = with_weather(models["fact_trips"], models["dim_weather"])
+    with pytest.raises(NotConverged):
+        fit_tips(card_trips(trips, models["dim_zone"]), max_steps=3)
+    cells = cells_of(spark, ("2024-01", 8, MILD, 10, 100), ("2024-01", 8, RAIN, 2, 90))
+    with pytest.raises(NotConverged):
+        weather_factors(cells, max_steps=2)
+
+
 @pytest.mark.parametrize("examples", [0, 1, 3])
 def test_models_cope_with_little_or_nothing_to_learn_from(spark, examples):
     def prepared(rows):
@@ -211,6 +234,24 @@ def test_planted_outliers_are_found_and_ordinary_trips_are_not(spark):
     ]
 
 
+def test_faults_are_found_in_thin_peer_groups_too(spark):
+    def thin(zone: int, miles: float, *fares: float) -> list[dict]:
+        usual = {"pu_location_id": zone, "trip_distance": miles, "minutes": 5 * miles}
+        return [trip(vendor_id=n, fare_amount=fare, **usual) for n, fare in enumerate(fares)]
+
+    rows = trips_at("2024-01-15 10:00", 200) + thin(5, 2.0, 10.0, 11.0, 90.0)
+    rows += thin(6, 4.0, 150.0) + thin(7, 2.0, *[70.0] * 6)
+    found = values(suspect_trips(fact_of(spark, rows)), "value", "compared_with")
+    assert sorted(found) == [(90.0, "route"), (150.0, "city")]
+
+
+def test_every_trip_is_judged(spark, small_dir):
+    fact = exact(small_dir, "fact_trips")
+    judged = trip_deviations(Models(spark, small_dir)["fact_trips"]).where("deviations is not null")
+    measures = ["fare_amount", "avg_speed_mph", "tip_pct"]
+    assert Counter(values(judged, "measure")) == fact[measures].count().to_dict()
+
+
 def test_suspects_are_few_and_are_trips_of_the_fact(spark, data_dir):
     trip_ids = set(exact(data_dir, "fact_trips").trip_id)
     flagged = set(values(queries.suspect_trip_detection(spark, data_dir), "trip_id"))
