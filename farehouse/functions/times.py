@@ -21,6 +21,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     return centiminutes.cast("long") / 100.0
 
 
+def wall_clock(micros: Column) -> Column:
+    """The wall-clock time so many microseconds after the start of 1970."""
+    return F.expr("timestamp_ntz '1970-01-01'") + F.expr("interval 1 microsecond") * micros
+
+
 def at_hour(day: Column, hour: Column) -> Column:
     """The wall-clock time at which ``hour`` starts on ``day``."""
     return day.cast("timestamp_ntz") + F.expr("interval 1 hour") * hour

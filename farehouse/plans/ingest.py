@@ -181,7 +181,4 @@ def _chosen(dataset: str) -> list[str]:
 
 
 def _deliveries(landing: Landing, dataset: str, month: str | None) -> list[Delivery]:
-    landed = landing.deliveries(dataset)
-    if month is None or not DATASETS[dataset].monthly:
-        return landed
-    return [delivery for delivery in landed if delivery.month == month]
+    return landing.deliveries(dataset, month if DATASETS[dataset].monthly else None)

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from farehouse.functions.building import built_once
+from farehouse.functions.times import wall_clock
 
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _INTEGER_LIMITS = {IntegerType(): 2.0**31, LongType(): 2.0**63}
@@ -79,6 +80,5 @@ def _converted(name: str, source: DataType, target: DataType) -> Column:
     if isinstance(source, TimestampType) and isinstance(target, TimestampNTZType):
         # Writers that know no wall-clock type label such times UTC; a cast would shift them into
         # the session's zone.
-        epoch = F.expr("timestamp_ntz '1970-01-01'")
-        return epoch + F.expr("interval 1 microsecond") * F.unix_micros(value)
+        return wall_clock(F.unix_micros(value))
     return normalize_null(value.try_cast(target), target)

@@ -31,8 +31,8 @@ class Delivery:
 class Landing(Protocol):
     """Anything that can list landed files."""
 
-    def deliveries(self, dataset: str) -> list[Delivery]:
-        """The landed files of ``dataset``, in order of arrival."""
+    def deliveries(self, dataset: str, month: str | None = None) -> list[Delivery]:
+        """The landed files of ``dataset``, or only those for ``month``, in order of arrival."""
 
 
 def read_body(spark: SparkSession, path: str) -> DataFrame:
@@ -52,22 +52,22 @@ class LandingFolder:
         self._spark = spark
         self._root = Folder(spark, path)
 
-    def deliveries(self, dataset: str) -> list[Delivery]:
+    def deliveries(self, dataset: str, month: str | None = None) -> list[Delivery]:
         """The landed files of ``dataset``, oldest first."""
         folder = self._root / dataset
         if dataset == "zones":
             by_month = {None: folder}
         else:
-            by_month = {month: folder / month for month in folder.names()}
+            by_month = {name: folder / name for name in ([month] if month else folder.names())}
         landed = sorted(
-            (modified, f"{files.path}/{name}", month)
-            for month, files in by_month.items()
+            (modified, f"{files.path}/{name}", file_month)
+            for file_month, files in by_month.items()
             for name, modified in files.modified_times().items()
         )
         opener = open_trip_file if dataset == "trips" else read_body
         return [
-            Delivery(dataset, path, month, partial(opener, self._spark, path))
-            for _, path, month in landed
+            Delivery(dataset, path, file_month, partial(opener, self._spark, path))
+            for _, path, file_month in landed
         ]
 
 
@@ -98,9 +98,11 @@ class LandingTables:
         """The rows of all trip files, each with its ``file_id``."""
         return self._spark.read.parquet(f"{self._data_dir}/trip_file_rows.parquet")
 
-    def deliveries(self, dataset: str) -> list[Delivery]:
+    def deliveries(self, dataset: str, month: str | None = None) -> list[Delivery]:
         """The landed files of ``dataset``, by arrival and then id. No content is fetched."""
         listing = self.listing(dataset)
+        if month:
+            listing = listing.where(F.col("file_month") == month)
         entries = listing.select(
             F.unix_micros("landed_at").alias("landed"), "file_id", "file_month", "column_names"
         )

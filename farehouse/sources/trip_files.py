@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.errors import FileRefused
+from farehouse.functions.times import wall_clock
 from farehouse.schemas import TRIP_COLUMNS
 from farehouse.sources.conform import conform_schema
 
@@ -22,11 +24,17 @@ FILE_COLUMN_NAMES = {
 
 
 def open_trip_file(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of one delivery, a Parquet file or folder, under the schema found in it."""
+    """The rows of one delivery, a Parquet file or folder, under the schema found in it.
+
+    Times in nanoseconds keep their wall clock and are rounded to the nearest microsecond.
+    """
     try:
-        return spark.read.parquet(path)
+        return _read_parquet(spark, path)
     except AnalysisException as error:
-        raise FileRefused(f"no Parquet data found ({error.getCondition()})") from error
+        condition = error.getCondition() or ""
+        if condition.startswith("PARQUET_TYPE"):
+            raise FileRefused(f"a column has a type that cannot be read ({condition})") from error
+        raise FileRefused(f"no Parquet data found ({condition})") from error
     except Py4JJavaError as error:
         if "CANNOT_READ_FILE_FOOTER" in str(error):
             raise FileRefused("the file is cut off or is not Parquet") from error
@@ -44,3 +52,24 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     Deliveries are read one by one because schema merging fails where a column changes its type.
     """
     return conform_trips(open_trip_file(spark, path))
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if "TIMESTAMP(NANOS" not in str(error):
+            raise
+    # Spark has no such type, but reads the integers behind it. Only finding the schema needs a
+    # setting for that, and a session of its own keeps the setting from other jobs.
+    # It is made in the JVM, because a new Python session would become the active one.
+    lenient = spark._jsparkSession.cloneSession()
+    lenient.conf().set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    rows = spark.read.schema(lenient.read().parquet(path).schema().toDDL()).parquet(path)
+    times = [n for n, kind in rows.dtypes if kind == "bigint" and n.lower().endswith("_datetime")]
+    return rows.withColumns({name: wall_clock(_nearest_micros(F.col(name))) for name in times})
+
+
+def _nearest_micros(nanos: Column) -> Column:
+    """Halves go to the later microsecond. The division cuts towards zero, also before 1970."""
+    return F.call_function("div", nanos, F.lit(1000)) + F.floor((nanos % 1000 + 500) / 1000)

@@ -6,6 +6,8 @@ serves files on disk and files kept in a table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +28,13 @@ _WALL_CLOCK = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 _ARRAY_TYPES = ", ".join(
     f"{name}: array<{'string' if name == 'time' else 'double'}>" for name in HOURLY_ARRAYS
 )
-_ENVELOPE = f"file struct<hourly: struct<{_ARRAY_TYPES}>>, complete boolean, unparsed string"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
+_FILE_SCHEMA = f"hourly struct<{_ARRAY_TYPES}>, unparsed string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_weather(file: DataFrame) -> DataFrame:
     """One row of time and measures for each position of the file's arrays."""
-    arrays = _parsed(file).select("parsed.file.hourly.*")
+    arrays = _parsed(file).select("parsed.hourly.*")
     hours = arrays.select(F.inline(F.arrays_zip(*HOURLY_ARRAYS)))
     return conform_schema(hours, WEATHER_COLUMNS, HOURLY_ARRAYS)
 
@@ -44,17 +46,29 @@ def weather_file_fault(file: DataFrame) -> str | None:
 
 
 def _parsed(file: DataFrame) -> DataFrame:
-    # from_json stops after the first value. Inside an envelope, text after it breaks the parse.
-    envelope = F.concat(F.lit('{"file":'), "body", F.lit(',"complete":true}'))
-    return file.select(F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS).alias("parsed"))
+    parsed = F.from_json("body", _FILE_SCHEMA, {"columnNameOfCorruptRecord": "unparsed"})
+    return file.select("body", parsed.alias("parsed"))
+
+
+def _is_one_json_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value. Beyond the standard, only NaN is let through.
+
+    Spark's parser stops after the first value, so the text is parsed as the start of a list that
+    ends in a seal. The seal is the text's own hash, which no text can bring along.
+    """
+    seal = F.sha2(text, 256)
+    listed = F.format_string('[%s,"%s"]', F.replace(text, F.lit("NaN"), F.lit("null")), seal)
+    elements = F.from_json(listed, "array<string>", _STRICT_JSON)
+    return F.get(elements, 1).eqNullSafe(seal)
 
 
 @built_once
 def _fault() -> Column:
-    lengths = F.array(*(F.array_size(f"parsed.file.hourly.{name}") for name in HOURLY_ARRAYS))
-    broken = F.col("parsed.unparsed").isNotNull() | F.col("parsed.complete").isNull()
+    lengths = F.array(*(F.array_size(f"parsed.hourly.{name}") for name in HOURLY_ARRAYS))
+    broken = F.col("parsed.unparsed").isNotNull() | ~_is_one_json_value(F.col("body"))
+    measures = F.concat(*(f"parsed.hourly.{name}" for name in HOURLY_ARRAYS if name != "time"))
     unreadable_time = F.exists(
-        "parsed.file.hourly.time",
+        "parsed.hourly.time",
         lambda time: time.try_cast("timestamp_ntz").isNull() | ~time.rlike(_WALL_CLOCK),
     )
     return (
@@ -62,4 +76,5 @@ def _fault() -> Column:
         .when(F.exists(lengths, lambda length: length.isNull()), "an hourly array is missing")
         .when(F.array_min(lengths) != F.array_max(lengths), "the hourly arrays differ in length")
         .when(unreadable_time, "a time is missing or unreadable")
+        .when(F.exists(measures, lambda value: F.abs(value) == math.inf), "a measure is infinite")
     )

@@ -28,8 +28,9 @@ MISSING_TOKENS = (
 # A record ends at the first line break outside a quoted field.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\r\n]*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+_TOO_MANY_FIELDS = f"^(?:{_FIELD},){{{len(HEADER)}}}"
 
-_RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*HEADER.values(), "surplus"))
+_RECORD_SCHEMA = ", ".join(f"{name} string" for name in HEADER.values())
 _CSV_OPTIONS = {"escape": '"'}
 
 
@@ -67,12 +68,12 @@ def _parsing_steps() -> tuple[Column, Column, list[Column]]:
 @built_once
 def _fault() -> Column:
     titles = F.array(*(F.col(f"fields.{name}") for name in HEADER.values()))
-    just_the_titles = (titles == F.lit(list(HEADER))) & ~F.col("line").endswith(",")
-    is_header = (F.col("position") == 0) & just_the_titles
+    too_long = F.col("line").rlike(_TOO_MANY_FIELDS)
+    is_header = (F.col("position") == 0) & (titles == F.lit(list(HEADER))) & ~too_long
     ids = F.count("location_id")
     return (
         F.when(F.count_if(is_header) == 0, f"the header is not {','.join(HEADER)}")
-        .when(F.count("fields.surplus") > 0, "a record has more fields than the header")
+        .when(F.bool_or(too_long), "a record has more fields than the header")
         .when(ids < F.max("position"), "a LocationID is missing or no integer")
         .when(F.count_distinct("location_id") < ids, "a LocationID is repeated")
     )
