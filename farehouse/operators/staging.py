@@ -30,13 +30,16 @@ TRIP_KEY = _KEY_FACTS + _KEY_AMOUNTS
 
 @dataclass(frozen=True)
 class ValidityRules:
-    """The inclusive limits within which a trip is believable."""
+    """The inclusive limits within which a trip is believable.
+
+    Without ``max_tip_ratio`` there is no tip rule, so outsize and missing tips pass.
+    """
 
     min_miles: float = 0.1
     max_miles: float = 200.0
     min_minutes: float = 1.0
     max_minutes: float = 360.0
-    max_tip_ratio: float = 2.0
+    max_tip_ratio: float | None = 2.0
 
 
 DEFAULT_RULES = ValidityRules()
@@ -66,7 +69,10 @@ def validity_conditions(rules: ValidityRules = DEFAULT_RULES) -> dict[str, Colum
     fare = F.col("fare_amount")
     miles_in_range = F.col("trip_distance").between(rules.min_miles, rules.max_miles)
     minutes_in_range = trip_duration().between(rules.min_minutes, rules.max_minutes)
-    tip_in_range = F.col("tip_amount") <= fare * rules.max_tip_ratio
+    tip_holds = F.lit(True)
+    if rules.max_tip_ratio is not None:
+        tip_in_range = F.col("tip_amount") <= fare * rules.max_tip_ratio
+        tip_holds = given("tip_amount", "fare_amount") & tip_in_range
     pickup_month = F.trunc(F.col("pickup_datetime").cast("date"), "month")
     in_file_month = pickup_month.eqNullSafe(month_start(F.col("source_month")))
     return {
@@ -74,7 +80,7 @@ def validity_conditions(rules: ValidityRules = DEFAULT_RULES) -> dict[str, Colum
         "total": given("total_amount") & (F.col("total_amount") > 0),
         "distance": given("trip_distance") & miles_in_range,
         "duration": given("pickup_datetime", "dropoff_datetime") & minutes_in_range,
-        "tip": given("tip_amount", "fare_amount") & tip_in_range,
+        "tip": tip_holds,
         "month": given("pickup_datetime") & in_file_month,
         "pickup_zone": given("pu_location_id"),
         "dropoff_zone": given("do_location_id"),

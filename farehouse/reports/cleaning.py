@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.numbers import exact_sum, percent
+from farehouse.functions.numbers import exact_sum, in_units, percent
 from farehouse.functions.times import month_label
 from farehouse.operators.relational import all_of
 from farehouse.operators.staging import (
@@ -17,21 +17,30 @@ from farehouse.operators.staging import (
 )
 
 
-def rule_costs(rejected: DataFrame) -> DataFrame:
-    """For each rule, the rows that break it, and the rows and totals that only it keeps out."""
-    combinations = rejected.groupBy("reasons").agg(
-        F.count("*").alias("rows"), exact_sum("total_amount").alias("amount")
+def rule_costs(raw: DataFrame, rules: ValidityRules = DEFAULT_RULES) -> DataFrame:
+    """For each rule, the rows that break it, and the trips and revenue that lifting it would add.
+
+    A trip is lost to a rule if one of its rows breaks only that rule and none of them is valid.
+    """
+    conditions = validity_conditions(rules)
+    faults = sum((~holds).cast("int") for holds in conditions.values())
+    copies = with_zone_ids(raw).groupBy(*TRIP_KEY)
+    trips = copies.agg(
+        F.min(faults).alias("fewest_faults"),
+        *(F.count_if(~holds).alias(f"breaking_{rule}") for rule, holds in conditions.items()),
+        *(F.bool_or(~holds & (faults == 1)).alias(rule) for rule, holds in conditions.items()),
     )
-    alone = F.col("reasons") == F.col("rule")
-    return (
-        combinations.withColumn("rule", F.explode(F.split("reasons", ",")))
-        .groupBy("rule")
-        .agg(
-            F.sum("rows").alias("breaking_rows"),
-            F.zeroifnull(F.sum(F.when(alone, F.col("rows")))).alias("sole_reason_rows"),
-            F.zeroifnull(F.sum(F.when(alone, F.col("amount")))).alias("sole_reason_amount"),
+
+    def cost(rule: str) -> Column:
+        lost = F.col(rule) & (F.col("fewest_faults") > 0)
+        return F.struct(
+            F.lit(rule).alias("rule"),
+            F.zeroifnull(F.sum(f"breaking_{rule}")).alias("breaking_rows"),
+            F.count_if(lost).alias("lost_trips"),
+            F.zeroifnull(F.sum(F.when(lost, in_units("total_amount"))) / 100).alias("lost_revenue"),
         )
-    )
+
+    return trips.agg(F.array(*map(cost, conditions)).alias("costs")).select(F.inline("costs"))
 
 
 def misfiled_trips(raw: DataFrame, rules: ValidityRules = DEFAULT_RULES) -> DataFrame:

@@ -16,6 +16,7 @@ from farehouse.functions.months import month_name
 from farehouse.operators import checks
 from farehouse.operators.dimensions import PAYMENT_TYPES
 from farehouse.operators.facts import enrich_trips, tip_ratio
+from farehouse.plans.models import Models
 from farehouse.plans.verify import dimension_keys
 from farehouse.plans.warehouse import open_models, read_models, stored_model
 from farehouse.reports import (
@@ -68,28 +69,37 @@ def mart_report(spark: SparkSession, data_dir: str, mart: str = "revenue") -> Da
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day in each hour of the day, on weekdays and on weekends."""
-    return demand.hourly_profile(_fact(spark, data_dir)).orderBy("hour_of_day", "day_type")
+    models = open_models(spark, data_dir)
+    profile = demand.hourly_profile(models["fact_trips"], models.calendar)
+    return profile.orderBy("hour_of_day", "day_type")
 
 
 def hourly_profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly profile with weekdays and weekends side by side."""
-    profile = demand.hourly_profile(_fact(spark, data_dir))
+    models = open_models(spark, data_dir)
+    profile = demand.hourly_profile(models["fact_trips"], models.calendar)
     return demand.hourly_profile_wide(profile).orderBy("hour_of_day")
 
 
 def peak_hours(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The busiest hours of weekdays and of weekends."""
-    return demand.peak_hours(_fact(spark, data_dir), n).orderBy("is_weekend", "rn")
+    models = open_models(spark, data_dir)
+    peaks = demand.peak_hours(models["fact_trips"], n, models.calendar)
+    return peaks.orderBy("is_weekend", "rn")
 
 
 def late_night_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day in each hour from midnight to 4 am, weekdays against weekends."""
-    return demand.late_night_demand(_fact(spark, data_dir)).orderBy("hr", "is_weekend")
+    models = open_models(spark, data_dir)
+    hours = demand.late_night_demand(models["fact_trips"], calendar=models.calendar)
+    return hours.orderBy("hr", "is_weekend")
 
 
 def late_night_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand from midnight to 4 am on each day of the week."""
-    return demand.late_night_by_weekday(_fact(spark, data_dir)).orderBy("iso_day_of_week")
+    models = open_models(spark, data_dir)
+    nights = demand.late_night_by_weekday(models["fact_trips"], calendar=models.calendar)
+    return nights.orderBy("iso_day_of_week")
 
 
 def weekly_trips(
@@ -171,7 +181,9 @@ def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_type_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day in each month, on weekdays and on weekends."""
-    return growth.day_type_growth(_fact(spark, data_dir)).orderBy("source_month", "is_weekend")
+    models = open_models(spark, data_dir)
+    rates = growth.day_type_growth(models["fact_trips"], models.calendar)
+    return rates.orderBy("source_month", "is_weekend")
 
 
 def zone_movers(
@@ -228,29 +240,34 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evening_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evening demand under each kind of weather."""
-    return weather.evening_by_weather(_evenings(spark, data_dir)).orderBy("weather_category")
+    categories = weather.evening_by_weather(_evenings(open_models(spark, data_dir)))
+    return categories.orderBy("weather_category")
 
 
 def evening_by_month_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evening demand under each kind of weather, within each month."""
-    months = weather.evening_by_month_weather(_evenings(spark, data_dir))
+    months = weather.evening_by_month_weather(_evenings(open_models(spark, data_dir)))
     return months.orderBy("month", "weather_category")
 
 
 def weekday_evening_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday evening demand under each kind of weather, within each month."""
-    months = weather.weekday_evening_by_weather(_evenings(spark, data_dir))
+    models = open_models(spark, data_dir)
+    months = weather.weekday_evening_by_weather(_evenings(models), models.calendar)
     return months.orderBy("month", "weather_category")
 
 
 def rainy_evenings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rainy evening with its rainy hours and their average trips."""
-    return weather.rainy_evenings(_evenings(spark, data_dir)).orderBy("day")
+    models = open_models(spark, data_dir)
+    return weather.rainy_evenings(_evenings(models), models.calendar).orderBy("day")
 
 
 def weather_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday evening demand under each kind of weather against mild hours of the same month."""
-    return weather.weather_uplift(_evenings(spark, data_dir)).orderBy("month", "weather_category")
+    models = open_models(spark, data_dir)
+    uplift = weather.weather_uplift(_evenings(models), calendar=models.calendar)
+    return uplift.orderBy("month", "weather_category")
 
 
 def matched_weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +278,9 @@ def matched_weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def within_month_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of temperature and weekday trips once each month's level is removed."""
-    fact, hours = read_models(spark, data_dir, "fact_trips", "dim_weather")
-    return weather.within_month_correlation(fact, hours)
+    models = open_models(spark, data_dir)
+    fact, hours = models["fact_trips"], models["dim_weather"]
+    return weather.within_month_correlation(fact, hours, models.calendar)
 
 
 def bad_distance_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,15 +305,16 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and money that dropping each validity rule would let in."""
-    rejected = open_models(spark, data_dir).derive("rejected_trips")
-    return cleaning.rule_costs(rejected).orderBy(F.desc("sole_reason_rows"), "rule")
+    """The trips and revenue that lifting each validity rule would add to the fact."""
+    models = open_models(spark, data_dir)
+    costs = cleaning.rule_costs(models["yellow_trips"], models.rules)
+    return costs.orderBy(F.desc("lost_trips"), "rule")
 
 
 def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sound trips that are lost only because they came in another month's file."""
-    raw = open_models(spark, data_dir)["yellow_trips"]
-    return cleaning.misfiled_trips(raw).orderBy("pickup_month")
+    models = open_models(spark, data_dir)
+    return cleaning.misfiled_trips(models["yellow_trips"], models.rules).orderBy("pickup_month")
 
 
 def refunded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +325,8 @@ def refunded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row accounted for as rejected, duplicate or kept."""
     layers = ("mart_data_quality", "fact_trips", "dim_zone", "dim_weather")
-    months = quality.layer_reconciliation(*read_models(spark, data_dir, *layers))
+    models = open_models(spark, data_dir)
+    months = quality.layer_reconciliation(*(models[name] for name in layers), models.calendar)
     return months.orderBy("source_month")
 
 
@@ -316,7 +336,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         _staged(spark, data_dir),
         "trip_id",
         F.count_if("is_valid").alias("valid_copies"),
-        F.count_distinct("source_month").alias("source_months"),
+        F.size(F.collect_set("source_month")).cast("long").alias("source_months"),
     )
 
 
@@ -343,8 +363,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_trip_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged trips that run backwards, were not paid for or carry an outsize tip."""
-    staged = _staged(spark, data_dir).withColumn("tip_pct", tip_ratio())
-    offenders = checks.check_assertions(staged, checks.trip_assertions())
+    models = open_models(spark, data_dir)
+    staged = models["stg_yellow_trips"].withColumn("tip_pct", tip_ratio())
+    offenders = checks.check_assertions(staged, checks.trip_assertions(models.rules))
     return offenders.select("check_name", "trip_id", "source_month")
 
 
@@ -409,5 +430,5 @@ def _zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_models(spark, data_dir)["mart_hourly_zone_demand"]
 
 
-def _evenings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.evening_hours(*read_models(spark, data_dir, "fact_trips", "dim_weather"))
+def _evenings(models: Models) -> DataFrame:
+    return weather.evening_hours(models["fact_trips"], models["dim_weather"])
