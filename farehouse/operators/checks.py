@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.building import constant
-from farehouse.operators.relational import any_of, label_matches, look_up, union_all
+from farehouse.operators.relational import any_of, label_matches, look_up
 from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
 
 
@@ -30,26 +29,29 @@ def check_accepted_values(rows: DataFrame, column: str, accepted: Collection) ->
     return strays.groupBy(column).agg(F.count("*").alias("records"))
 
 
-def orphans(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Non-null values of ``column`` that the one-column ``keys`` lacks, with their ``records``.
+def with_dangling_keys(
+    rows: DataFrame, parents: Mapping[str, DataFrame]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """``rows`` looked up in all their parents, and for each foreign key when it points nowhere.
 
-    Counting first leaves one row per value to join, however unevenly the values are spread.
+    ``parents`` maps a column of ``rows`` to a one-column DataFrame of its allowed values. A null
+    key points nowhere on purpose and passes.
     """
-    values = rows.where(F.col(column).isNotNull()).groupBy(column)
-    return values.agg(F.count("*").alias("records")).join(keys.toDF(column), column, "left_anti")
+    dangling = {}
+    for name, keys in parents.items():
+        known = f"_known_{name}"
+        rows = look_up(rows, keys.toDF(name).distinct().withColumn(known, F.lit(True)), name)
+        dangling[name] = F.col(name).isNotNull() & F.col(known).isNull()
+    return rows, dangling
 
 
 def check_relationships(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Each row once per foreign key that points nowhere, as ``column_name`` and ``missing_value``.
 
-    ``parents`` maps a column of ``rows`` to a one-column DataFrame of its allowed values. A null
-    key points nowhere on purpose and passes. All keys are checked in one pass over ``rows``.
+    All keys of ``parents`` (see ``with_dangling_keys``) are checked in one pass over ``rows``.
     """
-    columns, dangling = rows.columns, {}
-    for name, keys in parents.items():
-        known = f"_known_{name}"
-        rows = look_up(rows, keys.toDF(name).distinct().withColumn(known, F.lit(True)), name)
-        dangling[name] = F.col(name).isNotNull() & F.col(known).isNull()
+    columns = rows.columns
+    rows, dangling = with_dangling_keys(rows, parents)
     values = [F.when(broken, F.col(name).cast("string")) for name, broken in dangling.items()]
     findings = F.explode(F.map_from_arrays(F.lit(list(dangling)), F.array(*values)))
     return (
@@ -86,37 +88,32 @@ def check_assertions(rows: DataFrame, assertions: Iterable[Assertion]) -> DataFr
 
 @dataclass(frozen=True)
 class Check:
-    """A check as applied to one column of a model, with the rows or values that fail it.
-
-    Each row of ``offenders`` is one failure, unless ``weight`` names a column that says how many.
-    """
+    """A check on one column of a model. ``failures`` is an aggregate that counts them."""
 
-    model: str
     name: str
     column: str
-    offenders: DataFrame
-    weight: str | None = None
-
-
-def count_failures(checks: list[Check]) -> DataFrame:
-    """One row per check with its number of ``failures``, all evaluated in one Spark query."""
-    spark = checks[0].offenders.sparkSession
-    found = [
-        check.offenders.selectExpr(f"{number} as number", f"{check.weight or '1L'} as failures")
-        for number, check in enumerate(checks)
-    ]
-    nothing_found = spark.range(0, len(checks), numPartitions=1).selectExpr(
-        "int(id) as number", "0L as failures"
+    failures: Column
+
+
+def count_failures(model: str, rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+    """One row per check with its number of ``failures``, all counted in one pass over ``rows``."""
+    results = (
+        F.struct(
+            F.lit(check.name).alias("check_name"),
+            F.lit(check.column).alias("column_name"),
+            F.zeroifnull(check.failures).alias("failures"),
+        )
+        for check in checks
     )
-    totals = union_all([nothing_found, *found]).groupBy("number")
+    counted = rows.agg(F.array(*results).alias("results"))
+    return counted.select(F.lit(model).alias("model"), F.inline("results"))
 
-    def described(values: Iterable[str]) -> Column:
-        return constant(list(values), "array<string>")[F.col("number")]
 
-    return totals.agg(F.sum("failures").alias("failures")).select(
-        described(check.model for check in checks).alias("model"),
-        described(check.name for check in checks).alias("check_name"),
-        described(check.column for check in checks).alias("column_name"),
-        "failures",
-        (F.col("failures") == 0).alias("passed"),
-    )
+def count_key_failures(model: str, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``count_failures`` for a column that must be unique and present."""
+    copies, is_null = F.col("count"), F.isnull(key)
+    checks = [
+        Check("unique", key, F.count_if(~is_null & (copies > 1))),
+        Check("not_null", key, F.sum(F.when(is_null, copies))),
+    ]
+    return count_failures(model, rows.groupBy(key).count(), checks)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from farehouse.errors import ChecksFailed
 from farehouse.operators.checks import (
     Check,
-    check_accepted_values,
-    check_unique,
     count_failures,
-    orphans,
+    count_key_failures,
     trip_assertions,
+    with_dangling_keys,
 )
 from farehouse.operators.dimensions import PAYMENT_TYPES
 from farehouse.operators.incremental import incremental_slice
+from farehouse.operators.relational import union_all
 from farehouse.plans.models import Models
 
 log = logging.getLogger(__name__)
@@ -37,13 +37,6 @@ KEYS = (
     ("mart_weather_impact", "weather_category"),
 )
 
-# Further columns that must be present.
-REQUIRED = (
-    ("stg_yellow_trips", "trip_id"),
-    ("stg_yellow_trips", "pickup_datetime"),
-    ("fact_trips", "pickup_zone_id"),
-)
-
 # Fact columns and the dimension key that each must be found in. Weather is optional.
 FOREIGN_KEYS = {
     "pickup_zone_id": ("dim_zone", "zone_id"),
@@ -58,40 +51,40 @@ def dimension_keys(models: Models) -> dict[str, DataFrame]:
     return {column: models[parent].select(key) for column, (parent, key) in FOREIGN_KEYS.items()}
 
 
-def model_checks(models: Models, since: str | None = None) -> list[Check]:
-    """All checks, each with a lazy DataFrame of what fails it.
+def run_checks(models: Models, since: str | None = None) -> DataFrame:
+    """One row per check with its ``failures`` and whether it ``passed``. Changes nothing.
 
-    With ``since``, trips filed under earlier months are not read, so that the cost of a monthly
-    check need not grow with the history.
+    The fact is read twice, once for its key and once for all other checks, and every other model
+    once. With ``since``, trips filed under earlier months are not read, so that the cost of a
+    monthly check need not grow with the history.
     """
 
     @cache
     def read(model: str) -> DataFrame:
         return incremental_slice(models[model], since if model in TRIP_MODELS else None)
 
-    fact = read("fact_trips")
-    payments = check_accepted_values(read("stg_yellow_trips"), "payment_type_id", PAYMENT_TYPES)
-    return [
-        *(Check(model, "unique", key, check_unique(read(model), key)) for model, key in KEYS),
-        *(
-            Check(model, "not_null", column, read(model).where(F.isnull(column)))
-            for model, column in KEYS + REQUIRED
-        ),
-        Check("stg_yellow_trips", "accepted_values", "payment_type_id", payments),
-        *(
-            Check("fact_trips", "relationships", column, orphans(fact, column, keys), "records")
-            for column, keys in dimension_keys(models).items()
-        ),
-        *(
-            Check("fact_trips", assertion.name, assertion.column, fact.where(assertion.broken))
-            for assertion in trip_assertions(models.rules)
-        ),
-    ]
-
+    def not_null(column: str) -> Check:
+        return Check("not_null", column, F.count_if(F.isnull(column)))
 
-def run_checks(models: Models, since: str | None = None) -> DataFrame:
-    """One row per check with its ``failures`` and whether it ``passed``. Changes nothing."""
-    return count_failures(model_checks(models, since))
+    payment = F.col("payment_type_id")
+    unknown_codes = F.count_distinct(F.when(~payment.isin(*PAYMENT_TYPES), payment))
+    on_staging = [
+        not_null("trip_id"),
+        not_null("pickup_datetime"),
+        Check("accepted_values", "payment_type_id", unknown_codes),
+    ]
+    fact, dangling = with_dangling_keys(read("fact_trips"), dimension_keys(models))
+    on_fact = [
+        not_null("pickup_zone_id"),
+        *(Check("relationships", key, F.count_if(broken)) for key, broken in dangling.items()),
+        *(Check(a.name, a.column, F.count_if(a.broken)) for a in trip_assertions(models.rules)),
+    ]
+    passes = [
+        *(count_key_failures(model, read(model), key) for model, key in KEYS),
+        count_failures("stg_yellow_trips", read("stg_yellow_trips"), on_staging),
+        count_failures("fact_trips", fact, on_fact),
+    ]
+    return union_all(passes).withColumn("passed", F.col("failures") == 0)
 
 
 def failed_checks(models: Models, since: str | None = None) -> list[Row]:

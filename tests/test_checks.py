@@ -30,7 +30,8 @@ def test_relationships_ignore_null_keys_and_repeated_parents(spark):
     dangling = checks.check_relationships(rows, {"a": keys, "b": keys})
     found = sorted(values(dangling, "id", "column_name", "missing_value"))
     assert found == [(2, "a", "8"), (2, "b", "9"), (3, "b", "9"), (4, "a", "8")]
-    assert values(checks.orphans(rows, "a", keys), "a", "records") == [(8, 2)]
+    looked_up, points_nowhere = checks.with_dangling_keys(rows, {"a": keys})
+    assert (looked_up.count(), values(looked_up.where(points_nowhere["a"]), "a")) == (4, [8, 8])
 
 
 @pytest.fixture
