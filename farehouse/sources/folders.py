@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.errors import FolderMissing
 
+_PART_FILE = re.compile(r"part-\d+-[0-9a-f-]{36}.c\d+(\.\w+)?\.parquet")
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -39,6 +43,10 @@ class Folder:
         """When each visible entry was last changed, in milliseconds since 1970."""
         return {name: status.getModificationTime() for name, status in self._statuses().items()}
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each visible file."""
+        return {name: status.getLen() for name, status in self._statuses().items()}
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))
@@ -82,3 +90,43 @@ class Folder:
             return {}
         found = {item.getPath().getName(): item for item in self._files.listStatus(self._location)}
         return {name: item for name, item in found.items() if not name.startswith(("_", "."))}
+
+
+class OutputFolder(Folder):
+    """A new, uniquely named folder for Spark to write to. No other kind of folder is ever cleared.
+
+    It cannot be opened by its path, so only the run that made it can take files out of it.
+    """
+
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        self._parts: dict[str, str] = {}
+
+    def write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
+        """Write Parquet, and name the folders that hold it, relative to the parent."""
+        rows.write.parquet(self.path, partitionBy=partition_by)
+        children = self.names() if partition_by else [""]
+        self._parts = {f"{self.name}/{child}".rstrip("/"): child for child in children}
+        return list(self._parts)
+
+    def discard(self, unwanted: Collection[str]) -> list[str]:
+        """Delete Spark's files in those written folders that are ``unwanted``, and name them.
+
+        A file that someone else has put there stays, and so does its folder.
+        """
+        discarded = [name for name in self._parts if name in unwanted]
+        for name in discarded:
+            self._clear(self / self._parts[name])
+            del self._parts[name]
+        if discarded and not self._parts:
+            self._clear(self)
+        return discarded
+
+    def _clear(self, folder: Folder) -> None:
+        if not self._files.exists(folder._location):
+            return
+        for name in (*filter(_PART_FILE.fullmatch, folder.names()), "_SUCCESS"):
+            self._files.delete(folder._entry(name), False)
+        if not len(self._files.listStatus(folder._location)):
+            self._files.delete(folder._location, False)

@@ -9,16 +9,18 @@ up the table::
     yellow_trips/versions/0000000002.json
 
 Replacing or dropping a month touches no other month, a stopped job leaves nothing that a reader
-sees, and a DataFrame keeps the version it was read from. Nothing here deletes data:
-``Table.unused_folders`` lists what a retention policy may clear. A table has one writer at a time.
+sees, and a DataFrame keeps the version it was read from. On request, ``Table.reclaim`` deletes the
+replaced data that this run wrote; ``Table.superseded_folders`` lists the rest for a retention
+policy to clear. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import time
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from farehouse.errors import TableMissing, WriteConflict
 from farehouse.schemas import RAW_SCHEMAS
-from farehouse.sources.folders import Folder
+from farehouse.sources.folders import Folder, OutputFolder
 
 Notes = Mapping[str, Any]
 
@@ -53,20 +55,29 @@ class Layout:
     ``partition_by`` is the unit of replacement, a month or a date. Rows that share the first
     ``cluster_by`` column are brought together and then sorted by all of them, so that Parquet
     statistics let filters on these columns skip most of the data. ``by_range`` carries that order
-    across files too, at the price of computing the rows twice to find the ranges.
+    across files too, at the price of computing the rows twice to find the ranges. If the rows
+    lack the partition column, ``derived_as`` gives it in SQL; readers then do not see it.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     by_range: bool = False
+    derived_as: str | None = None
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Regroup and sort ``rows`` for writing. A value with too many rows gets several tasks."""
+    def arrange(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Regroup and sort ``rows`` for writing. A value with too many rows gets several tasks.
+
+        Rows that are grouped already can be merged into so many ``tasks`` without a shuffle.
+        """
+        if self.derived_as:
+            rows = rows.withColumn(self.partition_by, F.expr(self.derived_as))
         if not self.cluster_by:
-            return rows
-        if self.by_range:
-            # Nothing in a row tells it from its copies, but the partition that it came in does.
-            marked = rows.withColumn("_origin", F.spark_partition_id())
+            return rows.coalesce(tasks) if tasks else rows
+        if tasks:
+            grouped = rows.coalesce(tasks)
+        elif self.by_range:
+            # Nothing in a row tells it from its copies, but the place where it was read does.
+            marked = rows.withColumn("_origin", F.monotonically_increasing_id())
             grouped = marked.repartitionByRange(*self.cluster_by, "_origin").drop("_origin")
         else:
             grouped = rows.hint("rebalance", self.cluster_by[0])
@@ -106,6 +117,10 @@ class Files:
             raise ValueError("The rows differ from the stored ones in columns or partitioning.")
         return replace(self, folders=self.folders + other.folders)
 
+    def __sub__(self, other: Files) -> Files:
+        gone = set(other.folders)
+        return replace(self, folders=tuple(each for each in self.folders if each not in gone))
+
 
 def partition_of(folder: str) -> str:
     """The partition value in the name of one of a table's folders."""
@@ -138,6 +153,7 @@ class Table:
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self._latest: Version | None = None
+        self._written: list[OutputFolder] = []
 
     def latest(self) -> Version | None:
         """The newest published version, if there is any."""
@@ -146,7 +162,7 @@ class Table:
         while _version_file(number + 1) in self._versions:
             number += 1
         if number and (known is None or number > known.number):
-            known = self._latest = self._load(number)
+            known = self._latest = self.version(number)
         return known
 
     def exists(self) -> bool:
@@ -160,10 +176,17 @@ class Table:
             raise TableMissing(f"{self.path} is not built yet. Load data and run the build first.")
         return version
 
+    def version(self, number: int) -> Version:
+        """The published version ``number``, counted from 1."""
+        record = json.loads(self._versions.read_text(_version_file(number)))
+        schema = StructType.fromJson(record["schema"])
+        files = Files(schema, record["partition_by"], tuple(record["folders"]))
+        return Version(number, files, record["notes"])
+
     def versions(self) -> Iterator[Version]:
         """All published versions, newest first."""
         newest = self.current().number if self.exists() else 0
-        return (self._load(number) for number in range(newest, 0, -1))
+        return (self.version(number) for number in range(newest, 0, -1))
 
     def partitions(self) -> set[str]:
         """The partition values that have rows now, found without reading any."""
@@ -179,13 +202,16 @@ class Table:
         files = self.current().files
         return self.scan(files if partitions is None else files.only(partitions))
 
-    def scan(self, files: Files) -> DataFrame:
-        """The rows in ``files``, published or not."""
+    def scan(self, files: Files, with_write: bool = False) -> DataFrame:
+        """The rows in ``files``, published or not; ``with_write`` adds the name of their write."""
+        schema = StructType(list(files.schema))
+        if with_write:
+            schema.add("write", "string")
         if not files.folders:
-            return no_rows(self.spark, files.schema)
-        reader = self.spark.read.schema(files.schema).option("basePath", self._data.path)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in files.folders))
-        return rows.selectExpr(*(f"`{name}`" for name in files.schema.names))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def read_notes(self, key: str, schema: StructType) -> DataFrame:
         """The note ``key`` of every version that has one, as rows of ``schema``."""
@@ -197,17 +223,24 @@ class Table:
         so_far = versions.where(F.col("number") <= self.current().number)
         return so_far.where(F.col(f"notes.{key}").isNotNull()).select(f"notes.{key}.*")
 
-    def write(self, rows: DataFrame) -> Files:
+    def file_sizes(self, files: Files) -> list[int]:
+        """The bytes of each data file in ``files``, as the storage reports them."""
+        return [size for folder in files.folders for size in (self._data / folder).sizes().values()]
+
+    def scan_storage(self) -> DataFrame:
+        """The rows of all data files that the table still has, whether in use or not."""
+        return self.scan(replace(self.current().files, folders=tuple(self._data.names())))
+
+    def write(self, rows: DataFrame, tasks: int | None = None) -> Files:
         """Write ``rows`` to a new folder. No reader sees them until they are published."""
-        name = f"write={uuid.uuid4().hex}"
-        target, column = self._data / name, self.layout.partition_by
-        self.layout.arrange(rows).write.parquet(target.path, partitionBy=column)
-        folders = [f"{name}/{child}" for child in target.names()] if column else [name]
+        target, column = OutputFolder(self._data, "write="), self.layout.partition_by
+        folders = target.write(self.layout.arrange(rows, tasks), column)
+        self._written.append(target)
         return Files(rows.schema, column, tuple(folders))
 
     def publish(
         self, files: Files, notes: Notes | None = None, base: Version | None = None
-    ) -> None:
+    ) -> Version:
         """Make ``files`` the whole table. ``notes`` become visible in the same step.
 
         If ``files`` were derived from the version ``base`` and another job has published since,
@@ -228,6 +261,7 @@ class Table:
             raise WriteConflict(f"Another job has changed {self.path}. Run again.") from taken
         if self._on_publish:
             self._on_publish()
+        return Version(number, files, record["notes"])
 
     def publish_change(
         self,
@@ -235,10 +269,10 @@ class Table:
         dropped: Collection[str] = (),
         notes: Notes | None = None,
         base: Version | None = None,
-    ) -> None:
+    ) -> Version:
         """In one step, drop the stored rows of the partitions ``dropped`` and add ``added``."""
         base = base or self.latest()
-        self.publish(added + base.files.without(dropped) if base else added, notes, base)
+        return self.publish(added + base.files.without(dropped) if base else added, notes, base)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the whole table by ``rows``, which may be derived from the table itself."""
@@ -250,8 +284,25 @@ class Table:
         if base and base.files.partitions.intersection(partitions):
             self.publish(base.files.without(partitions), base=base)
 
+    def superseded_folders(self, grace: timedelta) -> list[str]:
+        """Folders that were replaced or dropped at least ``grace`` ago, and still exist.
+
+        They are safe to clear while jobs run, provided that no job reads for longer than that.
+        """
+        left = (folder for folder in sorted(self._superseded(grace)) if folder in self._data)
+        return [f"{self._data.path}/{folder}" for folder in left]
+
+    def reclaim(self, grace: timedelta) -> list[str]:
+        """Delete those of ``superseded_folders`` that were written through this object.
+
+        The library never deletes what an earlier run has stored. Returns the folders deleted.
+        """
+        superseded = self._superseded(grace)
+        deleted = [name for written in self._written for name in written.discard(superseded)]
+        return [f"{self._data.path}/{folder}" for folder in deleted]
+
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped or unfinished writes, which the current version ignores."""
+        """All folders that the current version ignores, among them any write in progress."""
         used = set(self.current().files.folders) if self.exists() else set()
         partly_used = {folder.partition("/")[0] for folder in used} - used
         folders = []
@@ -260,15 +311,18 @@ class Table:
             folders += [f"{write}/{child}" for child in children] or [write]
         return [f"{self._data.path}/{folder}" for folder in folders if folder not in used]
 
+    def _superseded(self, grace: timedelta) -> set[str]:
+        cutoff = (time.time() - grace.total_seconds()) * 1000
+        published = self._versions.modified_times()
+        named, readable, still_read = set(), set(), True
+        for version in self.versions():
+            (readable if still_read else named).update(version.files.folders)
+            still_read &= published.get(_version_file(version.number), cutoff + 1) > cutoff
+        return named - readable
+
     def _highest_listed(self) -> int:
         return max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
 
-    def _load(self, number: int) -> Version:
-        record = json.loads(self._versions.read_text(_version_file(number)))
-        schema = StructType.fromJson(record["schema"])
-        files = Files(schema, record["partition_by"], tuple(record["folders"]))
-        return Version(number, files, record["notes"])
-
 
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

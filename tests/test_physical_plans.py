@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from farehouse import Models, Warehouse, build
+from farehouse import Models, Warehouse, build, run_checks
 from farehouse.cli import REPORTS
 from farehouse.operators.dimensions import PAYMENT_TYPES
 from farehouse.reports import lookups, queries
@@ -99,6 +99,15 @@ def test_no_report_joins_without_a_key_or_runs_python_per_row(spark, built, name
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
+def test_the_checks_read_the_fact_twice_and_the_raw_trips_once(built):
+    scans = re.findall(r"FileScan .*?/(?:raw|marts)/(\w+)/data", plan_of(run_checks(built)))
+    assert (scans.count("fact_trips"), scans.count("yellow_trips")) == (2, 1)
+
+
+def test_repeated_trips_are_found_with_one_shuffle(spark, built):
+    assert plan_of(queries.check_unique(spark, built.root)).count("Exchange ") == 1
+
+
 def test_one_day_is_served_without_the_fact(built):
     day = lookups.day_kpis(built["daily_zone_kpis"], date(2024, 1, 15))
     assert all("daily_zone_kpis" in path for path in day.inputFiles())
@@ -133,5 +142,5 @@ def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path
 def test_ranges_split_even_a_run_of_exact_copies(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     table = Table(spark, tmp_path / "copies", Layout("day", ("day", "zone"), by_range=True))
-    table.replace(spark.range(8000, numPartitions=8).selectExpr("1 as day", "2 as zone"))
+    table.replace(spark.range(8000, numPartitions=1).selectExpr("1 as day", "2 as zone"))
     assert len(table.read().inputFiles()) >= 4 and table.read().count() == 8000
