@@ -27,6 +27,10 @@ class WriteConflict(FarehouseError):
     """Two writers tried to publish the same version of a table."""
 
 
+class RulesChanged(FarehouseError):
+    """An update would mix rows that were judged by different rules."""
+
+
 class ChecksFailed(FarehouseError):
     """At least one data check found offending rows."""
 

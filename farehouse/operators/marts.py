@@ -1,12 +1,13 @@
 """The marts: small aggregates of the fact that dashboards and reports read.
 
 Each one aggregates first and joins afterwards, so a zone or hour that holds most trips has shrunk
-to a few rows before any join sees it.
+to a few rows before any join sees it. The three marts that every build rewrites start from
+unrounded totals per month, so that a month which has not changed need not be read again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import (
@@ -21,35 +22,55 @@ from farehouse.operators.dimensions import DEFAULT_CALENDAR, Calendar, on_calend
 from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
 
 
-def hourly_zone_demand(
-    fact: DataFrame, zones: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
-) -> DataFrame:
-    """Trips, mean fare and mean distance by listed pickup zone, hour of day and day type."""
-    demand = (
-        on_calendar(fact, calendar)
-        .groupBy(
-            F.col("pickup_zone_id").alias("zone_id"),
-            F.hour("pickup_datetime").alias("hour_of_day"),
-            "is_weekend",
-        )
-        .agg(
-            F.count("*").alias("trips"),
-            round_half_away(exact_mean("fare_amount"), 2).alias("avg_fare"),
-            round_half_away(exact_mean("trip_distance"), 2).alias("avg_distance_miles"),
-        )
+def zone_hour_totals(fact: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Trips, fares and distance per month, pickup zone, hour of day and day type, in hundredths."""
+    groups = on_calendar(fact, calendar).groupBy(
+        "source_month",
+        F.col("pickup_zone_id").alias("zone_id"),
+        F.hour("pickup_datetime").alias("hour_of_day"),
+        "is_weekend",
+    )
+    return groups.agg(
+        F.count("*").alias("trips"),
+        F.sum(in_units("fare_amount")).alias("fare_cents"),
+        F.sum(in_units("trip_distance")).alias("centimiles"),
+    )
+
+
+def hourly_totals(fact: DataFrame) -> DataFrame:
+    """Trips, fares, revenue and the card trips' tip ratios per dated hour, in whole units."""
+    return fact.groupBy("source_month", "pickup_hour").agg(
+        F.count("*").alias("trips"),
+        F.sum(in_units("fare_amount")).alias("fare_cents"),
+        F.sum(in_units("total_amount")).alias("total_cents"),
+        F.count("tip_pct").alias("tipped_trips"),
+        F.sum(in_units("tip_pct", 4)).alias("tip_basis_points"),
+    )
+
+
+def hourly_zone_demand(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean distance by listed pickup zone, hour of day and day type.
+
+    ``totals`` comes from ``zone_hour_totals``.
+    """
+    demand = totals.groupBy("zone_id", "hour_of_day", "is_weekend").agg(
+        F.sum("trips").alias("trips"),
+        _per_trip("fare_cents").alias("avg_fare"),
+        _per_trip("centimiles").alias("avg_distance_miles"),
     )
     return zones.select("zone_id", "borough", "zone_name").join(demand, "zone_id")
 
 
-def weather_impact(fact: DataFrame, weather: DataFrame) -> DataFrame:
+def weather_impact(totals: DataFrame, weather: DataFrame) -> DataFrame:
     """Demand, card tipping and fares in the average hour of each weather category.
 
-    Every hour with trips weighs the same, so that busy hours do not decide a category's figures.
+    Every hour of ``hourly_totals`` weighs the same, so that busy hours do not decide the figures.
     """
-    hours = fact.groupBy(F.col("pickup_hour").alias("weather_hour")).agg(
-        F.count("*").alias("trips"),
-        exact_mean("tip_pct", 4).alias("tip_ratio"),
-        exact_mean("fare_amount").alias("fare"),
+    hours = totals.select(
+        F.col("pickup_hour").alias("weather_hour"),
+        "trips",
+        (F.try_divide("tip_basis_points", "tipped_trips") / 10_000).alias("tip_ratio"),
+        (F.col("fare_cents") / F.col("trips") / 100).alias("fare"),
     )
     return (
         hours.join(weather, "weather_hour")
@@ -63,15 +84,16 @@ def weather_impact(fact: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue(fact: DataFrame) -> DataFrame:
+def monthly_revenue(totals: DataFrame) -> DataFrame:
     """Monthly trips, revenue and mean fare, with the change and a three-month rolling mean.
 
-    Both comparisons step over months without trips. Their window sees one row per month.
+    ``totals`` comes from ``hourly_totals``. Both comparisons step over months without trips. Their
+    window sees one row per month.
     """
-    months = fact.groupBy("source_month").agg(
-        F.count("*").alias("trips"),
-        F.sum(in_units("total_amount")).alias("cents"),
-        round_half_away(exact_mean("fare_amount"), 2).alias("avg_fare"),
+    months = totals.groupBy("source_month").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("total_cents").alias("cents"),
+        _per_trip("fare_cents").alias("avg_fare"),
     )
     cents = F.col("cents")
     in_order = Window.orderBy("source_month")
@@ -128,3 +150,7 @@ def hourly_borough_demand(fact: DataFrame, zones: DataFrame, weather: DataFrame)
         .join(categories, "pickup_hour", "left")
         .select("pickup_hour", "borough", "weather_category", "trips", "revenue")
     )
+
+
+def _per_trip(hundredths: str) -> Column:
+    return round_half_away(F.sum(hundredths) / F.sum("trips") / 100, 2)

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import logging
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.operators.incremental import incremental_slice, latest_month, upsert_by_key
-from farehouse.plans.models import DIMENSIONS, FACT_MARTS, MARTS_LAYER, STAGING
-from farehouse.plans.warehouse import Warehouse
+from farehouse.plans.models import DIMENSIONS, FACT_MARTS, FACT_TOTALS, MARTS_LAYER, STAGING
+from farehouse.plans.warehouse import OPTIONAL_TABLES, Warehouse
 from farehouse.runtime import run_together
-from farehouse.sources.tables import Notes, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -22,26 +19,29 @@ def build(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Update the fact and rewrite the four dimensions and four marts.
 
     Each table changes in one step and each step can be repeated, so a stopped build is finished by
-    running it again.
+    running it again. Only months that have changed are read. A ``full_refresh`` reads them all, and
+    is how a warehouse adopts the other rules or calendar that it was opened with. Its optional
+    tables then follow too.
     """
-    from_raw = [
-        partial(update_fact, warehouse, full_refresh),
-        partial(update_data_quality, warehouse, full_refresh),
-        partial(warehouse.refresh, *DIMENSIONS),
-    ]
-    run_together(warehouse.spark, from_raw)
-    warehouse.refresh(*FACT_MARTS)
+    if not full_refresh:
+        _update_models(warehouse, full_refresh)
+        return
+    with warehouse.adopting_settings() as are_new:
+        _update_models(warehouse, full_refresh)
+        if are_new:
+            warehouse.refresh(*filter(warehouse.stores, OPTIONAL_TABLES))
 
 
 def update_fact(warehouse: Warehouse, full_refresh: bool = False) -> None:
-    """Upsert the trips of the fact's latest month and all later ones; rebuild it if it is empty.
+    """Upsert the changed raw months from the fact's latest month on; rebuild it if it is empty.
 
     Earlier months are neither read nor rewritten, and a trip that left the raw table stays in the
     fact. ``full_refresh`` replaces everything, for when months came late or were corrected.
     """
+    warehouse.confirm_settings()
     table = warehouse.table("fact_trips")
     since = None if full_refresh else latest_month(table)
-    fact, notes, changed = _derive_from_raw(warehouse, "fact_trips")
+    fact, notes, changed = warehouse.derive_news("fact_trips", "yellow_trips", since is None)
     if since is None:
         table.replace(fact, notes)
         log.info("fact_trips rebuilt in full")
@@ -54,12 +54,8 @@ def update_fact(warehouse: Warehouse, full_refresh: bool = False) -> None:
 
 def update_data_quality(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Rewrite the audit mart, counting again only the raw months that have changed."""
-    table = warehouse.table("mart_data_quality")
-    months, notes, changed = _derive_from_raw(warehouse, "mart_data_quality")
-    if changed is not None and not full_refresh:
-        recounted = F.col("source_month").isin(*changed)
-        months = months.where(recounted).unionByName(table.read().where(~recounted))
-    table.replace(months, notes)
+    warehouse.confirm_settings()
+    _update_by_month(warehouse, "mart_data_quality", "yellow_trips", full_refresh)
 
 
 def model_sizes(warehouse: Warehouse) -> DataFrame:
@@ -72,28 +68,19 @@ def model_sizes(warehouse: Warehouse) -> DataFrame:
     return warehouse.sql(" union all ".join(counts))
 
 
-class _Derived(NamedTuple):
-    """A model's rows, the notes to publish with them, and the raw months that are news to it.
+def _update_models(warehouse: Warehouse, full_refresh: bool) -> None:
+    warehouse.confirm_settings()
+    from_raw = [
+        partial(update_fact, warehouse, full_refresh),
+        partial(update_data_quality, warehouse, full_refresh),
+        partial(warehouse.refresh, *DIMENSIONS),
+    ]
+    run_together(warehouse.spark, from_raw)
+    totals = (partial(_update_by_month, warehouse, name, "fact_trips") for name in FACT_TOTALS)
+    run_together(warehouse.spark, totals)
+    warehouse.refresh(*FACT_MARTS)
 
-    ``changed_months`` is ``None`` if the stored table's origin is unknown or its model has changed.
-    """
 
-    rows: DataFrame
-    notes: Notes
-    changed_months: set[str] | None
-
-
-def _derive_from_raw(warehouse: Warehouse, name: str) -> _Derived:
-    """Raw folders never change, so their names tell what a stored model was made from."""
-    # Listed before the rows are read, so that a load in between is never noted as applied.
-    raw = warehouse.table("yellow_trips").latest()
-    rows, table = warehouse.derive(name), warehouse.table(name)
-    if raw is None:
-        return _Derived(rows, {}, None)
-    model = f"{rows.schema.simpleString()} {warehouse.rules} {table.layout}"
-    notes = {"model": model, "raw": raw.files.folders}
-    stored = table.latest()
-    if stored is None or stored.notes.get("model") != model:
-        return _Derived(rows, notes, None)
-    differing = set(raw.files.folders).symmetric_difference(stored.notes["raw"])
-    return _Derived(rows, notes, {partition_of(folder) for folder in differing})
+def _update_by_month(warehouse: Warehouse, name: str, source: str, in_full: bool = False) -> None:
+    rows, notes, _ = warehouse.up_to_date(name, source, in_full)
+    warehouse.table(name).replace(rows, notes)

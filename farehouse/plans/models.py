@@ -21,6 +21,7 @@ STAGING = {
     "stg_weather": "weather_hourly",
 }
 DIMENSIONS = ("dim_date", "dim_payment", "dim_zone", "dim_weather")
+FACT_TOTALS = ("zone_hour_totals", "hourly_totals")
 FACT_MARTS = ("mart_hourly_zone_demand", "mart_weather_impact", "mart_monthly_revenue")
 MARTS_LAYER = (*DIMENSIONS, "fact_trips", *FACT_MARTS, "mart_data_quality")
 
@@ -63,11 +64,13 @@ DEFINITIONS: dict[str, Callable[[Models], DataFrame]] = {
     "dim_zone": lambda m: dimensions.dim_zone(m["stg_zones"]),
     "dim_weather": lambda m: dimensions.dim_weather(m["stg_weather"]),
     "fact_trips": lambda m: facts.fact_trips(m["stg_yellow_trips"]),
+    "zone_hour_totals": lambda m: marts.zone_hour_totals(m["fact_trips"], m.calendar),
+    "hourly_totals": lambda m: marts.hourly_totals(m["fact_trips"]),
     "mart_hourly_zone_demand": lambda m: marts.hourly_zone_demand(
-        m["fact_trips"], m["dim_zone"], m.calendar
+        m["zone_hour_totals"], m["dim_zone"]
     ),
-    "mart_weather_impact": lambda m: marts.weather_impact(m["fact_trips"], m["dim_weather"]),
-    "mart_monthly_revenue": lambda m: marts.monthly_revenue(m["fact_trips"]),
+    "mart_weather_impact": lambda m: marts.weather_impact(m["hourly_totals"], m["dim_weather"]),
+    "mart_monthly_revenue": lambda m: marts.monthly_revenue(m["hourly_totals"]),
     "mart_data_quality": lambda m: marts.data_quality(m["stg_yellow_trips"], m.rules),
     "daily_zone_kpis": lambda m: marts.daily_zone_kpis(m["fact_trips"]),
     "hourly_borough_demand": lambda m: marts.hourly_borough_demand(

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.operators.dimensions import DEFAULT_CALENDAR, Calendar
+from farehouse.errors import RulesChanged
+from farehouse.operators.dimensions import Calendar
 from farehouse.operators.relational import union_all
-from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
-from farehouse.plans.models import DIMENSIONS, FACT_MARTS, MARTS_LAYER, STAGING, Models
+from farehouse.operators.staging import ValidityRules
+from farehouse.plans.models import DIMENSIONS, FACT_MARTS, FACT_TOTALS, MARTS_LAYER, STAGING, Models
+from farehouse.plans.settings import Settings
 from farehouse.runtime import run_together, scratch_folder
 from farehouse.schemas import INGESTION_LOG, RAW_SCHEMAS
 from farehouse.sources.folders import Folder
-from farehouse.sources.tables import Layout, Table, no_rows, read_raw
+from farehouse.sources.tables import Files, Layout, Notes, Table, no_rows, partition_of, read_raw
 
 # The note under which a load's log row is published together with its data.
 LOAD_NOTE = "load"
@@ -26,9 +33,10 @@ LAYOUTS = {
     "weather_hourly": Layout("source_month"),
     "taxi_zones": Layout(),
     "fact_trips": Layout("source_month", cluster_by=("pickup_date", "pickup_zone_id")),
-    **dict.fromkeys((*DIMENSIONS, *FACT_MARTS, "mart_data_quality"), Layout()),
+    **dict.fromkeys((*DIMENSIONS, *FACT_TOTALS, *FACT_MARTS, "mart_data_quality"), Layout()),
     "daily_zone_kpis": Layout(cluster_by=("pickup_date", "pickup_zone_id")),
-    "hourly_borough_demand": Layout(),
+    "hourly_borough_demand": Layout("month", ("month",), derived_as="left(string(pickup_hour), 7)"),
+    "trip_history": Layout("source_month"),
     "rejected_trips": Layout("source_month"),
     "trips_by_day": Layout("pickup_date", ("pickup_date", "pu_location_id"), by_range=True),
 }
@@ -37,13 +45,25 @@ LAYOUTS = {
 OPTIONAL_TABLES = ("daily_zone_kpis", "hourly_borough_demand", "rejected_trips", "trips_by_day")
 
 
+class Derived(NamedTuple):
+    """Rows of a model, the notes to publish with them, and the months that are news to its table.
+
+    ``changed_months`` is ``None`` if all are, as when the table is new or its model has changed.
+    """
+
+    rows: DataFrame
+    notes: Notes
+    changed_months: set[str] | None
+
+
 class Warehouse(Models):
     """Stored tables under ``root``. ``warehouse[name]`` reads the current version of one.
 
     Staging models are never stored, so they always follow the raw tables. With ``raw_dir``, the
     raw tables are read in place from plain Parquet instead of being loaded into the warehouse.
     ``fact_by_day`` stores the fact in daily rather than monthly partitions, which suits streams;
-    once it is stored that way it stays so.
+    once it is stored that way it stays so. ``rules`` and ``calendar`` default to those that the
+    models were built with. Under other ones, only a full refresh may change the models.
     """
 
     def __init__(
@@ -51,21 +71,33 @@ class Warehouse(Models):
         spark: SparkSession,
         root: str,
         raw_dir: str | None = None,
-        rules: ValidityRules = DEFAULT_RULES,
-        calendar: Calendar = DEFAULT_CALENDAR,
+        rules: ValidityRules | None = None,
+        calendar: Calendar | None = None,
         fact_by_day: bool = False,
     ):
-        super().__init__(spark, raw_dir, rules, calendar)
         self.root = str(root)
+        self._settings = Folder(spark, f"{root}/settings")
+        saved = Settings.latest(self._settings) or Settings()
+        super().__init__(spark, raw_dir, rules or saved.rules, calendar or saved.calendar)
+        self._rebuilding = False
         self._fact_by_day = fact_by_day
         self._tables: dict[str, Table] = {}
         self._has_views = False
+        # Tables that are read as these files, whatever their current version is.
+        self._fixed = {
+            name: self.table(name).version(number).files
+            for name, number in (saved.pinned or {}).items()
+        }
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "ingestion_log":
             loads = (self.table(raw).read_notes(LOAD_NOTE, INGESTION_LOG) for raw in RAW_SCHEMAS)
             return union_all(loads)
-        if name in MARTS_LAYER or self.stores(name):
+        if name in self._fixed:
+            return self.table(name).scan(self._fixed[name])
+        if name in FACT_TOTALS:
+            return self.up_to_date(name, "fact_trips").rows
+        if name in (*MARTS_LAYER, "trip_history") or self.stores(name):
             return self.table(name).read()
         if name in RAW_SCHEMAS and not self.raw_dir:
             return no_rows(self.spark, RAW_SCHEMAS[name])
@@ -80,7 +112,7 @@ class Warehouse(Models):
     def table(self, name: str) -> Table:
         """The stored table ``name``, which need not exist yet."""
         if name not in self._tables:
-            self._tables[name] = self._open(name)
+            self._tables.setdefault(name, self._open(name))
         return self._tables[name]
 
     def stores(self, name: str) -> bool:
@@ -93,8 +125,92 @@ class Warehouse(Models):
         def rewrite(name: str) -> None:
             self.table(name).replace(self.derive(name))
 
+        self.confirm_settings()
         run_together(self.spark, (partial(rewrite, name) for name in names))
 
+    def derive_news(self, name: str, source: str, in_full: bool = False) -> Derived:
+        """The model ``name`` for the months in which ``source`` has changed since it was stored.
+
+        A table's folders never change, so their names tell what a stored model was made from. The
+        files of the other months are not even listed.
+        """
+        origin, table = self.table(source).latest(), self.table(name)
+        if origin is None:
+            return Derived(self.derive(name), {}, None)
+
+        def derived_from(files: Files) -> DataFrame:
+            view = copy(self)
+            view._fixed = {**self._fixed, source: files}
+            return view.derive(name)
+
+        def notes_for(rows: DataFrame) -> Notes:
+            model = f"{rows.schema.simpleString()} {self.rules} {self.calendar} {table.layout}"
+            return {"model": model, "source": origin.files.folders}
+
+        noted = table.current().notes if table.exists() and not in_full else {}
+        if "source" in noted:
+            changed = set(map(_month_of, set(origin.files.folders) ^ set(noted["source"])))
+            folders = tuple(each for each in origin.files.folders if _month_of(each) in changed)
+            news = derived_from(replace(origin.files, folders=folders))
+            if notes_for(news)["model"] == noted["model"]:
+                return Derived(news, notes_for(news), changed)
+        rows = derived_from(origin.files)
+        return Derived(rows, notes_for(rows), None)
+
+    def up_to_date(self, name: str, source: str, in_full: bool = False) -> Derived:
+        """The whole model: ``derive_news``, and the stored rows of all other months."""
+        news = self.derive_news(name, source, in_full)
+        if news.changed_months is None:
+            return news
+        kept = self.table(name).read().where(~F.col("source_month").isin(*news.changed_months))
+        return news._replace(rows=news.rows.unionByName(kept))
+
+    def confirm_settings(self) -> None:
+        """Raise ``RulesChanged`` unless the stored models follow this object's rules and calendar.
+
+        The first job to store a model records them.
+        """
+        own, saved = Settings(self.rules, self.calendar), Settings.latest(self._settings)
+        if saved is None:
+            own.save(self._settings)
+        elif saved != own and not self._rebuilding:
+            stopped = " and a change of them was stopped" if saved.pinned is not None else ""
+            raise RulesChanged(
+                f"The models follow {saved.rules} and {saved.calendar}{stopped}."
+                " Only a full refresh can bring them under other ones."
+            )
+
+    @contextmanager
+    def adopting_settings(self) -> Iterator[bool]:
+        """Let all models be rebuilt under this object's rules; yields whether those are new.
+
+        Others who open the warehouse get the earlier rules and tables until the block has ended.
+        """
+        own, saved = Settings(self.rules, self.calendar), Settings.latest(self._settings)
+        if saved in (None, own):
+            yield False
+            return
+        if saved.pinned is None:
+            built = [name for name in LAYOUTS if name not in RAW_SCHEMAS and self.stores(name)]
+            pinned = {name: self.table(name).current().number for name in built}
+            replace(saved, pinned=pinned).save(self._settings)
+        self._fixed, self._rebuilding = {}, True
+        try:
+            yield True
+            own.save(self._settings)
+        finally:
+            self._rebuilding = False
+
+    def reclaim(self, grace: timedelta) -> list[str]:
+        """Delete what was written through this object and replaced at least ``grace`` ago."""
+        if self.is_changing():
+            return []
+        return [folder for table in list(self._tables.values()) for folder in table.reclaim(grace)]
+
+    def is_changing(self) -> bool:
+        """Whether a change of rules is under way, so that readers still need older versions."""
+        return (Settings.latest(self._settings) or Settings()).pinned is not None
+
     def import_raw(self, data_dir: str, names: tuple[str, ...] = tuple(RAW_SCHEMAS)) -> None:
         """Take over raw tables that were loaded elsewhere, replacing the stored ones."""
 
@@ -164,3 +280,7 @@ def stored_model(spark: SparkSession, path: str, name: str) -> DataFrame:
     table = scratch_warehouse(spark).table(name)
     table.replace(models[name])
     return table.read()
+
+
+def _month_of(folder: str) -> str:
+    return partition_of(folder)[: len("YYYY-MM")]

@@ -1,17 +1,18 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse import ValidityRules, Warehouse, build, refresh_month
-from farehouse.errors import InvalidMonth, TableMissing
+from farehouse import Calendar, Models, ValidityRules, Warehouse, build, refresh_month
+from farehouse.errors import InvalidMonth, RulesChanged, TableMissing
 from farehouse.operators.facts import fact_trips
 from farehouse.plans.build import model_sizes, update_data_quality, update_fact
 from farehouse.plans.ingest import ingest_latest
-from farehouse.plans.models import MARTS_LAYER
-from farehouse.reports import dashboard
+from farehouse.plans.models import FACT_MARTS, MARTS_LAYER
+from farehouse.reports import dashboard, queries
+from farehouse.schemas import RAW_SCHEMAS
 from farehouse.sources.tables import Table
 from tests.builders import ZONE_HEADER, Inbox, trip, values, weather_body
 from tests.compare import assert_same
@@ -96,7 +97,89 @@ def test_the_audit_mart_always_equals_a_full_count(spark, warehouse, deliver):
     for month, rows in [*deliveries, ("2024-03", []), ("2024-02", [])]:
         deliver(warehouse, month, rows)
         assert_current(warehouse)
-    assert_current(Warehouse(spark, warehouse.root, rules=ValidityRules(max_miles=1.0)))
+    strict = Warehouse(spark, warehouse.root, rules=ValidityRules(max_miles=1.0))
+    with strict.adopting_settings():
+        assert_current(strict)
+
+
+class FromScratch(Models):
+    """What a warehouse's raw tables give, without any of its stored models."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, None, warehouse.rules, warehouse.calendar)
+        self._warehouse = warehouse
+
+    def __getitem__(self, name):
+        return self._warehouse[name] if name in RAW_SCHEMAS else self.derive(name)
+
+
+def assert_as_from_scratch(warehouse: Warehouse, *models: str) -> None:
+    for model in (*FACT_MARTS, "mart_data_quality", *models):
+        assert_same(warehouse[model], FromScratch(warehouse)[model])
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_build_reads_no_fact_month_that_has_not_changed(spark, tmp_path, inbox, deliver, by_day):
+    warehouse = Warehouse(spark, tmp_path / "warehouse", fact_by_day=by_day)
+    inbox.drop_text("weather/2024-01", weather_body(["2024-01-10T10:00", "2024-03-20T10:00"]))
+    inbox.drop_trips("2024-01", [JANUARY, {**JANUARY, "fare_amount": 10.01}])
+    ingest_latest(warehouse, inbox, "2024-01")
+    deliver(warehouse, "2024-02", [FEBRUARY])
+    build(warehouse)
+    for uri in warehouse["fact_trips"].inputFiles():
+        Path(urlparse(uri).path).write_text("made unreadable for the test")
+    for march in ([MARCH], [{**MARCH, "tip_amount": 1.0}, {**LATE_MARCH, "fare_amount": 31.0}]):
+        deliver(warehouse, "2024-03", march)
+        build(warehouse)
+    assert_as_from_scratch(warehouse)
+
+
+STRICT = {"rules": ValidityRules(max_miles=5.0), "calendar": Calendar(end=date(2024, 1, 31))}
+
+
+@pytest.fixture
+def with_long_trips(warehouse, inbox, deliver) -> Warehouse:
+    inbox.drop_trips("2024-01", [JANUARY, {**JANUARY, "trip_distance": 9.0}])
+    ingest_latest(warehouse, inbox, "2024-01")
+    deliver(warehouse, "2024-02", [FEBRUARY, {**FEBRUARY, "trip_distance": 9.0}])
+    return warehouse
+
+
+def test_a_warehouse_keeps_the_rules_that_it_was_built_with(spark, with_long_trips):
+    root = with_long_trips.root
+    build(Warehouse(spark, root, **STRICT))
+    assert values(queries.rejection_reasons(spark, root), "reasons") == ["distance"] * 2
+    assert queries.rule_costs(spark, root).first() == ("distance", 2, 2, 24)
+    assert values(queries.day_type_growth(spark, root), "source_month") == ["2024-01"]
+
+    files = set(Path(root).rglob("*"))
+    for update in (build, update_fact, lambda stale: stale.refresh("rejected_trips")):
+        with pytest.raises(RulesChanged, match="max_miles=5"):
+            update(with_long_trips)
+    assert set(Path(root).rglob("*")) == files
+
+
+def test_readers_see_new_rules_only_once_all_models_follow_them(
+    spark, with_long_trips, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    root = with_long_trips.root
+    build(with_long_trips)
+    with_long_trips.refresh("rejected_trips")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("farehouse.operators.marts.monthly_revenue", stop)
+        build(Warehouse(spark, root, **STRICT), full_refresh=True)
+    reader = Warehouse(spark, root)
+    assert reader.rules == ValidityRules() and with_long_trips.reclaim(timedelta(0)) == []
+    assert_as_from_scratch(reader, "fact_trips")
+    with pytest.raises(RulesChanged, match="stopped"):
+        build(reader)
+
+    build(Warehouse(spark, root, **STRICT), full_refresh=True)
+    assert Warehouse(spark, root).rules == STRICT["rules"]
+    assert_as_from_scratch(Warehouse(spark, root), "fact_trips", "dim_date", "rejected_trips")
 
 
 def test_a_load_during_an_update_is_picked_up_by_the_next(warehouse, deliver, monkeypatch):

@@ -100,7 +100,8 @@ def test_the_demand_mart_leaves_out_unlisted_zones_and_dates(spark):
         trip(pu_location_id=999),
         trip("2018-12-31 10:00"),
     ]
-    mart = marts.hourly_zone_demand(fact_of(spark, rows), zones_of(spark, [zone(1)]))
+    totals = marts.zone_hour_totals(fact_of(spark, rows))
+    mart = marts.hourly_zone_demand(totals, zones_of(spark, [zone(1)]))
     assert mart.collect() == [(1, "North", "Zone 1", 10, False, 2, 10.02, 2.0)]
 
 
@@ -111,14 +112,14 @@ def test_the_weather_mart_weighs_every_hour_the_same(spark):
         trip("2024-01-15 13:00"),
     ]
     weather = weather_of(spark, [reading(f"2024-01-15 {hour}:00") for hour in (10, 11, 12)])
-    mart = marts.weather_impact(fact_of(spark, rows), weather)
+    mart = marts.weather_impact(marts.hourly_totals(fact_of(spark, rows)), weather)
     assert [tuple(row) for row in mart.collect()] == [("Mild / dry", 2, 3.0, 10.0, 20.0)]
 
 
 def test_the_revenue_mart_steps_over_a_missing_month(spark):
     takings = {"2024-01": 100.0, "2024-02": 150.0, "2024-04": 50.0, "2024-05": 0.5}
     rows = [trip(f"{month}-10 10:00", total_amount=total) for month, total in takings.items()]
-    mart = marts.monthly_revenue(fact_of(spark, rows)).orderBy("source_month")
+    mart = marts.monthly_revenue(marts.hourly_totals(fact_of(spark, rows))).orderBy("source_month")
     assert values(mart, "revenue", "revenue_mom_pct", "revenue_3m_avg") == [
         (100.0, None, 100.0),
         (150.0, 50.0, 125.0),
