@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
+from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.functions.months import validate_month
-from farehouse.operators.relational import keep_lowest
-from farehouse.sources.tables import NULL_PARTITION, Files, Notes, Table
+from farehouse.operators.relational import look_up
+from farehouse.runtime import cached
+from farehouse.sources.tables import NULL_PARTITION, Files, Notes, Table, partition_of
 
-# A partition that has been added to this often is rewritten as one folder.
+# A partition that has been added to this often has its smaller folders merged.
 MAX_FOLDERS = 16
 
 
@@ -54,33 +58,70 @@ def upsert_by_key(table: Table, batch: DataFrame, key: str, notes: Notes | None
 
 
 def merge_lowest(
-    table: Table, batch: DataFrame, keys: Sequence[str], by: Sequence[str] = ()
+    table: Table, batch: DataFrame, keys: Sequence[str], near: str, by: Sequence[str] = ()
 ) -> set[str]:
     """Add ``batch``, which has one row per key, keeping the lowest row of each key by ``by``.
 
-    The keys must fix a row's partition. A partition is rewritten only if it already has one of the
-    batch's keys, or has collected too many folders; otherwise the new rows are just added to it.
-    Merging a batch twice changes nothing. Returns the partitions that the batch has rows in.
+    The keys must fix a row's partition and its value of ``near``, such as its hour. Only stored
+    rows with the batch's values of both are compared. New keys are appended, and a row that does
+    not beat the stored one is dropped, so merging a batch twice changes nothing. A stored folder is
+    rewritten only if it holds a row that is beaten, or when small folders have piled up. Returns
+    the partitions that the batch has rows in.
     """
-    written = table.write(batch)
     base = table.latest()
-    shared = written.partitions & base.files.partitions if base else set()
-    rewritten = set()
-    if shared:
-        stored = base.files.only(shared)
-        rewritten = _crowded(stored) | _with_common_keys(table, stored, written.only(shared), keys)
-    if rewritten:
-        rivals = table.scan(written.only(rewritten) + base.files.only(rewritten))
-        written = written.without(rewritten) + table.write(keep_lowest(rivals, keys, by))
-    table.publish_change(written, dropped=rewritten, base=base)
-    return written.partitions
-
-
-def _crowded(files: Files) -> set[str]:
-    return {each for each in files.partitions if len(files.only([each]).folders) >= MAX_FOLDERS}
-
-
-def _with_common_keys(table: Table, stored: Files, new: Files, keys: Sequence[str]) -> set[str]:
-    common = table.scan(stored).join(table.scan(new), list(keys), "left_semi")
-    partitions = common.select(F.col(stored.partition_by).cast("string")).distinct()
-    return {row[0] or NULL_PARTITION for row in partitions.collect()}
+    if base is None:
+        return table.publish(table.write(batch)).files.partitions
+    keys, columns = list(keys), batch.columns
+    with cached(batch):
+        reached = _distinct_values(batch, _partition(base.files))
+        stored, nearby = base.files.only(reached), batch.select(near).distinct()
+        folder = F.format_string(f"write=%s/{stored.partition_by}=%s", "write", _partition(stored))
+        rivals = look_up(table.scan(stored, with_write=True), nearby, near, "left_semi")
+        ranked = rivals.select(*keys, _ranking(by).alias("_stored"), folder.alias("_folder"))
+        better = F.isnull("_stored") | (_ranking(by) < F.col("_stored"))
+        with cached(batch.join(ranked, keys, "left").where(better)) as news:
+            beaten = _distinct_values(news, F.col("_folder"))
+            if beaten:
+                folders = (beaten - {None}) | _piled_up(table, stored)
+                rewritten = replace(stored, folders=tuple(sorted(folders)))
+                survivors = table.scan(rewritten).join(news, keys, "left_anti")
+                written = table.write(news.select(columns).union(survivors.select(columns)))
+                table.publish(written + (base.files - rewritten), base=base)
+    return reached
+
+
+def merge_small_folders(table: Table) -> None:
+    """Merge the folders that have piled up in partitions which are appended to again and again."""
+    base = table.current()
+    small = replace(base.files, folders=tuple(sorted(_piled_up(table, base.files))))
+    if small.folders:
+        rows = table.scan(small).hint("rebalance", small.partition_by)
+        table.publish(table.write(rows) + (base.files - small), base=base)
+
+
+def _piled_up(table: Table, files: Files) -> set[str]:
+    """The folders to merge in crowded partitions: all but those that are much larger than most.
+
+    A row is thus rewritten only as often as its folder can multiply in size.
+    """
+    counts, chosen = Counter(map(partition_of, files.folders)), set()
+    for partition in (each for each in counts if counts[each] >= MAX_FOLDERS):
+        sizes = {
+            folder: sum(table.file_sizes(replace(files, folders=(folder,))))
+            for folder in files.only([partition]).folders
+        }
+        chosen |= {folder for folder, size in sizes.items() if size <= 2 * median(sizes.values())}
+    return chosen
+
+
+def _ranking(by: Sequence[str]) -> Column:
+    """Orders rows by the columns ``by``, nulls last."""
+    return F.struct(F.lit(0), *(part for name in by for part in (F.isnull(name), F.col(name))))
+
+
+def _partition(files: Files) -> Column:
+    return F.ifnull(F.col(files.partition_by).cast("string"), F.lit(NULL_PARTITION))
+
+
+def _distinct_values(rows: DataFrame, value: Column) -> set[str | None]:
+    return {row[0] for row in rows.select(value).distinct().collect()}

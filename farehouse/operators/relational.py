@@ -30,7 +30,9 @@ def keep_lowest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Data
     return rows.groupBy(*keys).agg(lowest).selectExpr(*restored)
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, keys: str | list[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, dimension: DataFrame, keys: str | list[str], how: str = "left"
+) -> DataFrame:
     """``rows`` with the columns of a narrow ``dimension``, null where it lacks the key.
 
     The dimension is counted. If it is small it is broadcast, so that the rows stay where they are
@@ -38,7 +40,7 @@ def look_up(rows: DataFrame, dimension: DataFrame, keys: str | list[str]) -> Dat
     """
     if dimension.count() <= BROADCAST_ROWS:
         dimension = F.broadcast(dimension)
-    return rows.join(dimension, keys, "left")
+    return rows.join(dimension, keys, how)
 
 
 def label_matches(rows: DataFrame, conditions: Mapping[str, Column], label: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.building import constant
 from farehouse.functions.months import MONTH_PATTERN
+from farehouse.operators.incremental import merge_small_folders
 from farehouse.plans.warehouse import Warehouse
 from farehouse.schemas import RAW_SCHEMAS
 from farehouse.sources.conform import add_lineage, conform_schema
@@ -53,6 +54,7 @@ def follow_trip_files(
         outdated = [month for month in current if done["files"].get(month) != current[month]]
         written = raw.write(_raw_rows(batch, current))
         raw.publish_change(written, outdated, notes={note: {"batch": number, "files": current}})
+        merge_small_folders(raw)
 
     return run.start(file_rows, apply)
 

@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.functions.times import hour_start, month_label
-from farehouse.operators.facts import COPY_ORDER, dedupe_trips, fact_trips
-from farehouse.operators.incremental import merge_lowest
+from farehouse.operators.facts import COPY_ORDER, fact_trips
+from farehouse.operators.incremental import merge_lowest, upsert_by_key
 from farehouse.operators.marts import data_quality, hourly_borough_demand
-from farehouse.operators.staging import TRIP_KEY, stage_trips
+from farehouse.operators.relational import look_up
+from farehouse.operators.staging import stage_trips
 from farehouse.plans.warehouse import Warehouse
-from farehouse.sources.tables import Table
+from farehouse.runtime import cached
+from farehouse.sources.tables import Layout, Table
 from farehouse.streaming.runner import StreamRun
 
+_COUNTED = ("trip_id", "pickup_hour", "pickup_date", "pickup_zone_id", "total_amount")
+
 
 def follow_fact(raw_trips: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep ``fact_trips`` equal to a full build from all rows so far, in whatever order they came.
 
-    A copy of a stored trip rewrites its partition, so a streamed fact is best stored by day.
+    A batch reads the stored keys of its partitions, so a streamed fact is best stored by day.
     """
+    warehouse.confirm_settings()
     fact = warehouse.table("fact_trips")
 
     def apply(batch: DataFrame, _: int) -> None:
         trips = fact_trips(stage_trips(batch, warehouse.rules))
-        merge_lowest(fact, trips, keys=["trip_id"], by=COPY_ORDER)
+        merge_lowest(fact, trips, keys=["trip_id"], near="pickup_hour", by=COPY_ORDER)
 
     return run.start(raw_trips, apply)
 
@@ -35,29 +38,26 @@ def follow_hourly_demand(
 ) -> StreamingQuery:
     """Keep ``hourly_borough_demand`` at the trips and revenue of all rows so far.
 
-    The keys of the trips seen are kept beside the checkpoint, by day or by month as the warehouse
-    keeps its fact. The partitions that a batch reaches are recounted from there, with the zones and
-    weather of that moment, so that a copy counts once however late it comes.
+    The keys of the trips seen are kept by day beside the checkpoint. The hours that a batch reaches
+    are recounted from there, with the zones and weather of that moment, so that a copy counts once
+    however late it comes.
     """
+    warehouse.confirm_settings()
     figures = warehouse.table("hourly_borough_demand")
-    layout = warehouse.table("fact_trips").layout
-    seen = Table(warehouse.spark, f"{run.checkpoint}/seen_trips", layout)
-    seen.keep_stored_partitioning()
-    hour = F.col("pickup_hour")
-    period = hour.cast("date") if seen.layout.partition_by == "pickup_date" else month_label(hour)
+    by_day = Layout("pickup_date", cluster_by=("pickup_date", "pickup_hour"))
+    seen = Table(warehouse.spark, f"{run.checkpoint}/seen_trips", by_day)
 
     def apply(batch: DataFrame, _: int) -> None:
-        trips = dedupe_trips(stage_trips(batch, warehouse.rules))
-        keys = trips.selectExpr(*TRIP_KEY, "source_month", "date(pickup_datetime) as pickup_date")
-        reached = merge_lowest(seen, keys, keys.columns)
-        hours = hourly_borough_demand(
-            seen.read(reached).withColumn("pickup_hour", hour_start(F.col("pickup_datetime"))),
-            warehouse.derive("dim_zone"),
-            warehouse.derive("dim_weather"),
-        )
-        if figures.exists():
-            hours = hours.unionByName(figures.read().where(~period.cast("string").isin(*reached)))
-        figures.replace(hours)
+        trips = fact_trips(stage_trips(batch, warehouse.rules))
+        with cached(trips.select(*_COUNTED)) as keys:
+            days = merge_lowest(seen, keys, ["trip_id"], near="pickup_hour")
+            hours = keys.select("pickup_hour").distinct()
+            recounted = hourly_borough_demand(
+                look_up(seen.read(days), hours, "pickup_hour", "left_semi"),
+                warehouse.derive("dim_zone"),
+                warehouse.derive("dim_weather"),
+            )
+            upsert_by_key(figures, recounted, "pickup_hour")
 
     return run.start(raw_trips, apply)
 
@@ -66,6 +66,7 @@ def follow_data_quality(
     raw_trips: DataFrame, warehouse: Warehouse, run: StreamRun
 ) -> StreamingQuery:
     """Keep ``mart_data_quality`` at the counts of all rows so far. State is one row per month."""
+    warehouse.confirm_settings()
     mart = warehouse.table("mart_data_quality")
     counts = data_quality(stage_trips(raw_trips, warehouse.rules), warehouse.rules)
     return run.start(counts, lambda months, _: mart.replace(months), mode="complete")

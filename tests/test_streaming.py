@@ -98,6 +98,16 @@ def test_late_copies_replace_a_trip_only_if_valid_and_lower(spark, tmp_path):
     assert warehouse.table("fact_trips").read(["2024-01-20"]).inputFiles() == other_day
 
 
+def test_a_month_in_many_batches_is_written_little_more_than_once(spark, medium_dir, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse", fact_by_day=True)
+    feed = Feed(warehouse, tmp_path, RAW_SCHEMAS["yellow_trips"], follow_fact)
+    one_month = [("source_month", "=", "2024-01")]
+    feed.send(pq.read_table(f"{medium_dir}/yellow_trips.parquet", filters=one_month), files=12)
+    feed.catch_up()
+    fact = warehouse.table("fact_trips")
+    assert fact.read().count() <= fact.scan_storage().count() < 1.5 * fact.read().count()
+
+
 def test_hourly_figures_count_a_late_trip_and_not_a_late_copy(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse", fact_by_day=True)
     warehouse.table("taxi_zones").replace(raw_frame(spark, "taxi_zones", [zone(1)]))

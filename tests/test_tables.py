@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.errors import TableMissing, WriteConflict
-from farehouse.operators.incremental import merge_lowest, upsert_by_key
+from farehouse.operators.incremental import merge_lowest, merge_small_folders, upsert_by_key
 from farehouse.sources.tables import NULL_PARTITION, Layout, Table
 from tests.builders import frame, values
 
@@ -116,15 +116,38 @@ def test_an_upsert_with_new_columns_brings_every_partition_along(spark, table):
 def test_a_merge_keeps_the_lowest_of_old_and_new(spark, table):
     batch = rows(spark, ("2024-02", 2, "z"), ("2024-02", 3, "a"), (None, 4, "d"))
     for _ in range(2):
-        assert merge_lowest(table, batch, ["id"], by=["text"]) == {"2024-02", NULL_PARTITION}
+        reached = merge_lowest(table, batch, ["id"], near="id", by=["text"])
+        assert reached == {"2024-02", NULL_PARTITION}
         assert values(table.read().orderBy("id"), "text") == ["a", "b", "a", "d"]
 
 
+def test_a_merge_rewrites_only_the_folder_of_a_beaten_row(spark, table):
+    def files_after(*records) -> set[str]:
+        merge_lowest(table, rows(spark, *records), ["id"], near="id", by=["text"])
+        return set(table.read().inputFiles())
+
+    first = set(table.read().inputFiles())
+    assert files_after(("2024-02", 2, "b"), ("2024-02", 3, "z"), ("2024-01", 1, None)) == first
+    appended = files_after(("2024-02", 2, "z"), ("2024-02", 4, "m"), ("2024-02", 5, "n"))
+    assert first < appended and files_after(("2024-02", 4, "d")) & appended == first
+    assert values(table.read().orderBy("id"), "text") == ["a", "b", "c", "d", "n"]
+
+
+def test_merging_small_folders_leaves_a_large_one_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("farehouse.operators.incremental.MAX_FOLDERS", 3)
+    large = table.write(rows(spark, *(("2024-01", n, str(n)) for n in range(10, 9010))), tasks=1)
+    table.publish_change(large + table.write(rows(spark, ("2024-01", 4, "d"))))
+    merge_small_folders(table)
+    january = table.current().files.only(["2024-01"])
+    assert len((january - large).folders) == 1 and table.read().count() == 9004
+    assert set(large.folders) < set(january.folders)
+
+
 def test_new_keys_are_added_without_rewriting_until_folders_pile_up(spark, table, monkeypatch):
     monkeypatch.setattr("farehouse.operators.incremental.MAX_FOLDERS", 3)
     folders = []
     for number in (4, 5, 6):
-        merge_lowest(table, rows(spark, ("2024-01", number, "late")), ["id"])
+        merge_lowest(table, rows(spark, ("2024-01", number, "late")), ["id"], near="id")
         folders.append(len(table.current().files.only(["2024-01"]).folders))
     assert folders == [2, 3, 1]
     assert sorted(values(table.read(), "id")) == [1, 2, 3, 4, 5, 6]
