@@ -11,18 +11,24 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import asdict, replace
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.errors import FarehouseError, FileRefused
+from farehouse.errors import FarehouseError, FileRefused, RulesChanged
 from farehouse.functions.months import validate_month
 from farehouse.learning import queries as learning_queries
+from farehouse.operators.dimensions import DEFAULT_CALENDAR
+from farehouse.operators.staging import DEFAULT_RULES
 from farehouse.plans.build import build, model_sizes
+from farehouse.plans.history import trips_as_of, update_history
 from farehouse.plans.ingest import DATASETS, ingest
 from farehouse.plans.refresh import drop_month, refresh_month
+from farehouse.plans.upkeep import TARGET_FILE_BYTES, compact
 from farehouse.plans.verify import raise_for_failures, require_checks
 from farehouse.plans.warehouse import LAYOUTS, OPTIONAL_TABLES, Warehouse
 from farehouse.reports import dashboard
@@ -53,6 +59,8 @@ STREAMS = {
     "dim_weather": ("weather_hourly", follow_weather),
 }
 
+_RECLAIM_EVERY_SECONDS = 600
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
@@ -103,6 +111,36 @@ def _build(spark: SparkSession, args: Arguments) -> None:
     model_sizes(warehouse).show(truncate=False)
 
 
+def _rules(spark: SparkSession, args: Arguments) -> None:
+    """Show the validity rules and the calendar, or change them and rebuild every model."""
+    warehouse, given = Warehouse(spark, args.warehouse), vars(args)
+    current = (warehouse.rules, warehouse.calendar)
+    rules, calendar = (
+        replace(each, **{name: given[name] for name in asdict(each) if name in given})
+        for each in current
+    )
+    if (rules, calendar) != current:
+        build(Warehouse(spark, args.warehouse, rules=rules, calendar=calendar), full_refresh=True)
+    for name, value in (asdict(rules) | asdict(calendar)).items():
+        print(f"{name}: {value}")
+
+
+def _snapshot(spark: SparkSession, args: Arguments) -> None:
+    """Start the history of trips, or add a snapshot to it for each load since the last."""
+    print(f"The history reaches snapshot {update_history(Warehouse(spark, args.warehouse))}.")
+
+
+def _as_of(spark: SparkSession, args: Arguments) -> None:
+    """Show the trips as they stood at a snapshot of the history."""
+    _deliver(trips_as_of(Warehouse(spark, args.warehouse), args.snapshot), args)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge a table's small files, partition by partition."""
+    rewritten = compact(Warehouse(spark, args.warehouse).table(args.table), args.target_mib << 20)
+    print(f"{len(rewritten)} partitions compacted.")
+
+
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Run all data checks."""
     require_checks(Warehouse(spark, args.warehouse), args.since)
@@ -127,10 +165,12 @@ def _retire(spark: SparkSession, args: Arguments) -> None:
 
 
 def _unused(spark: SparkSession, args: Arguments) -> None:
-    """List the data folders that no current table uses, for a retention job to clear."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for name in LAYOUTS:
-        for folder in warehouse.table(name).unused_folders():
+    """List the data folders that were replaced or dropped, for a retention job to clear."""
+    warehouse, grace = Warehouse(spark, args.warehouse), args.grace_hours
+    if warehouse.is_changing():
+        raise RulesChanged("Readers need older versions until the change of rules is finished.")
+    for table in map(warehouse.table, LAYOUTS):
+        for folder in table.unused_folders() if grace is None else table.superseded_folders(grace):
             print(folder)
 
 
@@ -141,7 +181,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     has_fact = Warehouse(spark, args.warehouse).stores("fact_trips")
     warehouse = Warehouse(spark, args.warehouse, fact_by_day=not has_fact)
     run = StreamRun(f"{args.warehouse}/streams/{args.table}", args.every)
-    follow(rows, warehouse, run).awaitTermination()
+    _await(follow(rows, warehouse, run), warehouse, args.reclaim_after_hours)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
@@ -149,7 +189,16 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     rows = read_stream(spark, f"{args.landing}/trip_file_rows.parquet", FILE_ROW_SCHEMA)
     list_files = partial(LandingTables(spark, args.landing).listing, "trips")
     run = StreamRun(f"{args.warehouse}/streams/yellow_trips", args.every)
-    follow_trip_files(rows, list_files, Warehouse(spark, args.warehouse), run).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    _await(follow_trip_files(rows, list_files, warehouse, run), warehouse, args.reclaim_after_hours)
+
+
+def _await(stream: StreamingQuery, warehouse: Warehouse, grace: timedelta | None) -> None:
+    ended = False
+    while not ended:
+        ended = stream.awaitTermination(_RECLAIM_EVERY_SECONDS)
+        if grace is not None:
+            warehouse.reclaim(grace)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -188,6 +237,16 @@ def _options(report: Callable[..., DataFrame]) -> dict[str, object]:
     return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
+def hours(text: str) -> timedelta:
+    """An option's number of hours."""
+    return timedelta(hours=float(text))
+
+
+def optional_limit(text: str) -> float | None:
+    """An option's number, or ``none`` for no limit."""
+    return None if text == "none" else float(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farehouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -222,7 +281,22 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import).add_argument("folder", help="holds <table>.parquet")
     command("refresh", _refresh).add_argument("tables", nargs="+", choices=OPTIONAL_TABLES)
     command("retire", _retire).add_argument("month", type=validate_month, metavar="YYYY-MM")
-    command("unused", _unused)
+    command("unused", _unused).add_argument(
+        "--grace-hours",
+        type=hours,
+        help="list only what was replaced this long ago; otherwise running writes are listed too",
+    )
+    compacting = command("compact", _compact)
+    compacting.add_argument("table", nargs="?", choices=LAYOUTS, default="yellow_trips")
+    compacting.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20)
+    command("snapshot", _snapshot)
+    _add_output(command("as-of", _as_of)).add_argument("snapshot", type=int)
+
+    ruling = command("rules", _rules)
+    parsers = dict.fromkeys(asdict(DEFAULT_RULES), float) | {"max_tip_ratio": optional_limit}
+    parsers |= dict.fromkeys(asdict(DEFAULT_CALENDAR), date.fromisoformat)
+    for name, parse in parsers.items():
+        ruling.add_argument(f"--{name.replace('_', '-')}", type=parse, default=argparse.SUPPRESS)
 
     streaming = command("stream", _stream)
     streaming.add_argument("table", choices=STREAMS)
@@ -232,6 +306,11 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("landing", help="holds the tables trip_files and trip_file_rows")
     for each in (streaming, watching):
         each.add_argument("--every", help="such as '10 minutes'; by default, stop once caught up")
+        each.add_argument(
+            "--reclaim-after-hours",
+            type=hours,
+            help="delete what this run has written and then replaced at least this long ago",
+        )
 
     _add_output(command("drift", _drift))
     _add_output(command("dashboard", _dashboard))

@@ -7,16 +7,21 @@ or a changed model can be tried out without touching the real warehouse.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farehouse.operators.relational import union_all
+from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
 from farehouse.plans import verify
 from farehouse.plans.build import build, model_sizes, update_fact
-from farehouse.plans.ingest import DATASETS, ingest
+from farehouse.plans.history import update_history
+from farehouse.plans.ingest import DATASETS, ingest, load_in_order
 from farehouse.plans.refresh import catch_up_trips, drop_month, refresh_month
 from farehouse.plans.warehouse import Warehouse, scratch_warehouse, stored_model
 from farehouse.reports import dashboard, quality
+from farehouse.runtime import scratch_folder
 from farehouse.sources.landing import LandingTables
 
 
@@ -123,10 +128,7 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue mart after loading all trip files, late ones too, and rebuilding the fact."""
-    warehouse = _with_raw_trips(spark, data_dir)
-    update_fact(warehouse)
-    ingest(warehouse, LandingTables(spark, data_dir), dataset="trips")
-    update_fact(warehouse, full_refresh=True)
+    warehouse = _backfilled(spark, data_dir)
     warehouse.refresh("mart_monthly_revenue")
     return warehouse["mart_monthly_revenue"]
 
@@ -145,6 +147,57 @@ def monthly_refresh(
     return quality.month_overview(warehouse["mart_data_quality"], warehouse["mart_monthly_revenue"])
 
 
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in use and rows in storage, after a backfill and a clean-up without a grace period."""
+    warehouse = _backfilled(spark, data_dir)
+    warehouse.reclaim(grace=timedelta(0))
+    return union_all(
+        quality.storage_use(warehouse[name], warehouse.table(name).scan_storage()).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in ("yellow_trips", "fact_trips")
+    )
+
+
+def adopt_validity_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reopened warehouse holds before and after it has adopted the rule on tips."""
+    root = scratch_folder(spark)
+
+    def built_under(rules: ValidityRules, stage: str) -> DataFrame:
+        build(Warehouse(spark, root, data_dir, rules), full_refresh=True)
+        reopened = Warehouse(spark, root, data_dir)
+        months = quality.rule_outcomes(
+            reopened["stg_yellow_trips"], reopened["mart_data_quality"], reopened["fact_trips"]
+        )
+        return months.select(F.lit(stage).alias("stage"), "*")
+
+    before = built_under(ValidityRules(max_tip_ratio=None), "before")
+    return before.unionByName(built_under(DEFAULT_RULES, "after"))
+
+
+def snapshot_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each trip, after a snapshot has been taken for each landed trip file."""
+    warehouse = _with_raw_trips(spark, data_dir)
+    update_history(warehouse)
+    for _ in load_in_order(warehouse, LandingTables(spark, data_dir).deliveries("trips")):
+        update_history(warehouse)
+    return warehouse["trip_history"].select(
+        "trip_id",
+        "valid_from",
+        "valid_to",
+        "ended_by",
+        "source_month",
+        "pickup_datetime",
+        "pickup_zone_id",
+        "payment_type_id",
+        "passenger_count",
+        "fare_amount",
+        "tip_amount",
+        "tolls_amount",
+        "total_amount",
+    )
+
+
 def _built(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark, raw_dir=data_dir)
     build(warehouse, full_refresh=True)
@@ -157,6 +210,14 @@ def _with_raw_trips(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _backfilled(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _with_raw_trips(spark, data_dir)
+    update_fact(warehouse)
+    ingest(warehouse, LandingTables(spark, data_dir), dataset="trips")
+    update_fact(warehouse, full_refresh=True)
+    return warehouse
+
+
 def _caught_up(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = _with_raw_trips(spark, data_dir)
     update_fact(warehouse)

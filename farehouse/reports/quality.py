@@ -27,6 +27,33 @@ def month_overview(quality_mart: DataFrame, revenue_mart: DataFrame) -> DataFram
     )
 
 
+def rule_outcomes(staged: DataFrame, quality_mart: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per month, what each layer makes of the rules, and the tips beyond the default limit.
+
+    ``invalid_rows`` of staging equals ``rejected_rows`` of the mart if both follow the same rules.
+    """
+    invalid = staged.groupBy("source_month").agg(F.count_if(~F.col("is_valid")).alias("invalid"))
+    kept = fact.groupBy("source_month").agg(
+        F.count("*").alias("trips"),
+        exact_sum("total_amount").alias("revenue"),
+        F.count_if(F.col("tip_pct") > DEFAULT_RULES.max_tip_ratio).alias("tip_outliers"),
+    )
+    months = invalid.join(quality_mart, "source_month", "left").join(kept, "source_month", "left")
+    return months.fillna(0).select(
+        "source_month", F.col("invalid").alias("invalid_rows"), "rejected_rows", *kept.columns[1:]
+    )
+
+
+def storage_use(live: DataFrame, in_storage: DataFrame) -> DataFrame:
+    """Per month, the trips that a table's readers get, against those in all its data files."""
+    read = live.groupBy("source_month").agg(
+        F.count("*").alias("live_rows"), exact_sum("total_amount").alias("total_sum")
+    )
+    held = in_storage.groupBy("source_month").agg(F.count("*").alias("stored_rows"))
+    months = held.join(read, "source_month", "left").fillna(0, ["live_rows"])
+    return months.select("source_month", "live_rows", "stored_rows", "total_sum")
+
+
 def bad_distance_breakdown(staged: DataFrame) -> DataFrame:
     """Each month's rows with a distance outside the default limits, by kind."""
     miles = F.col("trip_distance")

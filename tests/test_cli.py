@@ -40,6 +40,19 @@ def test_a_month_goes_from_landed_files_to_reports(spark, run, tmp_path):
     assert "|true" in run("drift", root)[1]
     (unused,) = run("unused", root)[1].splitlines()
     assert Path(unused, "source_month=2024-01").is_dir()
+    assert run("unused", root, "--grace-hours", 1) == (0, "")
+    assert run("unused", root, "--grace-hours", 0) == (0, f"{unused}/source_month=2024-01\n")
+
+
+def test_rules_history_and_compaction(spark, run, tmp_path):
+    root, inbox = tmp_path / "warehouse", Inbox(spark, tmp_path / "landing")
+    inbox.drop_trips("2024-01", [trip(tip_amount=77.0)])
+    assert run("ingest", root, inbox.path)[0] == 0
+    assert run("rules", root, "--max-tip-ratio", "none", "--end", "2030-12-31")[0] == 0
+    assert "max_tip_ratio: None\nstart: 2019-01-01\nend: 2030-12-31" in run("rules", root)[1]
+    assert run("snapshot", root) == (0, "The history reaches snapshot 0.\n")
+    assert "|77.0" in run("as-of", root, 0)[1]
+    assert run("compact", root) == (0, "0 partitions compacted.\n")
 
 
 def test_failed_checks_and_refused_files_show_in_the_exit_code(run, small_dir, tmp_path):
