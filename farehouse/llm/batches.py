@@ -18,7 +18,7 @@ Tool = TypeVar("Tool")
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 6 << 20
-MEMO_WORDS = 1_000_000
+MEMO_BYTES = 40 << 20
 
 
 def readable_text(text: Column | str = "text") -> Column:
@@ -54,7 +54,10 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of about ``SLICE_BYTES``, which bounds the memory of the work on them."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
     bounds = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
-    return map(slice, bounds, bounds[1:])
+    for start, end in zip(bounds, bounds[1:]):
+        yield slice(start, end)
+        # Arrow would keep freed pages, which numpy and the JVM beside it cannot use.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -105,7 +108,7 @@ class Words:
 
 
 class WordMemo:
-    """Applies a costly function once per distinct word, remembering up to ``MEMO_WORDS`` results.
+    """Applies a costly function once per distinct word, remembering up to ``MEMO_BYTES``.
 
     Frequent words come early, so the first ones are those worth keeping. Any other is computed
     again in each call that holds it.
@@ -117,9 +120,17 @@ class WordMemo:
         self._results = compute([])
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        results = pa.concat_arrays([self._results, self._compute(fresh)])
-        self._words, self._results = coded.dictionary[:MEMO_WORDS], results[:MEMO_WORDS]
-        return results.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The remembered words are looked up among the given ones, which make the smaller table.
+        given_at = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(given_at >= 0)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[given_at[remembered]] = remembered
+        fresh = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(fresh))
+
+        computed = self._compute(fresh.to_numpy(zero_copy_only=False).tolist())
+        results = pa.concat_arrays([self._results, computed])
+        if self._words.nbytes + fresh.nbytes + results.nbytes <= MEMO_BYTES:
+            self._words, self._results = pa.concat_arrays([self._words, fresh]), results
+        return results.take(places[coded.indices.to_numpy()])

@@ -21,7 +21,7 @@ def test_slices_cover_all_texts_and_never_cut_one(monkeypatch):
 
 
 def test_a_memo_computes_a_word_again_only_when_it_is_full(monkeypatch):
-    monkeypatch.setattr(batches, "MEMO_WORDS", 2)
+    monkeypatch.setattr(batches, "MEMO_BYTES", 25)
     asked = []
 
     def lengths(words):
@@ -29,15 +29,16 @@ def test_a_memo_computes_a_word_again_only_when_it_is_full(monkeypatch):
         return pa.array(map(len, words), pa.int32())
 
     memo = batches.WordMemo(lengths)
-    assert memo(pa.array(["a", "bb", "a", "ccc"])).to_pylist() == [1, 2, 1, 3]
-    assert memo(pa.array(["ccc", "bb", "a"])).to_pylist() == [3, 2, 1]
+    assert memo(pa.array(["a", "bb", "a"])).to_pylist() == [1, 2, 1]
+    for _ in range(2):
+        assert memo(pa.array(["ccc", "bb", "a", "ccc"])).to_pylist() == [3, 2, 1, 3]
     assert asked == ["a", "bb", "ccc", "ccc"]
 
 
 def test_broken_utf8_is_made_readable(spark):
     # Bytes corrupted on purpose for the test.
     rows = frame(spark, text=[b"ab\xffc"]).select(F.col("text").cast("string"))
-    assert rows.select(batches.readable_text()).first()[0] == "ab�c"
+    assert rows.select(batches.readable_text()).first()[0] == "ab\ufffdc"
 
 
 def test_a_salted_join_equals_a_plain_one(spark):
