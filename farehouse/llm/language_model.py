@@ -37,8 +37,8 @@ _COPIES_PER_TASK = 32
 _FIXED_POINT = 1 << 14
 _CHANGES = "tokens long, change binary"
 _PARTIAL_SCORES = (
-    "doc_id long, n_tokens long, n_known long, log_counts double, log_units double,"
-    " rare array<struct<word: string, mentions: long>>"
+    "doc_id long, n_tokens long, n_known long, log_counts double, log_masses double,"
+    " rare array<struct<word: string, mentions: long>>, log_units double"
 )
 
 
@@ -92,7 +92,7 @@ class LanguageModel:
         )
         log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
         all_mass = lexicon.tokens + SMOOTHING * (lexicon.distinct_tokens + 1)
-        score = log_counts + F.col("log_units")
+        score = F.col("log_units") - F.col("log_masses") + log_counts
         return partial.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
@@ -196,28 +196,37 @@ def _score_texts(
     """Each score as if the ``rare`` words, which the lexicon does not list, had never been seen.
 
     A token's probability is its unit's, divided by the unit's mass, times its own smoothed count.
-    ``log_units`` sums the first two factors and ``log_counts`` the third.
+    ``log_units``, ``log_masses`` and ``log_counts`` sum these three over a text.
     """
     lexicon, network = model.value
-    for batch in sliced(batches):
-        tokens = lexicon.tokenize(batch["text"])
-        owners, word_logs = tokens.words.owners(), np.log10(tokens.listed_counts + SMOOTHING)
-        log_counts = np.bincount(owners, word_logs[tokens.codes], len(batch))
-        is_rare = (tokens.listed_counts == 0)[tokens.codes]
-        n_listed = tokens.words.sizes - np.bincount(owners[is_rare], minlength=len(batch))
-
-        log_units = network.log_likelihoods(tokens.units, tokens.sizes) / math.log(10)
-        log_mass = np.log10(lexicon.unit_mass)[tokens.units]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": tokens.sizes,
-                "n_known": n_listed + (lexicon.documents > 0),
-                "log_counts": log_counts + math.log10(lexicon.documents + SMOOTHING),
-                "log_units": log_units - np.add.reduceat(log_mass, bounds_of(tokens.sizes)[:-1]),
-                "rare": _mentions(tokens, owners[is_rare], tokens.codes[is_rare]),
-            }
-        )
+    for batch in batches:
+        counted, units = [], []
+        for some in sliced([batch]):
+            tokens = lexicon.tokenize(some["text"])
+            counted.append(_counted(lexicon, tokens).add_column(0, "doc_id", some["doc_id"]))
+            units.append(tokens.units)
+        # Units are small, so the whole batch advances together and shares the cost of each step.
+        scores = pa.concat_batches(counted)
+        logs = network.log_likelihoods(np.concatenate(units), scores["n_tokens"].to_numpy())
+        yield scores.append_column("log_units", pa.array(logs / math.log(10)))
+
+
+def _counted(lexicon: Lexicon, tokens: Tokens) -> pa.RecordBatch:
+    texts, owners = len(tokens.sizes), tokens.words.owners()
+    word_logs = np.log10(tokens.listed_counts + SMOOTHING)[tokens.codes]
+    end_log = math.log10(lexicon.documents + SMOOTHING)
+    mass_logs = np.log10(lexicon.unit_mass)[tokens.units]
+    is_rare = (tokens.listed_counts == 0)[tokens.codes]
+    n_listed = tokens.words.sizes - np.bincount(owners[is_rare], minlength=texts)
+    return pa.record_batch(
+        {
+            "n_tokens": tokens.sizes,
+            "n_known": n_listed + (lexicon.documents > 0),
+            "log_counts": np.bincount(owners, word_logs, texts) + end_log,
+            "log_masses": np.add.reduceat(mass_logs, bounds_of(tokens.sizes)[:-1]),
+            "rare": _mentions(tokens, owners[is_rare], tokens.codes[is_rare]),
+        }
+    )
 
 
 def _mentions(tokens: Tokens, owners: np.ndarray, codes: np.ndarray) -> pa.Array:
