@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.facts import fact_trips
 from farehouse.operators.staging import stage_trips
 from farehouse.plans.warehouse import LOAD_NOTE, Warehouse
-from farehouse.sources.tables import Files, partition_of
+from farehouse.sources.tables import Files, Notes, Version, partition_of
 
 _VALIDITY = ("valid_from", "valid_to", "ended_by")
 
@@ -23,8 +23,8 @@ def update_history(warehouse: Warehouse) -> int:
     """Add a snapshot to ``trip_history`` for each load that it lacks; return the latest number.
 
     Only the raw months that differ from the last snapshot are read, and only their history is
-    rewritten. A snapshot is published in one step with the raw version that it stands for, so a
-    stopped update can be run again, even after further loads.
+    rewritten; after a change of rules, all are. A snapshot is published in one step with the raw
+    version that it stands for, so a stopped update can be run again, even after further loads.
     """
     warehouse.confirm_settings()
     raw, history = warehouse.table("yellow_trips"), warehouse.table("trip_history")
@@ -32,25 +32,26 @@ def update_history(warehouse: Warehouse) -> int:
     def trips_in(files: Files) -> DataFrame:
         return fact_trips(stage_trips(raw.scan(files), warehouse.rules))
 
+    def notes(snapshot: int, of: Version) -> Notes:
+        return {"snapshot": snapshot, "raw_version": of.number, "rules": str(warehouse.rules)}
+
     if not history.exists():
         first = raw.current()
         versions = trips_in(first.files).selectExpr(
             "*", "0 as valid_from", "int(null) as valid_to", "string(null) as ended_by"
         )
-        history.replace(versions, {"snapshot": 0, "raw_version": first.number})
+        history.replace(versions, notes(0, first))
 
     base = history.current()
     seen = raw.version(base.notes["raw_version"])
     unseen = list(takewhile(lambda version: version.number > seen.number, raw.versions()))
     for load in (version for version in reversed(unseen) if LOAD_NOTE in version.notes):
         months = set(map(partition_of, set(load.files.folders) ^ set(seen.files.folders)))
-        notes = {"snapshot": base.notes["snapshot"] + 1, "raw_version": load.number}
-        versions = _advanced(
-            history.scan(base.files.only(months)),
-            trips_in(load.files.only(months)),
-            notes["snapshot"],
-        )
-        base, seen = history.publish_change(history.write(versions), months, notes, base), load
+        if base.notes["rules"] != str(warehouse.rules):
+            months |= load.files.partitions
+        number, earlier = base.notes["snapshot"] + 1, history.scan(base.files.only(months))
+        written = history.write(_advanced(earlier, trips_in(load.files.only(months)), number))
+        base, seen = history.publish_change(written, months, notes(number, load), base), load
     return base.notes["snapshot"]
 
 

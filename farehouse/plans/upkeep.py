@@ -6,6 +6,7 @@ import math
 from collections.abc import Collection
 from functools import partial
 
+from farehouse.plans.warehouse import LOAD_NOTE
 from farehouse.runtime import run_ahead
 from farehouse.sources.tables import Files, Table
 
@@ -28,10 +29,12 @@ def compact(
         return []
     chosen = sorted((base.files if partitions is None else base.files.only(partitions)).partitions)
     steps = [partial(_merged, table, base.files.only([each]), target_bytes) for each in chosen]
+    # The rows stay the same, so what is noted of their origin holds on; but this is no new load.
+    notes = {name: note for name, note in base.notes.items() if name != LOAD_NOTE}
     rewritten = []
     for partition, merged in zip(chosen, run_ahead(table.spark, steps)):
         if merged:
-            base = table.publish_change(merged, dropped=[partition], base=base)
+            base = table.publish_change(merged, [partition], notes, base)
             rewritten.append(partition)
     return rewritten
 

@@ -1,9 +1,11 @@
 import pytest
 
+from farehouse import ValidityRules, Warehouse, build
 from farehouse.plain_sql import plain_sql
 from farehouse.plans import queries as jobs
 from farehouse.plans.history import trips_as_of, update_history
 from farehouse.plans.ingest import ingest_latest
+from farehouse.plans.upkeep import compact
 from tests.builders import Inbox, trip, values
 from tests.compare import assert_same, open_duckdb
 
@@ -40,6 +42,22 @@ def test_trips_change_leave_and_return(spark, warehouse, tmp_path, updated_after
         assert_same(trips_as_of(warehouse, number), trips)
 
 
+def test_a_compacted_history_goes_on_under_new_rules(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path / "landing")
+    inbox.drop_trips("2024-01", [FIRST, {**SECOND, "trip_distance": 9.0}])
+    ingest_latest(warehouse, inbox, "2024-01", "trips")
+    update_history(warehouse)
+    table = warehouse.table("trip_history")
+    table.replace(table.read().repartitionByRange(2, "trip_id"), table.current().notes)
+    assert compact(table) == ["2024-01"]
+
+    strict = Warehouse(spark, warehouse.root, rules=ValidityRules(max_miles=5.0))
+    build(strict, full_refresh=True)
+    inbox.drop_trips("2024-02", [])
+    ingest_latest(strict, inbox, "2024-02", "trips")
+    assert [trips_as_of(strict, n).count() for n in (0, update_history(strict))] == [2, 1]
+
+
 def test_each_snapshot_of_the_landed_files_is_the_fact_of_that_moment(spark, awkward_dir):
     history, db = jobs.snapshot_trip_history(spark, awkward_dir), open_duckdb(awkward_dir)
     db.execute("create table raw as select * exclude (loaded_at) from yellow_trips")
