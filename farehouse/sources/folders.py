@@ -65,14 +65,18 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all; its name must still be free."""
-        hidden = self._entry(f"_{uuid.uuid4().hex}")
-        stream = self._files.create(hidden, False)
+        hidden = f"_{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(hidden), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if name in self or not self._files.rename(hidden, self._entry(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(hidden, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must still be free."""
+        if new_name in self or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def make_temporary(self, name: str) -> Folder:
         """Make a new subfolder, which is cleared away when the application ends."""
