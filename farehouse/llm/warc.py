@@ -34,6 +34,7 @@ from farehouse.llm.warc_records import (
     parse_message,
 )
 from farehouse.runtime import stored
+from farehouse.sources.folders import Folder
 
 SPLIT_BYTES = 16 << 20
 REVISIT_FROM_BYTES = 1000
@@ -72,6 +73,9 @@ def write_warc(
     # The text writer passes bytes through as they are, and its separator completes each member.
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path, "none", lineSep="\0")
+    folder = Folder(pages.sparkSession, path)
+    for name in folder.names():
+        folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(

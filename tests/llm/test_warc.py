@@ -81,7 +81,7 @@ def test_every_payload_comes_back_directly_or_through_its_reference(spark, archi
 
 
 def test_any_gzip_reader_can_read_the_files(archives):
-    content = b"".join(gzip.decompress(file.read_bytes()) for file in archives.glob("part-*"))
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in archives.glob("*.warc.gz"))
     assert content.startswith(b"WARC/1.1\r\n")
     assert content.count(b"\r\nWARC-Date: 2024-05-01T00:00:00Z\r\n") == len(PAGES)
 
