@@ -14,6 +14,41 @@ class Pattern(NamedTuple):
     windows: int
 
 
+class Run(NamedTuple):
+    """Where so many ``pieces`` of one length go, from the one of ``first_rank`` on.
+
+    They are dealt in turn over ``windows`` adjacent windows, beginning at ``position``, which is
+    counted through all windows. Only in a run that ``wraps`` can a piece cross a window's end.
+    """
+
+    length: int
+    first_rank: int
+    pieces: int
+    windows: int
+    position: int
+    wraps: bool
+
+
+def plan_runs(histogram: Mapping[int, int], capacity: int, max_slack: float) -> list[Run]:
+    """A place for every piece, by the patterns of ``plan_windows``.
+
+    The pieces of patterns that leave more than ``max_slack`` of a window follow the others, end to
+    end. That bounds the padding where lengths do not combine, as when most pieces have the same.
+    """
+    runs, placed, start = [], Counter(), 0
+    for pieces, windows in plan_windows(histogram, capacity):
+        if sum(length * n for length, n in pieces.items()) >= (1 - max_slack) * capacity:
+            position, start = start, start + windows * capacity
+            for length, n in pieces.items():
+                runs.append(Run(length, placed[length], n * windows, windows, position, False))
+                placed[length] += n * windows
+                position += n * length
+    for length, n in sorted((Counter(histogram) - placed).items(), reverse=True):
+        runs.append(Run(length, placed[length], n, 1, start, True))
+        start += n * length
+    return runs
+
+
 def plan_windows(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
     """Patterns that use up exactly the pieces of ``histogram``, a count for each length.
 

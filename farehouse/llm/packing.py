@@ -8,28 +8,30 @@ the whole corpus is packed as one, and the result does not depend on its partiti
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.bin_slack import Pattern, plan_windows
+from farehouse.functions.building import constant
+from farehouse.llm.bin_slack import plan_runs
 from farehouse.llm.frames import cut_bytes, shuffle_partitions
 from farehouse.llm.token_ids import ID_TYPE, token_ids
 from farehouse.runtime import stored
 
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 2048
+PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "ids")
 
-_SLOTS = "_length long, _first long, _count long, _windows long, _sequence long, _offset long"
+_WIDTH = ID_TYPE.itemsize
+_RUNS = "length long, first_rank long, pieces long, windows long, position long, wraps boolean"
 
 
 def cut_pieces(
     docs: DataFrame, tokenizer: str | Path = TOKENIZER, capacity: int = CAPACITY, end_id: int = 1
 ) -> DataFrame:
-    """Per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (see ``token_ids``).
+    """The pieces of all documents, with ``PIECE_COLUMNS``; see ``token_ids`` for the ``ids``.
 
     A document is its ids and ``end_id``. It is cut only if it exceeds ``capacity``, into full
     windows and a rest. A null or empty text is one piece of one id. Repeated rows and rows without
@@ -37,38 +39,71 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
-    width = ID_TYPE.itemsize
     encoded = docs.select("doc_id", token_ids("text", tokenizer, end_id).alias("all_ids"))
-    sized = encoded.withColumn("doc_tokens", (F.length("all_ids") / width).cast("long"))
-    cut = F.posexplode(cut_bytes("all_ids", capacity * width)).alias("part", "ids")
+    sized = encoded.withColumn("doc_tokens", (F.length("all_ids") / _WIDTH).cast("long"))
+    cut = F.posexplode(cut_bytes("all_ids", capacity * _WIDTH)).alias("part", "ids")
     return sized.select("doc_id", "doc_tokens", cut).select(
         "doc_id",
         (F.col("part").cast("long") * capacity).alias("start"),
-        (F.length("ids") / width).cast("long").alias("length"),
+        (F.length("ids") / _WIDTH).cast("long").alias("length"),
         "doc_tokens",
         "ids",
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Every row of ``pieces``, which has a ``length``, with its ``sequence_id`` and ``offset``.
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    *,
+    max_slack: float = 0.01,
+    summary: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """The pieces of ``cut_pieces``, each with its ``sequence_id`` and its ``offset`` there.
+
+    Sequences are numbered from 0 and filled from offset 0 without gaps. At most one has more than
+    the share ``max_slack`` empty: pieces that no combination fits that well are laid end to end,
+    and cut in two where a sequence ends. With a ``max_slack`` of 1 no piece is cut again.
 
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Columns that already have
-    those two names are replaced. No pieces give no rows.
+    A ``summary``, such as a checksum, takes the place of the ``ids`` in the result, and spares the
+    shuffle all ids that cannot be cut. Other columns are ignored, and no pieces give no rows.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
+    pieces = stored(pieces.select(*PIECE_COLUMNS, F.xxhash64(*PIECE_COLUMNS).alias("hash")))
     lengths = pieces.groupBy(F.coalesce("length", F.lit(0))).count()
     # One length more than can be valid is enough for the plan to refuse them.
-    patterns = plan_windows(dict(lengths.take(capacity + 1)), capacity)
-    slots = pieces.sparkSession.createDataFrame(list(_slots(patterns)), _SLOTS)
-
-    place = F.col("rank") - F.col("_first")
-    fits = (F.col("length") == F.col("_length")) & place.between(0, F.col("_count") - 1)
-    placed = _ranked_within_length(pieces).join(F.broadcast(slots), fits)
-    return placed.select(
-        "piece.*",
-        (F.col("_sequence") + place % F.col("_windows")).alias("sequence_id"),
-        F.expr("_offset + length * ((rank - _first) div _windows)").alias("offset"),
+    runs = plan_runs(dict(lengths.take(capacity + 1)), capacity, max_slack)
+
+    ids = F.substring("ids", F.col("skipped") * _WIDTH + 1, F.col("taken") * _WIDTH)
+    if summary:
+        wrapping = constant([run.length for run in runs if run.wraps], "array<long>")
+        needed = F.when(F.array_contains(wrapping, F.col("length")), F.col("ids"))
+        pieces = pieces.withColumns({"summary": summary(F.col("ids")), "ids": needed})
+        ids = F.when(F.col("taken") == F.col("length"), F.col("summary")).otherwise(summary(ids))
+
+    plan = F.broadcast(pieces.sparkSession.createDataFrame(runs, _RUNS))
+    placed = (
+        _ranked_within_length(pieces)
+        .join(plan, "length")
+        .withColumn("place", F.col("rank") - F.col("first_rank"))
+        .where("place >= 0 and place < pieces")
+        .withColumn(
+            "position",
+            F.expr(f"position + place % windows * {capacity} + place div windows * length"),
+        )
+    )
+    fitting = f"least(length, {capacity} - position % {capacity})"
+    halves = F.expr(f"stack(2, 0L, {fitting}, {fitting}, length - {fitting}) as (skipped, taken)")
+    return (
+        placed.select("*", halves)
+        .where("taken > 0")
+        .select(
+            "doc_id",
+            (F.col("start") + F.col("skipped")).alias("start"),
+            F.col("taken").alias("length"),
+            "doc_tokens",
+            ids.alias("ids"),
+            F.expr(f"(position + skipped) div {capacity}").alias("sequence_id"),
+            F.expr(f"(position + skipped) % {capacity}").alias("offset"),
+        )
     )
 
 
@@ -78,13 +113,12 @@ def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int
     A sequence is padded to ``capacity`` unless its length is a power of two, which a trainer can
     batch as it is. Sequences come in the order of a hash, since their numbers follow their pattern.
     """
-    width = ID_TYPE.itemsize
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padded = F.rpad(ids, capacity * width, F.lit(pad_id.to_bytes(width, "little")))
+    padded = F.rpad(ids, capacity * _WIDTH, F.lit(pad_id.to_bytes(_WIDTH, "little")))
     return sequences.select(
         "sequence_id",
         "n_tokens",
@@ -94,31 +128,16 @@ def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int
     ).sortWithinPartitions(F.xxhash64("sequence_id"))
 
 
-def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
-    """For each length of each pattern: the run of ranks that it takes, and where the run begins."""
-    used, sequence = Counter(), 0
-    for pieces, windows in patterns:
-        offset = 0
-        for length, n in pieces.items():
-            yield length, used[length], n * windows, windows, sequence, offset
-            used[length] += n * windows
-            offset += n * length
-        sequence += windows
-
-
 def _ranked_within_length(pieces: DataFrame) -> DataFrame:
-    """Each ``piece`` with its ``rank`` from 0 among those of its ``length``, in hash order.
+    """Each piece with its ``rank`` from 0 among those of its ``length``, in the order of ``hash``.
 
     The hash's leading bits split a length into ranges, which are counted first and then numbered
     side by side, so that even the full windows never meet in one task.
     """
-    content = F.xxhash64(*(f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind))
-    rows = pieces.select(F.struct("*").alias("piece"), "length", content.alias("hash")).withColumn(
-        "range", F.shiftright("hash", 64 - shuffle_partitions(pieces).bit_length())
-    )
+    leading_bits = F.shiftright("hash", 64 - shuffle_partitions(pieces).bit_length())
+    rows = pieces.withColumn("range", leading_bits)
     running = F.sum("count").over(Window.partitionBy("length").orderBy("range"))
     ranges = rows.groupBy("length", "range").count().withColumn("before", running - F.col("count"))
     position = F.row_number().over(Window.partitionBy("length", "range").orderBy("hash"))
-    return rows.join(ranges.hint("shuffle_hash"), ["length", "range"]).select(
-        "piece", "length", (F.col("before") + position - 1).alias("rank")
-    )
+    numbered = rows.join(ranges.hint("shuffle_hash"), ["length", "range"])
+    return numbered.withColumn("rank", F.col("before") + position - 1)

@@ -106,8 +106,10 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    packed = pack_pieces(pieces, summary=F.crc32).withColumnRenamed("ids", "ids_crc32")
+    return packed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

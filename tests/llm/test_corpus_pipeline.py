@@ -6,8 +6,8 @@ import corpus_pipeline
 from corpus_pipeline import STAGES
 from farehouse.llm.queries import toxicity_scores
 from tests.builders import values
-from tests.llm.corpora import documents, in_any_order, odd_documents, stored_docs
-from tests.llm.test_packing import expected_pieces, sequence_sizes
+from tests.llm.corpora import documents, odd_documents, stored_docs
+from tests.llm.test_packing import assert_all_ids_once, sequence_sizes
 from tests.llm.test_simhash import brute_force
 
 
@@ -47,7 +47,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, finished)
 
     mixed = after("mixing")
     assert {doc_id for doc_id, _ in mixed} < firsts and max(Counter(mixed).values()) > 1
-    assert in_any_order(piece[:5] for piece in pieces) == in_any_order(expected_pieces(mixed))
+    assert_all_ids_once(pieces, mixed)
     assert sequence_sizes(pieces)
 
 

@@ -7,13 +7,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from farehouse.llm.bin_slack import closest_fill, plan_windows
 from farehouse.llm.packing import TOKENIZER, assemble_sequences, cut_pieces, pack_pieces
 from farehouse.llm.queries import packed_pieces
 from farehouse.llm.token_ids import TokenEncoder
 from farehouse.llm.tokenizer_files import TokenizerFile
-from tests.builders import frame
 from tests.llm.corpora import (
     ODD_DOCS,
     documents,
@@ -32,13 +32,19 @@ def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def expected_pieces(docs) -> list[tuple]:
+def assert_all_ids_once(pieces, docs) -> None:
+    """The pieces hold, between them, each id of each document at its own position."""
     all_ids = [[*ids, 1] for ids in library_ids(TOKENIZER, [text for _, text in docs])]
-    return [
-        (doc_id, start, len(ids[start:][:2048]), len(ids), as_bytes(ids[start:][:2048]))
+    assert Counter(
+        (piece.doc_id, piece.doc_tokens, *token)
+        for piece in pieces
+        for token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
+    ) == Counter(
+        (doc_id, len(ids), *token)
         for (doc_id, _), ids in zip(docs, all_ids)
-        for start in range(0, len(ids), 2048)
-    ]
+        for token in enumerate(ids)
+    )
+    assert all(0 < 4 * piece.length == len(piece.ids) for piece in pieces)
 
 
 def sequence_sizes(pieces, capacity: int = 2048) -> list[int]:
@@ -84,32 +90,40 @@ def test_ids_are_those_of_the_library(tokenizer):
 
 
 def test_the_query_packs_every_id_once_with_little_padding(spark, medium_dir):
-    pieces = packed_pieces(spark, medium_dir).collect()
-    expected = [(*p[:3], zlib.crc32(p[4]), p[3]) for p in expected_pieces(stored_docs(medium_dir))]
-    assert in_any_order(piece[:5] for piece in pieces) == in_any_order(expected)
+    docs = stored_docs(medium_dir)
+    pieces = pack_pieces(cut_pieces(documents(spark, docs))).collect()
+    assert_all_ids_once(pieces, docs)
     sizes = sequence_sizes(pieces)
     assert len(sizes) <= math.ceil(sum(sizes) / 2048) + 1
+    assert sum(piece.start % 2048 > 0 for piece in pieces) < 0.01 * len(docs)
+    digests = [(*piece[:3], zlib.crc32(piece.ids), piece[3], *piece[5:]) for piece in pieces]
+    assert in_any_order(packed_pieces(spark, medium_dir)) == in_any_order(digests)
 
 
 def test_odd_documents_are_packed_whole(spark):
-    pieces = pack_pieces(cut_pieces(odd_documents(spark))).collect()
-    assert in_any_order(piece[:5] for piece in pieces) == in_any_order(expected_pieces(ODD_DOCS))
+    pieces = pack_pieces(with_clashes(cut_pieces(odd_documents(spark)))).collect()
+    assert_all_ids_once(pieces, ODD_DOCS)
     assert sequence_sizes(pieces)
     assert assemble_sequences(pack_pieces(cut_pieces(documents(spark, [])))).collect() == []
 
 
-def test_a_common_length_is_placed_alike_under_any_partitioning(spark):
-    lengths = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, 1 + id % 31) as length")
-    pieces = with_clashes(lengths)
+def test_a_common_length_that_fits_badly_is_cut_rather_than_padded(spark):
+    docs = [(number, "a " * (number % 31 if number % 3 == 0 else 16)) for number in range(3000)]
+    pieces = cut_pieces(documents(spark, docs), capacity=32)
+    uncut = pack_pieces(pieces, capacity=32, max_slack=1).collect()
+    assert len(uncut) == len(docs) and len(sequence_sizes(uncut, 32)) > 2000
+
     packed = pack_pieces(pieces, capacity=32).collect()
-    assert sequence_sizes(packed, 32)
-    assert in_any_order(packed) == in_any_order(pack_pieces(pieces.repartition(5), capacity=32))
+    assert_all_ids_once(packed, docs)
+    assert set(sequence_sizes(packed, 32)[:-1]) == {32} and len(packed) < 1.5 * len(docs)
+    summed_up = pack_pieces(pieces.repartition(5), capacity=32, summary=F.crc32)
+    digests = [(*piece[:4], zlib.crc32(piece.ids), *piece[5:]) for piece in packed]
+    assert in_any_order(summed_up) == in_any_order(digests)
 
 
-@pytest.mark.parametrize("length", [0, 9, None])
-def test_pieces_that_cannot_fit_are_refused(spark, length):
+def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="between 1 and 8"):
-        pack_pieces(frame(spark, length=[3, length]), capacity=8)
+        pack_pieces(cut_pieces(documents(spark, [(1, "a " * 8)])), capacity=8)
 
 
 @pytest.mark.parametrize(("last_words", "padded_to"), [(3, 4), (4, 16)])
