@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.batches import (
     Batches,
     Words,
+    bounds_of,
     from_raw_bytes,
     map_batches,
     map_texts,
@@ -36,6 +37,7 @@ from farehouse.runtime import stored
 THRESHOLD = 0.3
 
 _STEM_LENGTHS = (4, 5, 6)
+_PASSAGE_WORDS = 500
 # Added to a text's length, so that a word in a very short text does not weigh beyond measure.
 _PRIOR_WORDS = 50
 # The likelihood-ratio statistic at a significance of 1 in 100.
@@ -59,13 +61,21 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance that a text is toxic, from its words alone. Null counts as empty."""
+        """The chance that a text is toxic, from its words alone. Null counts as empty.
+
+        A long text scores as its worst passage does, so that length cannot hide abuse.
+        """
         return map_texts(text, ToxicityModel.score_texts, self, "double")
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
         """The score of each of some texts in memory."""
-        found = _Features(texts).matrix(self.features)
-        return pa.array(logistic(found.times(self.weights) + self.intercept))
+        words = _plain_words(texts)
+        passages = np.maximum(words.sizes // _PASSAGE_WORDS, 1)
+        firsts = bounds_of(passages)[:-1]
+        sizes = np.repeat(words.sizes // passages, passages)
+        sizes[firsts] += words.sizes % passages
+        logits = _Features(replace(words, sizes=sizes)).matrix(self.features).times(self.weights)
+        return pa.array(logistic(np.maximum.reduceat(logits, firsts) + self.intercept))
 
     def classify(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Every row with ``score`` and ``predicted`` (1 or 0), replacing columns of those names."""
@@ -118,12 +128,16 @@ def fit_toxicity(
     return ToxicityModel(features, weights, intercept)
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    content, bounds = raw_bytes(pc.ascii_lower(texts))
+    return Words.of(from_raw_bytes(_PUNCTUATION_AS_SPACE[content], bounds, pa.string()))
+
+
 class _Features:
-    """The lower-cased words of some texts, without punctuation, and their stems."""
+    """The words of some texts or passages in lower case, without punctuation, and their stems."""
 
-    def __init__(self, texts: pa.Array):
-        content, bounds = raw_bytes(pc.ascii_lower(texts))
-        self._words = Words.of(from_raw_bytes(_PUNCTUATION_AS_SPACE[content], bounds, pa.string()))
+    def __init__(self, words: Words):
+        self._words = words
         coded = self._words.values.dictionary_encode()
         self._codes = coded.indices.to_numpy()
         plain = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"\pP", "")
@@ -190,7 +204,7 @@ def _evidence(sample: DataFrame, toxic_share: float) -> DataFrame:
 
 def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        found = _Features(batch["text"])
+        found = _Features(_plain_words(batch["text"]))
         features = found.distinct()
         counts = found.counts(features)
         mentions = replace(counts, values=np.minimum(counts.values, _MENTIONS_PER_TEXT))
@@ -201,7 +215,7 @@ def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _examples(batches: Batches, features: pa.Array) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        entries = _Features(batch["text"]).matrix(features).to_arrow()
+        entries = _Features(_plain_words(batch["text"])).matrix(features).to_arrow()
         yield batch.select(["doc_id", "toxic"]).append_column("entries", entries)
 
 
@@ -231,6 +245,6 @@ def _swap_gaps(
                 for version in versions
             ]
             if pairs:
-                sentences, versions, weights = map(pa.array, zip(*pairs))
-                gaps = _Features(sentences).matrix(features) - _Features(versions).matrix(features)
-                yield pa.record_batch({"entries": gaps.to_arrow(), "weight": weights})
+                *sides, weights = map(pa.array, zip(*pairs))
+                said, swapped = (_Features(_plain_words(side)).matrix(features) for side in sides)
+                yield pa.record_batch({"entries": (said - swapped).to_arrow(), "weight": weights})
