@@ -47,12 +47,14 @@ class Training:
     """How the network is trained. None of these settings leaves out a document or a word.
 
     Each shard of about ``shard_tokens`` is used up in ``updates`` steps that look ``window`` tokens
-    back. ``listed_words`` is how many counts the tasks look up in memory rather than by a join.
+    back. With more shards than ``max_tasks``, a task trains on several in turn. ``listed_words`` is
+    how many counts the tasks look up in memory rather than by a join.
     """
 
     size: NetworkSize = NetworkSize()
     stages: int = 3
     shard_tokens: int = 1_000_000
+    max_tasks: int = 16_384
     updates: int = 160
     window: int = 16
     learning_rate: float = 0.03
@@ -121,13 +123,14 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     )
     encoded = map_batches(texts, _encode, "lot long, units binary", context.broadcast(lexicon))
     encoded = stored(encoded)
-    shards = max(1, math.ceil(lexicon.tokens / training.stages / training.shard_tokens))
+    shards = math.ceil(lexicon.tokens / training.stages / training.shard_tokens)
+    tasks = max(1, min(shards, training.max_tasks))
     for stage in range(training.stages):
         lots = encoded.where(F.pmod("lot", training.stages) == stage)
-        dealt = lots.repartition(shards, "lot").sortWithinPartitions("lot")
+        dealt = lots.repartition(tasks, "lot").sortWithinPartitions("lot")
         rate = training.learning_rate * (1 - stage / training.stages)
         changes = map_batches(dealt, _train, _CHANGES, context.broadcast(network), training, rate)
-        network = Network(training.size, network.weights + _mean_change(changes, shards))
+        network = Network(training.size, network.weights + _mean_change(changes, tasks))
     return LanguageModel(counts.drop("shape"), lexicon, network)
 
 
@@ -142,9 +145,9 @@ def _encode(batches: Batches, lexicon: Broadcast[Lexicon]) -> Iterator[pa.Record
 def _train(
     batches: Batches, start: Broadcast[Network], training: Training, rate: float
 ) -> Iterator[pa.RecordBatch]:
-    """How a shard changes the weights, multiplied by its number of tokens."""
+    """How a task's shards change the weights, multiplied by their number of tokens."""
     network, tokens = Network(training.size, start.value.weights.copy()), 0
-    for units in _streams(batches, 2 * training.shard_tokens):
+    for units in _shards(batches, training.shard_tokens):
         lanes = max(_FEWEST_LANES, math.ceil(len(units) / (training.updates * training.window)))
         network.train(units, lanes, training.window, rate)
         tokens += len(units)
@@ -153,20 +156,20 @@ def _train(
         yield _change_row(tokens, change.astype(np.int64) * tokens)
 
 
-def _streams(batches: Batches, enough: int) -> Iterator[np.ndarray]:
-    """A shard's units in one array, or in several if repeated rows have made it oversized."""
-    held = []
+def _shards(batches: Batches, size: int) -> Iterator[np.ndarray]:
+    """A task's units in arrays of about ``size``. A little more than that still makes only one."""
+    held = np.empty(0, UNIT_TYPE)
     for batch in batches:
-        held.append(raw_bytes(batch["units"])[0].view(UNIT_TYPE))
-        if sum(map(len, held)) >= enough:
-            yield np.concatenate(held)
-            held = []
-    if held:
-        yield np.concatenate(held)
+        held = np.concatenate([held, raw_bytes(batch["units"])[0].view(UNIT_TYPE)])
+        while len(held) >= 2 * size:
+            yield held[:size]
+            held = held[size:]
+    if len(held):
+        yield held
 
 
 def _mean_change(changes: DataFrame, tasks: int) -> np.ndarray:
-    """Average the shards' changes in a tree, so that no task receives more than a few."""
+    """Average the tasks' changes in a tree, so that no task receives more than a few."""
     while True:
         tasks = math.ceil(tasks / _COPIES_PER_TASK)
         changes = map_batches(changes.repartition(tasks), _add_changes, _CHANGES)

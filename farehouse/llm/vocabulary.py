@@ -83,7 +83,7 @@ class Lexicon:
             raise ValueError("A network has between 2 and 65,535 units.")
         is_word = F.col("word") != END_WORD
         short = counts.where(is_word & (F.octet_length("word") <= _LONGEST_LISTED_BYTES))
-        listed = short.orderBy(F.desc("count"), "word").limit(listed_words).toArrow()
+        listed = _most_frequent(short, listed_words).toArrow()
         own = listed[: units // 2 - 1]
         own_mass = own["count"].to_numpy() + SMOOTHING
         first_shape = len(own) + 1
@@ -123,6 +123,16 @@ class Lexicon:
         return Tokens(words, distinct, codes, np.append(0, self.counts)[rank], units)
 
 
+def _most_frequent(counts: DataFrame, words: int) -> DataFrame:
+    """A histogram finds the least count needed first, or each partition would send ``words``."""
+    bands = counts.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"))
+    least = found = 0
+    for _, lowest, size in sorted(bands.collect(), reverse=True):
+        if found < words:
+            least, found = lowest, found + size
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(words)
+
+
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = [pa.table({"values": [END_WORD], "counts": [len(batch)]})]

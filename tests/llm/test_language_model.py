@@ -95,7 +95,7 @@ def test_the_model_learns_word_order_whatever_the_partitioning(spark):
     rng = random.Random(3)
     phrases = ["red fox runs", "blue owl sleeps", "old cat eats"]
     docs = documents(spark, [(n, " ".join(rng.choices(phrases, k=20))) for n in range(400)])
-    training = Training(stages=2, shard_tokens=5000)
+    training = Training(stages=2, shard_tokens=2000, max_tasks=2)
     model = fit_language_model(docs, training)
     probes = documents(spark, [(1, "red fox runs " * 9), (2, "runs fox red " * 9)])
     fluent, jumbled = model.score(probes).orderBy("doc_id").collect()
