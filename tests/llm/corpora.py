@@ -24,9 +24,9 @@ CLASHING = (
 )
 # Strings at which tokenizers and splitters tend to disagree.
 TRICKY = [
-    *"aAzZ09 \t\n\r\v\f.,!'<|>", " ", " ", "  ", "'s", "'LL", "the", " the", "ing", "\x00", "\x1c",
-    "\x85", "\xa0", " ", "᠎", " ", " ", "　", "﻿", "é", "É", "́",
-    "̸", "ß", "İ", "Σ", "漢", "ẞ", "🚕", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>",
+    *"aAzZ09   \t\n\r\v\f.,!'<|>éÉßİΣẞ漢🚕",
+    *"\x00\x1c\x85\xa0\u0301\u0338\u1680\u180e\u2003\u2028\u3000\ufeff",
+    *("  ", "'s", "'LL", "the", " the", "ing", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 

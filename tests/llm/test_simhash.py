@@ -59,7 +59,8 @@ def brute_force(docs) -> list[tuple]:
 
 
 def test_the_query_agrees_with_comparing_all_pairs(spark, medium_dir):
-    expected = [(n, f"{bits:016x}", *rest) for n, bits, *rest in brute_force(stored_docs(medium_dir))]
+    rows = brute_force(stored_docs(medium_dir))
+    expected = [(doc_id, f"{bits:016x}", *rest) for doc_id, bits, *rest in rows]
     assert in_any_order(simhash_components(spark, medium_dir)) == in_any_order(expected)
 
 
