@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from farehouse.functions.building import constant
 from farehouse.llm.batches import Batches, Words, bounds_of, map_batches, map_texts, raw_bytes
 from farehouse.llm.components import as_stars, component_roots
-from farehouse.llm.frames import keep_documents, row_key, salted_join
+from farehouse.llm.frames import keep_documents, row_key, salted_join, shuffle_partitions
 from farehouse.operators.relational import keep_lowest, look_up
 from farehouse.runtime import stored
 
@@ -100,15 +100,14 @@ def fingerprint_links(
         .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
-    steps = constant(_cell_steps(segments, radius), "array<long>")
-    towards = tiles.select(
-        F.col("cell").alias("home"),
-        F.col("tile").alias("home_tile"),
-        F.col("members").alias("visitors"),
-        F.explode(steps).alias("step"),
-    ).withColumn("cell", F.col("home") + F.col("step"))
-    first_tile = F.when(F.col("step") == 0, F.col("home_tile")).otherwise(0)
-    visits = look_up(towards, cells, "cell").select(
+    # Tiles are spread out before they are copied, because the copies are what takes the room.
+    travelling = (
+        tiles.toDF("home", "home_tile", "visitors")
+        .join(_neighbours(cells, _cell_steps(segments, radius)), "home")
+        .repartition(shuffle_partitions(tiles), "home", "home_tile")
+    )
+    first_tile = F.when(F.col("cell") == F.col("home"), F.col("home_tile")).otherwise(0)
+    visits = travelling.select("*", F.inline("neighbours")).select(
         "cell", F.explode(F.sequence(first_tile, F.col("tiles") - 1)).alias("tile"), "visitors"
     )
     pairs = visits.join(tiles.hint("shuffle_hash"), ["cell", "tile"]).select("visitors", "members")
@@ -192,6 +191,14 @@ def _cell_steps(segments: int, radius: int) -> list[int]:
     return sorted({step for step, _ in steps if step >= 0})
 
 
+def _neighbours(cells: DataFrame, steps: list[int]) -> DataFrame:
+    """For each cell as ``home``, the occupied cells that ``steps`` reach, with their ``tiles``."""
+    moves = cells.select(F.col("cell").alias("home"), F.explode(constant(steps, "array<long>")))
+    reached = look_up(moves.selectExpr("home", "home + col as cell"), cells, "cell", "inner")
+    neighbours = F.collect_list(F.struct("cell", "tiles")).alias("neighbours")
+    return reached.groupBy("home").agg(neighbours)
+
+
 def _compare_tiles(batches: Batches, radius: int) -> Iterator[pa.RecordBatch]:
     def reduced(links: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch(list(as_stars(*np.hstack(links))), names=["node", "other"])

@@ -173,8 +173,8 @@ class _Features:
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic in (0, 1)")
-    verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    per_id = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    present = per_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     by_id = texts.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
