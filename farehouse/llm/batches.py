@@ -17,7 +17,9 @@ from farehouse.runtime import ship_library
 Tool = TypeVar("Tool")
 Batches = Iterable[pa.RecordBatch]
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
+# For work that goes through a long list of known words once for each slice.
+LARGE_SLICE_BYTES = 6 << 20
 MEMO_BYTES = 40 << 20
 
 
@@ -27,7 +29,11 @@ def readable_text(text: Column | str = "text") -> Column:
 
 
 def map_texts(
-    text: Column | str, work: Callable[[Tool, pa.Array], pa.Array], tool: Tool, result_type: str
+    text: Column | str,
+    work: Callable[[Tool, pa.Array], pa.Array],
+    tool: Tool,
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column of ``work(tool, texts)``, which is called on slices and gives a value per text.
 
@@ -38,7 +44,8 @@ def map_texts(
     shared = spark.sparkContext.broadcast(tool)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(shared.value, texts[part]) for part in text_slices(texts)])
+        parts = text_slices(texts, slice_bytes)
+        return pa.concat_arrays([work(shared.value, texts[part]) for part in parts])
 
     apply.__name__ = work.__name__
     return F.arrow_udf(apply, result_type)(readable_text(text))
@@ -50,9 +57,9 @@ def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, *arg
     return rows.mapInArrow(lambda batches: work(batches, *args), schema)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about ``SLICE_BYTES``, which bounds the memory of the work on them."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    """Runs of whole texts of about ``slice_bytes``, which bounds the memory of the work on them."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
     bounds = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     for start, end in zip(bounds, bounds[1:]):
         yield slice(start, end)
@@ -60,9 +67,9 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
-def sliced(batches: Batches) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, cut by the size of their column ``text``."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], slice_bytes))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

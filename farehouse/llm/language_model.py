@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import (
+    LARGE_SLICE_BYTES,
     Batches,
     bounds_of,
     from_raw_bytes,
@@ -135,7 +136,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
 
 def _encode(batches: Batches, lexicon: Broadcast[Lexicon]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, LARGE_SLICE_BYTES):
         tokens = lexicon.value.tokenize(batch["text"])
         bounds = bounds_of(tokens.sizes) * UNIT_TYPE.itemsize
         units = from_raw_bytes(tokens.units, bounds, pa.binary())
@@ -204,7 +205,7 @@ def _score_texts(
     lexicon, network = model.value
     for batch in batches:
         counted, units = [], []
-        for some in sliced([batch]):
+        for some in sliced([batch], LARGE_SLICE_BYTES):
             tokens = lexicon.tokenize(some["text"])
             counted.append(_counted(lexicon, tokens).add_column(0, "doc_id", some["doc_id"]))
             units.append(tokens.units)

@@ -39,7 +39,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
-    encoded = docs.select("doc_id", token_ids("text", tokenizer, end_id).alias("all_ids"))
+    encoded = token_ids(docs, tokenizer, end_id)
     sized = encoded.withColumn("doc_tokens", (F.length("all_ids") / _WIDTH).cast("long"))
     cut = F.posexplode(cut_bytes("all_ids", capacity * _WIDTH)).alias("part", "ids")
     return sized.select("doc_id", "doc_tokens", cut).select(

@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import WordMemo, bounds_of, from_raw_bytes, map_texts, raw_bytes
+from farehouse.llm.batches import (
+    LARGE_SLICE_BYTES,
+    WordMemo,
+    bounds_of,
+    from_raw_bytes,
+    map_texts,
+    raw_bytes,
+)
 from farehouse.llm.frames import text_bytes
 from farehouse.llm.tokenizer_files import TokenizerFile
 
@@ -31,7 +38,7 @@ def token_count(text: Column | str, tokenizer: str | Path = TOKENIZER) -> Column
     The string of a special token inside a text is one token, as it is in the library.
     """
     counter = TokenCounter(TokenizerFile.read(tokenizer))
-    return map_texts(text, TokenCounter.count_tokens, counter, "long")
+    return map_texts(text, TokenCounter.count_tokens, counter, "long", LARGE_SLICE_BYTES)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str | Path = TOKENIZER, limit: int = 512) -> DataFrame:

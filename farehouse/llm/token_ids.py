@@ -3,15 +3,29 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-
-from farehouse.llm.batches import WordMemo, Words, bounds_of, from_raw_bytes, map_texts, raw_bytes
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.llm.batches import (
+    LARGE_SLICE_BYTES,
+    Batches,
+    WordMemo,
+    Words,
+    bounds_of,
+    from_raw_bytes,
+    map_batches,
+    raw_bytes,
+    readable_text,
+    sliced,
+)
 from farehouse.llm.tokenizer_files import TokenizerFile
 
 ID_TYPE = np.dtype("<u4")
@@ -36,10 +50,12 @@ _SPACE_DROPPING_SPLITTERS = [
 ]
 
 
-def token_ids(text: Column | str, tokenizer: str | Path, end_id: int) -> Column:
-    """A text's ids, with no special tokens added, and then ``end_id``. Null counts as empty."""
+def token_ids(docs: DataFrame, tokenizer: str | Path, end_id: int) -> DataFrame:
+    """Each ``doc_id`` with ``all_ids``: those of its text, with none added, and then ``end_id``."""
     encoder = TokenEncoder(TokenizerFile.read(tokenizer), end_id)
-    return map_texts(text, TokenEncoder.encode_texts, encoder, "binary")
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
+    return map_batches(texts, _encode, "doc_id long, all_ids binary", shared)
 
 
 class TokenEncoder:
@@ -79,6 +95,13 @@ class TokenEncoder:
         return from_raw_bytes(np.array(ids, ID_TYPE), bounds, pa.binary())
 
 
+def _encode(batches: Batches, encoder: Broadcast[TokenEncoder]) -> Iterator[pa.RecordBatch]:
+    """Ids take more room than their texts, so each slice's are handed on at once."""
+    for batch in sliced(batches, LARGE_SLICE_BYTES):
+        ids = encoder.value.encode_texts(batch["text"])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "all_ids": ids})
+
+
 def _encodes_words_alone(settings: dict) -> bool:
     """Whether a text's ids are known to be those of its words, one after the other."""
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import (
+    LARGE_SLICE_BYTES,
     Batches,
     Words,
     bounds_of,
@@ -136,7 +137,7 @@ def _most_frequent(counts: DataFrame, words: int) -> DataFrame:
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = [pa.table({"values": [END_WORD], "counts": [len(batch)]})]
-        for some in sliced([batch]):
+        for some in sliced([batch], LARGE_SLICE_BYTES):
             counted = Words.of(pc.ascii_lower(some["text"])).values.value_counts()
             parts.append(pa.Table.from_struct_array(counted))
         grouped = pa.concat_tables(parts).group_by("values", use_threads=False)

@@ -13,10 +13,9 @@ def test_words_lie_between_ascii_white_space():
     assert words.values.to_pylist() == [word for text in texts for word in words_of(text)]
 
 
-def test_slices_cover_all_texts_and_never_cut_one(monkeypatch):
-    monkeypatch.setattr(batches, "SLICE_BYTES", 10)
+def test_slices_cover_all_texts_and_never_cut_one():
     texts = ["", "abcd", "efgh", "x" * 50, "", "ij", "klmnopqrs"]
-    parts = [texts[part] for part in batches.text_slices(pa.array(texts))]
+    parts = [texts[part] for part in batches.text_slices(pa.array(texts), 10)]
     assert sum(parts, []) == texts and len(parts) > 2
 
 
