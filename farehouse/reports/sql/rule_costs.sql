@@ -1,15 +1,15 @@
 -- The rows that break each rule, and the trips that the fact would gain without it.
 -- needs: judged_trips
 with trips as (
-    select total_amount, list(reasons) as verdicts
+    select total_amount, list(reasons) as findings
     from judged_trips
     group by
         vendor_id, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id,
         fare_amount, total_amount, trip_distance
 ), lost as (
-    select total_amount, unnest(list_distinct(verdicts)) as reasons
+    select total_amount, unnest(list_distinct(findings)) as reasons
     from trips
-    where not list_contains(verdicts, '')
+    where not list_contains(findings, '')
 )
 select
     rule,

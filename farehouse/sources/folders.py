@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.errors import FolderMissing
 
-_PART_FILE = re.compile(r"part-\d+-[0-9a-f-]{36}.c\d+(\.\w+)?\.parquet")
+# Spark puts one id of this form into the names of all files that a job writes.
+_JOB_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 class Folder:
@@ -106,12 +107,15 @@ class OutputFolder(Folder):
         self.name = f"{prefix}{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
         self._parts: dict[str, str] = {}
+        self._job_ids: set[str] = set()
 
     def write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         """Write Parquet, and name the folders that hold it, relative to the parent."""
         rows.write.parquet(self.path, partitionBy=partition_by)
         children = self.names() if partition_by else [""]
         self._parts = {f"{self.name}/{child}".rstrip("/"): child for child in children}
+        if children:
+            self._job_ids = set(_JOB_ID.findall(" ".join((self / children[0]).names())))
         return list(self._parts)
 
     def discard(self, unwanted: Collection[str]) -> list[str]:
@@ -130,7 +134,10 @@ class OutputFolder(Folder):
     def _clear(self, folder: Folder) -> None:
         if not self._files.exists(folder._location):
             return
-        for name in (*filter(_PART_FILE.fullmatch, folder.names()), "_SUCCESS"):
+        own = [name for name in folder.names() if self._job_ids.intersection(_JOB_ID.findall(name))]
+        if folder.path == self.path:
+            own.append("_SUCCESS")
+        for name in own:
             self._files.delete(folder._entry(name), False)
         if not len(self._files.listStatus(folder._location)):
             self._files.delete(folder._location, False)

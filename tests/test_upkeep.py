@@ -2,6 +2,7 @@
 
 import os
 import time
+import uuid
 from datetime import timedelta
 from pathlib import Path
 
@@ -75,7 +76,8 @@ def test_replaced_data_stays_readable_for_the_grace_period(table):
 
 def test_reclaiming_spares_current_data_running_writes_and_foreign_files(spark, table):
     (replaced,) = Path(table.path, "data").iterdir()
-    foreign = [replaced / "month=2024-01" / "notes.txt", replaced.parent / "notes.txt"]
+    lookalike = f"part-00000-{uuid.uuid4()}.c000.snappy.parquet"
+    foreign = [replaced / "month=2024-01" / lookalike, replaced.parent / "notes.txt"]
     for file in foreign:
         file.write_text("put here by someone else")
     table.replace(month_in_files(spark, "2024-04", 1))
@@ -87,6 +89,14 @@ def test_reclaiming_spares_current_data_running_writes_and_foreign_files(spark,
     assert foreign[1].exists() and table.read().count() == 48_000
 
 
+def test_a_replaced_table_without_partitions_leaves_no_folder(spark, tmp_path):
+    table = Table(spark, tmp_path / "plain")
+    for size in (3, 5):
+        table.replace(spark.range(size))
+    table.reclaim(NO_GRACE)
+    assert len(list(Path(table.path, "data").iterdir())) == 1 and table.read().count() == 5
+
+
 def test_what_an_earlier_run_wrote_is_listed_but_never_deleted(spark, table):
     later_run = Table(spark, table.path, table.layout)
     later_run.drop_partitions(["2024-01"])
