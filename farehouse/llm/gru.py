@@ -109,7 +109,7 @@ class Network:
         starts = bounds_of(sizes)[order]
         active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)))
         tokens_before = bounds_of(active)
-        previous = np.roll(units, 1)
+        previous, gates_of_unit = np.roll(units, 1), self._gates(self.embedding)
         state = np.zeros((len(sizes), self.size.hidden), self.weights.dtype)
         totals, first = np.zeros(len(sizes)), 0
         while first < len(active):
@@ -120,7 +120,7 @@ class Network:
             lanes = np.arange(bounds[-1]) - bounds[step]
             positions = starts[lanes] + first + step
 
-            gates = self.embedding.take(previous[positions], axis=0) @ self.inputs + self.bias
+            gates = gates_of_unit.take(previous[positions], axis=1)
             states = np.empty((len(positions), self.size.hidden), state.dtype)
             for begin, end in zip(bounds.tolist(), bounds[1:].tolist()):
                 state = self._step(gates[:, begin:end], state[: end - begin]).after
@@ -157,8 +157,9 @@ class Network:
         """For a window of steps by lanes: the summed loss, its gradient, and the final state."""
         hidden = self.size.hidden
         embedded = self.embedding.take(previous.ravel(), axis=0)
-        gates = (embedded @ self.inputs + self.bias).reshape(3, *previous.shape, hidden)
-        continues = (previous != END)[:, :, None].astype(state.dtype)
+        gates = self._gates(embedded).reshape(3, *previous.shape, hidden)
+        continues = np.ones((*previous.shape, hidden), state.dtype)
+        continues[previous == END] = 0
         steps = []
         for time in range(len(previous)):
             steps.append(self._step(gates[:, time], state * continues[time]))
@@ -193,6 +194,9 @@ class Network:
             slope.embedding[:, column] = np.bincount(rows, values, self.size.units)
         return -float(found.log_probabilities.sum()), slope.weights, state
 
+    def _gates(self, embedded: np.ndarray) -> np.ndarray:
+        return _with_ones(embedded) @ np.concatenate([self.inputs, self.bias], axis=1)
+
     def _step(self, gates: np.ndarray, state: np.ndarray) -> _Step:
         recalled = state @ self.recurrent
         # The logistic function by way of tanh, which cannot overflow.
@@ -204,8 +208,7 @@ class Network:
     def _predict(self, states: np.ndarray, targets: np.ndarray, with_errors: bool) -> _Prediction:
         order = np.argsort(targets, kind="stable")
         classes, members = np.divmod(targets[order], self.size.class_size)
-        features = np.ones((len(order), self.size.hidden + 1), states.dtype)
-        features[:, :-1] = states.take(order, axis=0)
+        features = _with_ones(states.take(order, axis=0))
         bounds = np.searchsorted(classes, np.arange(self.size.classes + 1)).tolist()
         runs = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
@@ -219,13 +222,20 @@ class Network:
     def _output_gradient(self, found: _Prediction, slope: Network) -> np.ndarray:
         """Fill in the gradient of both softmaxes, and return that of the states."""
         slope.of_class[:] = found.class_errors @ found.features
-        by_feature = found.class_errors.T @ self.of_class
+        by_state = found.class_errors.T @ self.of_class[:, :-1]
         for index, run in found.runs:
             slope.of_unit[index] = found.unit_errors[:, run] @ found.features[run]
-            by_feature[run] += found.unit_errors[:, run].T @ self.of_unit[index]
-        by_state = np.empty_like(by_feature[:, :-1])
-        by_state[found.order] = by_feature[:, :-1]
-        return by_state
+            by_state[run] += found.unit_errors[:, run].T @ self.of_unit[index, :, :-1]
+        places = np.empty_like(found.order)
+        places[found.order] = np.arange(len(places))
+        return by_state.take(places, axis=0)
+
+
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    """A last column of ones lets a product add the bias, much faster than a sum would."""
+    widened = np.ones((len(rows), rows.shape[1] + 1), rows.dtype)
+    widened[:, :-1] = rows
+    return widened
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray, with_errors: bool) -> np.ndarray:
