@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 DIGEST_BYTES = 32
 COPIES_AT_ONCE = 10_000
 
+_HOT_HASHES, _HOT_FROM = 4096, 1000
+
 
 def text_bytes(text: Column | str = "text") -> Column:
     """A text in UTF-8; null counts as empty."""
@@ -49,6 +51,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_test(rows: DataFrame, hashed: Column) -> Column:
+    """Whether ``hashed`` has one of the few thousand values that most of ``rows`` share.
+
+    Salting only those is cheaper than ``salted_join`` where the rows are wide or very many.
+    """
+    frequent = rows.groupBy(hashed.alias("hash")).count().where(F.col("count") >= _HOT_FROM)
+    hottest = frequent.orderBy(F.desc("count"), "hash").take(_HOT_HASHES)
+    return hashed.isin([value for value, _ in hottest])
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -28,6 +28,7 @@ from farehouse.llm.batches import (
     readable_text,
     sliced,
 )
+from farehouse.llm.frames import hot_test, shuffle_partitions
 from farehouse.llm.gru import Network, NetworkSize
 from farehouse.llm.vocabulary import SMOOTHING, UNIT_TYPE, Lexicon, Tokens, count_words
 from farehouse.runtime import stored
@@ -87,7 +88,7 @@ class LanguageModel:
         partial = map_batches(texts, _score_texts, _PARTIAL_SCORES, shared)
         partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
 
-        known = partial.select("row", F.inline("rare")).join(self.counts, "word")
+        known = _with_counts(partial.select("row", F.inline("rare")), self.counts)
         over_unseen = F.log10(1 + F.col("count") / SMOOTHING)
         rare = known.groupBy("row").agg(
             F.sum("mentions").alias("rare_known"),
@@ -135,6 +136,15 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     return LanguageModel(counts.drop("shape"), lexicon, network)
 
 
+def _with_counts(mentions: DataFrame, counts: DataFrame) -> DataFrame:
+    """A word that the lexicon does not list may still be in many texts, and is then salted."""
+    tasks, is_hot = shuffle_partitions(mentions), hot_test(mentions, F.xxhash64("word"))
+    salt = F.when(is_hot, F.pmod(F.hash("row"), tasks)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    copies = counts.withColumn("salt", every_salt)
+    return mentions.withColumn("salt", salt).join(copies, ["word", "salt"])
+
+
 def _encode(batches: Batches, lexicon: Broadcast[Lexicon]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, LARGE_SLICE_BYTES):
         tokens = lexicon.value.tokenize(batch["text"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.building import constant
 from farehouse.llm.bin_slack import plan_runs
-from farehouse.llm.frames import cut_bytes, shuffle_partitions
+from farehouse.llm.frames import cut_bytes, hot_test, shuffle_partitions
 from farehouse.llm.token_ids import ID_TYPE, token_ids
 from farehouse.runtime import stored
 
@@ -67,7 +67,8 @@ def pack_pieces(
     A ``summary``, such as a checksum, takes the place of the ``ids`` in the result, and spares the
     shuffle all ids that cannot be cut. Other columns are ignored, and no pieces give no rows.
     """
-    pieces = stored(pieces.select(*PIECE_COLUMNS, F.xxhash64(*PIECE_COLUMNS).alias("hash")))
+    marks = {"hash": F.xxhash64(*PIECE_COLUMNS), "row": F.monotonically_increasing_id()}
+    pieces = stored(pieces.select(*PIECE_COLUMNS).withColumns(marks))
     lengths = pieces.groupBy(F.coalesce("length", F.lit(0))).count()
     # One length more than can be valid is enough for the plan to refuse them.
     runs = plan_runs(dict(lengths.take(capacity + 1)), capacity, max_slack)
@@ -132,12 +133,18 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     """Each piece with its ``rank`` from 0 among those of its ``length``, in the order of ``hash``.
 
     The hash's leading bits split a length into ranges, which are counted first and then numbered
-    side by side, so that even the full windows never meet in one task.
+    side by side, so that even the full windows never meet in one task. The copies of a much
+    repeated piece get ranges of their own; it does not matter which copy falls into which.
     """
-    leading_bits = F.shiftright("hash", 64 - shuffle_partitions(pieces).bit_length())
-    rows = pieces.withColumn("range", leading_bits)
-    running = F.sum("count").over(Window.partitionBy("length").orderBy("range"))
-    ranges = rows.groupBy("length", "range").count().withColumn("before", running - F.col("count"))
-    position = F.row_number().over(Window.partitionBy("length", "range").orderBy("hash"))
-    numbered = rows.join(ranges.hint("shuffle_hash"), ["length", "range"])
+    tasks, is_hot = shuffle_partitions(pieces), hot_test(pieces, F.col("hash"))
+    leading_bits = F.shiftright("hash", 64 - tasks.bit_length())
+    parts = {
+        "hot_hash": F.when(is_hot, F.col("hash")).otherwise(0),
+        "range": F.when(is_hot, F.pmod(F.xxhash64("row"), tasks)).otherwise(leading_bits),
+    }
+    rows, keys = pieces.withColumns(parts), ["length", *parts]
+    running = F.sum("count").over(Window.partitionBy("length").orderBy(*parts))
+    ranges = rows.groupBy(keys).count().withColumn("before", running - F.col("count"))
+    position = F.row_number().over(Window.partitionBy(keys).orderBy("hash"))
+    numbered = rows.join(ranges.hint("shuffle_hash"), keys)
     return numbered.withColumn("rank", F.col("before") + position - 1)

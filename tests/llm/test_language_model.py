@@ -105,7 +105,8 @@ def test_the_model_learns_word_order_whatever_the_partitioning(spark):
     assert again.network.weights == pytest.approx(model.network.weights, abs=1e-3)
 
 
-def test_odd_documents_with_most_words_counted_by_the_join(spark):
+def test_odd_documents_with_most_words_counted_by_the_join(spark, monkeypatch):
+    monkeypatch.setattr("farehouse.llm.frames._HOT_FROM", 4)
     docs = odd_documents(spark)
     training = Training(size=TINY, stages=1, listed_words=8)
     scores = fit_language_model(docs.where("doc_id >= 7"), training).score(docs)

@@ -121,6 +121,15 @@ def test_a_common_length_that_fits_badly_is_cut_rather_than_padded(spark):
     assert in_any_order(summed_up) == in_any_order(digests)
 
 
+def test_a_much_repeated_document_is_placed_alike_under_any_partitioning(spark):
+    docs = [(7, "a b c")] * 1500 + [(number, "d " * (number % 9)) for number in range(900)]
+    pieces = cut_pieces(documents(spark, docs), capacity=32)
+    packed = pack_pieces(pieces, capacity=32).collect()
+    assert_all_ids_once(packed, docs)
+    assert sequence_sizes(packed, 32)
+    assert in_any_order(packed) == in_any_order(pack_pieces(pieces.repartition(5), capacity=32))
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="between 1 and 8"):
         pack_pieces(cut_pieces(documents(spark, [(1, "a " * 8)])), capacity=8)
