@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.runtime import stored
+
 DIGEST_BYTES = 32
 COPIES_AT_ONCE = 10_000
 
@@ -74,6 +76,30 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def has_repeats(rows: DataFrame, column: str) -> bool:
+    """Whether two rows agree in ``column``, as two nulls do. No other column is read."""
+    counts = rows.groupBy(F.col(column).alias("value")).count()
+    return not counts.where("count > 1").isEmpty()
+
+
+def rehash_repeats(rows: DataFrame, hashed: str) -> DataFrame:
+    """``rows`` with values of their own for those that share one in the column ``hashed``.
+
+    One row of each group keeps the value, and the others hash it with their number. A group is
+    dealt over all tasks, counted, and then numbered side by side, so it may be of any size. It
+    always gets the same values; which of its rows gets which depends on the order they came in.
+    """
+    salt = F.pmod(F.xxhash64("_row"), shuffle_partitions(rows))
+    marked = stored(rows.withColumn("_row", F.monotonically_increasing_id()))
+    salted, keys = marked.withColumn("_salt", salt), [hashed, "_salt"]
+    running = F.sum("count").over(Window.partitionBy(hashed).orderBy("_salt"))
+    parts = salted.groupBy(keys).count().select(*keys, (running - F.col("count")).alias("_before"))
+    position = F.row_number().over(Window.partitionBy(keys).orderBy("_row"))
+    numbered = salted.join(parts, keys).withColumn("_number", F.col("_before") + position)
+    own = F.when(F.col("_number") > 1, F.xxhash64("_number", hashed)).otherwise(F.col(hashed))
+    return numbered.withColumn(hashed, own).select(*rows.columns)
+
+
 def repeat_rows(rows: DataFrame, copies: str, *, spread: bool = False) -> DataFrame:
     """Each row as often as its column ``copies`` says, numbered from 0 in a new column ``copy``.
 

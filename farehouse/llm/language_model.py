@@ -28,7 +28,7 @@ from farehouse.llm.batches import (
     readable_text,
     sliced,
 )
-from farehouse.llm.frames import hot_test, shuffle_partitions
+from farehouse.llm.frames import has_repeats, hot_test, rehash_repeats, shuffle_partitions
 from farehouse.llm.gru import Network, NetworkSize
 from farehouse.llm.vocabulary import SMOOTHING, UNIT_TYPE, Lexicon, Tokens, count_words
 from farehouse.runtime import stored
@@ -111,7 +111,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Train on all of ``docs``. The model does not depend on how they are partitioned.
 
-    Repeated rows count again. Without documents, the model finds all units equally likely.
+    Repeated rows count again, and are dealt over the shards like any others. Without documents,
+    the model finds all units equally likely.
     """
     context = docs.sparkSession.sparkContext
     counts = stored(count_words(docs))
@@ -125,6 +126,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     )
     encoded = map_batches(texts, _encode, "lot long, units binary", context.broadcast(lexicon))
     encoded = stored(encoded)
+    if has_repeats(encoded, "lot"):
+        encoded = stored(rehash_repeats(encoded, "lot"))
     shards = math.ceil(lexicon.tokens / training.stages / training.shard_tokens)
     tasks = max(1, min(shards, training.max_tasks))
     for stage in range(training.stages):

@@ -14,7 +14,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.frames import COPIES_AT_ONCE, repeat_rows, text_bytes
+from farehouse.llm.frames import (
+    COPIES_AT_ONCE,
+    has_repeats,
+    rehash_repeats,
+    repeat_rows,
+    text_bytes,
+)
 from farehouse.runtime import stored
 
 _BROADCAST_BYTES = 32 << 20
@@ -60,7 +66,8 @@ def replicate(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     """The copies in shuffled order: ``doc`` (the whole row), ``rate``, ``copy``, ``shuffle_key``.
 
     ``rates`` has one row per ``source``; documents of other sources are left out. The draw depends
-    on id and text, so documents without an id draw independently and repeated rows draw alike.
+    on id and text. Rows that repeat both are numbered and draw independently, so that even a very
+    large group of them neither sways its source's share nor sorts into one task.
     """
     tables = stored(_poisson_tables(rates))
     table_bytes = F.length(text_bytes(F.col("source").cast("string"))) + 8 * F.size("cumulative")
@@ -73,6 +80,8 @@ def replicate(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     seeded = docs.select("*", "source", F.xxhash64(F.lit(seed), "doc_id", text_bytes())).toDF(
         *numbered.values(), "origin", "draw"
     )
+    if has_repeats(docs, "doc_id"):
+        seeded = rehash_repeats(seeded, "draw")
     uniform = F.shiftrightunsigned("draw", 64 - _UNIFORM_BITS) / float(1 << _UNIFORM_BITS)
     drawn = seeded.join(tables, F.col("origin").eqNullSafe(F.col("source"))).withColumn(
         "copies", F.col("fewest") + F.size(F.filter("cumulative", lambda p: p <= uniform))

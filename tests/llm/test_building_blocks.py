@@ -53,3 +53,17 @@ def test_rows_are_repeated_in_bounded_runs(spark, monkeypatch):
     repeated = frames.repeat_rows(frame(spark, n=[0, 1, 3, 7, None]), "n", spread=True)
     expected = [(n, copy) for n in (1, 3, 7) for copy in range(n)]
     assert sorted(values(repeated, "n", "copy")) == expected
+
+
+def test_nulls_count_as_repeats(spark):
+    rows = frame(spark, count=[1, 2, None], value=[None, 2, None])
+    assert not frames.has_repeats(rows, "count") and frames.has_repeats(rows, "value")
+
+
+def test_rows_that_share_a_hash_get_their_own_in_any_partitioning(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) as lot", "id as count")
+    rehashed = values(frames.rehash_repeats(rows, "lot"), "lot", "count")
+    lots = {lot for lot, _ in rehashed}
+    assert len(lots) == 900 and lots >= set(values(rows, "lot"))
+    assert sorted(number for _, number in rehashed) == list(range(900))
+    assert set(values(frames.rehash_repeats(rows.repartition(5), "lot"), "lot")) == lots

@@ -5,8 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from farehouse.llm import gru
+from farehouse.llm import gru, language_model
+from farehouse.llm.batches import map_batches
 from farehouse.llm.gru import END, Network, NetworkSize
 from farehouse.llm.language_model import Training, fit_language_model
 from farehouse.llm.queries import language_model_scores
@@ -105,6 +107,20 @@ def test_the_model_learns_word_order_whatever_the_partitioning(spark):
     assert again.network.weights == pytest.approx(model.network.weights, abs=1e-3)
 
 
+def test_the_copies_of_one_row_are_dealt_over_all_training_tasks(spark, monkeypatch):
+    task_rows = []
+
+    def counting(rows, work, *arguments):
+        if work is language_model._train:
+            task_rows.extend(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return map_batches(rows, work, *arguments)
+
+    monkeypatch.setattr(language_model, "map_batches", counting)
+    docs = documents(spark, [(None, "always the same")] * 400)
+    fit_language_model(docs, Training(size=TINY, stages=1, shard_tokens=400))
+    assert sum(task_rows) == 400 and task_rows == pytest.approx([100] * 4, rel=0.3)
+
+
 def test_odd_documents_with_most_words_counted_by_the_join(spark, monkeypatch):
     monkeypatch.setattr("farehouse.llm.frames._HOT_FROM", 4)
     docs = odd_documents(spark)

@@ -60,6 +60,15 @@ def test_the_order_is_shuffled_and_depends_only_on_the_seed(spark):
     assert sum(a == b for a, b in zip(order, order[1:])) < 10
 
 
+def test_a_third_of_the_rows_may_be_one_row(spark):
+    docs = documents(spark, [(None, "same")] * 2000 + [(number, "text") for number in range(4000)])
+    rates = frame(spark, source=["web", "books", None], rate=[1.5] * 3)
+    copies = values(replicate(docs, rates), "doc.text", "shuffle_key")
+    assert len({key for _, key in copies}) == len(copies)
+    for half in (copies[: len(copies) // 2], copies[len(copies) // 2 :]):
+        assert sum(text == "same" for text, _ in half) == pytest.approx(1500, rel=0.1)
+
+
 def test_odd_documents_keep_their_columns(spark):
     docs = odd_documents(spark)
     mixed = mix_sources(docs, frame(spark, source=["web", "books", None], rate=[20.0] * 3))
