@@ -8,14 +8,15 @@ with the rare words of the texts that are scored. Only things of fixed size are
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import (
@@ -32,7 +33,9 @@ from farehouse.llm.frames import has_repeats, hot_test, rehash_repeats, shuffle_
 from farehouse.llm.gru import Network, NetworkSize
 from farehouse.llm.vocabulary import SMOOTHING, UNIT_TYPE, Lexicon, Tokens, count_words
 from farehouse.runtime import stored
+from farehouse.sources.folders import Folder
 
+_COUNTS_FOLDER, _MODEL_FILE = "word_counts", "language_model.json"
 _FEWEST_LANES = 8
 _COPIES_PER_TASK = 32
 # Changes are summed as integers, so that their order cannot alter the model.
@@ -107,6 +110,32 @@ class LanguageModel:
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into the folder ``path``, which must not hold one yet.
+
+        Until then its counts lie in scratch space, and end with the application. They are written
+        first, as Parquet, so a model that can be loaded is whole.
+        """
+        folder = Folder(spark, path)
+        self.counts.write.parquet((folder / _COUNTS_FOLDER).path)
+        fields = {
+            "lexicon": self.lexicon.to_plain(),
+            "size": asdict(self.network.size),
+            "weights": self.network.weights.tolist(),
+        }
+        folder.create_text(_MODEL_FILE, json.dumps(fields))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that ``save`` wrote. It gives the same scores, without its training corpus."""
+        folder = Folder(spark, path).required()
+        fields = json.loads(folder.read_text(_MODEL_FILE))
+        return cls(
+            spark.read.parquet((folder / _COUNTS_FOLDER).path),
+            Lexicon.from_plain(fields["lexicon"]),
+            Network(NetworkSize(**fields["size"]), np.array(fields["weights"], np.float32)),
+        )
+
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Train on all of ``docs``. The model does not depend on how they are partitioned.

@@ -9,6 +9,7 @@ in one place, on a bounded sample.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import (
@@ -33,9 +34,11 @@ from farehouse.llm.batches import (
 from farehouse.llm.identity_terms import IDENTITY_TERMS, counterfactuals
 from farehouse.llm.paired_logistic import SparseRows, fit_paired_logistic, logistic
 from farehouse.runtime import stored
+from farehouse.sources.folders import Folder
 
 THRESHOLD = 0.3
 
+_MODEL_FILE = "toxicity.json"
 _STEM_LENGTHS = (4, 5, 6)
 _PASSAGE_WORDS = 500
 # Added to a text's length, so that a word in a very short text does not weigh beyond measure.
@@ -86,6 +89,22 @@ class ToxicityModel:
         """The rows that score below ``threshold``, with all their columns unchanged."""
         return docs.where(self.score() < threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into the folder ``path``, which must not hold one yet."""
+        fields = {
+            "features": self.features.to_pylist(),
+            "weights": self.weights.tolist(),
+            "intercept": self.intercept,
+        }
+        Folder(spark, path).create_text(_MODEL_FILE, json.dumps(fields))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that ``save`` wrote. It gives the same scores, and needs no labels."""
+        fields = json.loads(Folder(spark, path).required().read_text(_MODEL_FILE))
+        features = pa.array(fields["features"], pa.string())
+        return cls(features, np.array(fields["weights"]), fields["intercept"])
+
 
 def fit_toxicity(
     docs: DataFrame,

@@ -111,6 +111,24 @@ class Lexicon:
             distinct_tokens=sum(words for _, _, words in totals),
         )
 
+    def to_plain(self) -> dict:
+        """The fields as numbers and lists, which JSON can hold."""
+        return {
+            name: value if isinstance(value, int) else value.tolist()
+            for name, value in vars(self).items()
+        }
+
+    @classmethod
+    def from_plain(cls, fields: dict) -> Lexicon:
+        """The inverse of ``to_plain``."""
+        arrays = {
+            "words": pa.array(fields["words"], pa.string()),
+            "counts": np.array(fields["counts"], np.int64),
+            "unit_of_slot": np.array(fields["unit_of_slot"], UNIT_TYPE),
+            "unit_mass": np.array(fields["unit_mass"]),
+        }
+        return cls(**fields | arrays)
+
     def tokenize(self, texts: pa.Array) -> Tokens:
         """Split ``texts`` and look their words up. Words that are not listed get a count of 0."""
         words = Words.of(pc.ascii_lower(texts))

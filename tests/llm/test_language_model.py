@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farehouse.llm import gru, language_model
 from farehouse.llm.batches import map_batches
 from farehouse.llm.gru import END, Network, NetworkSize
-from farehouse.llm.language_model import Training, fit_language_model
+from farehouse.llm.language_model import LanguageModel, Training, fit_language_model
 from farehouse.llm.queries import language_model_scores
 from tests.builders import values
 from tests.llm.corpora import ODD_DOCS, documents, odd_documents, stored_docs, words_of
@@ -148,3 +148,13 @@ def test_nothing_to_learn_from_or_to_score(spark):
     assert_base_scores(model.score(documents(spark, docs)), base_rows(docs, []))
     perplexities = values(model.score(documents(spark, docs)), "perplexity")
     assert perplexities == pytest.approx([NetworkSize().units] * 2, rel=1e-4)
+
+
+@pytest.mark.parametrize("corpus", [[], [(1, "a b a c é a b d e f g h"), (2, None)]])
+def test_a_saved_model_scores_as_before(spark, tmp_path, corpus):
+    training = Training(size=TINY, stages=1, listed_words=3)
+    model = fit_language_model(documents(spark, corpus), training)
+    model.save(spark, str(tmp_path))
+    probe = documents(spark, [(1, "A b é h unseen")])
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert loaded.score(probe).collect() == model.score(probe).collect()
