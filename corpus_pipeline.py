@@ -19,6 +19,7 @@ from farehouse.llm.mixing import mix_sources
 from farehouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from farehouse.llm.queries import read_table, toxicity_model
 from farehouse.llm.simhash import drop_near_duplicates
+from farehouse.operators.relational import union_all
 from farehouse.runtime import get_session, scratch_folder
 from farehouse.sources.folders import Folder
 
@@ -62,10 +63,12 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
     Each stage is written as Parquet under its name and read back for the next. That happens in
     shared scratch space, or in ``work_dir``, where a run that was stopped goes on after its last
-    finished stage. A ``work_dir`` therefore belongs to one input.
+    finished stage. A ``work_dir`` therefore belongs to one input, and is refused for any other.
     """
     work = Folder(spark, work_dir or scratch_folder(spark))
     docs = read_table(spark, sf_dir, "documents")
+    if work_dir:
+        _claim(work, [docs, read_table(spark, sf_dir, "labels")])
     for name, stage in STAGES:
         folder = work / name
         if "_finished" not in folder:
@@ -76,6 +79,17 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def _claim(work: Folder, tables: list[DataFrame]) -> None:
+    """Tie ``work`` to the files of ``tables``, by a hash of their paths, sizes and times."""
+    file = F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "size", "modification_time")))
+    files = union_all(table.select(file.alias("file")) for table in tables).distinct()
+    identity = str(files.agg(F.bit_xor("file")).first()[0])
+    if "_input" not in work:
+        work.create_text("_input", identity)
+    elif work.read_text("_input") != identity:
+        raise ValueError(f"{work.path} holds the stages of other input. Choose a new work folder.")
+
+
 def main() -> None:
     """Run the pipeline and write its padded sequences."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -57,3 +59,16 @@ def test_every_stage_takes_odd_and_no_documents(spark, small_dir, name, stage):
     result = stage(spark, docs, small_dir)
     assert result.count() > 0 and (name == "packing" or result.dtypes == docs.dtypes)
     assert stage(spark, documents(spark, []), small_dir).collect() == []
+
+
+def test_a_work_folder_is_refused_once_its_input_has_changed(spark, tmp_path, monkeypatch):
+    def run() -> list[int]:
+        return values(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    for name in ("documents", "labels"):
+        pq.write_table(pa.table({"doc_id": [1]}), tmp_path / f"{name}.parquet")
+    assert run() == run() == [1]
+    pq.write_table(pa.table({"doc_id": [1, 2, 3]}), tmp_path / "documents.parquet")
+    with pytest.raises(ValueError, match="other input"):
+        run()
