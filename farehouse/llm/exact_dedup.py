@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.frames import (
     cut_bytes,
-    keep_documents,
+    drop_documents,
     key_digest,
     repeat_rows,
     row_key,
@@ -56,7 +56,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents that ``exact_duplicates`` keeps, with all their columns unchanged."""
     groups = _groups(docs, block_bytes)
-    return keep_documents(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))))
+    return drop_documents(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))))
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.runtime import stored
 
+BROADCAST_BYTES = 32 << 20
 DIGEST_BYTES = 32
 COPIES_AT_ONCE = 10_000
 
@@ -35,11 +36,20 @@ def key_digest(key: str = "key") -> Column:
     return F.substring(key, 1, DIGEST_BYTES)
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is in ``keys.key``, with all their columns, each once."""
+def drop_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not in ``keys.key``, with all their columns, each once.
+
+    Up to ``BROADCAST_BYTES`` of keys are sent to the texts, which then stay where they are. More
+    keys meet them in a shuffled hash join. Texts are sorted only if ids repeat, so that the copies
+    of a row collapse before any shuffle.
+    """
+    unwanted = stored(keys.select("key"))
+    size = unwanted.agg(F.zeroifnull(F.sum(F.length("key")))).first()[0]
+    unwanted = unwanted.hint("broadcast" if size <= BROADCAST_BYTES else "shuffle_hash")
     keyed = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
-    once = keyed.dropDuplicates(["key"])
-    return once.join(keys.select("key"), "key", "left_semi").select("doc.*")
+    if has_repeats(docs, "doc_id"):
+        keyed = keyed.dropDuplicates(["key"])
+    return keyed.join(unwanted, "key", "left_anti").select("doc.*")
 
 
 def cut_bytes(content: str, size: int) -> Column:

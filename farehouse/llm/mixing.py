@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.frames import (
+    BROADCAST_BYTES,
     COPIES_AT_ONCE,
     has_repeats,
     rehash_repeats,
@@ -23,7 +24,6 @@ from farehouse.llm.frames import (
 )
 from farehouse.runtime import stored
 
-_BROADCAST_BYTES = 32 << 20
 # Counts further from the mean than this are less likely than a double can express.
 _TAIL_DEVIATIONS, _TAIL_COUNTS = 9, 20
 _UNIFORM_BITS = 53
@@ -72,7 +72,7 @@ def replicate(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     tables = stored(_poisson_tables(rates))
     table_bytes = F.length(text_bytes(F.col("source").cast("string"))) + 8 * F.size("cumulative")
     size, most = tables.agg(F.sum(table_bytes), F.max("most")).first()
-    if (size or 0) <= _BROADCAST_BYTES:
+    if (size or 0) <= BROADCAST_BYTES:
         tables = F.broadcast(tables)
 
     # The documents' columns travel under numbers, so that none clashes with the ones added here.

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from farehouse.functions.building import constant
 from farehouse.llm.batches import Batches, Words, bounds_of, map_batches, map_texts, raw_bytes
 from farehouse.llm.components import as_stars, component_roots
-from farehouse.llm.frames import keep_documents, row_key, salted_join, shuffle_partitions
+from farehouse.llm.frames import drop_documents, row_key, salted_join, shuffle_partitions
 from farehouse.operators.relational import keep_lowest, look_up
 from farehouse.runtime import stored
 
@@ -74,7 +74,8 @@ def drop_near_duplicates(
     """Exactly one document of each component, that with the smallest id, with all its columns."""
     keyed = docs.select("doc_id", "text", row_key().alias("key"))
     members = _members(keyed, shingle_words, radius).select("root", "doc_id", "key")
-    return keep_documents(docs, keep_lowest(members, ["root"], by=["doc_id", "key"]))
+    kept = keep_lowest(members, ["root"], by=["doc_id", "key"])
+    return drop_documents(docs, members.select("key").distinct().join(kept, "key", "left_anti"))
 
 
 def fingerprint_links(

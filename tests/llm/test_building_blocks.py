@@ -1,9 +1,10 @@
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm import batches, frames
 from tests.builders import frame, values
-from tests.llm.corpora import in_any_order, tricky_texts, words_of
+from tests.llm.corpora import documents, in_any_order, plan_of, tricky_texts, words_of
 
 
 def test_words_lie_between_ascii_white_space():
@@ -67,3 +68,14 @@ def test_rows_that_share_a_hash_get_their_own_in_any_partitioning(spark):
     assert len(lots) == 900 and lots >= set(values(rows, "lot"))
     assert sorted(number for _, number in rehashed) == list(range(900))
     assert set(values(frames.rehash_repeats(rows.repartition(5), "lot"), "lot")) == lots
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_documents_are_dropped_without_sorting_their_texts(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
+    docs = documents(spark, [(1, "same"), (2, "same"), (3, None), (None, "other")])
+    keys = docs.where("doc_id in (1, 3)").select(frames.row_key().alias("key"))
+    left = frames.drop_documents(docs, keys)
+    assert join in plan_of(left) and "Sort" not in plan_of(left)
+    for rows in (left, frames.drop_documents(docs.union(docs), keys)):
+        assert in_any_order(rows.select("doc_id", "text")) == [(2, "same"), (None, "other")]
