@@ -121,7 +121,9 @@ def _name_values(rows: DataFrame) -> DataFrame:
     """
     marked = rows.join(F.broadcast(_hot_names(rows)), "value", "left")
     is_hot = F.col("hot_name").isNotNull()
-    route = F.when(is_hot, F.xxhash64("key", "position")).otherwise(F.xxhash64("value"))
+    # Repeated rows share their key, so only the partition that they were read from parts them.
+    scattered = F.xxhash64("key", "position", F.spark_partition_id())
+    route = F.when(is_hot, scattered).otherwise(F.xxhash64("value"))
     routed = marked.withColumns(
         {"bucket": F.pmod(route, _BUCKETS), "value": F.when(~is_hot, F.col("value"))}
     )

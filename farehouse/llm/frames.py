@@ -73,6 +73,14 @@ def hot_test(rows: DataFrame, hashed: Column) -> Column:
     return hashed.isin([value for value, _ in hottest])
 
 
+def with_row_numbers(rows: DataFrame) -> DataFrame:
+    """``rows`` with a unique number ``_row``, stored so that it outlasts a lost executor.
+
+    It spreads rows that nothing else tells apart, such as those without an id.
+    """
+    return stored(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -100,8 +108,7 @@ def rehash_repeats(rows: DataFrame, hashed: str) -> DataFrame:
     always gets the same values; which of its rows gets which depends on the order they came in.
     """
     salt = F.pmod(F.xxhash64("_row"), shuffle_partitions(rows))
-    marked = stored(rows.withColumn("_row", F.monotonically_increasing_id()))
-    salted, keys = marked.withColumn("_salt", salt), [hashed, "_salt"]
+    salted, keys = with_row_numbers(rows).withColumn("_salt", salt), [hashed, "_salt"]
     running = F.sum("count").over(Window.partitionBy(hashed).orderBy("_salt"))
     parts = salted.groupBy(keys).count().select(*keys, (running - F.col("count")).alias("_before"))
     position = F.row_number().over(Window.partitionBy(keys).orderBy("_row"))

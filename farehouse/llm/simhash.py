@@ -22,7 +22,13 @@ from xxhash import xxh64_intdigest
 from farehouse.functions.building import constant
 from farehouse.llm.batches import Batches, Words, bounds_of, map_batches, map_texts, raw_bytes
 from farehouse.llm.components import as_stars, component_roots
-from farehouse.llm.frames import drop_documents, row_key, salted_join, shuffle_partitions
+from farehouse.llm.frames import (
+    drop_documents,
+    row_key,
+    salted_join,
+    shuffle_partitions,
+    with_row_numbers,
+)
 from farehouse.operators.relational import keep_lowest, look_up
 from farehouse.runtime import stored
 
@@ -64,7 +70,7 @@ def near_duplicates(
     components = members.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    named = salted_join(members, components, ["root"], spread_by="doc_id")
+    named = salted_join(members, components, ["root"], spread_by="_row")
     return named.select("doc_id", "fingerprint", "component_id", "component_size")
 
 
@@ -117,9 +123,10 @@ def fingerprint_links(
 
 def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """``docs`` with a ``fingerprint`` in place of the text, and its component's ``root``."""
-    rows = stored(docs.withColumn("fingerprint", fingerprint("text", shingle_words)).drop("text"))
+    marked = docs.withColumn("fingerprint", fingerprint("text", shingle_words))
+    rows = with_row_numbers(marked.drop("text"))
     roots = component_roots(fingerprint_links(rows, radius)).toDF("fingerprint", "root")
-    linked = salted_join(rows, roots, ["fingerprint"], spread_by="doc_id", how="left")
+    linked = salted_join(rows, roots, ["fingerprint"], spread_by="_row", how="left")
     return stored(linked.withColumn("root", F.coalesce("root", "fingerprint")))
 
 

@@ -24,7 +24,14 @@ from pyspark.sql.types import StructType
 
 from farehouse.errors import FileRefused
 from farehouse.llm.batches import SLICE_BYTES, Batches, map_batches, sliced
-from farehouse.llm.frames import key_digest, row_key, salted_join, text_bytes
+from farehouse.llm.frames import (
+    has_repeats,
+    key_digest,
+    row_key,
+    salted_join,
+    text_bytes,
+    with_row_numbers,
+)
 from farehouse.llm.warc_records import (
     Archive,
     Record,
@@ -68,8 +75,12 @@ def write_warc(
         F.col("url").cast("binary"),
         text_bytes("html").alias("text"),
     )
-    planned = rows.join(_revisits(rows, revisit_from_bytes), "key", "left").drop("key")
-    members = map_batches(planned, _unterminated_members, "member binary", date)
+    revisits = _revisits(rows, revisit_from_bytes)
+    if has_repeats(pages, "page_id"):
+        planned = salted_join(with_row_numbers(rows), revisits, ["key"], "_row", how="left")
+    else:
+        planned = rows.join(revisits, "key", "left")
+    members = map_batches(planned.drop("key", "_row"), _unterminated_members, "member binary", date)
     # The text writer passes bytes through as they are, and its separator completes each member.
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path, "none", lineSep="\0")
@@ -127,11 +138,11 @@ def _revisits(rows: DataFrame, from_bytes: int) -> DataFrame:
     page do not gather in a task.
     """
     large = rows.where(F.length("text") >= from_bytes).drop("text")
-    large = stored(large).withColumn("content", key_digest())
+    large = with_row_numbers(large).withColumn("content", key_digest())
     responses = large.groupBy("content").agg(
         F.max(F.struct("page_id", "url")).alias("response"), F.count("*").alias("copies")
     )
-    repeated = salted_join(large, responses.where("copies > 1"), ["content"], spread_by="key")
+    repeated = salted_join(large, responses.where("copies > 1"), ["content"], spread_by="_row")
     revisits = repeated.where("not page_id <=> response.page_id").selectExpr(
         "key", "response.page_id as refers_to", "response.url as refers_to_url"
     )
