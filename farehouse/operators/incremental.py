@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.functions.months import validate_month
-from farehouse.operators.relational import look_up
+from farehouse.operators.relational import BROADCAST_ROWS, look_up
 from farehouse.runtime import cached
 from farehouse.sources.tables import NULL_PARTITION, Files, Notes, Table, partition_of
 
@@ -58,36 +58,49 @@ def upsert_by_key(table: Table, batch: DataFrame, key: str, notes: Notes | None
 
 
 def merge_lowest(
-    table: Table, batch: DataFrame, keys: Sequence[str], near: str, by: Sequence[str] = ()
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    near: str,
+    by: Sequence[str] = (),
+    grouped: bool = False,
 ) -> set[str]:
     """Add ``batch``, which has one row per key, keeping the lowest row of each key by ``by``.
 
-    The keys must fix a row's partition and its value of ``near``, such as its hour. Only stored
-    rows with the batch's values of both are compared. New keys are appended, and a row that does
-    not beat the stored one is dropped, so merging a batch twice changes nothing. A stored folder is
-    rewritten only if it holds a row that is beaten, or when small folders have piled up. Returns
-    the partitions that the batch has rows in.
+    The keys must fix a row's partition and its value of ``near``, such as its hour. The batch is
+    written first, without a shuffle if it is ``grouped`` already. Its keys are then compared with
+    the stored ones that have its values of both. New keys are appended, and a row that does not
+    beat the stored one is dropped, so merging a batch twice changes nothing. A folder is rewritten
+    only if it holds a row that loses, or when small folders have piled up. Returns the partitions
+    that the batch has rows in.
     """
-    base = table.latest()
+    base, added = table.latest(), table.write(batch, grouped=grouped)
     if base is None:
-        return table.publish(table.write(batch)).files.partitions
-    keys, columns = list(keys), batch.columns
-    with cached(batch):
-        reached = _distinct_values(batch, _partition(base.files))
-        stored, nearby = base.files.only(reached), batch.select(near).distinct()
-        folder = F.format_string(f"write=%s/{stored.partition_by}=%s", "write", _partition(stored))
-        rivals = look_up(table.scan(stored, with_write=True), nearby, near, "left_semi")
-        ranked = rivals.select(*keys, _ranking(by).alias("_stored"), folder.alias("_folder"))
-        better = F.isnull("_stored") | (_ranking(by) < F.col("_stored"))
-        with cached(batch.join(ranked, keys, "left").where(better)) as news:
-            beaten = _distinct_values(news, F.col("_folder"))
-            if beaten:
-                folders = (beaten - {None}) | _piled_up(table, stored)
-                rewritten = replace(stored, folders=tuple(sorted(folders)))
-                survivors = table.scan(rewritten).join(news, keys, "left_anti")
-                written = table.write(news.select(columns).union(survivors.select(columns)))
-                table.publish(written + (base.files - rewritten), base=base)
-    return reached
+        return table.publish(added).files.partitions
+    stored = base.files.only(added.partitions)
+    if not stored.folders:
+        if added.folders:
+            table.publish(added + base.files, base=base)
+        return added.partitions
+
+    with cached(_losers(table, stored, added.only(stored.partitions), keys, near, by)) as losers:
+
+        def survivors(files: Files) -> DataFrame:
+            rows = look_up(_with_folder(table, files), losers, losers.columns, "left_anti")
+            return rows.select(batch.columns)
+
+        lost = dict(losers.groupBy("_folder").count().collect())
+        piled = replace(stored, folders=tuple(_piled_up(table, stored)))
+        folders = {*lost, *piled.folders, *added.only(piled.partitions).folders}
+        rewritten = replace(stored, folders=tuple(sorted(folders)))
+        if (added - rewritten).folders or not survivors(added).isEmpty():
+            files = (added - rewritten) + (base.files - rewritten)
+            if folders:
+                in_place = not piled.folders and sum(lost.values()) <= BROADCAST_ROWS
+                files += table.write(survivors(rewritten), grouped=in_place)
+            table.publish(files, base=base)
+    table.abandon(rewritten - stored)
+    return added.partitions
 
 
 def merge_small_folders(table: Table) -> None:
@@ -114,6 +127,28 @@ def _piled_up(table: Table, files: Files) -> set[str]:
     return chosen
 
 
+def _losers(
+    table: Table, stored: Files, added: Files, keys: Sequence[str], near: str, by: Sequence[str]
+) -> DataFrame:
+    """Each key that is both stored and added, with the ``_folder`` of the row that has to go."""
+
+    def entries(files: Files, others: Files) -> DataFrame:
+        nearby = table.scan(others).select(near).distinct()
+        rows = look_up(_with_folder(table, files), nearby, near, "left_semi")
+        return rows.select(*keys, _ranking(by).alias("_rank"), "_folder")
+
+    # Spark would judge these rows by their compressed files, and broadcast twenty times as much.
+    news = entries(added, stored).hint("merge").alias("new")
+    pairs = news.join(entries(stored, added).alias("old"), list(keys))
+    loser = F.expr("if(new._rank < old._rank, old._folder, new._folder)")
+    return pairs.select(*keys, loser.alias("_folder"))
+
+
+def _with_folder(table: Table, files: Files) -> DataFrame:
+    folder = F.concat(F.lit("write="), "write", F.lit(f"/{files.partition_by}="), _partition(files))
+    return table.scan(files, with_write=True).withColumn("_folder", folder)
+
+
 def _ranking(by: Sequence[str]) -> Column:
     """Orders rows by the columns ``by``, nulls last."""
     return F.struct(F.lit(0), *(part for name in by for part in (F.isnull(name), F.col(name))))
@@ -121,7 +156,3 @@ def _ranking(by: Sequence[str]) -> Column:
 
 def _partition(files: Files) -> Column:
     return F.ifnull(F.col(files.partition_by).cast("string"), F.lit(NULL_PARTITION))
-
-
-def _distinct_values(rows: DataFrame, value: Column) -> set[str | None]:
-    return {row[0] for row in rows.select(value).distinct().collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.operators.facts import COPY_ORDER, fact_trips
+from farehouse.operators.facts import COPY_ORDER, fact_by_time, fact_trips
 from farehouse.operators.incremental import merge_lowest, upsert_by_key
 from farehouse.operators.marts import data_quality, hourly_borough_demand
 from farehouse.operators.relational import look_up
@@ -27,8 +27,8 @@ def follow_fact(raw_trips: DataFrame, warehouse: Warehouse, run: StreamRun) -> S
     fact = warehouse.table("fact_trips")
 
     def apply(batch: DataFrame, _: int) -> None:
-        trips = fact_trips(stage_trips(batch, warehouse.rules))
-        merge_lowest(fact, trips, keys=["trip_id"], near="pickup_hour", by=COPY_ORDER)
+        trips = fact_by_time(stage_trips(batch, warehouse.rules))
+        merge_lowest(fact, trips, ["trip_id"], near="pickup_hour", by=COPY_ORDER, grouped=True)
 
     return run.start(raw_trips, apply)
 
