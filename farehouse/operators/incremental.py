@@ -37,14 +37,17 @@ def sync_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([values[new.name].cast(new.dataType).alias(new.name) for new in schema])
 
 
-def upsert_by_key(table: Table, batch: DataFrame, key: str, notes: Notes | None = None) -> None:
+def upsert_by_key(
+    table: Table, batch: DataFrame, key: str, notes: Notes | None = None, grouped: bool = False
+) -> None:
     """Add the rows of ``batch``, replacing stored rows with the same ``key``. All others stay.
 
     The key must fix a row's partition, as a trip's key fixes its day and month. The batch is
     written first and its keys are read back, so it is computed once; the result is published in
-    one step. If the batch's columns differ from the stored ones, every partition follows it.
+    one step. If the batch's columns differ from the stored ones, every partition follows it. A
+    batch that is ``grouped`` already is written without a shuffle.
     """
-    written = table.write(batch)
+    written = table.write(batch, grouped=grouped)
     base = table.latest()
     if base is None:
         table.publish(written, notes)

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from farehouse.operators.facts import fact_by_time
 from farehouse.operators.incremental import incremental_slice, latest_month, upsert_by_key
 from farehouse.plans.models import DIMENSIONS, FACT_MARTS, FACT_TOTALS, MARTS_LAYER, STAGING
 from farehouse.plans.warehouse import OPTIONAL_TABLES, Warehouse
@@ -41,12 +42,13 @@ def update_fact(warehouse: Warehouse, full_refresh: bool = False) -> None:
     warehouse.confirm_settings()
     table = warehouse.table("fact_trips")
     since = None if full_refresh else latest_month(table)
-    fact, notes, changed = warehouse.derive_news("fact_trips", "yellow_trips", since is None)
+    _, notes, changed, inputs = warehouse.derive_news("fact_trips", "yellow_trips", since is None)
+    staged = incremental_slice(inputs["stg_yellow_trips"], since)
     if since is None:
-        table.replace(fact, notes)
+        table.replace(fact_by_time(staged), notes, grouped=True)
         log.info("fact_trips rebuilt in full")
     elif changed is None or any(month >= since for month in changed):
-        upsert_by_key(table, incremental_slice(fact, since), "trip_id", notes)
+        upsert_by_key(table, fact_by_time(staged), "trip_id", notes, grouped=True)
         log.info("fact_trips updated from %s on", since)
     else:
         log.info("fact_trips left as it is: no raw month from %s on has changed", since)
@@ -82,5 +84,5 @@ def _update_models(warehouse: Warehouse, full_refresh: bool) -> None:
 
 
 def _update_by_month(warehouse: Warehouse, name: str, source: str, in_full: bool = False) -> None:
-    rows, notes, _ = warehouse.up_to_date(name, source, in_full)
+    rows, notes, *_ = warehouse.up_to_date(name, source, in_full)
     warehouse.table(name).replace(rows, notes)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from farehouse.functions.building import constant
 from farehouse.functions.numbers import exact_mean, exact_sum, percent, round_half_away
 from farehouse.operators.dimensions import DEFAULT_CALENDAR, Calendar
-from farehouse.operators.relational import all_of
 from farehouse.operators.staging import DEFAULT_RULES
+from farehouse.runtime import cached
 
 
 def month_inventory(raw: DataFrame) -> DataFrame:
@@ -137,16 +139,55 @@ def layer_reconciliation(
 def fact_drift(kept: DataFrame, due: DataFrame) -> DataFrame:
     """Per month, how the incrementally ``kept`` fact differs from the one that is ``due``.
 
-    Late, corrected and emptied months show up here, and are put right by a full refresh.
+    Late, corrected and emptied months show up here, and are put right by a full refresh. Every
+    trip of both is read at once, and compared by a 64-bit checksum of all its columns. Checksums
+    are first summed per month where the rows lie. Trips are then paired by key only in the months
+    that both facts have, with different sums.
     """
-    key = ["trip_id", "source_month"]
-    pairs = kept.alias("kept").join(due.alias("due"), key, "full")
-    is_kept, is_due = F.col("kept.trip_id").isNotNull(), F.col("due.trip_id").isNotNull()
-    same = all_of(F.expr(f"kept.{name} <=> due.{name}") for name in due.columns)
+    common = kept.select(due.columns).unionByName(due).schema
+    kept, due = _checksums(kept, common), _checksums(due, common)
+    with cached(due):
+        kept_sums, due_sums = _month_sums(kept), _month_sums(due)
+        months, differing = [], []
+        for month, sums in (kept_sums | due_sums).items():
+            if month not in due_sums:
+                months.append({"source_month": month, "stale_trips": sums.trips})
+            elif month not in kept_sums:
+                months.append({"source_month": month, "missing_trips": sums.trips})
+            elif kept_sums[month] == due_sums[month]:
+                months.append({"source_month": month, "equal_trips": sums.trips})
+            else:
+                differing.append(month)
+        differs = F.col("source_month").isin(differing)
+        paired = _paired_drift(kept.where(differs), due.where(differs))
+        months += [row.asDict() for row in paired.collect()]
+    counts = F.inline(constant(months, f"array<{paired.schema.simpleString()}>"))
+    drifted = F.expr("changed_trips + stale_trips + missing_trips > 0")
+    return due.sparkSession.range(1).select(counts).fillna(0).withColumn("needs_refresh", drifted)
+
+
+def _checksums(fact: DataFrame, schema: StructType) -> DataFrame:
+    """Each trip's month, its key in two 64-bit halves, and the checksum of its columns."""
+    values = [F.col(field.name).cast(field.dataType) for field in schema]
+    halves = (F.xxhash64(F.lit(half), "trip_id").alias(f"key_{half}") for half in (1, 2))
+    # The hash skips nulls, so it is also told where they are.
+    checksum = F.xxhash64(*values, *map(F.isnull, values))
+    return fact.select("source_month", *halves, checksum.alias("checksum"))
+
+
+def _month_sums(trips: DataFrame) -> dict[str, Row]:
+    """Each month's number of trips, and their checksums summed in halves so as not to overflow."""
+    halves = (F.shiftright(F.shiftleft("checksum", bits), 32) for bits in (0, 32))
+    months = trips.groupBy("source_month").agg(F.count("*").alias("trips"), *map(F.sum, halves))
+    return {sums.source_month: sums for sums in months.collect()}
+
+
+def _paired_drift(kept: DataFrame, due: DataFrame) -> DataFrame:
+    pairs = kept.alias("kept").join(due.alias("due"), ["key_1", "key_2", "source_month"], "full")
+    was, should_be = F.col("kept.checksum"), F.col("due.checksum")
     return pairs.groupBy("source_month").agg(
-        F.count_if(same).alias("equal_trips"),
-        F.count_if(is_kept & is_due & ~same).alias("changed_trips"),
-        F.count_if(~is_due).alias("stale_trips"),
-        F.count_if(~is_kept).alias("missing_trips"),
-        F.bool_or(~same).alias("needs_refresh"),
+        F.count_if(was == should_be).alias("equal_trips"),
+        F.count_if(was != should_be).alias("changed_trips"),
+        F.count_if(should_be.isNull()).alias("stale_trips"),
+        F.count_if(was.isNull()).alias("missing_trips"),
     )

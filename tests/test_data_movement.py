@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farehouse import Warehouse
 from farehouse.operators import facts
 from farehouse.operators.staging import stage_trips
+from farehouse.reports import quality
 from farehouse.schemas import RAW_SCHEMAS
 from farehouse.sources.folders import OutputFolder
 from farehouse.streaming.runner import StreamRun, read_stream
@@ -71,3 +72,26 @@ def test_a_much_repeated_trip_collapses_before_times_are_dealt_out(spark):
     staged = stage_trips(raw_trips(spark, JANUARY).unionByName(copies))
     assert_same(facts.fact_by_time(staged), facts.fact_trips(staged))
     assert sorted(values(facts._thinned_rows(staged), "tip_amount")) == [0.5] + [2.0] * 39
+
+
+def test_drift_pairs_trips_only_in_months_that_differ(spark, monkeypatch):
+    pair, paired = quality._paired_drift, []
+    monkeypatch.setattr(quality, "_paired_drift", lambda *both: paired.extend(both) or pair(*both))
+    kept = fact_of(spark, [trip("2023-12-05 10:00"), *JANUARY, *FEBRUARY[:4]])
+    amended = {**FEBRUARY[1], "passenger_count": None}
+    due = fact_of(spark, [*JANUARY, amended, *FEBRUARY[2:5], trip("2024-03-05 10:00")])
+    outdated = kept.withColumn("passenger_count", F.col("passenger_count").cast("double"))
+    assert sorted(map(tuple, quality.fact_drift(outdated, due).collect())) == [
+        ("2023-12", 0, 0, 1, 0, True),
+        ("2024-01", 40, 0, 0, 0, False),
+        ("2024-02", 2, 1, 1, 1, True),
+        ("2024-03", 0, 0, 0, 1, True),
+    ]
+    assert [set(values(side, "source_month")) for side in paired] == [{"2024-02"}] * 2
+
+
+def test_drift_sees_a_value_that_has_changed_places_with_a_null(spark):
+    fact, nothing = fact_of(spark, JANUARY[:1]), F.lit(None).cast("double")
+    kept = fact.withColumns({"tip_amount": F.lit(2.0), "tolls_amount": nothing})
+    due = fact.withColumns({"tip_amount": nothing, "tolls_amount": F.lit(2.0)})
+    assert values(quality.fact_drift(kept, due), "equal_trips", "changed_trips") == [(0, 1)]
