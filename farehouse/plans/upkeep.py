@@ -46,5 +46,5 @@ def _merged(table: Table, files: Files, target_bytes: int) -> Files | None:
     """
     merged = None
     while len(sizes := table.file_sizes(merged or files)) > 1 + 4 * sum(sizes) / target_bytes:
-        merged = table.write(table.scan(merged or files), math.ceil(sum(sizes) / target_bytes))
+        merged = table.rewrite(merged or files, math.ceil(sum(sizes) / target_bytes))
     return merged

@@ -2,15 +2,18 @@
 
 import re
 from datetime import datetime, timedelta
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farehouse import Warehouse
 from farehouse.operators import facts
 from farehouse.operators.staging import stage_trips
+from farehouse.plans.upkeep import compact
 from farehouse.reports import quality
 from farehouse.schemas import RAW_SCHEMAS
 from farehouse.sources.folders import OutputFolder
@@ -95,3 +98,21 @@ def test_drift_sees_a_value_that_has_changed_places_with_a_null(spark):
     kept = fact.withColumns({"tip_amount": F.lit(2.0), "tolls_amount": nothing})
     due = fact.withColumns({"tip_amount": nothing, "tolls_amount": F.lit(2.0)})
     assert values(quality.fact_drift(kept, due), "equal_trips", "changed_trips") == [(0, 1)]
+
+
+def test_compaction_streams_raw_rows_to_their_files(spark, warehouse, monkeypatch):
+    table, rows = warehouse.table("yellow_trips"), raw_trips(spark, JANUARY)
+    table.replace(rows.repartition(4))
+    parquet, calls = DataFrameWriter.parquet, []
+
+    def recording(writer, path, **options):
+        # Spark sorts all rows of a task when it is asked to partition them.
+        calls.append((options.get("partitionBy"), re.findall("Sort|Exchange", plan_of(writer._df))))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert compact(table) == ["2024-01"] and calls == [(None, [])]
+    assert_same(table.read(), rows)
+    table.drop_partitions(["2024-01"])
+    table.reclaim(timedelta(0))
+    assert list(Path(table.path, "data").iterdir()) == []
