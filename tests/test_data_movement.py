@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farehouse import Warehouse
 from farehouse.operators import facts
 from farehouse.operators.staging import stage_trips
+from farehouse.plans.build import update_fact
 from farehouse.plans.upkeep import compact
 from farehouse.reports import quality
 from farehouse.schemas import RAW_SCHEMAS
@@ -116,3 +117,14 @@ def test_compaction_streams_raw_rows_to_their_files(spark, warehouse, monkeypatc
     table.drop_partitions(["2024-01"])
     table.reclaim(timedelta(0))
     assert list(Path(table.path, "data").iterdir()) == []
+
+
+def test_a_full_refresh_shuffles_the_trips_once(spark, warehouse, writes):
+    warehouse.table("yellow_trips").replace(raw_trips(spark, JANUARY * 2 + FEBRUARY))
+    update_fact(warehouse, full_refresh=True)
+    warehouse.refresh("fact_trips")
+    updated, refreshed = writes("fact_trips")
+    assert_one_narrow_shuffle(updated)
+    assert_one_narrow_shuffle(refreshed)
+    assert updated.count("Sort [") == 1
+    assert_same(warehouse["fact_trips"], fact_of(spark, JANUARY + FEBRUARY))
