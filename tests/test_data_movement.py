@@ -128,3 +128,14 @@ def test_a_full_refresh_shuffles_the_trips_once(spark, warehouse, writes):
     assert_one_narrow_shuffle(refreshed)
     assert updated.count("Sort [") == 1
     assert_same(warehouse["fact_trips"], fact_of(spark, JANUARY + FEBRUARY))
+
+
+def test_what_is_left_after_reclaiming_holds_its_keys_compressed(spark, warehouse):
+    table = warehouse.table("fact_trips")
+    fact = fact_of(spark, [trip(vendor_id=number) for number in range(2000)])
+    for _ in range(2):
+        table.replace(fact)
+    warehouse.reclaim(timedelta(0))
+    keys = [file.row_group(0).column(0) for file in metadata_of(table.scan_storage())]
+    assert sum(column.num_values for column in keys) == 2000
+    assert sum(column.total_compressed_size for column in keys) < 2000 * 24
