@@ -53,10 +53,15 @@ def upsert_by_key(
         table.publish(written, notes)
         return
     affected = base.files.only(written.partitions) if written.fits(base.files) else base.files
-    if affected.folders:
-        old_rows = sync_columns(table.scan(affected), written.schema)
+    same_partitioning = affected.partition_by == written.partition_by
+    reached = affected.only(written.partitions) if same_partitioning else affected
+    if reached.folders:
+        old_rows = sync_columns(table.scan(reached), written.schema)
         survivors = old_rows.join(table.scan(written).select(key), key, "left_anti")
         written += table.write(survivors.select(written.schema.names))
+    if (others := affected - reached).folders:
+        # No key of the batch can lie here, so these rows only change their columns.
+        written += table.write(sync_columns(table.scan(others), written.schema), grouped=True)
     table.publish_change(written, affected.partitions, notes, base)
 
 

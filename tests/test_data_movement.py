@@ -139,3 +139,13 @@ def test_what_is_left_after_reclaiming_holds_its_keys_compressed(spark, warehous
     keys = [file.row_group(0).column(0) for file in metadata_of(table.scan_storage())]
     assert sum(column.num_values for column in keys) == 2000
     assert sum(column.total_compressed_size for column in keys) < 2000 * 24
+
+
+def test_months_outside_the_batch_change_columns_without_a_shuffle(spark, warehouse, writes):
+    warehouse.table("yellow_trips").replace(raw_trips(spark, FEBRUARY))
+    warehouse.table("fact_trips").replace(fact_of(spark, JANUARY).drop("avg_speed_mph"))
+    update_fact(warehouse)
+    assert "Exchange" not in writes("fact_trips")[-1]
+    speed = F.when(F.col("source_month") == "2024-02", F.col("avg_speed_mph"))
+    expected = fact_of(spark, JANUARY + FEBRUARY).withColumn("avg_speed_mph", speed)
+    assert_same(warehouse["fact_trips"], expected)
