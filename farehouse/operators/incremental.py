@@ -57,7 +57,8 @@ def upsert_by_key(
     reached = affected.only(written.partitions) if same_partitioning else affected
     if reached.folders:
         old_rows = sync_columns(table.scan(reached), written.schema)
-        survivors = old_rows.join(table.scan(written).select(key), key, "left_anti")
+        rivals = written.only(reached.partitions) if same_partitioning else written
+        survivors = old_rows.join(table.scan(rivals).select(key), key, "left_anti")
         written += table.write(survivors.select(written.schema.names))
     if (others := affected - reached).folders:
         # No key of the batch can lie here, so these rows only change their columns.

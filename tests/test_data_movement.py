@@ -149,3 +149,12 @@ def test_months_outside_the_batch_change_columns_without_a_shuffle(spark, wareho
     speed = F.when(F.col("source_month") == "2024-02", F.col("avg_speed_mph"))
     expected = fact_of(spark, JANUARY + FEBRUARY).withColumn("avg_speed_mph", speed)
     assert_same(warehouse["fact_trips"], expected)
+
+
+def test_an_incremental_update_shuffles_its_batch_once(spark, warehouse, writes):
+    amended = [{**row, "tip_amount": 3.0} for row in JANUARY[5:]]
+    for rows in (JANUARY, amended + FEBRUARY):
+        warehouse.table("yellow_trips").replace(raw_trips(spark, rows))
+        update_fact(warehouse)
+    assert_one_narrow_shuffle(writes("fact_trips")[1])
+    assert_same(warehouse["fact_trips"], fact_of(spark, JANUARY[:5] + amended + FEBRUARY))
