@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from farehouse import Warehouse
+from farehouse import ValidityRules, Warehouse, build
 from farehouse.operators import facts
 from farehouse.operators.staging import stage_trips
 from farehouse.plans.build import update_fact
@@ -158,3 +158,12 @@ def test_an_incremental_update_shuffles_its_batch_once(spark, warehouse, writes)
         update_fact(warehouse)
     assert_one_narrow_shuffle(writes("fact_trips")[1])
     assert_same(warehouse["fact_trips"], fact_of(spark, JANUARY[:5] + amended + FEBRUARY))
+
+
+def test_adopting_a_rule_shuffles_the_trips_once(spark, warehouse, writes):
+    warehouse.table("yellow_trips").replace(raw_trips(spark, [*JANUARY, trip(tip_amount=15.0)]))
+    update_fact(warehouse)
+    stricter = Warehouse(spark, warehouse.root, rules=ValidityRules(max_tip_ratio=1.0))
+    build(stricter, full_refresh=True)
+    assert_one_narrow_shuffle(writes("fact_trips")[1])
+    assert_same(stricter["fact_trips"], fact_of(spark, JANUARY))
