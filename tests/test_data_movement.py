@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farehouse import ValidityRules, Warehouse, build
+from farehouse.learning.outliers import suspect_trips
 from farehouse.operators import facts
 from farehouse.operators.staging import stage_trips
 from farehouse.plans.build import update_fact
@@ -167,3 +168,9 @@ def test_adopting_a_rule_shuffles_the_trips_once(spark, warehouse, writes):
     build(stricter, full_refresh=True)
     assert_one_narrow_shuffle(writes("fact_trips")[1])
     assert_same(stricter["fact_trips"], fact_of(spark, JANUARY))
+
+
+def test_the_filter_for_suspects_does_not_repeat_their_formula(spark):
+    filters = re.findall(r"- Filter (.*)", plan_of(suspect_trips(fact_of(spark, JANUARY))))
+    assert any("deviations" in condition for condition in filters)
+    assert not any("SQRT" in condition for condition in filters)
