@@ -15,32 +15,46 @@ from farehouse.operators.staging import (
     validity_conditions,
     with_zone_ids,
 )
+from farehouse.runtime import stored
 
 
 def rule_costs(raw: DataFrame, rules: ValidityRules = DEFAULT_RULES) -> DataFrame:
     """For each rule, the rows that break it, and the trips and revenue that lifting it would add.
 
     A trip is lost to a rule if one of its rows breaks only that rule and none of them is valid.
+    Few trips have such a row, so a hash of the key picks out their rows before any are grouped.
     """
     conditions = validity_conditions(rules)
-    faults = sum((~holds).cast("int") for holds in conditions.values())
-    copies = with_zone_ids(raw).groupBy(*TRIP_KEY)
-    trips = copies.agg(
-        F.min(faults).alias("fewest_faults"),
-        *(F.count_if(~holds).alias(f"breaking_{rule}") for rule, holds in conditions.items()),
-        *(F.bool_or(~holds & (faults == 1)).alias(rule) for rule, holds in conditions.items()),
+    bits = {rule: 1 << position for position, rule in enumerate(conditions)}
+    valid_bit, broken = 1 << len(bits), F.col("broken")
+    faults = sum((~holds).cast("int") * bits[rule] for rule, holds in conditions.items())
+    rows = with_zone_ids(raw).select(*TRIP_KEY, faults.alias("broken"))
+    key_hash = F.xxhash64(*TRIP_KEY)
+    doubtful = stored(rows.where(F.bit_count(broken) == 1).select(key_hash).toDF("hash").distinct())
+    # A task holds only its share of these hashes, and the rows stream past them unsorted.
+    copies = rows.where(F.bit_count(broken) <= 1).join(
+        doubtful.hint("shuffle_hash"), key_hash == F.col("hash"), "left_semi"
     )
+    seen = F.bit_or(F.when(broken == 0, valid_bit).otherwise(broken))
+    trips = copies.groupBy(*TRIP_KEY).agg(seen.alias("broken")).where(broken < valid_bit)
+
+    lost = trips.groupBy("broken").agg(
+        F.count("*").alias("trips"), F.sum(in_units("total_amount")).alias("cents")
+    )
+    totals = rows.groupBy("broken").count().unionByName(lost, allowMissingColumns=True)
 
     def cost(rule: str) -> Column:
-        lost = F.col(rule) & (F.col("fewest_faults") > 0)
+        def total(column: str) -> Column:
+            return F.zeroifnull(F.sum(F.when(broken.bitwiseAND(bits[rule]) > 0, F.col(column))))
+
         return F.struct(
             F.lit(rule).alias("rule"),
-            F.zeroifnull(F.sum(f"breaking_{rule}")).alias("breaking_rows"),
-            F.count_if(lost).alias("lost_trips"),
-            F.zeroifnull(F.sum(F.when(lost, in_units("total_amount"))) / 100).alias("lost_revenue"),
+            total("count").alias("breaking_rows"),
+            total("trips").alias("lost_trips"),
+            (total("cents") / 100).alias("lost_revenue"),
         )
 
-    return trips.agg(F.array(*map(cost, conditions)).alias("costs")).select(F.inline("costs"))
+    return totals.agg(F.array(*map(cost, conditions)).alias("costs")).select(F.inline("costs"))
 
 
 def misfiled_trips(raw: DataFrame, rules: ValidityRules = DEFAULT_RULES) -> DataFrame:

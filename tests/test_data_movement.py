@@ -16,7 +16,7 @@ from farehouse.operators import facts
 from farehouse.operators.staging import stage_trips
 from farehouse.plans.build import update_fact
 from farehouse.plans.upkeep import compact
-from farehouse.reports import quality
+from farehouse.reports import cleaning, quality
 from farehouse.schemas import RAW_SCHEMAS
 from farehouse.sources.folders import OutputFolder
 from farehouse.streaming.runner import StreamRun, read_stream
@@ -174,3 +174,19 @@ def test_the_filter_for_suspects_does_not_repeat_their_formula(spark):
     filters = re.findall(r"- Filter (.*)", plan_of(suspect_trips(fact_of(spark, JANUARY))))
     assert any("deviations" in condition for condition in filters)
     assert not any("SQRT" in condition for condition in filters)
+
+
+def test_rule_costs_group_only_the_trips_in_doubt(spark, monkeypatch):
+    faulty = [{**JANUARY[0], "tip_amount": 99.0}, trip(vendor_id=None, dropoff_datetime=None)]
+    raw = raw_trips(spark, JANUARY + faulty)
+    group_by, grouped = type(raw).groupBy, []
+
+    def counting(rows, *columns):
+        if "pickup_datetime" in columns:
+            grouped.append(rows.count())
+        return group_by(rows, *columns)
+
+    monkeypatch.setattr(type(raw), "groupBy", counting)
+    costs = cleaning.rule_costs(raw).where("breaking_rows > 0")
+    assert sorted(map(tuple, costs.collect())) == [("duration", 1, 1, 12), ("tip", 1, 0, 0)]
+    assert grouped == [3]
