@@ -11,7 +11,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.facts import fact_trips
+from farehouse.operators.facts import fact_beside, fact_by_time
 from farehouse.operators.staging import stage_trips
 from farehouse.plans.warehouse import LOAD_NOTE, Warehouse
 from farehouse.sources.tables import Files, Notes, Version, partition_of
@@ -29,15 +29,15 @@ def update_history(warehouse: Warehouse) -> int:
     warehouse.confirm_settings()
     raw, history = warehouse.table("yellow_trips"), warehouse.table("trip_history")
 
-    def trips_in(files: Files) -> DataFrame:
-        return fact_trips(stage_trips(raw.scan(files), warehouse.rules))
+    def staged(files: Files) -> DataFrame:
+        return stage_trips(raw.scan(files), warehouse.rules)
 
     def notes(snapshot: int, of: Version) -> Notes:
         return {"snapshot": snapshot, "raw_version": of.number, "rules": str(warehouse.rules)}
 
     if not history.exists():
         first = raw.current()
-        versions = trips_in(first.files).selectExpr(
+        versions = fact_by_time(staged(first.files)).selectExpr(
             "*", "0 as valid_from", "int(null) as valid_to", "string(null) as ended_by"
         )
         history.replace(versions, notes(0, first))
@@ -50,7 +50,7 @@ def update_history(warehouse: Warehouse) -> int:
         if base.notes["rules"] != str(warehouse.rules):
             months |= load.files.partitions
         number, earlier = base.notes["snapshot"] + 1, history.scan(base.files.only(months))
-        written = history.write(_advanced(earlier, trips_in(load.files.only(months)), number))
+        written = history.write(_advanced(earlier, staged(load.files.only(months)), number))
         base, seen = history.publish_change(written, months, notes(number, load), base), load
     return base.notes["snapshot"]
 
@@ -62,18 +62,19 @@ def trips_as_of(warehouse: Warehouse, snapshot: int) -> DataFrame:
     return versions.where(started & ~ended.eqNullSafe(True)).drop(*_VALIDITY)
 
 
-def _advanced(history: DataFrame, trips: DataFrame, snapshot: int) -> DataFrame:
-    """``history`` with the versions that ``trips`` ends and begins."""
-    trip = F.struct(*trips.columns)
-    running = history.where("valid_to is null").select("trip_id", "valid_from", trip.alias("old"))
-    pairs = running.join(trips.select("trip_id", trip.alias("new")), "trip_id", "full")
-    differs = ~F.col("old").eqNullSafe(F.col("new"))
-    reason = F.when(F.isnull("new"), "removed").otherwise("changed")
+def _advanced(history: DataFrame, staged: DataFrame, snapshot: int) -> DataFrame:
+    """``history`` with the versions that the trips of ``staged`` end and begin."""
+
+    def trip(side: str) -> list[str]:
+        return [f"{side}.{name}" for name in history.columns if name not in _VALIDITY]
 
     def version(side: str, *validity: Column) -> Column:
-        return F.struct(f"{side}.*", *(each.alias(name) for each, name in zip(validity, _VALIDITY)))
+        return F.struct(*trip(side), *(each.alias(name) for each, name in zip(validity, _VALIDITY)))
 
-    old = version("old", F.col("valid_from"), F.when(differs, snapshot), F.when(differs, reason))
+    pairs = fact_beside(staged, history.where("valid_to is null").drop("valid_to", "ended_by"))
+    differs = ~F.struct(*trip("old")).eqNullSafe(F.col("new"))
+    reason = F.when(differs, F.when(F.isnull("new"), "removed").otherwise("changed"))
+    old = version("old", F.col("old.valid_from"), F.when(differs, snapshot), reason)
     new = F.when(differs, version("new", F.lit(snapshot), F.lit(None), F.lit(None)))
     current = pairs.select(F.inline(F.array(old, new))).where("trip_id is not null")
     return history.where("valid_to is not null").unionByName(current)

@@ -15,13 +15,15 @@ from farehouse.learning.outliers import suspect_trips
 from farehouse.operators import facts
 from farehouse.operators.staging import stage_trips
 from farehouse.plans.build import update_fact
+from farehouse.plans.history import update_history
+from farehouse.plans.ingest import ingest_latest
 from farehouse.plans.upkeep import compact
 from farehouse.reports import cleaning, quality
 from farehouse.schemas import RAW_SCHEMAS
 from farehouse.sources.folders import OutputFolder
 from farehouse.streaming.runner import StreamRun, read_stream
 from farehouse.streaming.trips import follow_fact
-from tests.builders import fact_of, raw_table, raw_trips, trip, values
+from tests.builders import Inbox, fact_of, raw_table, raw_trips, trip, values
 from tests.compare import assert_same
 
 JANUARY, FEBRUARY = (
@@ -190,3 +192,14 @@ def test_rule_costs_group_only_the_trips_in_doubt(spark, monkeypatch):
     costs = cleaning.rule_costs(raw).where("breaking_rows > 0")
     assert sorted(map(tuple, costs.collect())) == [("duration", 1, 1, 12), ("tip", 1, 0, 0)]
     assert grouped == [3]
+
+
+def test_a_snapshot_meets_the_history_in_one_shuffle(spark, warehouse, tmp_path, writes):
+    inbox = Inbox(spark, tmp_path / "landing")
+    for rows in (JANUARY[:3], [JANUARY[0], {**JANUARY[1], "tip_amount": 3.0}]):
+        inbox.drop_trips("2024-01", rows)
+        ingest_latest(warehouse, inbox, "2024-01", "trips")
+        update_history(warehouse)
+    assert_one_narrow_shuffle(writes("trip_history")[-1])
+    history = warehouse["trip_history"].orderBy("pickup_datetime", "valid_from")
+    assert values(history, "ended_by") == [None, "changed", None, "removed"]
