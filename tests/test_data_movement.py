@@ -203,3 +203,33 @@ def test_a_snapshot_meets_the_history_in_one_shuffle(spark, warehouse, tmp_path,
     assert_one_narrow_shuffle(writes("trip_history")[-1])
     history = warehouse["trip_history"].orderBy("pickup_datetime", "valid_from")
     assert values(history, "ended_by") == [None, "changed", None, "removed"]
+
+
+def test_more_trips_make_more_spans_rather_than_larger_sorts(spark, monkeypatch):
+    monkeypatch.setattr(facts, "_SPAN_ROWS", 50, raising=False)
+    count = 200 * spark.sparkContext.defaultParallelism
+    rows = [trip(datetime(2024, 1, 1) + timedelta(minutes=n)) for n in range(count)]
+    fact = facts.fact_by_time(stage_trips(raw_trips(spark, rows + rows[:20])))
+    assert max(values(fact.groupBy(F.spark_partition_id()).count(), "count")) <= 75
+    assert_same(fact, fact_of(spark, rows))
+
+
+def test_an_import_streams_its_rows_to_their_months(spark, warehouse, tmp_path, monkeypatch):
+    mixed = [row for pair in zip(JANUARY, FEBRUARY) for row in pair]
+    mixed += [trip(datetime(year, 1, 1)) for year in range(2000, 2020)]
+    pq.write_table(raw_table("yellow_trips", mixed), tmp_path / "yellow_trips.parquet")
+    write, plans, settings = OutputFolder.write, [], spark.conf.getAll
+
+    def recording(folder, rows, partition_by):
+        # The sort that a write adds shows only in the plan of an insert.
+        rows.limit(0).write.saveAsTable("by_month", partitionBy=partition_by)
+        insert = "explain insert into by_month by name select * from {rows}"
+        plans.append(rows.sparkSession.sql(insert, rows=rows).first().plan)
+        rows.sparkSession.sql("drop table by_month")
+        return write(folder, rows, partition_by)
+
+    monkeypatch.setattr(OutputFolder, "write", recording)
+    warehouse.import_raw(str(tmp_path), ("yellow_trips",))
+    assert [re.findall("WriteFiles|Sort|Exchange", plan) for plan in plans] == [["WriteFiles"]]
+    assert spark.conf.getAll == settings
+    assert_same(warehouse["yellow_trips"], raw_trips(spark, mixed))

@@ -5,7 +5,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from farehouse.runtime import checkpointed, run_together, scratch_folder, shared_folder
+from farehouse.runtime import (
+    checkpointed,
+    get_session,
+    run_together,
+    scratch_folder,
+    session_with,
+    shared_folder,
+)
 
 
 def session_on(master: str, settings: dict[str, str]) -> tuple[SimpleNamespace, list[str]]:
@@ -59,3 +66,12 @@ def test_steps_overlap_keep_their_order_and_stay_in_the_job_group(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert results == [("a", "nightly"), ("b", "nightly")]
+
+
+def test_a_session_with_other_settings_keeps_the_rest_and_disturbs_nobody(spark):
+    zone, partitions = "spark.sql.session.timeZone", "spark.sql.shuffle.partitions"
+    before = spark.conf.getAll
+    second = session_with(session_with(spark, {zone: "Asia/Tokyo"}), {partitions: "3"})
+    assert second.conf.getAll == {**before, zone: "Asia/Tokyo", partitions: "3"}
+    assert second.range(3).count() == 3
+    assert spark.conf.getAll == get_session().conf.getAll == before
