@@ -233,3 +233,37 @@ def test_an_import_streams_its_rows_to_their_months(spark, warehouse, tmp_path,
     assert [re.findall("WriteFiles|Sort|Exchange", plan) for plan in plans] == [["WriteFiles"]]
     assert spark.conf.getAll == settings
     assert_same(warehouse["yellow_trips"], raw_trips(spark, mixed))
+
+
+def test_trips_cross_the_shuffle_at_little_over_half_their_width(spark):
+    fact = facts.fact_by_time(stage_trips(raw_trips(spark, JANUARY)))
+    assert len(fact.collect()) == len(JANUARY)
+    plan = spark._jvm.PythonSQLUtils.explainString(fact._jdf.queryExecution(), "formatted")
+    (size,) = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) KiB", plan)
+    assert float(size) * 1024 / len(JANUARY) < 70
+
+
+def test_unusual_trips_cross_the_shuffle_unchanged(spark):
+    amounts = [None, -0.0, -1.5, 0.001, 0.1 + 0.2, 1e300, float("inf"), float("nan")]
+    amounts += [(2**bits + step) / 100 for bits in (15, 16, 17) for step in (-2, -1, 0)]
+    codes = [None, -1, 0, 14, 15, 16, 4094, 4095, 4096, 2**31 - 1]
+    unusual = {
+        **dict.fromkeys(("fare_amount", "total_amount", "tip_amount", "tolls_amount"), amounts),
+        **dict.fromkeys(("payment_type", "passenger_count"), codes),
+        **dict.fromkeys(("vendor_id", "pu_location_id", "do_location_id"), [*codes, 2**63 - 1]),
+        "trip_distance": amounts,
+        "minutes": [-5, 0, 10.0001, 32766 / 60, 32767 / 60, 1e6],
+    }
+    changes = [{name: value} for name, choices in unusual.items() for value in choices]
+    # These pickups run through the hour that summer time skips.
+    pickups = (datetime(2024, 3, 10, 1, 30) + timedelta(minutes=n) for n in range(len(changes)))
+    rows = [trip(pickup, **change) for pickup, change in zip(pickups, changes)]
+    copies = [{**row, "tip_amount": tip} for row in JANUARY[:9] for tip in (1.995, 2.005)]
+    rules = ValidityRules(-1e9, 1e9, -1e9, 1e9, None)
+    staged = stage_trips(raw_trips(spark, rows + JANUARY + copies[3:]), rules)
+    stored, due = facts.fact_by_time(staged), facts.fact_trips(staged)
+    assert stored.dtypes == due.dtypes
+    assert stored.exceptAll(due).isEmpty() and stored.count() == due.count()
+    sent = facts._valid_rows(staged)
+    arrived = facts._in_spans(sent, len(rows))
+    assert sorted(map(repr, arrived.collect())) == sorted(map(repr, sent.collect()))
