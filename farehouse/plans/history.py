@@ -6,6 +6,7 @@ snapshot. A version holds from ``valid_from`` up to, but not including, ``valid_
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.facts import fact_beside, fact_by_time
 from farehouse.operators.staging import stage_trips
 from farehouse.plans.warehouse import LOAD_NOTE, Warehouse
+from farehouse.runtime import run_together
 from farehouse.sources.tables import Files, Notes, Version, partition_of
 
 _VALIDITY = ("valid_from", "valid_to", "ended_by")
@@ -35,6 +37,10 @@ def update_history(warehouse: Warehouse) -> int:
     def notes(snapshot: int, of: Version) -> Notes:
         return {"snapshot": snapshot, "raw_version": of.number, "rules": str(warehouse.rules)}
 
+    def rewrite(versions: Files, trips: Files, snapshot: int, month: str) -> Files:
+        earlier = history.scan(versions.only([month]))
+        return history.write(_advanced(earlier, staged(trips.only([month])), snapshot))
+
     if not history.exists():
         first = raw.current()
         versions = fact_by_time(staged(first.files)).selectExpr(
@@ -49,8 +55,10 @@ def update_history(warehouse: Warehouse) -> int:
         months = set(map(partition_of, set(load.files.folders) ^ set(seen.files.folders)))
         if base.notes["rules"] != str(warehouse.rules):
             months |= load.files.partitions
-        number, earlier = base.notes["snapshot"] + 1, history.scan(base.files.only(months))
-        written = history.write(_advanced(earlier, staged(load.files.only(months)), number))
+        number = base.notes["snapshot"] + 1
+        # Month by month, or every task would write a small file for each month.
+        steps = [partial(rewrite, base.files, load.files, number, each) for each in sorted(months)]
+        written = sum(run_together(warehouse.spark, steps), base.files.only([]))
         base, seen = history.publish_change(written, months, notes(number, load), base), load
     return base.notes["snapshot"]
 

@@ -53,6 +53,16 @@ def metadata_of(rows) -> list[pq.FileMetaData]:
     return [pq.read_metadata(urlparse(uri).path) for uri in rows.inputFiles()]
 
 
+def tallied(rows, tally):
+    """The same rows, which add to the accumulator ``tally`` whenever they are read."""
+
+    def count() -> bool:
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def assert_one_narrow_shuffle(plan: str) -> None:
     assert plan.count("Exchange ") == 1
     assert "md5" not in plan.partition("Exchange ")[2]
@@ -214,6 +224,59 @@ def test_more_trips_make_more_spans_rather_than_larger_sorts(spark, monkeypatch)
     assert_same(fact, fact_of(spark, rows))
 
 
+def test_spans_are_cut_without_another_read_of_the_trips(spark, monkeypatch):
+    monkeypatch.setattr(facts, "_SPAN_ROWS", 10)
+    rows, tally = JANUARY * 2 + FEBRUARY, spark.sparkContext.accumulator(0)
+    fact = facts.fact_by_time(stage_trips(tallied(raw_trips(spark, rows), tally)))
+    assert_one_narrow_shuffle(plan_of(fact))
+    assert_same(fact, fact_of(spark, rows))
+    assert tally.value == 2 * len(rows)
+    days = [day for _, day in sorted(values(fact, F.spark_partition_id(), "pickup_date"))]
+    assert days == sorted(days)
+
+
+def test_old_and_new_trips_meet_without_being_sampled(spark):
+    new, old = (spark.sparkContext.accumulator(0) for _ in range(2))
+    staged = stage_trips(tallied(raw_trips(spark, JANUARY[10:]), new))
+    pairs = facts.fact_beside(staged, tallied(fact_of(spark, JANUARY[:25]), old))
+    assert len(pairs.collect()) == len(JANUARY)
+    assert (new.value, old.value) == (2 * 30, 25)
+
+
+@pytest.mark.parametrize("varied", ["tip_amount", "do_location_id"], ids=["copies", "one instant"])
+def test_spans_stay_even_when_most_rows_have_the_same_times(spark, monkeypatch, varied):
+    monkeypatch.setattr(facts, "_LEAST_SPAN_ROWS", 1, raising=False)
+    usual = [trip(datetime(2024, 1, 1) + timedelta(minutes=5 * n)) for n in range(8000)]
+    rush = raw_trips(spark, [trip(fare_amount=9000.0)]).crossJoin(spark.range(12_000))
+    raw = raw_trips(spark, usual).unionByName(rush.withColumn(varied, F.col("id")).drop("id"))
+    fact = facts.fact_by_time(stage_trips(raw))
+    assert_same(fact, facts.fact_trips(stage_trips(raw)))
+    sizes = values(fact.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) <= 1.15 * sum(sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_spans_take_missing_times_stray_dates_and_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(facts, "_SPAN_ROWS", 5)
+    timeless = [trip(pickup_datetime=None), trip(pickup_datetime=None, dropoff_datetime=None)]
+    stray = [trip(datetime(year, 6, 1), vendor_id=None) for year in (1900, 1969, 2038, 9999)]
+    same_bucket = trip(JANUARY[0]["pickup_datetime"] + timedelta(days=facts._BUCKETS))
+    for rows in ([], timeless, [*JANUARY, *timeless, *stray, same_bucket] * 2):
+        assert_same(facts.fact_by_time(stage_trips(raw_trips(spark, rows))), fact_of(spark, rows))
+
+
+def test_a_history_under_new_rules_is_rewritten_month_by_month(spark, warehouse, tmp_path, writes):
+    warehouse.table("yellow_trips").replace(raw_trips(spark, JANUARY + FEBRUARY))
+    update_history(warehouse)
+    strict = Warehouse(spark, warehouse.root, rules=ValidityRules(max_miles=1.0))
+    inbox = Inbox(spark, tmp_path / "landing")
+    inbox.drop_trips("2024-03", [])
+    ingest_latest(strict, inbox, "2024-03", "trips")
+    with strict.adopting_settings():
+        update_history(strict)
+    assert len(writes("trip_history")) == 1 + 2
+    assert values(strict["trip_history"], "valid_to", "ended_by") == [(1, "removed")] * 80
+
+
 def test_an_import_streams_its_rows_to_their_months(spark, warehouse, tmp_path, monkeypatch):
     mixed = [row for pair in zip(JANUARY, FEBRUARY) for row in pair]
     mixed += [trip(datetime(year, 1, 1)) for year in range(2000, 2020)]
