@@ -24,7 +24,7 @@ from farehouse.functions.months import validate_month
 from farehouse.learning import queries as learning_queries
 from farehouse.operators.dimensions import DEFAULT_CALENDAR
 from farehouse.operators.staging import DEFAULT_RULES
-from farehouse.plans.build import build, model_sizes
+from farehouse.plans.build import build, model_sizes, resent_months
 from farehouse.plans.history import trips_as_of, update_history
 from farehouse.plans.ingest import DATASETS, ingest
 from farehouse.plans.refresh import drop_month, refresh_month
@@ -150,7 +150,8 @@ def _check(spark: SparkSession, args: Arguments) -> None:
 def _drift(spark: SparkSession, args: Arguments) -> None:
     """Show in which months the stored fact no longer matches the raw trips."""
     warehouse = Warehouse(spark, args.warehouse)
-    months = fact_drift(kept=warehouse["fact_trips"], due=warehouse.derive("fact_trips"))
+    kept, due = warehouse["fact_trips"], warehouse.derive("fact_trips")
+    months = fact_drift(kept, due, suspects=resent_months(warehouse))
     _deliver(months.orderBy(F.desc("needs_refresh"), "source_month"), args)
 
 

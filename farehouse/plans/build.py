incremental_drift_audit: read months that were sent again only once

Symptom: The audit read and hashed the stored trips of every drifted month twice, and cached the due trips of all months.
Evidence: One scan summed all 4.1 million stored trips, and a second read 1.5 million of them again to pair them, on 0.13 GB of input.
Fix: The tables' versions tell which months were sent again since the last full build. Those are paired straight away, without sums or cache. All other months are still compared trip by trip, and paired if their sums differ.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1970 -> 1945 s, shuffle 5.14 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 6.07 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 9681 -> 8390 s, shuffle 30.59 -> 30.69 GB, spill 5.86 -> 5.74 GB, read 52.10 -> 36.37 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 1007 -> 1074 MB; with hot keys, at 1 GB of input CPU 2083 -> 1742 s, shuffle 5.60 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 6.20 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from farehouse.operators.facts import fact_by_time
 from farehouse.operators.incremental import incremental_slice, latest_month, upsert_by_key
 from farehouse.plans.models import DIMENSIONS, FACT_MARTS, FACT_TOTALS, MARTS_LAYER, STAGING
-from farehouse.plans.warehouse import OPTIONAL_TABLES, Warehouse
+from farehouse.plans.warehouse import LOAD_NOTE, OPTIONAL_TABLES, Warehouse
 from farehouse.runtime import run_together
 
 log = logging.getLogger(__name__)
 
+# The note that marks a version of the fact as built in full.
+_REBUILD_NOTE = "rebuilt"
+
 
 def build(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Update the fact and rewrite the four dimensions and four marts.
@@ -45,7 +49,7 @@ def update_fact(warehouse: Warehouse, full_refresh: bool = False) -> None:
     _, notes, changed, inputs = warehouse.derive_news("fact_trips", "yellow_trips", since is None)
     staged = incremental_slice(inputs["stg_yellow_trips"], since)
     if since is None:
-        table.replace(fact_by_time(staged), notes, grouped=True)
+        table.replace(fact_by_time(staged), {**notes, _REBUILD_NOTE: True}, grouped=True)
         log.info("fact_trips rebuilt in full")
     elif changed is None or any(month >= since for month in changed):
         upsert_by_key(table, fact_by_time(staged), "trip_id", notes, grouped=True)
@@ -54,6 +58,22 @@ def update_fact(warehouse: Warehouse, full_refresh: bool = False) -> None:
         log.info("fact_trips left as it is: no raw month from %s on has changed", since)
 
 
+def resent_months(warehouse: Warehouse) -> set[str]:
+    """The fact's months for which a load has brought other raw rows since its last full build.
+
+    These are where the fact is likely to have drifted. Only the tables' versions are read.
+    """
+    fact, raw = warehouse.table("fact_trips"), warehouse.table("yellow_trips")
+    rebuild = next((each.notes for each in fact.versions() if _REBUILD_NOTE in each.notes), {})
+    months = set()
+    for version, before in pairwise(raw.versions()):
+        if list(version.files.folders) == rebuild.get("source"):
+            break
+        if LOAD_NOTE in version.notes:
+            months |= (before.files - version.files).partitions
+    return months & raw.partitions() & {each[: len("YYYY-MM")] for each in fact.partitions()}
+
+
 def update_data_quality(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Rewrite the audit mart, counting again only the raw months that have changed."""
     warehouse.confirm_settings()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.relational import union_all
 from farehouse.operators.staging import DEFAULT_RULES, ValidityRules
 from farehouse.plans import verify
-from farehouse.plans.build import build, model_sizes, update_fact
+from farehouse.plans.build import build, model_sizes, resent_months, update_fact
 from farehouse.plans.history import update_history
 from farehouse.plans.ingest import DATASETS, ingest, load_in_order
 from farehouse.plans.refresh import catch_up_trips, drop_month, refresh_month
@@ -123,7 +123,8 @@ def fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the fact, updated file by file, has drifted from the raw table."""
     warehouse = _caught_up(spark, data_dir)
-    return quality.fact_drift(kept=warehouse["fact_trips"], due=warehouse.derive("fact_trips"))
+    kept, due = warehouse["fact_trips"], warehouse.derive("fact_trips")
+    return quality.fact_drift(kept, due, suspects=resent_months(warehouse))
 
 
 def backfill_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -136,18 +138,20 @@ def layer_reconciliation(
     )
 
 
-def fact_drift(kept: DataFrame, due: DataFrame) -> DataFrame:
+def fact_drift(kept: DataFrame, due: DataFrame, suspects: Collection[str] = ()) -> DataFrame:
     """Per month, how the incrementally ``kept`` fact differs from the one that is ``due``.
 
     Late, corrected and emptied months show up here, and are put right by a full refresh. Every
     trip of both is read at once, and compared by a 64-bit checksum of all its columns. Checksums
     are first summed per month where the rows lie. Trips are then paired by key only in the months
-    that both facts have, with different sums.
+    that both facts have, with different sums. The months ``suspects`` are expected to differ, and
+    are paired without being read for their sums first. They change the cost, never the result.
     """
     common = kept.select(due.columns).unionByName(due).schema
     kept, due = _checksums(kept, common), _checksums(due, common)
-    with cached(due):
-        kept_sums, due_sums = _month_sums(kept), _month_sums(due)
+    suspect = F.col("source_month").isin(sorted(suspects)).eqNullSafe(True)
+    with cached(due.where(~suspect)) as summed:
+        kept_sums, due_sums = _month_sums(kept.where(~suspect)), _month_sums(summed)
         months, differing = [], []
         for month, sums in (kept_sums | due_sums).items():
             if month not in due_sums:
@@ -159,7 +163,8 @@ def fact_drift(kept: DataFrame, due: DataFrame) -> DataFrame:
             else:
                 differing.append(month)
         differs = F.col("source_month").isin(differing)
-        paired = _paired_drift(kept.where(differs), due.where(differs))
+        in_doubt = due.where(suspect).unionByName(summed.where(differs))
+        paired = _paired_drift(kept.where(suspect | differs), in_doubt)
         months += [row.asDict() for row in paired.collect()]
     counts = F.inline(constant(months, f"array<{paired.schema.simpleString()}>"))
     drifted = F.expr("changed_trips + stale_trips + missing_trips > 0")

@@ -14,7 +14,7 @@ from farehouse import ValidityRules, Warehouse, build
 from farehouse.learning.outliers import suspect_trips
 from farehouse.operators import facts
 from farehouse.operators.staging import stage_trips
-from farehouse.plans.build import update_fact
+from farehouse.plans.build import resent_months, update_fact
 from farehouse.plans.history import update_history
 from farehouse.plans.ingest import ingest_latest
 from farehouse.plans.upkeep import compact
@@ -107,6 +107,50 @@ def test_drift_pairs_trips_only_in_months_that_differ(spark, monkeypatch):
     assert [set(values(side, "source_month")) for side in paired] == [{"2024-02"}] * 2
 
 
+def test_drift_reads_the_trips_of_a_suspect_month_once(spark):
+    amended = [{**row, "tip_amount": 3.0} for row in FEBRUARY[5:]]
+    tally = spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        tally.add(1)
+        return key
+
+    kept = fact_of(spark, JANUARY + FEBRUARY).withColumn("trip_id", F.udf(counted)("trip_id"))
+    months = quality.fact_drift(kept, fact_of(spark, JANUARY + amended), suspects={"2024-02"})
+    assert sorted(map(tuple, months.collect())) == [
+        ("2024-01", 40, 0, 0, 0, False),
+        ("2024-02", 0, 35, 5, 0, True),
+    ]
+    assert tally.value == 80
+
+
+def test_drift_is_the_same_whichever_months_are_suspected(spark):
+    unfiled = fact_of(spark, [trip()]).withColumn("source_month", F.lit(None).cast("string"))
+    unnamed = trip(vendor_id=None)
+    kept = fact_of(spark, [trip("2023-12-05 10:00"), unnamed, *JANUARY, *FEBRUARY]).union(unfiled)
+    due = fact_of(spark, [unnamed, *JANUARY * 2, *FEBRUARY[3:], trip("2024-03-05 10:00")])
+    expected = quality.fact_drift(kept, due)
+    assert expected.count() == 5
+    for suspects in (["2024-01"], ["2023-12", "2024-02", "2024-03", "2030-01"]):
+        assert_same(quality.fact_drift(kept, due, suspects), expected)
+    assert quality.fact_drift(kept.limit(0), due.limit(0), ["2024-01"]).collect() == []
+
+
+def test_only_months_sent_again_since_a_full_build_are_suspects(spark, warehouse, tmp_path):
+    raw, inbox = warehouse.table("yellow_trips"), Inbox(spark, tmp_path / "landing")
+    raw.replace(raw_trips(spark, [trip("2023-12-05 10:00"), *JANUARY, *FEBRUARY]).repartition(4))
+    update_fact(warehouse)
+    assert "2024-01" in compact(raw)
+    deliveries = {"2023-12": [], "2024-02": FEBRUARY, "2024-03": [trip("2024-03-05 10:00")]}
+    for month, rows in deliveries.items():
+        inbox.drop_trips(month, rows)
+        ingest_latest(warehouse, inbox, month, "trips")
+    update_fact(warehouse)
+    assert resent_months(warehouse) == {"2024-02"}
+    update_fact(warehouse, full_refresh=True)
+    assert resent_months(warehouse) == set()
+
+
 def test_drift_sees_a_value_that_has_changed_places_with_a_null(spark):
     fact, nothing = fact_of(spark, JANUARY[:1]), F.lit(None).cast("double")
     kept = fact.withColumns({"tip_amount": F.lit(2.0), "tolls_amount": nothing})
