@@ -134,7 +134,7 @@ def _prepare(warehouse: Warehouse, delivery: Delivery, loaded_at: datetime) -> _
         return _Prepared(Outcome(delivery, refusal=str(refusal)), loaded_at)
     table = warehouse.table(DATASETS[delivery.dataset].table)
     files = table.write(rows)
-    return _Prepared(Outcome(delivery, rows=table.scan(files).count()), loaded_at, files)
+    return _Prepared(Outcome(delivery, rows=table.row_count(files)), loaded_at, files)
 
 
 def _checked_rows(delivery: Delivery, loaded_at: datetime) -> DataFrame:

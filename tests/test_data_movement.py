@@ -16,11 +16,12 @@ from farehouse.operators import facts
 from farehouse.operators.staging import stage_trips
 from farehouse.plans.build import resent_months, update_fact
 from farehouse.plans.history import update_history
-from farehouse.plans.ingest import ingest_latest
+from farehouse.plans.ingest import ingest_latest, load_file
 from farehouse.plans.upkeep import compact
 from farehouse.reports import cleaning, quality
 from farehouse.schemas import RAW_SCHEMAS
 from farehouse.sources.folders import OutputFolder
+from farehouse.sources.landing import Delivery
 from farehouse.streaming.runner import StreamRun, read_stream
 from farehouse.streaming.trips import follow_fact
 from tests.builders import Inbox, fact_of, raw_table, raw_trips, trip, values
@@ -187,6 +188,20 @@ def test_a_full_refresh_shuffles_the_trips_once(spark, warehouse, writes):
     assert_same(warehouse["fact_trips"], fact_of(spark, JANUARY + FEBRUARY))
 
 
+@pytest.mark.parametrize("rows", [JANUARY * 2 + [{}], []], ids=["copies and nulls", "empty"])
+def test_a_load_counts_its_rows_without_a_second_job(spark, warehouse, tmp_path, rows):
+    raw_trips(spark, rows).repartition(3).write.parquet(str(tmp_path / "sent"))
+    sent, context = spark.read.parquet(str(tmp_path / "sent")), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        outcome = load_file(warehouse, Delivery("trips", "sent", "2024-01", lambda: sent))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) == 1
+    assert outcome.rows == warehouse["yellow_trips"].count() == len(rows)
+    assert values(warehouse["ingestion_log"], "rows_loaded") == [len(rows)]
+
+
 def test_what_is_left_after_reclaiming_holds_its_keys_compressed(spark, warehouse):
     table = warehouse.table("fact_trips")
     fact = fact_of(spark, [trip(vendor_id=number) for number in range(2000)])
